@@ -51,10 +51,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     ranked = [*order, *(name for name in df.columns if name not in (*keys, *order))]
     latest = F.max(F.struct(*columns_named(ranked))).alias("_latest")
+    key_columns = columns_named(keys)
+    # Spark sorts to aggregate structs, and a hash sorts faster than keys with a common prefix.
     return (
-        df.groupBy(*columns_named(keys))
+        df.groupBy(F.xxhash64(*key_columns), *key_columns)
         .agg(latest)
-        .select(*columns_named(keys), "_latest.*")
+        .select(*key_columns, "_latest.*")
         .select(*columns_named(df.columns))
     )
 

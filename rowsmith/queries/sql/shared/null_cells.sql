@@ -1,4 +1,4 @@
-len([
-    cell FOR cell IN [UNPACK(typeof(COLUMNS(*)) || ' ' || COLUMNS(*)::VARCHAR)]
-    IF coalesce(list_contains(['DOUBLE nan', 'DOUBLE -nan'], cell), true)
-])
+len(list_filter(
+    [UNPACK(concat(typeof(COLUMNS(*)), ':' || COLUMNS(*)::VARCHAR))],
+    lambda cell: regexp_full_match(cell, '[A-Z]+|DOUBLE:-?nan')
+))

@@ -72,11 +72,10 @@ def for_each_batch(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # Naming the columns anew drops a sort order that Spark cannot carry into its cache.
-        with cached(batch.toDF(*batch.columns)) as rows:
+        with cached(batch):
             # State is committed by computing the batch, even if a replay has nothing to store.
-            rows.count()
-            store(rows, batch_id)
+            batch.count()
+            store(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run)
     return _start(stream.sparkSession, writer, output, every)

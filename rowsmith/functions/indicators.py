@@ -33,4 +33,4 @@ def decode_indicators(categories: Mapping[str, str]) -> Column:
     names = sorted(categories)
     values = F.array(*columns_named(names))
     position = F.array_position(values, F.array_max(values)).cast("int")
-    return F.element_at(F.lit([categories[name] for name in names]), position)
+    return F.get(F.lit([categories[name] for name in names]), position - 1)

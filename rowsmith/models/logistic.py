@@ -19,6 +19,7 @@ from pyspark.ml.param.shared import HasInputCols, HasLabelCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.errors import DataError
 from rowsmith.functions.names import column, columns_named
 from rowsmith.models.selection import FoldAccuracies, SearchResult, best_of
 from rowsmith.operators.matrices import sum_over_rows
@@ -137,9 +138,9 @@ class _Descent:
         size = len(self.weights)
         self.n_rows, self.loss, self.held_out_rows, self.held_out_correct = sums[:4]
         if not self.n_rows:
-            raise ValueError("there are no rows to fit a logistic model to")
+            raise DataError("there are no rows to fit a logistic model to")
         if not np.isfinite(sums).all():
-            raise ValueError("the inputs of a logistic model must be finite and not null")
+            raise DataError("the inputs of a logistic model must be finite and not null")
         objective = self.loss + self._penalty @ self.weights**2 / 2
         if objective > self._objective * (1 + 1e-10):
             self.weights = (self._accepted + self.weights) / 2
@@ -157,8 +158,8 @@ class _Descent:
 
     def result(self, features: Sequence[str]) -> LogisticFit:
         """Package the settled weights."""
-        *weights, intercept = self.weights.tolist()
-        model = LogisticModel(weights=dict(zip(features, weights, strict=True)), intercept=intercept)
+        *slopes, intercept = self.weights.tolist()
+        model = LogisticModel(weights=dict(zip(features, slopes, strict=True)), intercept=intercept)
         accuracy = float(self.held_out_correct / self.held_out_rows) if self.held_out_rows else None
         log_loss = float(self.loss / self.n_rows)
         return LogisticFit(self.problem.c, model, int(self.n_rows), log_loss, accuracy)

@@ -7,6 +7,7 @@ columns two, and no column of doubles more than five.
 """
 
 from collections.abc import Mapping, Sequence
+from statistics import mean
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -48,8 +49,7 @@ def exact_medians(df: DataFrame, names: Sequence[str]) -> dict[str, Median]:
             if lower is None or upper is None:
                 unsettled[name] = _Bracket(first.low, first.high, first.below, first.known_rows)
             else:
-                middle = lower if lower == upper else lower / 2 + upper / 2
-                medians[name] = Median(middle, first.known_rows)
+                medians[name] = Median(mean([lower, upper]), first.known_rows)
     return medians
 
 

@@ -24,7 +24,7 @@ def table_size(df: DataFrame, key: str | None = None) -> DataFrame:
 
 
 def profile_columns(df: DataFrame, names: Sequence[str], **descriptions: Sequence) -> DataFrame:
-    """Give each named column's ``null_count`` and, if it is numeric, its smallest and largest value.
+    """Give each named column's ``null_count`` and, if it is numeric, its extreme values.
 
     ``descriptions`` adds constant output columns, with one value per name.
     """

@@ -16,18 +16,25 @@ class Rule:
     """A named test of single rows.
 
     A row violates the rule where ``broken`` is true; null counts as unbroken. With ``scope``, only
-    the rows where that is true are checked at all.
+    the rows where that is true are checked at all. A rule that a table's very columns break is
+    ``unmeetable``, and has a violation even without rows.
     """
 
     name: str
     broken: Column
     scope: Column | None = None
+    unmeetable: bool = False
 
     @property
     def violated(self) -> Column:
         """True for the rows that are checked and break the rule."""
         return self.broken if self.scope is None else self.scope & self.broken
 
+    def violations(self) -> Column:
+        """Aggregate rows into the number of violations."""
+        count = F.count_if(self.violated)
+        return F.greatest(count, F.lit(1)) if self.unmeetable else count
+
 
 def between(name: str, low: float, high: float) -> Rule:
     """Require a column to lie in a closed range. Nulls pass."""
@@ -49,7 +56,7 @@ def count_violations(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (
     all_rows = F.count("*")
     measures = {
         "checked": [all_rows if rule.scope is None else F.count_if(rule.scope) for rule in rules],
-        "violations": [F.count_if(rule.violated) for rule in rules],
+        "violations": [rule.violations() for rule in rules],
     }
     return aggregate_per_item(df, {"rule_name": [rule.name for rule in rules]}, measures, by)
 

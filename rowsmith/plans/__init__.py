@@ -1 +1 @@
-"""The passenger jobs. Each composes the operators, takes DataFrames, and writes where it is told."""
+"""The passenger jobs. They compose the operators, take DataFrames and write where told."""

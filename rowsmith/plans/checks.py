@@ -13,7 +13,7 @@ from rowsmith.functions.numeric import is_close, row_sum
 from rowsmith.functions.text import parse_integer
 from rowsmith.operators.profile import table_size
 from rowsmith.operators.relational import key_occurrences
-from rowsmith.operators.reshape import aggregate_per_item, expand_rows, separate_by_label, stack
+from rowsmith.operators.reshape import aggregate_per_item, expand_rows, stack
 from rowsmith.operators.rules import (
     Rule,
     between,
@@ -52,6 +52,7 @@ class DeliveredTable:
     features: DataFrame
     layout: IndicatorLayout
     aligned: bool
+    expected_indicators: int
 
     @property
     def labelled(self) -> bool:
@@ -64,8 +65,9 @@ class DeliveredTable:
 
     def rows(self) -> DataFrame:
         """Return the feature rows. A lost column reads as null, so that every check can run."""
-        lost = (name for name in PLAIN_TYPES if name not in self.features.columns)
-        return self.features.withColumns({n: F.lit(None).cast(PLAIN_TYPES[n]) for n in lost})
+        types = PLAIN_TYPES | {indicator.column_name: "int" for indicator in self.layout.indicators}
+        lost = sorted(set(types) - set(self.features.columns))
+        return self.features.withColumns({name: F.lit(None).cast(types[name]) for name in lost})
 
     def matched_rows(self) -> DataFrame:
         """Return the feature rows that have a raw row, with its ``cabin`` and ``raw_label``."""
@@ -83,18 +85,16 @@ def delivery(
     train: DataFrame,
     test: DataFrame,
     layout: IndicatorLayout | None = None,
+    expected_indicators: int = EXPECTED_INDICATORS,
 ) -> Delivery:
     """Pair both feature tables with their raw rows. Without a layout, column names supply it."""
     aligned = columns_line_up(train, test)
-    return {
-        name: DeliveredTable(raw, df, layout or IndicatorLayout.from_names(df.columns), aligned)
-        for name, raw, df in ((TRAIN, raw_train, train), (TEST, raw_test.drop(LABEL), test))
-    }
 
+    def pair(raw: DataFrame, features: DataFrame) -> DeliveredTable:
+        own_layout = layout or IndicatorLayout.from_names(features.columns)
+        return DeliveredTable(raw, features, own_layout, aligned, expected_indicators)
 
-def mixed_delivery(raw: DataFrame, train: DataFrame, test: DataFrame) -> Delivery:
-    """Pair feature tables with one raw table, whose labelled rows are the training passengers."""
-    return delivery(*separate_by_label(raw, LABEL), train, test)
+    return {TRAIN: pair(raw_train, train), TEST: pair(raw_test.drop(LABEL), test)}
 
 
 def run_check(tables: Delivery, check: Callable[[DeliveredTable], DataFrame]) -> DataFrame:
@@ -143,7 +143,10 @@ def indicator_sums(layout: IndicatorLayout) -> dict[str, Column]:
 
 def one_hot_rules(layout: IndicatorLayout) -> list[Rule]:
     """Each encoded feature's indicators add up to 1, which they cannot if it has none."""
-    return [Rule(feature, total != 1) for feature, total in indicator_sums(layout).items()]
+    return [
+        Rule(feature, total != 1, unmeetable=not layout.categories(feature))
+        for feature, total in indicator_sums(layout).items()
+    ]
 
 
 def range_rules(layout: IndicatorLayout) -> list[Rule]:
@@ -156,9 +159,9 @@ def range_rules(layout: IndicatorLayout) -> list[Rule]:
     ]
 
 
-def shape(table: DeliveredTable, indicators: int = EXPECTED_INDICATORS) -> DataFrame:
+def shape(table: DeliveredTable) -> DataFrame:
     """Compare the row count, column count, null cells and column order with what is expected."""
-    columns = len(PLAIN_TYPES) + indicators - (not table.labelled)
+    columns = len(PLAIN_TYPES) + table.expected_indicators - (not table.labelled)
     comparisons = {
         "row_count": (F.col("raw_rows"), F.col("n_rows")),
         "column_count": (F.lit(columns), F.col("n_columns")),
@@ -211,17 +214,14 @@ def sleeper_spending(table: DeliveredTable) -> DataFrame:
 
 def one_hot(table: DeliveredTable) -> DataFrame:
     """Count, per feature, the rows whose indicators do not add up to 1, and give the extremes."""
-    sums = columns_named(ENCODED)
-    totals = table.rows().select(
-        *(total.cast("bigint").alias(name) for name, total in indicator_sums(table.layout).items())
-    )
+    sums = [total.cast("bigint") for total in indicator_sums(table.layout).values()]
     measures = {
         "min_sum": [F.min(total) for total in sums],
         "max_sum": [F.max(total) for total in sums],
-        "checked": [F.count(total) for total in sums],
-        "violations": [F.count_if(total != 1) for total in sums],
+        "checked": [F.count("*")] * len(sums),
+        "violations": [rule.violations() for rule in one_hot_rules(table.layout)],
     }
-    return aggregate_per_item(totals, {"feature": ENCODED}, measures)
+    return aggregate_per_item(table.rows(), {"feature": ENCODED}, measures)
 
 
 def ranges(table: DeliveredTable) -> DataFrame:

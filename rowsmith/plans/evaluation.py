@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.logic import as_bit
-from rowsmith.operators.curves import summarize_curves, threshold_counts
-from rowsmith.operators.metrics import (
-    PREDICTED,
-    SCORE,
-    class_measures,
-    with_accuracy,
-    with_prediction,
-)
+from rowsmith.operators import curves, metrics
+from rowsmith.operators.metrics import PREDICTED, SCORE
 from rowsmith.operators.relational import latest_per_key
 from rowsmith.operators.splits import SPLIT_NAME
 from rowsmith.plans.passengers import ID, LABEL
+from rowsmith.runtime.scratch import materialize
+from rowsmith.sources.csv_files import save_csv
+from rowsmith.sources.tables import save_each
 
 MODEL_NAME = "model_name"
 MODEL_AND_SPLIT = [MODEL_NAME, SPLIT_NAME]
@@ -28,7 +25,7 @@ def current_scores(score_log: DataFrame) -> DataFrame:
     """Keep each model's latest usable score per passenger, and the prediction that follows."""
     usable = score_log.where(F.isnotnull(SCORE))
     latest = latest_per_key(usable, [ID, MODEL_NAME], order=["scored_at", "score_id"])
-    return with_prediction(latest.select(*MODEL_AND_SPLIT, ID, SCORE))
+    return metrics.with_prediction(latest.select(*MODEL_AND_SPLIT, ID, SCORE))
 
 
 def known_labels(passengers: DataFrame) -> DataFrame:
@@ -67,15 +64,34 @@ def accuracy_gains(
     )
 
 
-def leaderboard(labelled: DataFrame) -> DataFrame:
-    """Rank the models of each split by accuracy, beside their other measures."""
-    thresholds = threshold_counts(labelled, MODEL_AND_SPLIT, LABEL)
+def leaderboard(thresholds: DataFrame) -> DataFrame:
+    """Rank the models of each split by accuracy, beside the other measures of their curves."""
     ranking = Window.partitionBy(SPLIT_NAME).orderBy(F.desc("accuracy"), MODEL_NAME)
-    return with_accuracy(summarize_curves(thresholds, MODEL_AND_SPLIT)).select(
+    return metrics.with_accuracy(curves.summarize_curves(thresholds, MODEL_AND_SPLIT)).select(
         *MODEL_AND_SPLIT,
         "n_rows",
         "accuracy",
-        *(measure.alias(name) for name, measure in class_measures().items()),
+        *(measure.alias(name) for name, measure in metrics.class_measures().items()),
         "auc",
+        "average_precision",
         F.row_number().over(ranking).alias("place"),
     )
+
+
+def evaluate(score_log: DataFrame, passengers: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Write every measure and curve of the logged models as CSV, and return them by name.
+
+    The log is reduced to current scores once, and sorted once, for all of them.
+    """
+    labelled = materialize(labelled_scores(score_log, passengers), "labelled-scores")
+    counts = metrics.confusion_counts(labelled, MODEL_AND_SPLIT, LABEL)
+    thresholds = curves.threshold_counts(labelled, MODEL_AND_SPLIT, LABEL)
+    reports = {
+        "leaderboard": leaderboard(thresholds),
+        "accuracy_gains": accuracy_gains(labelled),
+        "confusion_matrix": metrics.confusion_cells(counts),
+        "classification_report": metrics.class_report(counts),
+        "roc_curve": curves.roc_points(thresholds, MODEL_AND_SPLIT),
+        "precision_recall_curve": curves.precision_recall_points(thresholds, MODEL_AND_SPLIT),
+    }
+    return save_each(save_csv, reports, output)

@@ -11,11 +11,16 @@ from rowsmith.functions.numeric import percentage
 from rowsmith.operators.correlation import correlate_pairs
 from rowsmith.operators.density import kernel_density
 from rowsmith.operators.profile import count_by_label, cross_with_label
-from rowsmith.plans.passengers import LABEL, MEASURES, with_parsed_fields
+from rowsmith.plans.passengers import ID, LABEL, MEASURES, with_parsed_fields
 from rowsmith.runtime.actions import run_together
 from rowsmith.sources.csv_files import save_csv
 
 
+def preview(passengers: DataFrame, n_rows: int = 5) -> DataFrame:
+    """Show the first passengers in id order, however the table is stored."""
+    return passengers.orderBy(ID).limit(n_rows)
+
+
 def sleep_shares(train: DataFrame) -> DataFrame:
     """Give each label's share among sleepers and among the others."""
     return cross_with_label(train, {"cryo_sleep": F.col("cryo_sleep")}, LABEL).select(

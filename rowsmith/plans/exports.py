@@ -2,22 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rowsmith.errors import ExportRefusedError
 from rowsmith.operators.metrics import PREDICTED
 from rowsmith.operators.profile import table_size
 from rowsmith.operators.reshape import separate_by_label
 from rowsmith.plans.passengers import DATASET, FREE_TEXT, ID, LABEL, TEST, TRAIN, stack_datasets
-from rowsmith.runtime.actions import run_together
 from rowsmith.sources.csv_files import read_csv, save_csv, write_csv
-from rowsmith.sources.tables import save_table
-
-
-class ExportRefused(ValueError):
-    """Feature tables were not published because they failed the gate."""
+from rowsmith.sources.tables import save_each, save_table
 
 
 @dataclass(frozen=True)
@@ -36,7 +31,7 @@ class Export:
     def tables(self) -> Mapping[str, DataFrame]:
         """Return the published tables, or fail with the reasons why there are none."""
         if self.reasons:
-            raise ExportRefused("; ".join(self.reasons))
+            raise ExportRefusedError("; ".join(self.reasons))
         return self.published
 
 
@@ -57,25 +52,21 @@ def publish_features(train: DataFrame, test: DataFrame, output: str) -> Export:
     reasons = [f"{name} has {s.null_cells} null cells" for name, s in sizes.items() if s.null_cells]
     if not aligned:
         reasons.append("the columns of train and test differ beyond the label")
-    tables = {} if reasons else {TRAIN: train, TEST: test}
-    writes = (partial(save_csv, df, f"{output}/{name}_features") for name, df in tables.items())
-    published = dict(zip(tables, run_together(train.sparkSession, *writes), strict=True))
-    return Export(sizes, aligned, reasons, published)
+    if reasons:
+        return Export(sizes, aligned, reasons, published={})
+    written = save_each(save_csv, {"train_features": train, "test_features": test}, output)
+    return Export(sizes, aligned, reasons, dict(zip((TRAIN, TEST), written.values(), strict=True)))
 
 
 def save_datasets(
     passengers: DataFrame, output: str, drop: Sequence[str] = FREE_TEXT
-) -> list[DataFrame]:
+) -> dict[str, DataFrame]:
     """Write and return the labelled rows as ``train``, and the others as ``test``.
 
     The ``drop`` columns are left out wherever they exist.
     """
     train, test = separate_by_label(passengers.drop(*drop), LABEL)
-    return run_together(
-        passengers.sparkSession,
-        lambda: save_table(train, f"{output}/{TRAIN}"),
-        lambda: save_table(test, f"{output}/{TEST}"),
-    )
+    return save_each(save_table, {TRAIN: train, TEST: test}, output)
 
 
 def write_predictions(scored: DataFrame, path: str) -> None:

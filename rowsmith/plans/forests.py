@@ -31,7 +31,7 @@ from rowsmith.plans.preparation import prepare_features
 from rowsmith.runtime.actions import cached, run_together, small_table
 from rowsmith.sources.csv_files import save_csv
 from rowsmith.sources.fitted import save_model
-from rowsmith.sources.tables import save_table
+from rowsmith.sources.tables import save_each, save_table
 
 BASELINE = ForestSettings(n_trees=100, max_depth=10)
 BASELINE_CATEGORIES = ("home_planet", "cryo_sleep", "destination", "vip")
@@ -163,9 +163,9 @@ def _score_and_report(
             "confusion_matrix": confusion_cells(validation),
             "feature_importance": top_importances(spark, model),
         }
-        _, *written = run_together(
+        _, written = run_together(
             spark,
             lambda: write_predictions(scores.where(in_test), f"{output}/predictions"),
-            *(partial(save_csv, df.coalesce(1), f"{output}/{n}") for n, df in reports.items()),
+            lambda: save_each(save_csv, reports, output),
         )
-    return ForestRun(model, scores, dict(zip(reports, written, strict=True)))
+    return ForestRun(model, scores, written)

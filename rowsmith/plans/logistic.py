@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.indicators import indicator
@@ -76,6 +76,11 @@ def tune_c(train: DataFrame, cs: Sequence[float] = C_GRID, folds: int = 5) -> Se
     return replace(result, model=PipelineModel([*inputs.stages, result.model]))
 
 
+def candidates_table(spark: SparkSession, result: SearchResult) -> DataFrame:
+    """List the values of ``c`` that a search tried, with their accuracies."""
+    return result.table(spark, "c double", lambda c: [c])
+
+
 def regularization_path(train: DataFrame, cs: Sequence[float] = C_GRID) -> DataFrame:
     """Show how ``c`` trades the interaction model's training loss against its weights' size."""
     fits = fit_path(fit_inputs(train).transform(train), INTERACTION_INPUTS, LABEL, cs)
@@ -103,9 +108,10 @@ def compare_models(train: DataFrame, cs: Sequence[float] = C_GRID, folds: int =
         lambda: with_folds(rows.where(in_fit), ID, LABEL, folds, SEED),
     )
     fit_rows = scaling.transform(folded)
+    plain_classifier = LogisticClassifier(DEFAULT_C, inputCols=COMPACT_INPUTS, labelCol=LABEL)
     plain, (search, by_c) = run_together(
         spark,
-        lambda: LogisticClassifier(DEFAULT_C, inputCols=COMPACT_INPUTS, labelCol=LABEL).fit(fit_rows),
+        lambda: plain_classifier.fit(fit_rows),
         lambda: search_c(fit_rows, INTERACTION_INPUTS, LABEL, [*cs, DEFAULT_C], folds),
     )
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.plans.passengers import ID, LABELLED_TYPES
-from rowsmith.runtime.actions import cached, run_together
+from rowsmith.runtime.actions import cached
 from rowsmith.sources.csv_lines import OK, STATUS, parse_lines
-from rowsmith.sources.tables import save_table
+from rowsmith.sources.tables import save_each, save_table
 
 SKIPPED = "skipped"
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
@@ -29,12 +29,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col(STATUS).isin(OK, SKIPPED)).select(*LINE_COLUMNS, STATUS)
 
 
-def ingest(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+def ingest(lines: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write and return ``passengers`` and ``quarantine``. A line delivered twice counts once."""
     with cached(parse_manifest_lines(lines.select(*LINE_COLUMNS).distinct())) as parsed:
-        passengers, quarantine = run_together(
-            lines.sparkSession,
-            lambda: save_table(accepted_lines(parsed), f"{output}/passengers"),
-            lambda: save_table(rejected_lines(parsed), f"{output}/quarantine"),
-        )
-    return passengers, quarantine
+        tables = {"passengers": accepted_lines(parsed), "quarantine": rejected_lines(parsed)}
+        return save_each(save_table, tables, output)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.errors import DataError
 from rowsmith.functions.logic import holds
 from rowsmith.functions.numeric import bin_right_closed, row_sum
 from rowsmith.functions.text import first_piece, last_piece, parse_decimal, piece
@@ -48,9 +49,11 @@ def schema_of(types: Mapping[str, str]) -> str:
 def read_passengers(spark: SparkSession, path: str) -> DataFrame:
     """Read raw passengers, with or without labels, from Parquet or headed CSV."""
     passengers = read_input(spark, path, LABELLED_TYPES, other_type="string")
+    if "full_name" not in passengers.columns:
+        passengers = passengers.withColumnRenamed("name", "full_name")
     absent = [name for name in PASSENGER_TYPES if name not in passengers.columns]
     if absent:
-        raise ValueError(f"{path} lacks the passenger columns {', '.join(absent)}")
+        raise DataError(f"{path} lacks the passenger columns {', '.join(absent)}")
     return passengers.select(*(name for name in LABELLED_TYPES if name in passengers.columns))
 
 

@@ -13,10 +13,10 @@ from rowsmith.plans.cleaning import clean_datasets
 from rowsmith.plans.exploration import label_correlations, label_rates_by_side
 from rowsmith.plans.exports import publish_features
 from rowsmith.plans.feature_tables import ENCODED, FLAGS, PLAIN_TYPES, IndicatorLayout
-from rowsmith.plans.passengers import AMOUNTS, DATASET, LABEL, TEST, TRAIN, with_spending_and_age
-from rowsmith.runtime.actions import run_together
+from rowsmith.plans.passengers import AMOUNTS, DATASET, LABEL, TRAIN, with_spending_and_age
 from rowsmith.sources.csv_files import save_csv
 from rowsmith.sources.fitted import load_model, save_model
+from rowsmith.sources.tables import save_each
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,7 @@ class PreparedFeatures:
     train: DataFrame
     test: DataFrame
     layout: IndicatorLayout
-    spending_correlation: DataFrame
-    side_rates: DataFrame
+    reports: dict[str, DataFrame]
 
 
 def derive_features(cleaned: DataFrame) -> DataFrame:
@@ -55,14 +54,12 @@ def prepare_features(train: DataFrame, test: DataFrame, output: str) -> Prepared
     save_model(spark, PipelineModel([statistics, encoder]), f"{output}/preparation")
 
     labelled = derived.where(in_train)
-    correlation = label_correlations(labelled, [*AMOUNTS, "total_spending"])
-    reports = run_together(
-        spark,
-        lambda: save_csv(correlation, f"{output}/spending_correlation"),
-        lambda: save_csv(label_rates_by_side(labelled), f"{output}/side_rates"),
-    )
+    reports = {
+        "spending_correlation": label_correlations(labelled, [*AMOUNTS, "total_spending"]),
+        "side_rates": label_rates_by_side(labelled),
+    }
     layout = IndicatorLayout(encoder.indicators())
-    return PreparedFeatures(tables[TRAIN], tables[TEST], layout, *reports)
+    return PreparedFeatures(**tables, layout=layout, reports=save_each(save_csv, reports, output))
 
 
 def saved_layout(spark: SparkSession, output: str) -> IndicatorLayout:

@@ -30,7 +30,7 @@ UPDATE_ID = "update_id"
 # Updates to one passenger take effect in this order.
 VERSION_TYPES = {"changed_at": "timestamp", UPDATE_ID: "bigint"}
 VERSION = list(VERSION_TYPES)
-UPDATE_TYPES = PASSENGER_TYPES | VERSION_TYPES | {"received_at": "timestamp"}
+UPDATE_SCHEMA = schema_of(PASSENGER_TYPES | VERSION_TYPES | {"received_at": "timestamp"})
 
 _CLEANED_TYPES = {name: kind for name, kind in PASSENGER_TYPES.items() if name not in FREE_TEXT} | {
     "cabin_deck": "string",
@@ -55,7 +55,7 @@ def cleaned_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def rejected_updates_table(spark: SparkSession, output: str) -> KeyedTable:
     """The quarantine for updates that name no passenger."""
-    return KeyedTable(spark, f"{output}/rejected_updates", schema_of(UPDATE_TYPES), [UPDATE_ID])
+    return KeyedTable(spark, f"{output}/rejected_updates", UPDATE_SCHEMA, [UPDATE_ID])
 
 
 def merge_updates(passengers: DataFrame, updates: DataFrame, output: str) -> DataFrame:
@@ -112,8 +112,8 @@ def refresh_cleaned(
 
 def _newer_than_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """Keep each passenger's latest update, unless the stored record is at least as new."""
-    version, was = F.struct(*VERSION), F.col("stored_action")
-    before = stored.select(ID, version.alias("stored"), F.col("merge_action").alias("stored_action"))
+    version, was = F.struct(*VERSION), F.col("action")
+    before = stored.select(ID, version.alias("stored"), F.col("merge_action").alias("action"))
     action = F.when(was.isin("kept", "updated"), "updated").otherwise("inserted")
     return (
         latest_per_key(updates, [ID], VERSION)

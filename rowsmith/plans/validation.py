@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.errors import ValidationFailedError
 from rowsmith.functions.names import as_text
 from rowsmith.operators.missing import nulls_in_row
 from rowsmith.operators.profile import label_distribution
@@ -18,6 +19,7 @@ from rowsmith.operators.rules import Rule, count_violations, failure_reasons, wi
 from rowsmith.plans import checks
 from rowsmith.plans.checks import DeliveredTable, Delivery
 from rowsmith.plans.feature_tables import (
+    EXPECTED_INDICATORS,
     IndicatorLayout,
     expected_categories,
     model_inputs,
@@ -27,7 +29,7 @@ from rowsmith.plans.passengers import DATASET, LABEL, TRAIN
 from rowsmith.plans.preparation import prepare_features
 from rowsmith.runtime.actions import run_together, small_table
 from rowsmith.runtime.files import write_text
-from rowsmith.sources.tables import save_table
+from rowsmith.sources.tables import save_each, save_table
 
 CHECK_NAMES = (
     "shape",
@@ -65,6 +67,11 @@ class ValidationReport:
         failed = {finding.check_name for finding in self.findings if finding.violations}
         return [name for name in CHECK_NAMES if name in failed]
 
+    def raise_on_failure(self) -> None:
+        """Stop the calling job if any check failed."""
+        if self.failed_checks:
+            raise ValidationFailedError(f"failed checks: {', '.join(self.failed_checks)}")
+
     def results(self, spark: SparkSession) -> DataFrame:
         """Total the ``violations`` per dataset and check, and say which ``passed``."""
         totals: dict[tuple[str, str], int] = {}
@@ -122,12 +129,17 @@ def validate(tables: Delivery, output: str) -> ValidationReport:
 
 
 def prepare_and_validate(
-    train: DataFrame, test: DataFrame, known_categories: DataFrame, output: str
+    train: DataFrame,
+    test: DataFrame,
+    known_categories: DataFrame,
+    output: str,
+    expected_indicators: int = EXPECTED_INDICATORS,
 ) -> ValidationReport:
     """Write the feature tables, then check the written files against the raw passengers."""
     prepared = prepare_features(train, test, output)
     layout = prepared.layout.expecting(expected_categories(known_categories))
-    return validate(checks.delivery(train, test, prepared.train, prepared.test, layout), output)
+    written = (prepared.train, prepared.test)
+    return validate(checks.delivery(train, test, *written, layout, expected_indicators), output)
 
 
 def quarantine_rows(features: Mapping[str, DataFrame], output: str) -> DataFrame:
@@ -140,8 +152,7 @@ def quarantine_rows(features: Mapping[str, DataFrame], output: str) -> DataFrame
     outputs = {"quarantine": stack(judged, DATASET).where(faulty)} | {
         f"clean_{name}": df.where(~faulty).drop("reasons") for name, df in judged.items()
     }
-    writes = (partial(save_table, df, f"{output}/{name}") for name, df in outputs.items())
-    return run_together(outputs["quarantine"].sparkSession, *writes)[0]
+    return save_each(save_table, outputs, output)["quarantine"]
 
 
 def _with_reasons(features: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of Parquet tables.
 
 Every public function in this package's modules takes ``(spark, data_dir)``, reads tables named
-``<data_dir>/<table>.parquet``, and returns a DataFrame. Queries that run a whole job let it write to
-a new scratch folder and return what it wrote.
+``<data_dir>/<table>.parquet``, and returns a DataFrame. Queries that run a whole job let it write
+to a new scratch folder and return what it wrote.
 """

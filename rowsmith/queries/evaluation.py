@@ -56,7 +56,7 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the models by accuracy, beside their precision, recall, F1 and ROC area."""
-    return leaderboard(archived_scores(spark, data_dir))
+    return leaderboard(_thresholds(spark, data_dir)).drop("average_precision")
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:

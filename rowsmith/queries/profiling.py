@@ -14,7 +14,7 @@ from rowsmith.operators.profile import (
 from rowsmith.operators.relational import top_k
 from rowsmith.operators.reshape import stack
 from rowsmith.plans.cleaning import fill_sleeper_amounts
-from rowsmith.plans.exploration import explore, label_correlations, label_rates_by_side
+from rowsmith.plans.exploration import explore, label_correlations, label_rates_by_side, preview
 from rowsmith.plans.feature_tables import model_inputs, role_of
 from rowsmith.plans.forests import TOP_FEATURES
 from rowsmith.plans.passengers import (
@@ -30,8 +30,6 @@ from rowsmith.plans.passengers import (
 from rowsmith.queries._tables import table, train_and_test, train_table
 from rowsmith.runtime.scratch import scratch_folder
 
-PREVIEW_ROWS = 5
-
 
 def explore_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four exploratory summaries of the training table, and return them as one."""
@@ -74,7 +72,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five training passengers in id order."""
-    return train_table(spark, data_dir).orderBy(ID).limit(PREVIEW_ROWS)
+    return preview(train_table(spark, data_dir))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,5 +19,9 @@ def statement(name: str) -> str:
     """Return a statement with all its shared parts filled in."""
     own = _FOLDER / f"{name}.sql"
     source = own if own.is_file() else _FOLDER / "shared" / f"{name}.sql"
-    text = source.read_text(encoding="utf-8").strip()
+    return expand(source.read_text(encoding="utf-8").strip())
+
+
+def expand(text: str) -> str:
+    """Replace each ``${name}`` in a text by that statement."""
     return re.sub(r"\$\{(\w+)\}", lambda part: statement(part[1]), text)

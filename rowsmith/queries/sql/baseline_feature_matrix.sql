@@ -1,8 +1,6 @@
 WITH filled AS (${impute_from_training}),
 layout AS (
-    SELECT unnest(['age', 'room_service', 'food_court', 'shopping_mall', 'spa', 'vr_deck'])
-               AS feature_name,
-           unnest(range(6)) AS feature_index
+    SELECT unnest(${measure_names}) AS feature_name, unnest(range(6)) AS feature_index
     UNION ALL
     SELECT feature || '_' || category, 5 + row_number() OVER (ORDER BY feature_no, category)
     FROM (

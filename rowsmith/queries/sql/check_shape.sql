@@ -1,7 +1,7 @@
 WITH sizes AS (
     SELECT *, split_part(table_name, '_', 2) AS dataset,
-           (SELECT count(*) FROM archive_passengers WHERE (transported IS NULL) = (dataset = 'test'))
-               AS raw_rows,
+           (SELECT count(*) FROM archive_passengers
+            WHERE (transported IS NULL) = (dataset = 'test')) AS raw_rows,
            (SELECT list(column_name) FROM (DESCRIBE archive_train_features)
             WHERE column_name <> 'transported')
                <> (SELECT list(column_name) FROM (DESCRIBE archive_test_features)) AS misaligned

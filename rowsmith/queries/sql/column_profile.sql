@@ -1,7 +1,5 @@
 WITH cells AS (
-    SELECT *,
-           if(column_name IN ('age', 'room_service', 'food_court', 'shopping_mall', 'spa', 'vr_deck'),
-              TRY_CAST(v AS DOUBLE), NULL) AS number
+    SELECT *, if(column_name IN ${measure_names}, TRY_CAST(v AS DOUBLE), NULL) AS number
     FROM (SELECT COLUMNS(*)::VARCHAR FROM (${passengers}))
     UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (dataset))))
 )

@@ -1,9 +1,7 @@
 WITH train AS (${train}),
 observations AS (SELECT transported, age AS v FROM train),
 measures AS (
-    SELECT passenger_id, name, v,
-           list_position(['age', 'room_service', 'food_court', 'shopping_mall', 'spa', 'vr_deck'], name)
-               AS ordinal
+    SELECT passenger_id, name, v, list_position(${measure_names}, name) AS ordinal
     FROM train UNPIVOT INCLUDE NULLS (v FOR name IN (age, ${amounts}))
 )
 SELECT 'sleep_share' AS statistic, category AS item, transported::VARCHAR AS versus,

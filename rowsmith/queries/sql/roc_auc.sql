@@ -5,7 +5,8 @@ SELECT model_name, split_name,
            / nullif(positives * negatives, 0) AS auc
 FROM (
     SELECT *, rank() OVER (PARTITION BY model_name, split_name ORDER BY score)
-                  + (count(*) OVER (PARTITION BY model_name, split_name, score) - 1) / 2 AS mean_rank
+                  + (count(*) OVER (PARTITION BY model_name, split_name, score) - 1) / 2
+                  AS mean_rank
     FROM (${labelled_scores})
 )
 GROUP BY model_name, split_name

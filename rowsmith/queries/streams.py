@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.operators.metrics import with_accuracy
-from rowsmith.plans.passengers import BOOKING_FLAGS, ID, PASSENGER_TYPES, PLACES, schema_of
-from rowsmith.plans.updates import UPDATE_ID, UPDATE_TYPES
+from rowsmith.plans.passengers import BOOKING_FLAGS, ID, PASSENGER_TYPES, PLACES
+from rowsmith.plans.updates import UPDATE_ID, UPDATE_SCHEMA
 from rowsmith.queries._tables import table, table_path, train_table
 from rowsmith.runtime.scratch import scratch_folder
 from rowsmith.streaming import enrichment, manifests, monitors, records
@@ -67,4 +67,4 @@ def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, "manifest_updates"), schema_of(UPDATE_TYPES))
+    return read_feed(spark, table_path(data_dir, "manifest_updates"), UPDATE_SCHEMA)

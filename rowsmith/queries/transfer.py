@@ -34,7 +34,7 @@ from rowsmith.sources.csv_lines import OK, STATUS
 def ingest_manifest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw manifest lines into passengers and a quarantine; return each line's outcome."""
     lines = table(spark, data_dir, "manifest_lines")
-    passengers, quarantine = ingest(lines, scratch_folder(spark, "manifests"))
+    passengers, quarantine = ingest(lines, scratch_folder(spark, "manifests")).values()
     outcomes = union_all([passengers.withColumn(STATUS, F.lit(OK)), quarantine])
     return outcomes.select("line_id", "file_name", STATUS, *LABELLED_TYPES)
 
@@ -78,7 +78,7 @@ def export_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archived passengers as a labelled and an unlabelled table, without free text."""
     passengers = table(spark, data_dir, "archive_passengers")
-    return stack_datasets(*save_datasets(passengers, scratch_folder(spark, "datasets")))
+    return stack_datasets(**save_datasets(passengers, scratch_folder(spark, "datasets")))
 
 
 def stack_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:

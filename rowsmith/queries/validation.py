@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.profile import long_categories
 from rowsmith.operators.relational import align_on_key, differing_keys
-from rowsmith.operators.reshape import stack
+from rowsmith.operators.reshape import separate_by_label, stack
 from rowsmith.plans import checks
-from rowsmith.plans.passengers import DATASET, ID, TRAIN, raw_categories, stack_datasets
+from rowsmith.plans.passengers import DATASET, ID, LABEL, TRAIN, raw_categories, stack_datasets
 from rowsmith.plans.validation import prepare_and_validate, quarantine_rows, validate
 from rowsmith.queries._tables import archived_features, table, train_and_test
 from rowsmith.runtime.scratch import scratch_folder
@@ -21,8 +21,8 @@ def validate_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_then_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature tables from train and test, and run all checks on the written files."""
     train, test = train_and_test(spark, data_dir)
-    known = table(spark, data_dir, "known_categories")
-    return prepare_and_validate(train, test, known, scratch_folder(spark, "features")).results(spark)
+    known, output = table(spark, data_dir, "known_categories"), scratch_folder(spark, "features")
+    return prepare_and_validate(train, test, known, output).results(spark)
 
 
 def check_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +103,5 @@ def unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> checks.Delivery:
-    raw = table(spark, data_dir, "archive_passengers")
-    return checks.mixed_delivery(raw, *archived_features(spark, data_dir).values())
+    raw = separate_by_label(table(spark, data_dir, "archive_passengers"), LABEL)
+    return checks.delivery(*raw, *archived_features(spark, data_dir).values())

@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-
-class TooManyValuesError(ValueError):
-    """Something that has to be small, such as a vocabulary, is larger than allowed."""
+from rowsmith.errors import TooManyValuesError
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list:

@@ -1,10 +1,12 @@
 """Parquet tables, and job inputs that may be either Parquet or CSV."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.operators.missing import nan_to_null
+from rowsmith.runtime.actions import run_together
 from rowsmith.runtime.files import any_match
 from rowsmith.sources.csv_files import scan_csv
 
@@ -20,6 +22,15 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def save_each(
+    save: Callable[[DataFrame, str], DataFrame], tables: Mapping[str, DataFrame], output: str
+) -> dict[str, DataFrame]:
+    """Save tables side by side, each under its name in ``output``, and return them as written."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(save, df, f"{output}/{name}") for name, df in tables.items())
+    return dict(zip(tables, run_together(spark, *writes), strict=True))
+
+
 def read_input(
     spark: SparkSession, path: str, types: Mapping[str, str], other_type: str | None = None
 ) -> DataFrame:

@@ -29,7 +29,8 @@ def fill_updates(
     """
 
     def fit() -> ImputerModel:
-        return MedianModeImputer(MEASURES, [*PLACES, *BOOKING_FLAGS]).fit(fill_sleeper_amounts(train))
+        imputer = MedianModeImputer(MEASURES, [*PLACES, *BOOKING_FLAGS])
+        return imputer.fit(fill_sleeper_amounts(train))
 
     statistics = fit_once(train.sparkSession, ImputerModel, f"{output}/statistics", fit)
     filled = statistics.transform(fill_sleeper_amounts(without_copies(updates, UPDATE_ID)))

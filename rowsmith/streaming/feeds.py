@@ -35,7 +35,8 @@ def read_feed(
     if files_per_batch:
         limit = {"maxFilesPerTrigger": files_per_batch}
     else:
-        limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        cores = spark.sparkContext.defaultParallelism
+        limit = {"maxBytesPerTrigger": cores * _BATCH_BYTES_PER_CORE}
     if is_file(spark, path):
         # Spark streams folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -57,7 +58,9 @@ def without_copies(stream: DataFrame, key: str) -> DataFrame:
     return map_batches(stream, thin_out, stream.schema).dropDuplicates([key])
 
 
-def append_to_table(stream: DataFrame, output: str, table: str, every: str | None) -> StreamingQuery:
+def append_to_table(
+    stream: DataFrame, output: str, table: str, every: str | None
+) -> StreamingQuery:
     """Append a stream to the Parquet folder ``table`` in ``output``, each row exactly once."""
     writer = stream.writeStream.format("parquet").option("path", f"{output}/{table}")
     return _start(stream.sparkSession, writer, output, every)
@@ -87,7 +90,7 @@ def _start(
     """Poll at an interval such as ``"1 minute"``, or without one stop when the feed is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _session_defaults(spark, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
 
 
 @contextmanager

@@ -18,7 +18,9 @@ from rowsmith.plans.updates import UPDATE_ID
 from rowsmith.sources.keyed import KeyedTable
 from rowsmith.streaming.feeds import for_each_batch, without_copies
 
-SCORE_SCHEMA = f"score_id bigint, {MODEL_NAME} string, {ID} string, score double, scored_at timestamp"
+SCORE_SCHEMA = (
+    "score_id bigint, model_name string, passenger_id string, score double, scored_at timestamp"
+)
 
 
 def daily_violations_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -1,4 +1,4 @@
-"""Keeping each passenger's record, and each travel group's profile, current from the update feed."""
+"""Keeping each passenger's record and each travel group's profile current from the update feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +50,9 @@ def track_records(updates: DataFrame, output: str, every: str | None = None) ->
     return for_each_batch(winners, store, output, every)
 
 
-def track_group_profiles(updates: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def track_group_profiles(
+    updates: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the profile of every travel group in the feed current.
 
     A correction takes back the values that it replaces, which a running count cannot do. So the

@@ -2,11 +2,14 @@
 
 import math
 import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 
 def sample_dir(scale: str) -> str:
@@ -23,6 +26,34 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def failing_once(monkeypatch, module, function: str, path_part: str) -> Iterator[None]:
+    """Expect a block to die when it calls a file function on a path containing ``path_part``."""
+    original = getattr(module, function)
+
+    def fail_there(spark: SparkSession, path: str):
+        if path_part in path:
+            raise OSError("simulated stop")
+        return original(spark, path)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(module, function, fail_there)
+        yield
+
+
 def rows(df: DataFrame, *names: str) -> list[tuple]:
     """Collect some or all columns as tuples, in ascending order with nulls first."""
     selected = df.select(*names) if names else df

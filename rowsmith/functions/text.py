@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
+_BOOLEAN = r"\A *+(?i:true|false) *+\z"
 
 
 def piece(text: Column, separator: str, index: int) -> Column:
@@ -41,9 +42,10 @@ def parse_integer(text: Column) -> Column:
 
 def parse_boolean(text: Column) -> Column:
     """Read ``true`` or ``false`` in any case, with optional outer spaces."""
-    return F.when(F.lower(F.trim(text)).isin("true", "false"), text.try_cast("boolean"))
+    return F.when(text.rlike(_BOOLEAN), text.try_cast("boolean"))
 
 
 def null_if_in(text: Column, spellings: Sequence[str]) -> Column:
     """Turn the given exact spellings into null."""
-    return F.when(~text.isin(*spellings), text)
+    # Unlike isin, this compiles to a loop, which keeps the code for wide tables small.
+    return F.when(~F.array_contains(F.lit(list(spellings)), text), text)

@@ -5,7 +5,8 @@ A model minimises ``|w|^2 / 2 + c * (summed log loss)``, with an unpenalised int
 MLlib fits one model at a time and, on nearly collinear inputs such as products of flags, reads the
 data over a hundred times for each. For up to about a hundred features Newton's method needs fewer
 than ten passes, and every setting and fold of a search can share them: tasks add up losses,
-gradients and Hessians, and only those sums are collected.
+gradients and Hessians, and only those sums are collected. Equal rows are counted beforehand, so the
+passes grow with the number of distinct rows.
 """
 
 from collections.abc import Sequence
@@ -171,8 +172,8 @@ def _fit_all(
     descents = [_Descent(problem, len(features)) for problem in problems]
     size = len(features) + 1
     n_sums = 4 + size + size * (size + 1) // 2
-    with cached(df.select(*columns_named([*features, label]), fold.alias(FOLD))) as rows:
-        values = columns_named(rows.columns)
+    equal_rows = df.groupBy(*columns_named([*features, label]), fold.alias(FOLD))
+    with cached(equal_rows.agg(F.count("*").alias("_copies"))) as rows:
         for _ in range(_MAX_PASSES):
             active = [descent for descent in descents if not descent.settled]
             if not active:
@@ -182,31 +183,33 @@ def _fit_all(
                 weights=np.array([descent.weights for descent in active]),
                 held_out=np.array([descent.problem.held_out for descent in active]),
             )
-            totals = sum_over_rows(rows, values, measure, (len(active), n_sums))
+            totals = sum_over_rows(rows, measure, (len(active), n_sums))
             for descent, sums in zip(active, totals, strict=True):
                 descent.advance(sums)
     raise RuntimeError(f"a logistic model did not converge in {_MAX_PASSES} passes")
 
 
 def _batch_sums(rows: np.ndarray, weights: np.ndarray, held_out: np.ndarray) -> np.ndarray:
-    """Sum one batch of (features, label, fold) rows for every model.
+    """Sum one batch of (features, label, fold, copies) rows for every model.
 
     A model's sums are: rows learned from, their loss, rows held out, those predicted correctly,
     the loss's gradient, and the upper triangle of its Hessian.
     """
-    inputs = np.vstack([rows[:, :-2].T, np.ones(len(rows))])
-    label, learns = rows[:, -2], rows[:, -1] != held_out[:, None]
+    *features, label, fold, copies = rows.T
+    inputs = np.vstack([*features, np.ones(len(rows))])
+    learned = copies * (fold != held_out[:, None])
+    tested = copies - learned
+
     log_odds = weights @ inputs
     tail = np.exp(-np.abs(log_odds))
     probability = np.where(log_odds > 0, 1.0, tail) / (1 + tail)
     loss = np.log1p(tail) + np.maximum(log_odds, 0) - label * log_odds
-    correct = (log_odds > 0) == label
-    counts = [learns, loss * learns, ~learns, correct & ~learns]
-    i, j = np.triu_indices(len(inputs))
+    curvature = learned * tail / (1 + tail) ** 2
+    counts = [learned, learned * loss, tested, tested * ((log_odds > 0) == label)]
     return np.column_stack(
         [
             *(count.sum(axis=1) for count in counts),
-            ((probability - label) * learns) @ inputs.T,
-            (tail / (1 + tail) ** 2 * learns) @ (inputs[i] * inputs[j]).T,
+            (learned * (probability - label)) @ inputs.T,
+            *(curvature @ (inputs[i] * inputs[i:]).T for i in range(len(inputs))),
         ]
     )

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsmith.functions.names import columns_named, quoted
+from rowsmith.functions.names import quoted
 from rowsmith.functions.numeric import clamp
 from rowsmith.operators.matrices import map_matrices
 from rowsmith.runtime.actions import small_table
@@ -59,8 +59,7 @@ def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
         yield part
 
     parts = map_matrices(
-        df,
-        columns_named(names),
+        df.select(*map(quoted, names)),
         summarize,
         "pair bigint, n double, products double, mean_a double, mean_b double, squares_a double, "
         "squares_b double, low_a double, low_b double, high_a double, high_b double",

@@ -1,12 +1,13 @@
-"""Handing a table's numeric columns to NumPy, one bounded batch at a time, inside Spark tasks."""
+"""Handing a numeric table to NumPy, one bounded batch at a time, inside Spark tasks."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.functions.names import quoted
 from rowsmith.runtime.workers import map_batches
 
 # Few enough rows for the intermediate products of a batch to stay in the processor's cache.
@@ -15,7 +16,6 @@ _ROWS_PER_MATRIX = 2048
 
 def map_matrices(
     df: DataFrame,
-    values: Sequence[Column],
     summarize: Callable[[Iterator[np.ndarray]], Iterator[dict[str, np.ndarray]]],
     schema: str,
 ) -> DataFrame:
@@ -30,15 +30,12 @@ def map_matrices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(pa.RecordBatch.from_pydict, summarize(matrices(batches)))
 
-    doubles = (value.cast("double").alias(f"_{i}") for i, value in enumerate(values))
-    return map_batches(df.select(*doubles), run, schema)
+    doubles = (f"double({quoted(name)}) AS _{i}" for i, name in enumerate(df.columns))
+    return map_batches(df.selectExpr(*doubles), run, schema)
 
 
 def sum_over_rows(
-    df: DataFrame,
-    values: Sequence[Column],
-    measure: Callable[[np.ndarray], np.ndarray],
-    shape: tuple[int, ...],
+    df: DataFrame, measure: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up an array of fixed shape that ``measure`` computes from any batch of rows.
 
@@ -51,7 +48,7 @@ def sum_over_rows(
         yield {"cell": np.arange(total.size), "total": total}
 
     cells = (
-        map_matrices(df, values, partition_total, "cell bigint, total double")
+        map_matrices(df, partition_total, "cell bigint, total double")
         .groupBy("cell")
         .agg(F.sum("total").alias("total"))
         .toArrow()

@@ -1,6 +1,7 @@
 """Sizes, gaps, ranges and frequencies of a table's columns, each in a single pass."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,12 +45,9 @@ def long_categories(
     df: DataFrame, features: Mapping[str, Column], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Give each row's non-null values of several features as ``feature`` and text ``category``."""
-    values = (value.cast("string").alias(name) for name, value in features.items())
-    return (
-        df.select(*columns_named(keep), *values)
-        .unpivot(columns_named(keep), None, "feature", "category")
-        .where("category IS NOT NULL")
-    )
+    pairs = chain(*((F.lit(name), value.cast("string")) for name, value in features.items()))
+    stacked = F.stack(F.lit(len(features)), *pairs).alias("feature", "category")
+    return df.select(*columns_named(keep), stacked).where("category IS NOT NULL")
 
 
 def _label_counts(label: str) -> list[Column]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.names import column, columns_named
+from rowsmith.runtime.sizing import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -69,11 +70,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join possibly skewed rows with a lookup table of any size that has one row per key.
 
-    Only the lookup rows of hot keys, at most ``rule.max_keys``, are broadcast. The rest is an
-    ordinary join. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A lookup table within the session's broadcast limit is broadcast whole. Of a larger one, only
+    the rows of hot keys are, at most ``rule.max_keys``, and the rest is an ordinary join.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be a {how} join")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     hot = HotKeys(rows, keys, rule)
     shuffled = hot.outside(rows).join(lookup, list(keys), how)
     in_place = hot.within(rows).join(F.broadcast(hot.within(lookup)), list(keys), how)

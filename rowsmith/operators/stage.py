@@ -1,6 +1,8 @@
 """What the library's ``pyspark.ml`` stages have in common."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.param import Param, Params
+from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWriter, MLWritable, MLWriter
 
 from rowsmith.runtime.files import write_text
@@ -22,12 +24,22 @@ class Stage(Params, DefaultParamsReadable, MLWritable):
         self._set(**params)
 
     def write(self) -> MLWriter:
-        return _MetadataWriter(self)
+        return StageWriter(self)
 
 
-class _MetadataWriter(DefaultParamsWriter):
-    """Writes Spark ML's usual metadata file, without a Spark job for that one line."""
+class StageWriter(DefaultParamsWriter):
+    """Saves a stage, or a fitted pipeline of any stages, in Spark ML's usual layout.
+
+    PySpark's own writers run a Python task per core of the cluster for each line of metadata.
+    """
 
     def saveImpl(self, path: str) -> None:
-        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
-        write_text(self.sparkSession, f"{path}/metadata/part-00000", metadata)
+        spark, params = self.sparkSession, None
+        if isinstance(self.instance, PipelineModel):
+            stages = self.instance.stages
+            params = {"stageUids": [stage.uid for stage in stages], "language": "Python"}
+            for number, stage in enumerate(stages):
+                folder = PipelineSharedReadWrite.getStagePath(stage.uid, number, len(stages), "")
+                stage.write().session(spark).save(f"{path}/stages/{folder}")
+        metadata = self._get_metadata_to_save(self.instance, spark, paramMap=params)
+        write_text(spark, f"{path}/metadata/part-00000", metadata)

@@ -29,6 +29,7 @@ from rowsmith.plans.feature_tables import model_inputs
 from rowsmith.plans.passengers import DATASET, ID, LABEL, MEASURES, SEED, TEST, stack_datasets
 from rowsmith.plans.preparation import prepare_features
 from rowsmith.runtime.actions import cached, run_together, small_table
+from rowsmith.runtime.sizing import on_all_cores
 from rowsmith.sources.csv_files import save_csv
 from rowsmith.sources.fitted import save_model
 from rowsmith.sources.tables import save_each, save_table
@@ -147,7 +148,8 @@ def _score_and_report(
     """Score every passenger once; the predictions and all reports come from the stored scores."""
     spark = split.sparkSession
     everyone = stack_datasets(split, test.withColumn(SPLIT_NAME, F.lit(TEST)))
-    scored = model.transform(everyone).select(DATASET, ID, SPLIT_NAME, LABEL, SCORE, PREDICTED)
+    scored = model.transform(on_all_cores(everyone))
+    scored = scored.select(DATASET, ID, SPLIT_NAME, LABEL, SCORE, PREDICTED)
     scores, _ = run_together(
         spark,
         lambda: save_table(scored, f"{output}/scores"),

@@ -49,8 +49,9 @@ def collect_at_most(df: DataFrame, max_rows: int, what: str) -> list[Row]:
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
-    """Turn a few computed values into a DataFrame that needs no Python worker to be read."""
+    """Turn a few computed values into a one-partition DataFrame that needs no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    values = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(values, schema).coalesce(1)

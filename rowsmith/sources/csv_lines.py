@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.logic import any_of
@@ -31,10 +31,9 @@ def parse_lines(lines: DataFrame, text_col: str, types: Mapping[str, str], key:
     split = lines.withColumn("_fields", F.when(well_formed, F.from_csv(line, all_text, DIALECT)))
 
     fields = F.col("_fields")
-    values: dict[str, Column] = {}
-    unreadable = []
-    for i, (name, kind) in enumerate(types.items()):
-        text = null_if_in(fields[f"_{i}"], MISSING_SPELLINGS)
+    texts = {f"_{i}": null_if_in(fields[f"_{i}"], MISSING_SPELLINGS) for i in range(len(types))}
+    values, unreadable = {}, []
+    for text, (name, kind) in zip(map(F.col, texts), types.items(), strict=True):
         values[name] = text if kind == "string" else PARSERS[kind](text)
         unreadable.append(text.isNotNull() & column(name).isNull())
 
@@ -44,9 +43,11 @@ def parse_lines(lines: DataFrame, text_col: str, types: Mapping[str, str], key:
         .when(column(key).isNull(), MISSING_ID)
         .otherwise(OK)
     )
+    is_ok = F.col(STATUS) == OK
     return (
-        split.withColumns(values)
+        split.withColumns(texts)
+        .withColumns(values)
         .withColumn(STATUS, status)
-        .withColumns({name: F.when(F.col(STATUS) == OK, column(name)) for name in types})
-        .drop("_fields")
+        .withColumns({name: F.when(is_ok, column(name)) for name in types})
+        .drop("_fields", *texts)
     )

@@ -5,12 +5,13 @@ from collections.abc import Callable
 from pyspark.ml import Model
 from pyspark.sql import SparkSession
 
+from rowsmith.operators.stage import StageWriter
 from rowsmith.runtime.files import is_complete, mark_complete
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Save a model in place of any earlier one, and mark it complete."""
-    model.write().session(spark).overwrite().save(path)
+    """Save a fitted stage or pipeline in place of any earlier one, and mark it complete."""
+    StageWriter(model).session(spark).overwrite().save(path)
     mark_complete(spark, path)
 
 

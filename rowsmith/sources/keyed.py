@@ -12,6 +12,7 @@ from rowsmith.operators.relational import latest_per_key
 from rowsmith.operators.reshape import union_all
 from rowsmith.runtime.actions import small_table
 from rowsmith.runtime.files import is_complete, list_names, mark_complete
+from rowsmith.runtime.scratch import materialize
 from rowsmith.sources.tables import save_table
 
 
@@ -70,9 +71,10 @@ class KeyedTable:
         sums = (
             F.sum(column(name)).alias(name) for name in self._schema.names if name not in self._keys
         )
-        touched = self.read().join(counts, self._keys, "left_semi")
-        totals = touched.unionByName(counts).groupBy(*columns_named(self._keys)).agg(*sums)
-        self.upsert(totals, version)
+        if self.exists():
+            counts = materialize(counts, "counts")
+            counts = self.read().join(counts, self._keys, "left_semi").unionByName(counts)
+        self.upsert(counts.groupBy(*columns_named(self._keys)).agg(*sums), version)
 
     def superseded(self) -> list[str]:
         """List the folders that new reads no longer need, for a retention policy to remove."""

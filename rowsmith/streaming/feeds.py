@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowsmith.operators.missing import nan_to_null
-from rowsmith.runtime.actions import cached
 from rowsmith.runtime.files import is_file
 from rowsmith.runtime.workers import map_batches
+from rowsmith.sources.tables import save_table
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
@@ -22,6 +22,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -75,10 +76,9 @@ def for_each_batch(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # State is committed by computing the batch, even if a replay has nothing to store.
-            batch.count()
-            store(batch, batch_id)
+        # Computing a batch updates the query's state, so it must happen once however often
+        # the rows are used, and also when a replay has nothing left to store.
+        store(save_table(batch, f"{output}/_current_batch"), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run)
     return _start(stream.sparkSession, writer, output, every)

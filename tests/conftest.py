@@ -1,10 +1,12 @@
 """The Spark session and the inputs that all tests share."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rowsmith.plans.passengers import read_passengers
-from rowsmith.runtime.actions import small_table
 from rowsmith.runtime.session import build_session
 from tests.awkward import write_awkward_tables
 from tests.support import sample_dir
@@ -38,8 +40,14 @@ def spark():
 
 @pytest.fixture(scope="session")
 def table(spark):
-    """Build a DataFrame from a schema and rows."""
-    return lambda schema, rows: small_table(spark, rows, schema)
+    """Build a DataFrame from a schema and rows, which stay in order over several partitions."""
+
+    def build(ddl, rows):
+        schema = StructType.fromDDL(ddl)
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+    return build
 
 
 @pytest.fixture(scope="session")

@@ -28,12 +28,14 @@ def _largest_task_share(df):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_the_plain_join(table, how):
+@pytest.mark.parametrize("settings", [{}, AT_SCALE], ids=["small lookup", "large lookup"])
+def test_lookup_join_equals_the_plain_join(spark, table, how, settings):
     keys = ["matched"] * 9 + ["unmatched"] * 9 + [None] * 9 + ["rare", "lost"]
     left = table("key string, n int", [(key, i % 2) for i, key in enumerate(keys)])
     lookup = table("key string, v int", [("matched", 1), ("rare", 2), ("unused", 3), (None, 4)])
-    joined = lookup_join(left, lookup, ["key"], how, HotKeyRule(min_rows=5))
-    assert rows(joined) == rows(left.join(lookup, "key", how))
+    with session_settings(spark, settings):
+        joined = lookup_join(left, lookup, ["key"], how, HotKeyRule(min_rows=5))
+        assert rows(joined) == rows(left.join(lookup, "key", how))
 
 
 def test_lookup_join_refuses_joins_that_it_would_get_wrong(skewed):

@@ -17,8 +17,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The status is 1 if the data fails a check, and 0 if all went well."""
     options = vars(build_parser().parse_args(arguments))
     command, master = options.pop("command"), options.pop("master")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     try:
-        command(build_session(master), **options)
+        command(build_session(master, settings), **options)
     except DataError as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
@@ -31,6 +32,9 @@ def build_parser() -> argparse.ArgumentParser:
         prog="rowsmith", description="Prepare, validate and classify passenger tables on Spark."
     )
     parser.add_argument("--master", help="Spark master, unless spark-submit supplies it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     choices = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for command in COMMANDS:
         description = inspect.getdoc(command)

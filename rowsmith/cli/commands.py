@@ -132,7 +132,7 @@ def quarantine(spark: SparkSession, train_features: str, test_features: str, out
 def publish(spark: SparkSession, train_features: str, test_features: str, output: str) -> None:
     """Write feature tables as CSV, unless they hold nulls or their columns differ."""
     features = read_features(spark, train_features), read_features(spark, test_features)
-    exports.publish_features(*features, output).tables()
+    exports.publish_features(*features, output).raise_on_refusal()
 
 
 @command

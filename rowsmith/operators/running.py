@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.names import columns_named
-from rowsmith.operators.skew import join_null_safe
 from rowsmith.runtime.scratch import materialize
 
 
@@ -23,23 +22,24 @@ def running_totals(
     time a plan runs, so the blocks are written down before they are used twice.
     """
     group = columns_named(by)
-    blocks = materialize(
-        df.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()), "blocks"
-    )
+    numbered = df.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id())
+    # One key for both the join and the window lets them share a shuffle, and matches null groups.
+    piece = F.struct(*group, "_block").alias("_piece")
+    blocks = materialize(numbered, "blocks")
+
     in_group = Window.partitionBy(*group)
     earlier_blocks = in_group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         blocks.groupBy(*group, "_block")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
-            *group,
-            "_block",
+            piece,
             *(F.sum(name).over(earlier_blocks).alias(f"_before_{name}") for name in amounts),
             *(F.sum(name).over(in_group).alias(f"{name}_total") for name in amounts),
         )
     )
     so_far = (
-        Window.partitionBy(*group, "_block")
+        Window.partitionBy("_piece")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -48,7 +48,8 @@ def running_totals(
         for name, amount in amounts.items()
     }
     return (
-        join_null_safe(blocks, offsets, [*by, "_block"], "inner")
+        blocks.select("*", piece)
+        .join(offsets, "_piece")
         .withColumns(totals)
-        .drop("_block", *(f"_before_{name}" for name in amounts))
+        .drop("_piece", "_block", *(f"_before_{name}" for name in amounts))
     )

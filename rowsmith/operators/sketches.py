@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.names import columns_named
@@ -13,6 +13,8 @@ from rowsmith.operators.reshape import aggregate_per_item, stack
 _REGISTER_BITS = 14
 # A frequent-items sketch that tracks k values errs by under this many rows in every k.
 _FREQUENT_ITEMS_ERROR = 4
+# One task merges the sketches of all others, so there must not be one per input split.
+_MOST_SKETCHES = 8192
 
 
 def estimate_medians(df: DataFrame, names: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
@@ -23,7 +25,7 @@ def estimate_medians(df: DataFrame, names: Sequence[str], rank_error: float = 0.
         "known_rows": [F.count(value) for value in values],
         "median_estimate": [F.percentile_approx(value, 0.5, accuracy) for value in values],
     }
-    return aggregate_per_item(df, {"column_name": names}, measures)
+    return _per_column(df, names, measures)
 
 
 def estimate_distinct(
@@ -40,10 +42,7 @@ def estimate_distinct(
         "known_rows": [F.count(value) for value in values],
         "sketch": [F.hll_sketch_agg(value, _REGISTER_BITS) for value in hashes],
     }
-    sketches = {
-        name: aggregate_per_item(df, {"column_name": names}, measures)
-        for name, df in tables.items()
-    }
+    sketches = {name: _per_column(df, names, measures) for name, df in tables.items()}
     return (
         stack(sketches, source_col)
         .withColumn(source_col, F.explode(F.array(F.col(source_col), F.lit(overall))))
@@ -73,8 +72,14 @@ def estimate_frequent(df: DataFrame, names: Sequence[str], min_share: float = 0.
     }
     value, estimate = F.col("item"), F.col("count")
     return (
-        aggregate_per_item(df, {"column_name": names}, measures)
+        _per_column(df, names, measures)
         .select("column_name", "all_rows", F.inline("top"))
         .where(value.isNotNull() & (estimate >= F.col("all_rows") * (min_share - error)))
         .select("column_name", value.alias("frequent_value"), estimate.alias("rows_estimate"))
     )
+
+
+def _per_column(
+    df: DataFrame, names: Sequence[str], measures: Mapping[str, Sequence[Column]]
+) -> DataFrame:
+    return aggregate_per_item(df.coalesce(_MOST_SKETCHES), {"column_name": names}, measures)

@@ -1,6 +1,6 @@
 """The eight checks of feature tables against the raw passengers that they were made from."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.indicators import decode_indicators
 from rowsmith.functions.logic import any_of, holds
-from rowsmith.functions.names import columns_named
+from rowsmith.functions.names import column, columns_named
 from rowsmith.functions.numeric import is_close, row_sum
 from rowsmith.functions.text import parse_integer
 from rowsmith.operators.profile import table_size
@@ -77,6 +77,7 @@ class DeliveredTable:
 
 
 Delivery = Mapping[str, DeliveredTable]
+Count = Column | int
 
 
 def delivery(
@@ -102,6 +103,11 @@ def run_check(tables: Delivery, check: Callable[[DeliveredTable], DataFrame]) ->
     return with_verdict(stack({name: check(table) for name, table in tables.items()}, DATASET))
 
 
+def null_rules(names: Sequence[str]) -> list[Rule]:
+    """No cell is null."""
+    return [Rule(name, column(name).isNull()) for name in names]
+
+
 def label_rules() -> list[Rule]:
     """A matched row's label is known and unchanged."""
     return [Rule(LABEL, ~holds(F.col(LABEL) == F.col("raw_label")))]
@@ -159,17 +165,24 @@ def range_rules(layout: IndicatorLayout) -> list[Rule]:
     ]
 
 
-def shape(table: DeliveredTable) -> DataFrame:
-    """Compare the row count, column count, null cells and column order with what is expected."""
+def shape_comparisons(
+    table: DeliveredTable, raw_rows: Count, feature_rows: Count, null_cells: Count
+) -> dict[str, tuple[Count, Count]]:
+    """Pair the expected with the actual row count, column count, null cells and column order."""
     columns = len(PLAIN_TYPES) + table.expected_indicators - (not table.labelled)
-    comparisons = {
-        "row_count": (F.col("raw_rows"), F.col("n_rows")),
-        "column_count": (F.lit(columns), F.col("n_columns")),
-        "null_cells": (F.lit(0), F.col("null_cells")),
-        "column_order": (F.lit(0), F.lit(int(not table.aligned))),
+    return {
+        "row_count": (raw_rows, feature_rows),
+        "column_count": (columns, len(table.features.columns)),
+        "null_cells": (0, null_cells),
+        "column_order": (0, int(not table.aligned)),
     }
+
+
+def shape(table: DeliveredTable) -> DataFrame:
+    """Say by how much the table's size, null cells and layout differ from what is expected."""
+    comparisons = shape_comparisons(table, *columns_named(["raw_rows", "n_rows", "null_cells"]))
     rows = (
-        {"rule_name": F.lit(name), "expected": expected, "actual": actual}
+        {"rule_name": F.lit(name), "expected": F.lit(expected), "actual": F.lit(actual)}
         for name, (expected, actual) in comparisons.items()
     )
     return (

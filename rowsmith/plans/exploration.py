@@ -11,7 +11,14 @@ from rowsmith.functions.numeric import percentage
 from rowsmith.operators.correlation import correlate_pairs
 from rowsmith.operators.density import kernel_density
 from rowsmith.operators.profile import count_by_label, cross_with_label
-from rowsmith.plans.passengers import ID, LABEL, MEASURES, with_parsed_fields
+from rowsmith.plans.passengers import (
+    AMOUNTS,
+    ID,
+    LABEL,
+    MEASURES,
+    total_spending,
+    with_parsed_fields,
+)
 from rowsmith.runtime.actions import run_together
 from rowsmith.sources.csv_files import save_csv
 
@@ -65,6 +72,12 @@ def label_correlations(labelled: DataFrame, names: Sequence[str]) -> DataFrame:
     return pairs.select(F.col("feature_a").alias("column_name"), "correlation")
 
 
+def spending_correlations(filled: DataFrame) -> DataFrame:
+    """Correlate each amount, and their total, with the label."""
+    totalled = filled.withColumn("total_spending", total_spending())
+    return label_correlations(totalled, [*AMOUNTS, "total_spending"])
+
+
 def label_rates_by_side(labelled: DataFrame) -> DataFrame:
     """Give each label's count and percentage on each ``cabin_side``."""
     rate = percentage(F.col("n_rows"), F.col("category_rows"), decimals=2)

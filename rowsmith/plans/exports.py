@@ -20,7 +20,7 @@ class Export:
     """The outcome of offering a pair of feature tables.
 
     ``sizes`` has each dataset's ``n_rows`` and ``null_cells``. Either there are ``reasons`` for a
-    refusal, or ``published`` has both tables as read back from their files.
+    refusal, or ``published`` has each written table by its folder's name, as read back.
     """
 
     sizes: Mapping[str, Row]
@@ -28,11 +28,15 @@ class Export:
     reasons: list[str]
     published: Mapping[str, DataFrame]
 
-    def tables(self) -> Mapping[str, DataFrame]:
-        """Return the published tables, or fail with the reasons why there are none."""
+    def raise_on_refusal(self) -> None:
+        """Stop the calling job, with the reasons, if nothing was published."""
         if self.reasons:
             raise ExportRefusedError("; ".join(self.reasons))
-        return self.published
+
+    def features(self, dataset: str) -> DataFrame:
+        """Return one of the two published feature tables."""
+        self.raise_on_refusal()
+        return self.published[f"{dataset}_features"]
 
 
 def columns_line_up(train: DataFrame, test: DataFrame) -> bool:
@@ -40,8 +44,10 @@ def columns_line_up(train: DataFrame, test: DataFrame) -> bool:
     return [name for name in train.columns if name != LABEL] == test.columns
 
 
-def publish_features(train: DataFrame, test: DataFrame, output: str) -> Export:
-    """Write ``train_features`` and ``test_features`` as CSV, if both are fit for a model.
+def publish_features(
+    train: DataFrame, test: DataFrame, output: str, **reports: DataFrame
+) -> Export:
+    """Write ``train_features``, ``test_features`` and any reports as CSV, if both tables are sound.
 
     They must hold no nulls and their columns must line up. This is checked before anything is
     written, so a refusal leaves earlier output as it was.
@@ -52,10 +58,8 @@ def publish_features(train: DataFrame, test: DataFrame, output: str) -> Export:
     reasons = [f"{name} has {s.null_cells} null cells" for name, s in sizes.items() if s.null_cells]
     if not aligned:
         reasons.append("the columns of train and test differ beyond the label")
-    if reasons:
-        return Export(sizes, aligned, reasons, published={})
-    written = save_each(save_csv, {"train_features": train, "test_features": test}, output)
-    return Export(sizes, aligned, reasons, dict(zip((TRAIN, TEST), written.values(), strict=True)))
+    tables = {f"{TRAIN}_features": train, f"{TEST}_features": test, **reports}
+    return Export(sizes, aligned, reasons, {} if reasons else save_each(save_csv, tables, output))
 
 
 def save_datasets(

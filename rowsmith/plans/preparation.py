@@ -10,13 +10,11 @@ from rowsmith.functions.logic import as_bit
 from rowsmith.operators.encode import CategoryEncoder
 from rowsmith.operators.groups import GROUP_SIZE
 from rowsmith.plans.cleaning import clean_datasets
-from rowsmith.plans.exploration import label_correlations, label_rates_by_side
+from rowsmith.plans.exploration import label_rates_by_side, spending_correlations
 from rowsmith.plans.exports import publish_features
 from rowsmith.plans.feature_tables import ENCODED, FLAGS, PLAIN_TYPES, IndicatorLayout
-from rowsmith.plans.passengers import AMOUNTS, DATASET, LABEL, TRAIN, with_spending_and_age
-from rowsmith.sources.csv_files import save_csv
+from rowsmith.plans.passengers import DATASET, LABEL, TEST, TRAIN, with_spending_and_age
 from rowsmith.sources.fitted import load_model, save_model
-from rowsmith.sources.tables import save_each
 
 
 @dataclass(frozen=True)
@@ -42,24 +40,25 @@ def prepare_features(train: DataFrame, test: DataFrame, output: str) -> Prepared
     the same columns; both are saved as ``preparation``. Fails without writing anything if a null
     would remain, which happens when train has no value at all for some column.
     """
-    spark = train.sparkSession
     cleaned, statistics = clean_datasets(train, test)
     derived = derive_features(cleaned).select(DATASET, *PLAIN_TYPES, *ENCODED)
     encoder = CategoryEncoder(ENCODED).fit(derived)
     encoded, in_train = encoder.transform(derived), F.col(DATASET) == TRAIN
 
-    tables = publish_features(
-        encoded.where(in_train).drop(DATASET), encoded.where(~in_train).drop(DATASET, LABEL), output
-    ).tables()
-    save_model(spark, PipelineModel([statistics, encoder]), f"{output}/preparation")
-
-    labelled = derived.where(in_train)
     reports = {
-        "spending_correlation": label_correlations(labelled, [*AMOUNTS, "total_spending"]),
-        "side_rates": label_rates_by_side(labelled),
+        "spending_correlation": spending_correlations(derived.where(in_train)),
+        "side_rates": label_rates_by_side(derived.where(in_train)),
     }
-    layout = IndicatorLayout(encoder.indicators())
-    return PreparedFeatures(**tables, layout=layout, reports=save_each(save_csv, reports, output))
+    tables = encoded.where(in_train).drop(DATASET), encoded.where(~in_train).drop(DATASET, LABEL)
+    export = publish_features(*tables, output, **reports)
+    export.raise_on_refusal()
+    save_model(train.sparkSession, PipelineModel([statistics, encoder]), f"{output}/preparation")
+    return PreparedFeatures(
+        train=export.features(TRAIN),
+        test=export.features(TEST),
+        layout=IndicatorLayout(encoder.indicators()),
+        reports={name: export.published[name] for name in reports},
+    )
 
 
 def saved_layout(spark: SparkSession, output: str) -> IndicatorLayout:

@@ -1,10 +1,10 @@
 """Running all checks on a delivery, reporting on them, and setting bad rows aside."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rowsmith.errors import ValidationFailedError
 from rowsmith.functions.names import as_text
-from rowsmith.operators.missing import nulls_in_row
 from rowsmith.operators.profile import label_distribution
 from rowsmith.operators.reshape import stack
 from rowsmith.operators.rules import Rule, count_violations, failure_reasons, with_verdict
@@ -158,7 +157,7 @@ def quarantine_rows(features: Mapping[str, DataFrame], output: str) -> DataFrame
 def _with_reasons(features: DataFrame) -> DataFrame:
     layout = IndicatorLayout.from_names(features.columns)
     reasons = {
-        "null_cell": [Rule("any column", nulls_in_row(features.columns) > 0)],
+        "null_cell": checks.null_rules(features.columns),
         "sleeper_spending": checks.sleeper_rules(),
         "one_hot": checks.one_hot_rules(layout),
         "out_of_range": checks.range_rules(layout),
@@ -168,45 +167,49 @@ def _with_reasons(features: DataFrame) -> DataFrame:
 
 def _inspect(dataset: str, table: DeliveredTable) -> tuple[str, list[Finding]]:
     """Return a description of one dataset's size, and its findings."""
-    single_row_checks = {
+    single_row_rules = {
+        "nulls": checks.null_rules(table.features.columns),
         "sleeper_spending": checks.sleeper_rules(),
         "one_hot": checks.one_hot_rules(table.layout),
         "ranges": checks.range_rules(table.layout),
     }
-    matched_row_checks = {
+    matched_row_rules = {
         "label_preserved": checks.label_rules() if table.labelled else [],
         "cabin_parsing": checks.cabin_rules(table.layout),
         "group_id": checks.group_rules(),
     }
-    matched, single, shape, ids = run_together(
+    single, matched, ids = run_together(
         table.raw.sparkSession,
-        lambda: _apply_rules(dataset, table.matched_rows(), matched_row_checks),
-        lambda: _apply_rules(dataset, table.rows(), single_row_checks),
-        lambda: {row.rule_name: row for row in checks.shape(table).collect()},
+        lambda: _count_per_check(table.rows(), single_row_rules),
+        lambda: _count_per_check(table.matched_rows(), matched_row_rules),
         lambda: checks.row_identity(table).first(),
     )
+    nulls = single.pop("nulls")
+    n_rows, null_cells = nulls[0].checked, sum(each.violations for each in nulls)
+
+    shape = checks.shape_comparisons(table, ids.raw_ids, n_rows, null_cells)
     findings = [
-        Finding(dataset, "shape", name, row.violations, f"{row.actual:,} for {row.expected:,}")
-        for name, row in shape.items()
-    ] + [
-        Finding(dataset, "row_identity", name, ids[name], f"with {ids.raw_ids:,} raw ids")
-        for name in ("missing_ids", "extra_ids")
+        Finding(dataset, "shape", rule, abs(actual - due), f"found {actual:,}, expected {due:,}")
+        for rule, (due, actual) in shape.items()
     ]
-    return _describe_size(dataset, table, shape, ids), findings + matched + single
-
-
-def _apply_rules(dataset: str, rows: DataFrame, rules: Mapping[str, list[Rule]]) -> list[Finding]:
-    qualified = [replace(r, name=f"{check}/{r.name}") for check in rules for r in rules[check]]
-    return [
-        Finding(dataset, *row.rule_name.split("/", 1), row.violations, f"of {row.checked:,} rows")
-        for row in count_violations(rows, qualified).collect()
+    findings += [
+        Finding(dataset, "row_identity", rule, ids[rule], f"beside {ids.raw_ids:,} raw ids")
+        for rule in ("missing_ids", "extra_ids")
     ]
+    findings += [
+        Finding(dataset, check, each.rule_name, each.violations, f"of {each.checked:,} rows")
+        for check, counts in (matched | single).items()
+        for each in counts
+    ]
+    size = (
+        f"{dataset}: raw {ids.raw_ids:,} x {len(table.raw.columns)}, "
+        f"features {n_rows:,} x {len(table.features.columns)}, "
+        f"{null_cells:,} null cells, {ids.repeated_ids:,} repeated ids"
+    )
+    return size, findings
 
 
-def _describe_size(dataset: str, table: DeliveredTable, shape: Mapping[str, Row], ids: Row) -> str:
-    rows = shape["row_count"]
-    return (
-        f"{dataset}: raw {rows.expected:,} x {len(table.raw.columns)}, "
-        f"features {rows.actual:,} x {len(table.features.columns)}, "
-        f"{shape['null_cells'].actual:,} null cells, {ids.repeated_ids:,} repeated ids"
-    )
+def _count_per_check(rows: DataFrame, rules: Mapping[str, list[Rule]]) -> dict[str, list[Row]]:
+    """Count the violations of several checks' rules in one pass; they come back in rule order."""
+    counts = iter(count_violations(rows, list(chain(*rules.values()))).collect())
+    return {check: list(islice(counts, len(own))) for check, own in rules.items()}

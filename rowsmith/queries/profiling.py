@@ -14,7 +14,13 @@ from rowsmith.operators.profile import (
 from rowsmith.operators.relational import top_k
 from rowsmith.operators.reshape import stack
 from rowsmith.plans.cleaning import fill_sleeper_amounts
-from rowsmith.plans.exploration import explore, label_correlations, label_rates_by_side, preview
+from rowsmith.plans.exploration import (
+    explore,
+    label_correlations,
+    label_rates_by_side,
+    preview,
+    spending_correlations,
+)
 from rowsmith.plans.feature_tables import model_inputs, role_of
 from rowsmith.plans.forests import TOP_FEATURES
 from rowsmith.plans.passengers import (
@@ -24,7 +30,6 @@ from rowsmith.plans.passengers import (
     LABEL,
     raw_categories,
     stack_datasets,
-    total_spending,
     with_parsed_fields,
 )
 from rowsmith.queries._tables import table, train_and_test, train_table
@@ -97,9 +102,7 @@ def side_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def spending_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each filled amount, and their total, with the label."""
     train = fill_sleeper_amounts(train_table(spark, data_dir))
-    filled = MedianModeImputer(medianCols=AMOUNTS).fit(train).transform(train)
-    totalled = filled.withColumn("total_spending", total_spending())
-    return label_correlations(totalled, [*AMOUNTS, "total_spending"])
+    return spending_correlations(MedianModeImputer(medianCols=AMOUNTS).fit(train).transform(train))
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

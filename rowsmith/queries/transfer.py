@@ -58,10 +58,10 @@ def export_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def offer(attempt: str, tables: list[DataFrame]) -> list[tuple]:
         export = publish_features(*tables, scratch_folder(spark, attempt))
-        readable = {name: df.count() for name, df in export.published.items()}
+        readable = {n: 0 if export.reasons else export.features(n).count() for n in export.sizes}
         verdict = (export.aligned, not export.reasons)
         return [
-            (attempt, name, size.n_rows, size.null_cells, *verdict, readable.get(name, 0))
+            (attempt, name, size.n_rows, size.null_cells, *verdict, readable[name])
             for name, size in export.sizes.items()
         ]
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators.profile import long_categories
 from rowsmith.operators.relational import align_on_key, differing_keys
 from rowsmith.operators.reshape import separate_by_label, stack
-from rowsmith.plans import checks
+from rowsmith.plans import checks, consistency
 from rowsmith.plans.passengers import DATASET, ID, LABEL, TRAIN, raw_categories, stack_datasets
 from rowsmith.plans.validation import prepare_and_validate, quarantine_rows, validate
 from rowsmith.queries._tables import archived_features, table, train_and_test
@@ -65,6 +65,16 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.run_check(_delivery(spark, data_dir), checks.ranges)
 
 
+def check_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that filling gaps left every known age, amount and booking flag as it was."""
+    return checks.run_check(_delivery(spark, data_dir), consistency.known_values)
+
+
+def check_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that totals, flags and age bands follow from the other columns of their row."""
+    return checks.run_check(_delivery(spark, data_dir), consistency.derived_features)
+
+
 def align_raw_and_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each training feature row beside its raw row, to inspect what processing changed."""
     train = _delivery(spark, data_dir)[TRAIN]

@@ -1,5 +1,7 @@
 """File operations on any file system that the session's Hadoop configuration can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 _COMPLETE_MARKER = "_COMPLETE"
@@ -30,6 +32,15 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder in ``parent``; it alone is removed when Spark exits."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 text as one file."""
     system, location = _locate(spark, path)

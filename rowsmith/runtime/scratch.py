@@ -2,10 +2,11 @@
 
 import re
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowsmith.runtime.files import make_temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,13 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``<shared folder>/rowsmith/<application id>``.
+    """Name an unused folder inside the shared one.
 
-    Returned DataFrames go on reading from such folders, so they are left for the shared
-    folder's own retention policy.
+    Returned DataFrames go on reading from such folders, so they last as long as the application.
     """
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/rowsmith/{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{make_temporary_folder(spark, shared_folder(spark), 'rowsmith')}/{purpose}"
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

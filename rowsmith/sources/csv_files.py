@@ -16,6 +16,8 @@ DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhi
 
 PARSERS = {"boolean": parse_boolean, "bigint": parse_integer, "double": parse_decimal}
 
+# A file whose fields may hold line breaks is read by a single task, so none may be very large.
+_ROWS_PER_FILE = 1_000_000
 # With a null spelling that no field has, Spark reads only unquoted empty fields as null.
 _UNUSED_NULL_SPELLING = "\0"
 
@@ -25,7 +27,8 @@ def write_csv(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
 
     The ``folder_per`` columns go into the names of subfolders instead of into the files.
     """
-    writer = df.write.options(**DIALECT, partitionOverwriteMode="static").partitionBy(*folder_per)
+    options = DIALECT | {"partitionOverwriteMode": "static", "maxRecordsPerFile": _ROWS_PER_FILE}
+    writer = df.write.options(**options).partitionBy(*folder_per)
     writer.csv(path, mode="overwrite", header=True, lineSep="\n")
 
 

@@ -12,7 +12,6 @@ from rowsmith.operators.relational import latest_per_key
 from rowsmith.operators.reshape import union_all
 from rowsmith.runtime.actions import small_table
 from rowsmith.runtime.files import is_complete, list_names, mark_complete
-from rowsmith.runtime.scratch import materialize
 from rowsmith.sources.tables import save_table
 
 
@@ -72,7 +71,7 @@ class KeyedTable:
             F.sum(column(name)).alias(name) for name in self._schema.names if name not in self._keys
         )
         if self.exists():
-            counts = materialize(counts, "counts")
+            counts = save_table(counts, f"{self._path}/_adding")
             counts = self.read().join(counts, self._keys, "left_semi").unionByName(counts)
         self.upsert(counts.groupBy(*columns_named(self._keys)).agg(*sums), version)
 

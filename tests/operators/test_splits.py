@@ -12,7 +12,8 @@ from tests.support import rows
 
 
 def _people(spark, count):
-    return spark.range(count).selectExpr("format_string('%07d_01', id) AS key", "id % 7 < 2 AS label")
+    key = "format_string('%07d_01', id) AS key"
+    return spark.range(count).selectExpr(key, "id % 7 < 2 AS label")
 
 
 @pytest.mark.parametrize("count", [0, 1, 4, 5, 6, 15, 8693])

@@ -84,11 +84,12 @@ def test_a_refused_export_leaves_the_earlier_one_in_place(prepared, output):
     second = publish_features(prepared.train.limit(1), swapped, output)
     assert (second.aligned, second.published) == (False, {})
     assert "columns of train and test differ" in second.reasons[0]
-    assert rows(first.tables()["train"]) == rows(prepared.train)
+    assert rows(first.features("train")) == rows(prepared.train)
 
 
 def test_dropping_an_absent_column_is_no_error(table, output):
-    mixed = table(f"{ID} string, cabin string, {LABEL} boolean", [("1", "x", True), ("2", "", None)])
+    schema = f"{ID} string, cabin string, {LABEL} boolean"
+    mixed = table(schema, [("1", "x", True), ("2", "", None)])
     saved = save_datasets(mixed, output, drop=["cabin", "no_such_column"])
     assert (rows(saved["train"]), rows(saved["test"])) == ([("1", True)], [("2",)])
 

@@ -85,10 +85,11 @@ def test_logistic_c_search(spark, data_dir, train):
     x, y = standardized_inputs(train, train), train.transported
     for c in C_GRID:
         each = [
-            _accuracy(x[folds == k], y[folds == k], logistic_weights(x[folds != k], y[folds != k], c))
-            for k in range(5)
+            _accuracy(x[out], y[out], logistic_weights(x[~out], y[~out], c))
+            for out in (folds == fold for fold in range(5))
         ]
-        assert list(found.loc[c])[:4] == pytest.approx([len(x), np.mean(each), min(each), max(each)])
+        expected = [len(x), np.mean(each), min(each), max(each)]
+        assert list(found.loc[c])[:4] == pytest.approx(expected)
     assert list(found.index[found.is_best]) == [found.mean_accuracy.sort_index().idxmax()]
 
 
@@ -100,8 +101,9 @@ def test_compare_logistic_models(spark, data_dir, train):
     assert dict(found.n_features) == {"plain": 6, "interactions": 21, "tuned": 21}
     assert list(found.cv_accuracy.dropna().index) == ["tuned"]
     for model in found.itertuples():
-        weights = logistic_weights(x[:, : model.n_features], fit.transported, model.c)
-        assert model.accuracy == _accuracy(unseen[:, : model.n_features], held_out.transported, weights)
+        used = slice(model.n_features)
+        weights = logistic_weights(x[:, used], fit.transported, model.c)
+        assert model.accuracy == _accuracy(unseen[:, used], held_out.transported, weights)
         assert (model.fit_rows, model.validation_rows) == (len(fit), len(held_out))
         assert model.gain == pytest.approx(model.accuracy - found.accuracy["plain"])
 
@@ -166,7 +168,8 @@ def test_approx_frequent_values(spark, data_dir):
     for name in ("group_id", "cabin", "home_planet", "destination"):
         shares = parsed[name].value_counts() / len(parsed)
         listed = {value: n_rows / len(parsed) for each, value, n_rows in found if each == name}
-        assert set(shares[shares >= 0.01].index) <= set(listed) <= set(shares[shares >= 0.006].index)
+        assert set(shares[shares >= 0.01].index) <= set(listed)
+        assert (shares[list(listed)] >= 0.006).all()
         assert listed == pytest.approx(dict(shares[list(listed)]), abs=0.002)
 
 

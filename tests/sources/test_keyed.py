@@ -30,7 +30,8 @@ def test_upserts_behave_like_a_dictionary(table, stored):
         assert dict(rows(written, "k", "v")) == changes
         assert rows(stored.read(), "k", "v") == sorted(expected.items())
     assert len(stored.superseded()) == 8
-    assert not any(old in file for old in stored.superseded() for file in stored.read().inputFiles())
+    needed = stored.read().inputFiles()
+    assert not any(old in file for old in stored.superseded() for file in needed)
 
 
 def test_a_replayed_batch_is_not_added_twice(table, stored):

@@ -46,7 +46,7 @@ SIMPLE_RUNS = {
 @pytest.fixture
 def run(spark, output, monkeypatch):
     """Run a command in the shared session; positional arguments name sample tables to pass."""
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
 
     def invoke(command, *inputs, **options):
         paths = {name: f"{sample_dir('sf0.001')}/{TABLES[name]}.parquet" for name in inputs}
@@ -85,7 +85,8 @@ def test_prepared_csv_files_pass_validation(run, tidy_csv, output, capsys):
     assert run("prepare", **tidy_csv) == 0
     written = {name: f"{output}/{name}" for name in ("train_features", "test_features")}
     header = pd.read_csv(next(Path(written["train_features"]).glob("*.csv"))).columns
-    assert run("validate", **tidy_csv, **written, prepared_in=output, indicators=len(header) - 17) == 0
+    layout = {"prepared_in": output, "indicators": len(header) - 17}
+    assert run("validate", **tidy_csv, **written, **layout) == 0
     assert "8 of 8 checks passed" in capsys.readouterr().out
 
 

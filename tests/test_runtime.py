@@ -35,10 +35,10 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "caller")
     try:
-        results = run_together(spark, spark.range(3).count, lambda: context.getLocalProperty("owner"))
+        found = run_together(spark, spark.range(3).count, lambda: context.getLocalProperty("owner"))
     finally:
         context.setLocalProperty("owner", None)
-    assert results == [3, "caller"]
+    assert found == [3, "caller"]
 
 
 def test_a_failing_action_fails_the_caller(spark):

@@ -27,7 +27,7 @@ from rowsmith.operators.matrices import sum_over_rows
 from rowsmith.operators.metrics import SCORE, with_prediction
 from rowsmith.operators.splits import FOLD
 from rowsmith.operators.stage import Stage, param
-from rowsmith.runtime.actions import cached
+from rowsmith.runtime.scratch import materialize
 
 _MAX_PASSES = 100
 # Newton's method squares its error, so the step that follows one this small would be negligible.
@@ -173,19 +173,19 @@ def _fit_all(
     size = len(features) + 1
     n_sums = 4 + size + size * (size + 1) // 2
     equal_rows = df.groupBy(*columns_named([*features, label]), fold.alias(FOLD))
-    with cached(equal_rows.agg(F.count("*").alias("_copies"))) as rows:
-        for _ in range(_MAX_PASSES):
-            active = [descent for descent in descents if not descent.settled]
-            if not active:
-                return [descent.result(features) for descent in descents]
-            measure = partial(
-                _batch_sums,
-                weights=np.array([descent.weights for descent in active]),
-                held_out=np.array([descent.problem.held_out for descent in active]),
-            )
-            totals = sum_over_rows(rows, measure, (len(active), n_sums))
-            for descent, sums in zip(active, totals, strict=True):
-                descent.advance(sums)
+    rows = materialize(equal_rows.agg(F.count("*").alias("_copies")), "logistic-inputs")
+    for _ in range(_MAX_PASSES):
+        active = [descent for descent in descents if not descent.settled]
+        if not active:
+            return [descent.result(features) for descent in descents]
+        measure = partial(
+            _batch_sums,
+            weights=np.array([descent.weights for descent in active]),
+            held_out=np.array([descent.problem.held_out for descent in active]),
+        )
+        totals = sum_over_rows(rows, measure, (len(active), n_sums))
+        for descent, sums in zip(active, totals, strict=True):
+            descent.advance(sums)
     raise RuntimeError(f"a logistic model did not converge in {_MAX_PASSES} passes")
 
 

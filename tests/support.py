@@ -1,9 +1,10 @@
 """Finding the sample tables, running SQL over them, and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -54,6 +55,13 @@ def failing_once(monkeypatch, module, function: str, path_part: str) -> Iterator
         yield
 
 
+def physical_plan(df: DataFrame) -> str:
+    """Return what ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def rows(df: DataFrame, *names: str) -> list[tuple]:
     """Collect some or all columns as tuples, in ascending order with nulls first."""
     selected = df.select(*names) if names else df

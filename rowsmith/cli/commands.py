@@ -23,7 +23,7 @@ from rowsmith.plans import (
     validation,
 )
 from rowsmith.plans.feature_tables import EXPECTED_INDICATORS, read_features
-from rowsmith.plans.passengers import ID, LABEL, TEST, TRAIN, read_passengers
+from rowsmith.plans.passengers import ID, LABEL, read_passengers
 from rowsmith.plans.updates import UPDATE_SCHEMA, merge_updates, refresh_cleaned
 from rowsmith.queries.catalog import find_query
 from rowsmith.sources.csv_files import save_csv
@@ -74,6 +74,12 @@ def explore(spark: SparkSession, train: str, output: str) -> None:
     _show(overview | exploration.explore(passengers, output))
 
 
+@command
+def split(spark: SparkSession, passengers: str, output: str) -> None:
+    """Separate passengers into a labelled and an unlabelled table, without their free text."""
+    exports.save_datasets(read_passengers(spark, passengers), output)
+
+
 @command
 def prepare(spark: SparkSession, train: str, test: str, output: str) -> None:
     """Turn raw passengers into filled, encoded feature tables with one layout."""
@@ -123,9 +129,8 @@ def prepare_and_validate(
 @command
 def quarantine(spark: SparkSession, train_features: str, test_features: str, output: str) -> None:
     """Separate the feature rows that break a rule from those that are fit for training."""
-    paths = {TRAIN: train_features, TEST: test_features}
-    features = {name: read_features(spark, path) for name, path in paths.items()}
-    print(f"{validation.quarantine_rows(features, output).count():,} rows quarantined")
+    features = read_features(spark, train_features), read_features(spark, test_features)
+    print(f"{validation.quarantine_rows(*features, output).count():,} rows quarantined")
 
 
 @command
@@ -212,6 +217,14 @@ def evaluate(spark: SparkSession, score_log: str, passengers: str, output: str)
     _show({"leaderboard": reports["leaderboard"].orderBy("split_name", "place")})
 
 
+@command
+def export_predictions(spark: SparkSession, score_log: str, passengers: str, output: str) -> None:
+    """Write each logged model's latest predictions for the unlabelled passengers."""
+    log, known = read_table(spark, score_log), read_passengers(spark, passengers)
+    scored = evaluation.open_predictions(log, known)
+    exports.save_predictions_per_model(scored, f"{output}/predictions")
+
+
 @command
 def ingest(spark: SparkSession, lines: str, output: str) -> None:
     """Parse raw manifest lines into typed passengers, setting bad lines aside."""

@@ -1,0 +1,95 @@
+"""Scoring the smaller forests that a grown forest contains.
+
+Its first trees are a forest with fewer trees, and its trees cut off early are those of a smaller
+depth or a larger ``min_split``. A row follows the same path in all of them, so finding its leaves
+once is enough to score it with every one.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import DataFrame, SparkSession
+
+from rowsmith.errors import TooManyValuesError
+from rowsmith.models.forest import TARGET, VALUES, ForestSettings
+from rowsmith.operators.matrices import sum_over_rows
+from rowsmith.operators.metrics import DECISION_THRESHOLD
+from rowsmith.runtime.scratch import scratch_folder
+
+# A forest is sent to every task that scores with it.
+MAX_FOREST_NODES = 20_000_000
+
+
+def contained_accuracies(
+    forest: RandomForestClassificationModel, candidates: Sequence[ForestSettings], rows: DataFrame
+) -> dict[ForestSettings, float]:
+    """Measure, in one pass over arranged rows, every candidate that ``forest`` contains."""
+    trees = _Trees.of(rows.sparkSession, forest)
+    answers = {cut: trees.answers(*cut) for cut in {(c.depth, c.min_split) for c in candidates}}
+
+    def count_correct(batch: np.ndarray) -> np.ndarray:
+        leaves, label = trees.leaves(batch[:, :-1]), batch[:, -1]
+        votes = {cut: answer[leaves].cumsum(axis=0) for cut, answer in answers.items()}
+        scores = (votes[c.depth, c.min_split][c.n_trees - 1] / c.n_trees for c in candidates)
+        return np.array([len(batch), *(((s > DECISION_THRESHOLD) == label).sum() for s in scores)])
+
+    values = rows.selectExpr(*(f"{VALUES}[{i}]" for i in range(forest.numFeatures)), TARGET)
+    n_rows, *correct = sum_over_rows(values, count_correct, (len(candidates) + 1,)).tolist()
+    return {c: hits / n_rows for c, hits in zip(candidates, correct, strict=True) if n_rows}
+
+
+class _Trees(NamedTuple):
+    """A forest's nodes as arrays. Children are positions in them, and a leaf is its own child."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    n_rows: np.ndarray
+    probability: np.ndarray
+
+    @classmethod
+    def of(cls, spark: SparkSession, forest: RandomForestClassificationModel) -> "_Trees":
+        """Read the nodes from the table in which MLlib saves them."""
+        if forest.totalNumNodes > MAX_FOREST_NODES:
+            raise TooManyValuesError(f"a forest has over {MAX_FOREST_NODES} nodes; limit its depth")
+        folder = scratch_folder(spark, "forest")
+        forest.save(folder)
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        nodes = saved.selectExpr(
+            "treeID",
+            "id",
+            "greatest(split.featureIndex, 0)",
+            "nvl(get(split.leftCategoriesOrThreshold, 0), 0)",
+            "greatest(leftChild, id)",
+            "greatest(rightChild, id)",
+            "rawCount",
+            "nvl(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5)",
+        ).toArrow()
+        nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+        _, node_id, feature, threshold, left, right, *counts = (c.to_numpy() for c in nodes.columns)
+        root = np.arange(len(node_id)) - node_id
+        return cls(np.unique(root), feature, threshold, root + left, root + right, *counts)
+
+    def answers(self, max_depth: int, min_split: int) -> np.ndarray:
+        """Give each node the probability of the node at which such limits would end its path."""
+        answer, level, depth = self.probability.copy(), self.roots, 0
+        while len(parents := level[self.left[level] != level]):
+            ended = parents[(depth >= max_depth) | (self.n_rows[parents] < min_split)]
+            answer[self.left[ended]] = answer[self.right[ended]] = answer[ended]
+            level, depth = np.concatenate([self.left[parents], self.right[parents]]), depth + 1
+        return answer
+
+    def leaves(self, inputs: np.ndarray) -> np.ndarray:
+        """Find the leaf that each row reaches in each tree, as a trees-by-rows matrix."""
+        node = np.repeat(self.roots, len(inputs))
+        moving = np.arange(len(node))
+        while len(moving):
+            at = node[moving]
+            goes_left = inputs[moving % len(inputs), self.feature[at]] <= self.threshold[at]
+            node[moving] = onward = np.where(goes_left, self.left[at], self.right[at])
+            moving = moving[onward != at]
+        return node.reshape(len(self.roots), len(inputs))

@@ -41,6 +41,11 @@ def labelled_scores(score_log: DataFrame, passengers: DataFrame) -> DataFrame:
     return current_scores(score_log).join(known_labels(passengers), ID)
 
 
+def open_predictions(score_log: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Keep the current scores of the passengers whose outcome is not known yet."""
+    return current_scores(score_log).join(passengers.where(F.isnull(LABEL)), ID, "left_semi")
+
+
 def accuracy_gains(
     labelled: DataFrame, baseline: str = BASELINE_MODEL, record: float = RECORDED_ACCURACY
 ) -> DataFrame:

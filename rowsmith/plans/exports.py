@@ -1,5 +1,6 @@
 """Handing data over: feature tables behind a quality gate, datasets, and prediction files."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from rowsmith.plans.passengers import DATASET, FREE_TEXT, ID, LABEL, TEST, TRAIN
 from rowsmith.sources.csv_files import read_csv, save_csv, write_csv
 from rowsmith.sources.tables import save_each, save_table
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Export:
@@ -58,8 +61,11 @@ def publish_features(
     reasons = [f"{name} has {s.null_cells} null cells" for name, s in sizes.items() if s.null_cells]
     if not aligned:
         reasons.append("the columns of train and test differ beyond the label")
+    if reasons:
+        _log.warning("nothing published to %s: %s", output, "; ".join(reasons))
+        return Export(sizes, aligned, reasons, published={})
     tables = {f"{TRAIN}_features": train, f"{TEST}_features": test, **reports}
-    return Export(sizes, aligned, reasons, {} if reasons else save_each(save_csv, tables, output))
+    return Export(sizes, aligned, reasons, published=save_each(save_csv, tables, output))
 
 
 def save_datasets(

@@ -24,7 +24,7 @@ from rowsmith.plans.feature_tables import (
     model_inputs,
     role_of,
 )
-from rowsmith.plans.passengers import DATASET, LABEL, TRAIN
+from rowsmith.plans.passengers import DATASET, LABEL, TEST, TRAIN
 from rowsmith.plans.preparation import prepare_features
 from rowsmith.runtime.actions import run_together, small_table
 from rowsmith.runtime.files import write_text
@@ -141,12 +141,12 @@ def prepare_and_validate(
     return validate(checks.delivery(train, test, *written, layout, expected_indicators), output)
 
 
-def quarantine_rows(features: Mapping[str, DataFrame], output: str) -> DataFrame:
+def quarantine_rows(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
     """Send each feature row either to ``clean_<dataset>`` or, with its reasons, to ``quarantine``.
 
     Returns the quarantine. No row is shuffled, changed or lost.
     """
-    judged = {name: _with_reasons(df) for name, df in features.items()}
+    judged = {TRAIN: _with_reasons(train), TEST: _with_reasons(test)}
     faulty = F.size("reasons") > 0
     outputs = {"quarantine": stack(judged, DATASET).where(faulty)} | {
         f"clean_{name}": df.where(~faulty).drop("reasons") for name, df in judged.items()

@@ -1,11 +1,16 @@
 """Finding the tables of a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.plans.evaluation import labelled_scores
-from rowsmith.plans.passengers import TEST, TRAIN
+from rowsmith.runtime.actions import run_together
 from rowsmith.sources.tables import read_table
 
+# The feature tables that were delivered for the archived voyage.
+ARCHIVED_FEATURES = ("archive_train_features", "archive_test_features")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a table lies."""
@@ -17,22 +22,21 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name))
 
 
+def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables, listing their files and finding their schemas side by side."""
+    return run_together(spark, *(partial(table, spark, data_dir, name) for name in names))
+
+
 def train_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw passengers whose outcome is known."""
     return table(spark, data_dir, "train_passengers")
 
 
-def train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def train_and_test(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Read the raw passengers to learn from, and those to predict."""
-    return train_table(spark, data_dir), table(spark, data_dir, "test_passengers")
-
-
-def archived_features(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Read the feature tables that were delivered for the archived voyage, by dataset."""
-    return {name: table(spark, data_dir, f"archive_{name}_features") for name in (TRAIN, TEST)}
+    return tables(spark, data_dir, "train_passengers", "test_passengers")
 
 
 def archived_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each model's latest logged score for each archived passenger with a known label."""
-    passengers = table(spark, data_dir, "archive_passengers")
-    return labelled_scores(table(spark, data_dir, "score_log"), passengers)
+    return labelled_scores(*tables(spark, data_dir, "score_log", "archive_passengers"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.logic import as_bit
 from rowsmith.operators.groups import GROUP_SIZE
-from rowsmith.operators.reshape import separate_by_label, union_all
-from rowsmith.plans.evaluation import current_scores
+from rowsmith.operators.reshape import union_all
+from rowsmith.plans.evaluation import open_predictions
 from rowsmith.plans.exports import publish_features, save_datasets, save_predictions_per_model
 from rowsmith.plans.manifests import ingest
 from rowsmith.plans.passengers import (
@@ -24,7 +24,7 @@ from rowsmith.plans.passengers import (
     stack_datasets,
 )
 from rowsmith.plans.updates import UPDATE_ID, merge_updates, refresh_cleaned
-from rowsmith.queries._tables import archived_features, table, train_and_test, train_table
+from rowsmith.queries._tables import ARCHIVED_FEATURES, table, tables, train_and_test, train_table
 from rowsmith.runtime.actions import run_together, small_table
 from rowsmith.runtime.scratch import scratch_folder
 from rowsmith.sources.csv_files import read_csv, write_csv
@@ -48,8 +48,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each model's latest predictions for the unlabelled archived passengers."""
-    _, unlabelled = separate_by_label(table(spark, data_dir, "archive_passengers"), LABEL)
-    scored = current_scores(table(spark, data_dir, "score_log")).join(unlabelled.select(ID), ID)
+    scored = open_predictions(*tables(spark, data_dir, "score_log", "archive_passengers"))
     return save_predictions_per_model(scored, scratch_folder(spark, "predictions"))
 
 
@@ -65,7 +64,7 @@ def export_gate(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, size in export.sizes.items()
         ]
 
-    delivered = list(archived_features(spark, data_dir).values())
+    delivered = tables(spark, data_dir, *ARCHIVED_FEATURES)
     attempts = {"as_delivered": delivered, "complete_rows": [df.dropna() for df in delivered]}
     outcomes = run_together(spark, *(partial(offer, *attempt) for attempt in attempts.items()))
     schema = (
@@ -89,11 +88,8 @@ def stack_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_manifest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the test passengers, upsert the corrections and new bookings, and return the result."""
-    merged = merge_updates(
-        table(spark, data_dir, "test_passengers"),
-        table(spark, data_dir, "manifest_updates"),
-        scratch_folder(spark, "merge"),
-    )
+    passengers, updates = tables(spark, data_dir, "test_passengers", "manifest_updates")
+    merged = merge_updates(passengers, updates, scratch_folder(spark, "merge"))
     return merged.select(*PASSENGER_TYPES, UPDATE_ID, "merge_action")
 
 

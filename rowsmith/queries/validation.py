@@ -9,7 +9,7 @@ from rowsmith.operators.reshape import separate_by_label, stack
 from rowsmith.plans import checks, consistency
 from rowsmith.plans.passengers import DATASET, ID, LABEL, TRAIN, raw_categories, stack_datasets
 from rowsmith.plans.validation import prepare_and_validate, quarantine_rows, validate
-from rowsmith.queries._tables import archived_features, table, train_and_test
+from rowsmith.queries._tables import ARCHIVED_FEATURES, table, tables, train_and_test
 from rowsmith.runtime.scratch import scratch_folder
 
 
@@ -85,15 +85,15 @@ def align_raw_and_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the passengers that processing lost or invented."""
-    tables = _delivery(spark, data_dir).items()
-    return stack({name: differing_keys(t.raw, t.features, ID) for name, t in tables}, DATASET)
+    delivered = _delivery(spark, data_dir).items()
+    return stack({name: differing_keys(t.raw, t.features, ID) for name, t in delivered}, DATASET)
 
 
 def quarantine_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the feature rows that break a rule, and count them per passenger and reason."""
-    output = scratch_folder(spark, "quarantine")
+    train, test = tables(spark, data_dir, *ARCHIVED_FEATURES)
     return (
-        quarantine_rows(archived_features(spark, data_dir), output)
+        quarantine_rows(train, test, scratch_folder(spark, "quarantine"))
         .select(DATASET, ID, F.explode("reasons").alias("reason"))
         .groupBy(DATASET, ID, "reason")
         .agg(F.count("*").alias("n_rows"))
@@ -113,5 +113,5 @@ def unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> checks.Delivery:
-    raw = separate_by_label(table(spark, data_dir, "archive_passengers"), LABEL)
-    return checks.delivery(*raw, *archived_features(spark, data_dir).values())
+    raw, *features = tables(spark, data_dir, "archive_passengers", *ARCHIVED_FEATURES)
+    return checks.delivery(*separate_by_label(raw, LABEL), *features)

@@ -84,7 +84,7 @@ def test_a_feature_without_indicators_fails_even_in_an_empty_table(raw, prepared
 
 def test_every_row_lands_either_in_quarantine_or_in_a_clean_table(spark, prepared, output):
     train = _set("0001_02", spa=None, vip=2)(prepared.train)
-    quarantine = quarantine_rows({"train": train.union(train), "test": prepared.test}, output)
+    quarantine = quarantine_rows(train.union(train), prepared.test, output)
     reasons = ["null_cell", "sleeper_spending", "out_of_range"]
     assert rows(quarantine, "dataset", ID, "reasons") == [("train", "0001_02", reasons)] * 2
     kept = spark.read.parquet(f"{output}/clean_train")

@@ -30,6 +30,8 @@ SIMPLE_RUNS = {
     "baseline": (["train", "test"], "feature_importance"),
     "compare-logistic": (["train"], "comparison"),
     "evaluate": (["score-log", "passengers"], "roc_curve"),
+    "split": (["passengers"], "test"),
+    "export-predictions": (["score-log", "passengers"], "predictions/model=linear_v1"),
     "ingest": (["lines"], "quarantine"),
     "merge": (["passengers", "updates"], "passengers"),
     "refresh": (["train", "passengers", "updates"], "cleaned_passengers"),

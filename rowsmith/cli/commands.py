@@ -24,6 +24,7 @@ from rowsmith.plans import (
 )
 from rowsmith.plans.feature_tables import EXPECTED_INDICATORS, read_features
 from rowsmith.plans.passengers import ID, LABEL, read_passengers
+from rowsmith.plans.quarantine import quarantine_rows
 from rowsmith.plans.updates import UPDATE_SCHEMA, merge_updates, refresh_cleaned
 from rowsmith.queries.catalog import find_query
 from rowsmith.sources.csv_files import save_csv
@@ -130,7 +131,7 @@ def prepare_and_validate(
 def quarantine(spark: SparkSession, train_features: str, test_features: str, output: str) -> None:
     """Separate the feature rows that break a rule from those that are fit for training."""
     features = read_features(spark, train_features), read_features(spark, test_features)
-    print(f"{validation.quarantine_rows(*features, output).count():,} rows quarantined")
+    print(f"{quarantine_rows(*features, output).count():,} rows quarantined")
 
 
 @command

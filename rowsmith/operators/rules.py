@@ -66,9 +66,14 @@ def with_verdict(counts: DataFrame) -> DataFrame:
     return counts.withColumn("passed", F.col("violations") == 0)
 
 
-def failure_reasons(reasons: Mapping[str, Sequence[Rule]]) -> Column:
-    """List, for each row, the reasons of which it violates at least one rule."""
-    failed = (
-        F.when(any_of(rule.violated for rule in rules), reason) for reason, rules in reasons.items()
-    )
-    return F.array_compact(F.array(*failed))
+def separate_failures(
+    df: DataFrame, reasons: Mapping[str, Sequence[Rule]]
+) -> tuple[DataFrame, DataFrame]:
+    """Return the rows that violate no rule, and the others with their list of ``reasons``.
+
+    A reason applies to a row that violates at least one of its rules.
+    """
+    applies = {name: any_of(rule.violated for rule in rules) for name, rules in reasons.items()}
+    faulty = any_of(applies.values())
+    listed = F.array_compact(F.array(*(F.when(each, name) for name, each in applies.items())))
+    return df.where(~faulty), df.where(faulty).withColumn("reasons", listed)

@@ -24,8 +24,12 @@ from rowsmith.sources.csv_files import save_csv
 
 
 def preview(passengers: DataFrame, n_rows: int = 5) -> DataFrame:
-    """Show the first passengers in id order, however the table is stored."""
-    return passengers.orderBy(ID).limit(n_rows)
+    """Show the first passengers in id order, however the table is stored.
+
+    Their ids are found first, so that the scan can skip the other columns of most row groups.
+    """
+    first_ids = [row[ID] for row in passengers.select(ID).orderBy(ID).take(n_rows)]
+    return passengers.where(F.col(ID).isin(first_ids)).orderBy(ID).limit(n_rows)
 
 
 def sleep_shares(train: DataFrame) -> DataFrame:

@@ -49,6 +49,12 @@ def role_of(name: str) -> str:
     return "indicator" if name.startswith(tuple(f"{f}_" for f in ENCODED)) else "numeric"
 
 
+def inputs_by_role(names: Sequence[str]) -> dict[str, list[str]]:
+    """Sort a table's model inputs by their role."""
+    inputs = model_inputs(names)
+    return {role: [n for n in inputs if role_of(n) == role] for role in map(role_of, inputs)}
+
+
 def expected_categories(known_categories: DataFrame) -> set[tuple[str, str]]:
     """Collect the (feature, category) pairs that validation expects."""
     pairs = known_categories.select("feature", "category")

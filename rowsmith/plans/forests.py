@@ -29,16 +29,22 @@ from rowsmith.plans.feature_tables import model_inputs
 from rowsmith.plans.passengers import DATASET, ID, LABEL, MEASURES, SEED, TEST, stack_datasets
 from rowsmith.plans.preparation import prepare_features
 from rowsmith.runtime.actions import cached, run_together, small_table
+from rowsmith.runtime.scratch import materialize
 from rowsmith.runtime.sizing import on_all_cores
 from rowsmith.sources.csv_files import save_csv
 from rowsmith.sources.fitted import save_model
 from rowsmith.sources.tables import save_each, save_table
 
+# The baseline forest, and the raw categories that it reads beside age and the amounts.
 BASELINE = ForestSettings(n_trees=100, max_depth=10)
 BASELINE_CATEGORIES = ("home_planet", "cryo_sleep", "destination", "vip")
+
+# Four candidates from the full grid, for a search that takes minutes rather than hours.
 QUICK_GRID = forest_grid(
     n_trees=[300], max_depth=[10], min_split=[2], min_leaf=[1, 4], max_features=["sqrt", "log2"]
 )
+
+# How many features a ranking lists.
 TOP_FEATURES = 15
 
 
@@ -157,17 +163,17 @@ def _score_and_report(
     )
 
     in_test = F.col(DATASET) == TEST
-    with cached(confusion_counts(scores.where(~in_test), [SPLIT_NAME], LABEL)) as counts:
-        validation = counts.where(F.col(SPLIT_NAME) == VALIDATION).drop(SPLIT_NAME)
-        reports = {
-            "accuracy": with_accuracy(counts).select(SPLIT_NAME, "n_rows", "correct", "accuracy"),
-            "classification_report": class_report(validation),
-            "confusion_matrix": confusion_cells(validation),
-            "feature_importance": top_importances(spark, model),
-        }
-        _, written = run_together(
-            spark,
-            lambda: write_predictions(scores.where(in_test), f"{output}/predictions"),
-            lambda: save_each(save_csv, reports, output),
-        )
+    counts = materialize(confusion_counts(scores.where(~in_test), [SPLIT_NAME], LABEL), "counts")
+    validation = counts.where(F.col(SPLIT_NAME) == VALIDATION).drop(SPLIT_NAME)
+    reports = {
+        "accuracy": with_accuracy(counts).select(SPLIT_NAME, "n_rows", "correct", "accuracy"),
+        "classification_report": class_report(validation),
+        "confusion_matrix": confusion_cells(validation),
+        "feature_importance": top_importances(spark, model),
+    }
+    _, written = run_together(
+        spark,
+        lambda: write_predictions(scores.where(in_test), f"{output}/predictions"),
+        lambda: save_each(save_csv, reports, output),
+    )
     return ForestRun(model, scores, written)

@@ -1,5 +1,6 @@
-"""Running all checks on a delivery, reporting on them, and setting bad rows aside."""
+"""Running all checks on a delivery, and reporting on them."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -8,27 +9,18 @@ from itertools import chain, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from rowsmith.errors import ValidationFailedError
 from rowsmith.functions.names import as_text
 from rowsmith.operators.profile import label_distribution
-from rowsmith.operators.reshape import stack
-from rowsmith.operators.rules import Rule, count_violations, failure_reasons, with_verdict
+from rowsmith.operators.rules import Rule, count_violations, with_verdict
 from rowsmith.plans import checks
 from rowsmith.plans.checks import DeliveredTable, Delivery
-from rowsmith.plans.feature_tables import (
-    EXPECTED_INDICATORS,
-    IndicatorLayout,
-    expected_categories,
-    model_inputs,
-    role_of,
-)
-from rowsmith.plans.passengers import DATASET, LABEL, TEST, TRAIN
+from rowsmith.plans.feature_tables import EXPECTED_INDICATORS, expected_categories, inputs_by_role
+from rowsmith.plans.passengers import DATASET, LABEL, TRAIN
 from rowsmith.plans.preparation import prepare_features
 from rowsmith.runtime.actions import run_together, small_table
 from rowsmith.runtime.files import write_text
-from rowsmith.sources.tables import save_each, save_table
 
 CHECK_NAMES = (
     "shape",
@@ -73,9 +65,9 @@ class ValidationReport:
 
     def results(self, spark: SparkSession) -> DataFrame:
         """Total the ``violations`` per dataset and check, and say which ``passed``."""
-        totals: dict[tuple[str, str], int] = {}
-        for dataset, check_name, _, violations, _ in self.findings:
-            totals[dataset, check_name] = totals.get((dataset, check_name), 0) + violations
+        totals = Counter()
+        for finding in self.findings:
+            totals[finding.dataset, finding.check_name] += finding.violations
         rows = [(*key, violations) for key, violations in totals.items()]
         schema = f"{DATASET} string, check_name string, violations bigint"
         return with_verdict(small_table(spark, rows, schema))
@@ -114,9 +106,7 @@ def validate(tables: Delivery, output: str) -> ValidationReport:
         *(partial(_inspect, name, table) for name, table in tables.items()),
     )
     sizes, findings = zip(*inspections, strict=True)
-    roles: dict[str, list[str]] = {}
-    for name in model_inputs(train.features.columns):
-        roles.setdefault(role_of(name), []).append(name)
+    roles = inputs_by_role(train.features.columns)
     overview = {
         "Tables": sizes,
         "Features": [f"{role} ({len(names)}): {', '.join(names)}" for role, names in roles.items()],
@@ -141,30 +131,6 @@ def prepare_and_validate(
     return validate(checks.delivery(train, test, *written, layout, expected_indicators), output)
 
 
-def quarantine_rows(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
-    """Send each feature row either to ``clean_<dataset>`` or, with its reasons, to ``quarantine``.
-
-    Returns the quarantine. No row is shuffled, changed or lost.
-    """
-    judged = {TRAIN: _with_reasons(train), TEST: _with_reasons(test)}
-    faulty = F.size("reasons") > 0
-    outputs = {"quarantine": stack(judged, DATASET).where(faulty)} | {
-        f"clean_{name}": df.where(~faulty).drop("reasons") for name, df in judged.items()
-    }
-    return save_each(save_table, outputs, output)["quarantine"]
-
-
-def _with_reasons(features: DataFrame) -> DataFrame:
-    layout = IndicatorLayout.from_names(features.columns)
-    reasons = {
-        "null_cell": checks.null_rules(features.columns),
-        "sleeper_spending": checks.sleeper_rules(),
-        "one_hot": checks.one_hot_rules(layout),
-        "out_of_range": checks.range_rules(layout),
-    }
-    return features.withColumn("reasons", failure_reasons(reasons))
-
-
 def _inspect(dataset: str, table: DeliveredTable) -> tuple[str, list[Finding]]:
     """Return a description of one dataset's size, and its findings."""
     single_row_rules = {

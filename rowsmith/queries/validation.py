@@ -8,7 +8,8 @@ from rowsmith.operators.relational import align_on_key, differing_keys
 from rowsmith.operators.reshape import separate_by_label, stack
 from rowsmith.plans import checks, consistency
 from rowsmith.plans.passengers import DATASET, ID, LABEL, TRAIN, raw_categories, stack_datasets
-from rowsmith.plans.validation import prepare_and_validate, quarantine_rows, validate
+from rowsmith.plans.quarantine import quarantine_rows
+from rowsmith.plans.validation import prepare_and_validate, validate
 from rowsmith.queries._tables import ARCHIVED_FEATURES, table, tables, train_and_test
 from rowsmith.runtime.scratch import scratch_folder
 

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression dominates the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and stream batches repeat their plans, which outnumber the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

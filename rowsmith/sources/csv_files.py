@@ -62,17 +62,14 @@ def scan_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     other_type: str | None = None,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read headed CSV from any tool, recognising the usual spellings of a missing value.
 
     Headers become snake case, so ``RoomService`` and ``room_service`` name the same column. A
     column takes its type from ``types``, else ``other_type``, else from an extra pass over all of
     its values. A value that does not fit its type fails the read.
-
-    Spark cannot split a file whose fields may hold line breaks; pass ``multiline=False`` to let
-    many tasks share a very large file that has none.
     """
+    multiline = _records_span_lines(spark, path)
     text = spark.read.options(**DIALECT).csv(
         path, header=True, enforceSchema=False, mode="FAILFAST", multiLine=multiline
     )
@@ -105,6 +102,12 @@ def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     }
 
 
+def _records_span_lines(spark: SparkSession, path: str) -> bool:
+    """Look for a line that ends inside quotes. Only without one can many tasks share a file."""
+    open_quote = F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+    return not spark.read.text(path).where(open_quote).isEmpty()
+
+
 def _convert(name: str, kind: str) -> Column:
     text = column(name)
     if kind == "string":

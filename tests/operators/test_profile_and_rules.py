@@ -42,5 +42,6 @@ def test_rows_outside_a_rules_scope_are_neither_checked_nor_blamed(table):
     df = table("on boolean, v int", [(True, 1), (True, 0), (False, 1), (None, 1)])
     rule = rules.Rule("idle", F.col("v") != 0, scope=F.col("on"))
     assert rows(rules.count_violations(df, [rule])) == [("idle", 2, 1)]
-    reasons = df.select(rules.failure_reasons({"busy": [rule]}))
-    assert rows(reasons) == [([],), ([],), ([],), (["busy"],)]
+    sound, faulty = rules.separate_failures(df, {"busy": [rule]})
+    assert rows(sound) == [(None, 1), (False, 1), (True, 0)]
+    assert rows(faulty) == [(True, 1, ["busy"])]

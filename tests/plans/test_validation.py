@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rowsmith.errors import ValidationFailedError
 from rowsmith.plans import checks
 from rowsmith.plans.passengers import ID
-from rowsmith.plans.validation import quarantine_rows, validate
+from rowsmith.plans.quarantine import quarantine_rows
+from rowsmith.plans.validation import validate
 from tests.support import rows
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from rowsmith.sources.csv_files import read_csv, save_csv, scan_csv, write_csv
 from rowsmith.sources.csv_lines import parse_lines
 from rowsmith.sources.tables import read_input
-from tests.support import rows
+from tests.support import rows, session_settings
 
 AWKWARD_TEXT = st.text(st.sampled_from('ab ,"\\\n\r\t#\'é🚀'), max_size=6)
 MANY_PAIRS = st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=150, max_size=200)
@@ -63,6 +63,17 @@ def test_scanning_infers_types_and_recognises_missing_values(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("note", "shared"), [('a "b", c', True), ('a "b"\nc', False)])
+def test_tasks_share_one_file_unless_a_record_spans_lines(spark, tmp_path, note, shared):
+    path, records = tmp_path / "large.csv", [(i, note if i == 777 else "x") for i in range(1000)]
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *records])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        scanned = scan_csv(spark, str(path))
+        assert rows(scanned) == records
+        assert (scanned.rdd.getNumPartitions() > 1) == shared
+
+
 def test_declared_integers_may_end_in_point_zero_but_hide_no_fraction(spark, tmp_path):
     (tmp_path / "whole.csv").write_text("flag\n1.0\n0\n")
     (tmp_path / "broken.csv").write_text("flag\n0.5\n")

@@ -56,6 +56,7 @@ def kernel_density(
         .groupBy("class", "point_no")
         .agg(F.sum(F.col("mass") * F.exp(distance * distance * -0.5)).alias("height"))
     )
+    # There are at most MAX_CLASSES curves, and so at most that many times ``points`` heights.
     return (
         curves.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .join(F.broadcast(heights), ["class", "point_no"], "left")

@@ -43,7 +43,7 @@ class MedianModeImputer(Estimator, Stage):
     """Learns exact medians, and modes with ties going to the smallest value."""
 
     medianCols = param("medianCols", "numeric columns to fill with their median")
-    modeCols = param("modeCols", "columns of any type to fill with their most frequent value")
+    modeCols = param("modeCols", "text, boolean or numeric columns to fill with their mode")
 
     def __init__(self, medianCols=(), modeCols=()):
         super().__init__(medianCols=list(medianCols), modeCols=list(modeCols))

@@ -1,6 +1,6 @@
 """Missing values. The operators treat only null as missing, so readers turn NaN into null."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,11 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-def nulls_in_row(names: list[str]) -> Column:
+def nulls_in_row(names: Iterable[str]) -> Column:
     """Count how many of the named columns are null in a row."""
-    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in names) or "0")
+    # Doubles add up twice as fast as integers, which Spark checks for overflow.
+    gaps = (f"double({quoted(name)} IS NULL)" for name in names)
+    return F.expr(" + ".join(gaps) or "0").cast("int")
 
 
 def fill_constants(

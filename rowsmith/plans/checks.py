@@ -142,7 +142,7 @@ def sleeper_rules() -> list[Rule]:
 def indicator_sums(layout: IndicatorLayout) -> dict[str, Column]:
     """Add up the expected indicators of each encoded feature."""
     return {
-        feature: row_sum(c.cast("bigint") for c in columns_named(layout.expected_columns(feature)))
+        feature: row_sum(c.cast("double") for c in columns_named(layout.expected_columns(feature)))
         for feature in ENCODED
     }
 

@@ -6,6 +6,7 @@ from rowsmith.operators.rules import separate_failures
 from rowsmith.plans import checks
 from rowsmith.plans.feature_tables import IndicatorLayout
 from rowsmith.plans.passengers import stack_datasets
+from rowsmith.runtime.session import WIDE_PLAN_SETTINGS, session_defaults
 from rowsmith.sources.tables import save_each, save_table
 
 
@@ -20,7 +21,8 @@ def quarantine_rows(train: DataFrame, test: DataFrame, output: str) -> DataFrame
         "clean_test": clean_test,
         "quarantine": stack_datasets(faulty_train, faulty_test),
     }
-    return save_each(save_table, tables, output)["quarantine"]
+    with session_defaults(train.sparkSession, WIDE_PLAN_SETTINGS):
+        return save_each(save_table, tables, output)["quarantine"]
 
 
 def _separate(features: DataFrame) -> tuple[DataFrame, DataFrame]:

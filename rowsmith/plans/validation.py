@@ -21,6 +21,7 @@ from rowsmith.plans.passengers import DATASET, LABEL, TRAIN
 from rowsmith.plans.preparation import prepare_features
 from rowsmith.runtime.actions import run_together, small_table
 from rowsmith.runtime.files import write_text
+from rowsmith.runtime.session import WIDE_PLAN_SETTINGS, session_defaults
 
 CHECK_NAMES = (
     "shape",
@@ -100,11 +101,12 @@ def validate(tables: Delivery, output: str) -> ValidationReport:
     """
     train = tables[TRAIN]
     spark = train.raw.sparkSession
-    labels, *inspections = run_together(
-        spark,
-        lambda: label_distribution(train.raw, LABEL).collect(),
-        *(partial(_inspect, name, table) for name, table in tables.items()),
-    )
+    with session_defaults(spark, WIDE_PLAN_SETTINGS):
+        labels, *inspections = run_together(
+            spark,
+            lambda: label_distribution(train.raw, LABEL).collect(),
+            *(partial(_inspect, name, table) for name, table in tables.items()),
+        )
     sizes, findings = zip(*inspections, strict=True)
     roles = inputs_by_role(train.features.columns)
     overview = {

@@ -1,11 +1,15 @@
-"""Spark sessions for the command line and for tests."""
+"""Spark sessions and their settings. No result depends on these; any session will do."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; the library works in any session.
-DEFAULT_SETTINGS = {
+# Dozens of rules over a wide table fuse into a method that is too long for the JVM to compile, and
+# that runs several times slower than the separate operators which this limit falls back to.
+WIDE_PLAN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+DEFAULT_SETTINGS = WIDE_PLAN_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -25,3 +29,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session has set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,7 +1,6 @@
 """Reading feeds as streams, and starting the queries that consume them."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowsmith.operators.missing import nan_to_null
 from rowsmith.runtime.files import is_file
+from rowsmith.runtime.session import session_defaults
 from rowsmith.runtime.workers import map_batches
 from rowsmith.sources.tables import save_table
 
@@ -89,18 +89,5 @@ def _start(
 ) -> StreamingQuery:
     """Poll at an interval such as ``"1 minute"``, or without one stop when the feed is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _session_defaults(spark, _STATE_SETTINGS):
+    with session_defaults(spark, _STATE_SETTINGS):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a query copies the session's as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,40 +1,25 @@
 """L2-regularised logistic regression, for one model or for a whole search at once.
 
 A model minimises ``|w|^2 / 2 + c * (summed log loss)``, with an unpenalised intercept.
-
-MLlib fits one model at a time and, on nearly collinear inputs such as products of flags, reads the
-data over a hundred times for each. For up to about a hundred features Newton's method needs fewer
-than ten passes, and every setting and fold of a search can share them: tasks add up losses,
-gradients and Hessians, and only those sums are collected. Equal rows are counted beforehand, so the
-passes grow with the number of distinct rows.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.errors import DataError
 from rowsmith.functions.names import column, columns_named
+from rowsmith.models.newton import NO_FOLD, Problem, Solution, minimize
 from rowsmith.models.selection import FoldAccuracies, SearchResult, best_of
-from rowsmith.operators.matrices import sum_over_rows
 from rowsmith.operators.metrics import SCORE, with_prediction
 from rowsmith.operators.splits import FOLD
 from rowsmith.operators.stage import Stage, param
 from rowsmith.runtime.scratch import materialize
 
-_MAX_PASSES = 100
-# Newton's method squares its error, so the step that follows one this small would be negligible.
-_SETTLED_STEP = 1e-5
-# With only one label the intercept grows without end, while the mean loss stops falling.
-_SETTLED_GAIN = 1e-13
-
 
 class LogisticModel(Model, Stage):
     """Scores rows with a plain column expression, so it also works on streams."""
@@ -71,18 +56,13 @@ class LogisticClassifier(Estimator, Stage, HasInputCols, HasLabelCol):
 
 @dataclass(frozen=True)
 class LogisticFit:
-    """A fitted model, with its mean log loss over the ``n_rows`` rows that it learned from."""
+    """A fitted model, its mean log loss over ``n_rows`` rows, and the length of its weights."""
 
     c: float
     model: LogisticModel
     n_rows: int
     log_loss: float
-    held_out_accuracy: float | None
-
-    @property
-    def weight_norm(self) -> float:
-        """The Euclidean length of the weights, without the intercept."""
-        return float(np.linalg.norm(list(self.model.getOrDefault(self.model.weights).values())))
+    weight_norm: float
 
     @property
     def objective(self) -> float:
@@ -94,7 +74,11 @@ def fit_path(
     df: DataFrame, features: Sequence[str], label: str, cs: Sequence[float]
 ) -> list[LogisticFit]:
     """Fit one model per value of ``c`` to all rows, in shared passes."""
-    return _fit_all(df, features, label, F.lit(0), [_Problem(c) for c in cs])
+    solutions = _solve(df, features, label, F.lit(0), [Problem(c) for c in cs])
+    return [
+        LogisticFit(c, _model(features, s), s.n_rows, s.log_loss, math.hypot(*s.weights))
+        for (c, _), s in solutions.items()
+    ]
 
 
 def search_c(
@@ -106,110 +90,28 @@ def search_c(
     none of its own. Those models are returned beside the result.
     """
     cs = sorted(set(cs))
-    problems = [_Problem(c, fold) for c in cs for fold in (_NO_FOLD, *range(folds))]
-    fits = dict(zip(problems, _fit_all(df, features, label, F.col(FOLD), problems), strict=True))
+    problems = [Problem(c, fold) for c in cs for fold in (NO_FOLD, *range(folds))]
+    solutions = _solve(df, features, label, F.col(FOLD), problems)
     accuracies = {
-        c: FoldAccuracies.of(fits[c, fold].held_out_accuracy for fold in range(folds)) for c in cs
+        c: FoldAccuracies.of(solutions[Problem(c, fold)].held_out_accuracy for fold in range(folds))
+        for c in cs
     }
-    best = fits[best_of(accuracies), _NO_FOLD]
-    models = {c: fits[c, _NO_FOLD].model for c in cs}
-    return SearchResult(accuracies, best.c, best.model, best.n_rows), models
+    models = {c: _model(features, solutions[Problem(c)]) for c in cs}
+    best = best_of(accuracies)
+    return SearchResult(accuracies, best, models[best], solutions[Problem(best)].n_rows), models
 
 
-_NO_FOLD = -1
+def _solve(
+    df: DataFrame, features: Sequence[str], label: str, fold: Column, problems: Sequence[Problem]
+) -> dict[Problem, Solution]:
+    """Count equal rows first, so that the passes grow only with the number of distinct ones."""
+    if not all(0 < problem.c < math.inf for problem in problems):
+        raise ValueError("c must be a positive number")
+    equal_rows = df.groupBy(*columns_named([*features, label]), fold.alias(FOLD))
+    distinct = materialize(equal_rows.agg(F.count("*").alias("_copies")), "logistic-inputs")
+    return minimize(distinct, problems)
 
 
-class _Problem(NamedTuple):
-    c: float
-    held_out: int = _NO_FOLD
-
-
-class _Descent:
-    """The damped Newton iteration of one problem. The intercept is the last weight."""
-
-    def __init__(self, problem: _Problem, n_features: int):
-        self.problem = problem
-        self.weights = np.zeros(n_features + 1)
-        self.settled = False
-        self._penalty = np.append(np.full(n_features, 1 / problem.c), 0.0)
-        self._accepted, self._objective = self.weights, np.inf
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Take the sums at the current weights; then settle there, or choose the next to try."""
-        size = len(self.weights)
-        self.n_rows, self.loss, self.held_out_rows, self.held_out_correct = sums[:4]
-        if not self.n_rows:
-            raise DataError("there are no rows to fit a logistic model to")
-        if not np.isfinite(sums).all():
-            raise DataError("the inputs of a logistic model must be finite and not null")
-        objective = self.loss + self._penalty @ self.weights**2 / 2
-        if objective > self._objective * (1 + 1e-10):
-            self.weights = (self._accepted + self.weights) / 2
-            return
-        self._accepted, self._objective = self.weights, objective
-
-        gradient = sums[4 : 4 + size] + self._penalty * self.weights
-        hessian, (i, j) = np.empty((size, size)), np.triu_indices(size)
-        hessian[i, j] = hessian[j, i] = sums[4 + size :]
-        step = np.linalg.solve(hessian + np.diag(self._penalty), gradient)
-        gain = gradient @ step / self.n_rows
-        self.settled = np.abs(step).max() < _SETTLED_STEP or gain < _SETTLED_GAIN
-        self.weights = self.weights - step
-        self.loss += step @ hessian @ step / 2 - sums[4 : 4 + size] @ step
-
-    def result(self, features: Sequence[str]) -> LogisticFit:
-        """Package the settled weights."""
-        *slopes, intercept = self.weights.tolist()
-        model = LogisticModel(weights=dict(zip(features, slopes, strict=True)), intercept=intercept)
-        accuracy = float(self.held_out_correct / self.held_out_rows) if self.held_out_rows else None
-        log_loss = float(self.loss / self.n_rows)
-        return LogisticFit(self.problem.c, model, int(self.n_rows), log_loss, accuracy)
-
-
-def _fit_all(
-    df: DataFrame, features: Sequence[str], label: str, fold: Column, problems: Sequence[_Problem]
-) -> list[LogisticFit]:
-    descents = [_Descent(problem, len(features)) for problem in problems]
-    size = len(features) + 1
-    n_sums = 4 + size + size * (size + 1) // 2
-    equal_rows = df.groupBy(*columns_named([*features, label]), fold.alias(FOLD))
-    rows = materialize(equal_rows.agg(F.count("*").alias("_copies")), "logistic-inputs")
-    for _ in range(_MAX_PASSES):
-        active = [descent for descent in descents if not descent.settled]
-        if not active:
-            return [descent.result(features) for descent in descents]
-        measure = partial(
-            _batch_sums,
-            weights=np.array([descent.weights for descent in active]),
-            held_out=np.array([descent.problem.held_out for descent in active]),
-        )
-        totals = sum_over_rows(rows, measure, (len(active), n_sums))
-        for descent, sums in zip(active, totals, strict=True):
-            descent.advance(sums)
-    raise RuntimeError(f"a logistic model did not converge in {_MAX_PASSES} passes")
-
-
-def _batch_sums(rows: np.ndarray, weights: np.ndarray, held_out: np.ndarray) -> np.ndarray:
-    """Sum one batch of (features, label, fold, copies) rows for every model.
-
-    A model's sums are: rows learned from, their loss, rows held out, those predicted correctly,
-    the loss's gradient, and the upper triangle of its Hessian.
-    """
-    *features, label, fold, copies = rows.T
-    inputs = np.vstack([*features, np.ones(len(rows))])
-    learned = copies * (fold != held_out[:, None])
-    tested = copies - learned
-
-    log_odds = weights @ inputs
-    tail = np.exp(-np.abs(log_odds))
-    probability = np.where(log_odds > 0, 1.0, tail) / (1 + tail)
-    loss = np.log1p(tail) + np.maximum(log_odds, 0) - label * log_odds
-    curvature = learned * tail / (1 + tail) ** 2
-    counts = [learned, learned * loss, tested, tested * ((log_odds > 0) == label)]
-    return np.column_stack(
-        [
-            *(count.sum(axis=1) for count in counts),
-            (learned * (probability - label)) @ inputs.T,
-            *(curvature @ (inputs[i] * inputs[i:]).T for i in range(len(inputs))),
-        ]
-    )
+def _model(features: Sequence[str], solution: Solution) -> LogisticModel:
+    weights = dict(zip(features, solution.weights, strict=True))
+    return LogisticModel(weights=weights, intercept=solution.intercept)

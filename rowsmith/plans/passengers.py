@@ -54,7 +54,8 @@ def read_passengers(spark: SparkSession, path: str) -> DataFrame:
     absent = [name for name in PASSENGER_TYPES if name not in passengers.columns]
     if absent:
         raise DataError(f"{path} lacks the passenger columns {', '.join(absent)}")
-    return passengers.select(*(name for name in LABELLED_TYPES if name in passengers.columns))
+    types = LABELLED_TYPES if LABEL in passengers.columns else PASSENGER_TYPES
+    return passengers.select(*(F.col(name).cast(kind) for name, kind in types.items()))
 
 
 def stack_datasets(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """File operations on any file system that the session's Hadoop configuration can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -18,18 +19,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """List the entries of ``folder`` by name; there are none if it is not a folder."""
-    system, location = _locate(spark, folder)
-    if not system.isDirectory(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
-
-
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Tell whether any path matches a glob pattern."""
+def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Name the paths that match a glob pattern, in descending order and only as far as is asked."""
     system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    for entry in reversed(system.globStatus(location) or []):
+        yield entry.getPath().getName()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

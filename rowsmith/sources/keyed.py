@@ -1,7 +1,6 @@
 """Upserts on plain Parquet, for clusters without a transactional table format."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from rowsmith.functions.names import column, columns_named
 from rowsmith.operators.relational import latest_per_key
 from rowsmith.operators.reshape import union_all
 from rowsmith.runtime.actions import small_table
-from rowsmith.runtime.files import is_complete, list_names, mark_complete
+from rowsmith.runtime.files import is_complete, mark_complete, matching_names
 from rowsmith.sources.tables import save_table
 
 
@@ -77,17 +76,16 @@ class KeyedTable:
 
     def superseded(self) -> list[str]:
         """List the folders that new reads no longer need, for a retention policy to remove."""
-        live = self._live()
-        return [f"{self._path}/{name}" for name in self._versions() if live and name < live[0]]
+        oldest_needed = min(self._live(), default="")
+        return [f"{self._path}/{name}" for name in self._newest_first() if name < oldest_needed]
 
-    def _versions(self) -> list[str]:
-        names = list_names(self._spark, self._path)
-        return [name for name in names if re.fullmatch(r"\d+-(snapshot|changes)", name)]
+    def _newest_first(self) -> Iterator[str]:
+        return matching_names(self._spark, f"{self._path}/[0-9]*-{{snapshot,changes}}")
 
     def _live(self) -> list[str]:
         """Name the newest complete snapshot and the complete changes since, oldest first."""
         live: list[str] = []
-        for name in reversed(self._versions()):
+        for name in self._newest_first():
             if is_complete(self._spark, f"{self._path}/{name}"):
                 live.insert(0, name)
                 if name.endswith("snapshot"):
@@ -108,8 +106,8 @@ class KeyedTable:
             return base
         newest = changes[0]
         if len(changes) > 1:
-            numbered = union_all(df.withColumn("_age", F.lit(i)) for i, df in enumerate(changes))
-            newest = latest_per_key(numbered, self._keys, ["_age"]).drop("_age")
+            in_turn = union_all(df.withColumn("_order", F.lit(i)) for i, df in enumerate(changes))
+            newest = latest_per_key(in_turn, self._keys, ["_order"]).drop("_order")
         return newest.unionByName(base.join(newest, self._keys, "left_anti"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.operators.missing import nan_to_null
 from rowsmith.runtime.actions import run_together
-from rowsmith.runtime.files import any_match
+from rowsmith.runtime.files import matching_names
 from rowsmith.runtime.scratch import materialize
 from rowsmith.sources.csv_files import scan_csv
 
@@ -41,6 +41,6 @@ def read_input(
     The types apply to CSV only; see :func:`rowsmith.sources.csv_files.scan_csv`.
     """
     name = path.rstrip("/").rpartition("/")[2]
-    if ".csv" in name.lower() or any_match(spark, f"{path}/*.csv*"):
+    if ".csv" in name.lower() or any(matching_names(spark, f"{path}/*.csv*")):
         return materialize(nan_to_null(scan_csv(spark, path, types, other_type)), "parsed-csv")
     return read_table(spark, path)

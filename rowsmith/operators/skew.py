@@ -17,14 +17,14 @@ from rowsmith.runtime.sizing import fits_broadcast
 
 @dataclass(frozen=True)
 class HotKeyRule:
-    """Which keys count as hot: the ``max_keys`` most frequent of those with ``min_rows`` rows.
+    """A key is hot if it has ``min_rows`` rows and at least ``1 / max_keys`` of all rows.
 
-    Every other key thus has fewer than ``min_rows`` rows, or under ``1 / max_keys`` of all rows.
-    The rule only decides which way a row takes; results are the same under any rule.
+    There can therefore be no more than ``max_keys`` hot keys. The rule only decides which way a
+    row takes; results are the same under any rule.
     """
 
-    min_rows: int = 10_000
-    max_keys: int = 10_000
+    min_rows: int = 1000
+    max_keys: int = 100_000
 
 
 DEFAULT_RULE = HotKeyRule()
@@ -41,16 +41,11 @@ class HotKeys:
     """The hot keys of a table. They are counted exactly, combining before the shuffle."""
 
     def __init__(self, df: DataFrame, keys: Sequence[str], rule: HotKeyRule = DEFAULT_RULE):
-        key_columns = columns_named(keys)
+        counts = df.groupBy(*columns_named(keys)).agg(F.count("*").alias("_rows"))
+        rows, all_rows = F.col("_rows"), df.agg(F.count("*")).scalar()
+        is_hot = (rows >= rule.min_rows) & (rows >= all_rows / rule.max_keys)
         self._keys = keys
-        self._hot = F.broadcast(
-            df.groupBy(*key_columns)
-            .agg(F.count("*").alias("_rows"))
-            .where(F.col("_rows") >= rule.min_rows)
-            .orderBy(F.desc("_rows"), *key_columns)
-            .limit(rule.max_keys)
-            .drop("_rows")
-        )
+        self._hot = F.broadcast(counts.where(is_hot).drop("_rows"))
 
     def within(self, df: DataFrame) -> DataFrame:
         """Keep the rows with a hot key, without a shuffle."""

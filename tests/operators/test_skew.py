@@ -43,10 +43,13 @@ def test_lookup_join_refuses_joins_that_it_would_get_wrong(skewed):
         lookup_join(skewed, skewed, ["key"], "full")
 
 
-def test_only_the_most_frequent_keys_are_hot(table):
+@pytest.mark.parametrize(
+    ("rule", "expected"),
+    [(HotKeyRule(min_rows=2, max_keys=6), [8, 9]), (HotKeyRule(min_rows=7), [7, 8, 9])],
+)
+def test_a_hot_key_needs_both_its_rows_and_its_share(table, rule, expected):
     df = table("key int", [(key,) for key in range(10) for _ in range(key)])
-    hot = HotKeys(df, ["key"], HotKeyRule(min_rows=2, max_keys=3))
-    assert set(rows(hot.within(df))) == {(7,), (8,), (9,)}
+    assert rows(HotKeys(df, ["key"], rule).within(df).distinct()) == list(zip(expected))
 
 
 def test_a_hot_key_does_not_gather_in_one_join_task(spark, skewed):

@@ -22,6 +22,7 @@ from rowsmith.plans.preparation import prepare_features
 from rowsmith.runtime.actions import run_together, small_table
 from rowsmith.runtime.files import write_text
 from rowsmith.runtime.session import WIDE_PLAN_SETTINGS, session_defaults
+from rowsmith.sources.csv_files import write_csv
 
 CHECK_NAMES = (
     "shape",
@@ -45,6 +46,11 @@ class Finding(NamedTuple):
     context: str
 
 
+_FINDING_SCHEMA = (
+    "dataset string, check_name string, rule_name string, violations bigint, context string"
+)
+
+
 @dataclass(frozen=True)
 class ValidationReport:
     """All findings, with a description of the data in ``overview``, by section title."""
@@ -94,7 +100,7 @@ class ValidationReport:
 
 
 def validate(tables: Delivery, output: str) -> ValidationReport:
-    """Run every check, whichever fail, and write ``validation_report.txt`` to ``output``.
+    """Run every check, whichever fail, and write a text report and a table of findings.
 
     Checks that look at single rows share one pass per dataset, and those that compare with the raw
     rows share one join.
@@ -115,6 +121,7 @@ def validate(tables: Delivery, output: str) -> ValidationReport:
         "Training labels": [f"{as_text(r[LABEL])}: {r.n_rows:,} ({r.pct}%)" for r in labels],
     }
     report = ValidationReport(datetime.now(UTC), overview, list(chain(*findings)))
+    write_csv(small_table(spark, report.findings, _FINDING_SCHEMA), f"{output}/validation_findings")
     write_text(spark, f"{output}/validation_report.txt", report.text())
     return report
 

@@ -10,6 +10,7 @@ from rowsmith.plans import checks
 from rowsmith.plans.passengers import ID
 from rowsmith.plans.quarantine import quarantine_rows
 from rowsmith.plans.validation import validate
+from rowsmith.sources.csv_files import scan_csv
 from tests.support import rows
 
 
@@ -70,9 +71,11 @@ def test_damage_fails_exactly_the_checks_that_cover_it(raw, prepared, output, da
     assert _validate(raw, change(prepared.train), prepared.test, output).failed_checks == failing
 
 
-def test_a_failure_is_signalled_and_its_rule_reported(raw, prepared, output):
+def test_a_failure_is_signalled_and_its_rule_reported(spark, raw, prepared, output):
     report = _validate(raw, prepared.train, _set("0005_01", age=-1.0)(prepared.test), output)
     assert "FAIL  ranges\n          test age: 1 (of 2 rows)" in report.text()
+    broken = scan_csv(spark, f"{output}/validation_findings").where("violations > 0")
+    assert rows(broken) == [("test", "ranges", "age", 1, "of 2 rows")]
     with pytest.raises(ValidationFailedError, match="ranges"):
         report.raise_on_failure()
 

@@ -43,8 +43,8 @@ def holdout(df: DataFrame, key: str, share: float = 0.2, seed: int = 42) -> Data
     """Add ``split_name``: ``validation`` for ceil(share * n) random rows, ``fit`` for the rest."""
     if not 0 < share < 1:
         raise ValueError(f"the held-out share must lie between 0 and 1, not {share}")
-    exact_share = Fraction(str(share))
-    part = _part_number(df, key, F.lit(0), seed, lambda n: [math.ceil(n * exact_share)])
+    exact_share, no_strata = Fraction(str(share)), F.lit(None).cast("int")
+    part = _part_number(df, key, no_strata, seed, lambda n: [math.ceil(n * exact_share)])
     return df.withColumn(SPLIT_NAME, F.when(part == 0, VALIDATION).otherwise(FIT))
 
 

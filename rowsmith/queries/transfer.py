@@ -55,8 +55,8 @@ def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the archived feature tables for export, as delivered and without incomplete rows."""
 
-    def offer(attempt: str, tables: list[DataFrame]) -> list[tuple]:
-        export = publish_features(*tables, scratch_folder(spark, attempt))
+    def offer(attempt: str, pair: list[DataFrame]) -> list[tuple]:
+        export = publish_features(*pair, scratch_folder(spark, attempt))
         readable = {n: 0 if export.reasons else export.features(n).count() for n in export.sizes}
         verdict = (export.aligned, not export.reasons)
         return [

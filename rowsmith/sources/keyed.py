@@ -70,7 +70,7 @@ class KeyedTable:
             F.sum(column(name)).alias(name) for name in self._schema.names if name not in self._keys
         )
         if self.exists():
-            counts = save_table(counts, f"{self._path}/_adding")
+            counts = save_table(counts, f"{self._path}/adding")
             counts = self.read().join(counts, self._keys, "left_semi").unionByName(counts)
         self.upsert(counts.groupBy(*columns_named(self._keys)).agg(*sums), version)
 

@@ -78,7 +78,7 @@ def for_each_batch(
     def run(batch: DataFrame, batch_id: int) -> None:
         # Computing a batch updates the query's state, so it must happen once however often
         # the rows are used, and also when a replay has nothing left to store.
-        store(save_table(batch, f"{output}/_current_batch"), batch_id)
+        store(save_table(batch, f"{output}/current_batch"), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run)
     return _start(stream.sparkSession, writer, output, every)

@@ -11,20 +11,23 @@ from rowsmith.operators.skew import DEFAULT_RULE, HotKeyRule, HotKeys, join_null
 GROUP_SIZE = "group_size"
 
 
-def group_profiles(df: DataFrame, keys: Sequence[str], mode_cols: Sequence[str]) -> DataFrame:
+def group_profiles(
+    df: DataFrame, keys: Sequence[str], mode_cols: Sequence[str], copies: str | None = None
+) -> DataFrame:
     """Describe each group by its ``group_size`` and by the mode of each of ``mode_cols``.
 
     A mode is the most frequent non-null value, the smallest among ties; ``<column>_known`` counts
     the non-null values. Without keys the whole table is one group. Values are counted before they
     are compared, so no task ever holds all rows, or all distinct values, of a group.
+
+    If rows were counted beforehand, ``copies`` names the column with those counts.
     """
+    count = F.sum(column(copies)) if copies else F.count("*")
     key_columns, values = columns_named(keys), columns_named(mode_cols)
     if not values:
-        return df.groupBy(*key_columns).agg(F.count("*").alias(GROUP_SIZE))
+        return df.groupBy(*key_columns).agg(count.alias(GROUP_SIZE))
     one_set_per_column = [[*key_columns, value] for value in values]
-    counts = df.groupingSets(one_set_per_column, *key_columns, *values).agg(
-        F.count("*").alias("_rows")
-    )
+    counts = df.groupingSets(one_set_per_column, *key_columns, *values).agg(count.alias("_rows"))
     rows = F.col("_rows")
     measures = [F.expr(f"coalesce(sum(_rows), 0) div {len(values)}").alias(GROUP_SIZE)]
     for name, value in zip(mode_cols, values, strict=True):

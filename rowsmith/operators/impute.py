@@ -28,6 +28,11 @@ class ImputerModel(Model, Stage):
         values = self.getOrDefault(self.medians) | self.getOrDefault(self.modes)
         return fill_constants(dataset, {name: values.get(name) for name in dataset.columns})
 
+    def combined_with(self, other: "ImputerModel") -> "ImputerModel":
+        """Return one model that fills the columns of both."""
+        names = (each.name for each in self.params)
+        return ImputerModel(**{n: self.getOrDefault(n) | other.getOrDefault(n) for n in names})
+
     def statistics(self, spark: SparkSession) -> DataFrame:
         """List what was learned, one row per column."""
         medians, modes = self.getOrDefault(self.medians), self.getOrDefault(self.modes)
@@ -44,16 +49,17 @@ class MedianModeImputer(Estimator, Stage):
 
     medianCols = param("medianCols", "numeric columns to fill with their median")
     modeCols = param("modeCols", "text, boolean or numeric columns to fill with their mode")
+    copiesCol = param("copiesCol", "if rows were counted beforehand, the column with their counts")
 
-    def __init__(self, medianCols=(), modeCols=()):
-        super().__init__(medianCols=list(medianCols), modeCols=list(modeCols))
+    def __init__(self, medianCols=(), modeCols=(), copiesCol=None):
+        super().__init__(medianCols=list(medianCols), modeCols=list(modeCols), copiesCol=copiesCol)
 
     def _fit(self, dataset: DataFrame) -> ImputerModel:
-        mode_cols = self.getOrDefault(self.modeCols)
+        mode_cols, copies = self.getOrDefault(self.modeCols), self.getOrDefault(self.copiesCol)
         medians, profile = run_together(
             dataset.sparkSession,
-            lambda: exact_medians(dataset, self.getOrDefault(self.medianCols)),
-            lambda: group_profiles(dataset, [], mode_cols).first() if mode_cols else None,
+            lambda: exact_medians(dataset, self.getOrDefault(self.medianCols), copies),
+            lambda: group_profiles(dataset, [], mode_cols, copies).first() if mode_cols else None,
         )
         return ImputerModel(
             medians={name: median.value for name, median in medians.items()},

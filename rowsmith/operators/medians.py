@@ -36,8 +36,14 @@ class _Bracket(NamedTuple):
     known_rows: int
 
 
-def exact_medians(df: DataFrame, names: Sequence[str]) -> dict[str, Median]:
-    """Find each column's median, averaging the middle two values. Nulls and NaN are ignored."""
+def exact_medians(
+    df: DataFrame, names: Sequence[str], copies: str | None = None
+) -> dict[str, Median]:
+    """Find each column's median, averaging the middle two values. Nulls and NaN are ignored.
+
+    If rows were counted beforehand, ``copies`` names the column with those counts.
+    """
+    df = df.withColumn("_copies", column(copies) if copies else F.lit(1))
     medians = dict.fromkeys(names, Median(None, 0))
     unsettled: dict[str, _Bracket | None] = dict.fromkeys(names)
     while unsettled:
@@ -65,7 +71,8 @@ def _middle_buckets(df: DataFrame, brackets: Mapping[str, _Bracket | None]) -> d
     names = list(brackets)
     slots = [column(name).cast("double").alias(f"_{i}") for i, name in enumerate(names)]
     pairs = ", ".join(f"{i}, _{i}" for i in range(len(names)))
-    values = df.select(*slots).selectExpr(f"stack({len(names)}, {pairs}) AS (slot, value)")
+    stacked = f"stack({len(names)}, {pairs}) AS (slot, value)"
+    values = df.select(*slots, "_copies").selectExpr(stacked, "_copies")
     value, size = F.col("value"), F.col("size")
     whole_histogram = Window.partitionBy("slot")
 
@@ -83,7 +90,7 @@ def _middle_buckets(df: DataFrame, brackets: Mapping[str, _Bracket | None]) -> d
     middle = (
         values.where(inside)
         .groupBy("slot", bucket.alias("bucket"))
-        .agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .agg(F.sum("_copies").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
         .withColumns({"below": below, "known_rows": known_rows})
         .where("known_rows BETWEEN 2 * below AND 2 * (below + size)")
     )

@@ -29,6 +29,7 @@ from rowsmith.plans.passengers import (
     stack_datasets,
     with_parsed_fields,
 )
+from rowsmith.runtime.actions import run_together
 from rowsmith.runtime.scratch import materialize
 
 MEDIAN_FILLED = (*MEASURES, "cabin_num")
@@ -50,9 +51,24 @@ def fill_from_context(passengers: DataFrame, within: Sequence[str] = ()) -> Data
 
 
 def fit_statistics(train: DataFrame) -> ImputerModel:
-    """Learn the medians and modes of the last stage from raw training passengers."""
-    needed = fill_from_context(train).select(*MEDIAN_FILLED, GROUP_SIZE, *MODE_FILLED)
-    return _fit_to_filled(materialize(needed, "filled-passengers"))
+    """Learn the medians and modes of the last stage from raw training passengers.
+
+    Only the places and the group size depend on other rows, so only they go through a shuffle,
+    and they are tallied straight after it.
+    """
+    own_categories = [name for name in MODE_FILLED if name not in PLACES]
+
+    def from_single_rows() -> ImputerModel:
+        rows = fill_sleeper_amounts(with_parsed_fields(train))
+        return MedianModeImputer(MEDIAN_FILLED, own_categories).fit(rows)
+
+    def from_groups() -> ImputerModel:
+        tallies = fill_from_context(train).groupBy(GROUP_SIZE, *PLACES).count()
+        imputer = MedianModeImputer([GROUP_SIZE], PLACES, copiesCol="count")
+        return imputer.fit(materialize(tallies, "group-tallies"))
+
+    single, grouped = run_together(train.sparkSession, from_single_rows, from_groups)
+    return single.combined_with(grouped)
 
 
 def clean(passengers: DataFrame, statistics: ImputerModel) -> DataFrame:
@@ -67,7 +83,8 @@ def clean_datasets(train: DataFrame, test: DataFrame) -> tuple[DataFrame, Impute
     """
     stacked = fill_from_context(stack_datasets(train, test), within=[DATASET])
     filled = materialize(stacked, "filled-passengers")
-    statistics = _fit_to_filled(filled.where(F.col(DATASET) == TRAIN))
+    imputer = MedianModeImputer([*MEDIAN_FILLED, GROUP_SIZE], MODE_FILLED)
+    statistics = imputer.fit(filled.where(F.col(DATASET) == TRAIN))
     return _fill_from_training(filled, statistics), statistics
 
 
@@ -93,10 +110,6 @@ def audit_fills(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def _fit_to_filled(train: DataFrame) -> ImputerModel:
-    return MedianModeImputer([*MEDIAN_FILLED, GROUP_SIZE], MODE_FILLED).fit(train)
-
-
 def _fill_from_training(passengers: DataFrame, statistics: ImputerModel) -> DataFrame:
     return statistics.transform(passengers).withColumns(
         {"cabin_num": truncate(F.col("cabin_num")), GROUP_SIZE: F.col(GROUP_SIZE).cast("bigint")}

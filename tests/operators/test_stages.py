@@ -41,6 +41,14 @@ def test_the_imputer_learns_from_training_rows_only(table):
     ]
 
 
+def test_counted_rows_teach_the_imputer_the_same_as_single_ones(spark, table):
+    df = table("n double, t string", [(1.0, "a"), (2.0, "b"), (None, None), *[(9.0, "z")] * 2])
+    single = MedianModeImputer(["n"], ["t"]).fit(df)
+    counted = MedianModeImputer(["n"], ["t"], copiesCol="count").fit(df.groupBy("n", "t").count())
+    expected = [("n", 5.5, None, 4), ("t", None, "z", 4)]
+    assert rows(counted.statistics(spark)) == rows(single.statistics(spark)) == expected
+
+
 def test_indicators_ascend_and_get_distinct_names(table):
     train = table("p string, p_ora int", [(p, 7) for p in ("ora", "Ora ", None, "Ora", "6-12")])
     model = CategoryEncoder(["p"]).fit(train)

@@ -35,8 +35,10 @@ def test_each_gap_is_filled_by_the_right_stage(raw):
 def test_stored_statistics_clean_without_the_training_table(spark, raw, output):
     train, test = raw
     save_model(spark, fit_statistics(train), output)
-    later = clean(test, load_model(spark, ImputerModel, output))
-    together, _ = clean_datasets(train, test)
+    stored = load_model(spark, ImputerModel, output)
+    later = clean(test, stored)
+    together, learned = clean_datasets(train, test)
+    assert rows(stored.statistics(spark)) == rows(learned.statistics(spark))
     assert rows(later) == rows(together.where("dataset = 'test'"), *later.columns)
 
 

@@ -51,6 +51,7 @@ OPTION_HELP = {
     "model": "folder of a saved model",
     "grid": 'quick, full, or JSON such as {"n_trees": [300, 500], "max_depth": [10, null]}',
     "every": 'keep polling at this interval, such as "1 minute", instead of stopping when done',
+    "remember": 'recognise copies only for this long, such as "30 days", to bound the state',
     "name": "name of a ready-made query",
     "data_dir": "folder that holds the tables as <table>.parquet",
     "output": "folder to write to",
@@ -250,10 +251,15 @@ def refresh(spark: SparkSession, train: str, passengers: str, updates: str, outp
 
 @command
 def stream_manifests(
-    spark: SparkSession, lines: str, output: str, every: str | None = None
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> None:
     """Parse manifest lines as they arrive, with a tally per file."""
-    ingest_manifests(read_feed(spark, lines, LINE_SCHEMA), output, every).awaitTermination()
+    feed = read_feed(spark, lines, LINE_SCHEMA)
+    ingest_manifests(feed, output, every, remember).awaitTermination()
 
 
 @command
@@ -274,40 +280,60 @@ def stream_groups(spark: SparkSession, updates: str, output: str, every: str | N
 
 @command
 def stream_fills(
-    spark: SparkSession, updates: str, train: str, output: str, every: str | None = None
+    spark: SparkSession,
+    updates: str,
+    train: str,
+    output: str,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> None:
     """Fill arriving records with frozen training statistics."""
-    feed = read_feed(spark, updates, UPDATE_SCHEMA)
-    enrichment.fill_updates(feed, read_passengers(spark, train), output, every).awaitTermination()
+    feed, labelled = read_feed(spark, updates, UPDATE_SCHEMA), read_passengers(spark, train)
+    enrichment.fill_updates(feed, labelled, output, every, remember).awaitTermination()
 
 
 @command
 def stream_scores(
-    spark: SparkSession, updates: str, train: str, output: str, every: str | None = None
+    spark: SparkSession,
+    updates: str,
+    train: str,
+    output: str,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> None:
     """Score arriving records with a logistic model trained beforehand."""
-    feed = read_feed(spark, updates, UPDATE_SCHEMA)
-    enrichment.score_updates(feed, read_passengers(spark, train), output, every).awaitTermination()
+    feed, labelled = read_feed(spark, updates, UPDATE_SCHEMA), read_passengers(spark, train)
+    enrichment.score_updates(feed, labelled, output, every, remember).awaitTermination()
 
 
 @command
 def stream_violations(
-    spark: SparkSession, updates: str, known_categories: str, output: str, every: str | None = None
+    spark: SparkSession,
+    updates: str,
+    known_categories: str,
+    output: str,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> None:
     """Count data-quality violations in arriving records, per day."""
     feed = read_feed(spark, updates, UPDATE_SCHEMA)
     known = _read_categories(spark, known_categories)
-    monitors.monitor_rules(feed, known, output, every).awaitTermination()
+    monitors.monitor_rules(feed, known, output, every, remember).awaitTermination()
 
 
 @command
 def stream_confusion(
-    spark: SparkSession, score_log: str, passengers: str, output: str, every: str | None = None
+    spark: SparkSession,
+    score_log: str,
+    passengers: str,
+    output: str,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> None:
     """Track each model's confusion counts per day as its scores are logged."""
     feed = read_feed(spark, score_log, monitors.SCORE_SCHEMA)
     labelled = read_passengers(spark, passengers)
-    monitors.monitor_confusion(feed, labelled, output, every).awaitTermination()
+    monitors.monitor_confusion(feed, labelled, output, every, remember).awaitTermination()
 
 
 @command

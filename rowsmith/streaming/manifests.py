@@ -24,7 +24,9 @@ def file_tallies_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/file_tallies", f"file_name string, {counts}", ["file_name"])
 
 
-def ingest_manifests(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def ingest_manifests(
+    lines: DataFrame, output: str, every: str | None = None, remember: str | None = None
+) -> StreamingQuery:
     """Append good lines to ``passengers`` and bad ones to ``quarantine``, and tally each file.
 
     Both tables have a partition per batch, which a replayed batch simply writes again.
@@ -42,5 +44,5 @@ def ingest_manifests(lines: DataFrame, output: str, every: str | None = None) ->
             lambda: file_tallies_table(spark, output).add(tallies, batch_id),
         )
 
-    parsed = parse_manifest_lines(without_copies(lines, "line_id"))
+    parsed = parse_manifest_lines(without_copies(lines, "line_id", remember))
     return for_each_batch(parsed, store, output, every)

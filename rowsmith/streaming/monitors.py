@@ -53,7 +53,11 @@ def record_rules(expected: Collection[tuple[str, str]]) -> list[Rule]:
 
 
 def monitor_rules(
-    updates: DataFrame, known_categories: DataFrame, output: str, every: str | None = None
+    updates: DataFrame,
+    known_categories: DataFrame,
+    output: str,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> StreamingQuery:
     """Keep the daily counts of rule violations current; each update counts once."""
     rules = record_rules(expected_categories(known_categories))
@@ -68,11 +72,15 @@ def monitor_rules(
         counts = count_violations(batch, judged, by=["change_date"])
         daily_violations_table(batch.sparkSession, output).add(counts, batch_id)
 
-    return for_each_batch(without_copies(verdicts, UPDATE_ID), store, output, every)
+    return for_each_batch(without_copies(verdicts, UPDATE_ID, remember), store, output, every)
 
 
 def monitor_confusion(
-    scores: DataFrame, passengers: DataFrame, output: str, every: str | None = None
+    scores: DataFrame,
+    passengers: DataFrame,
+    output: str,
+    every: str | None = None,
+    remember: str | None = None,
 ) -> StreamingQuery:
     """Keep each model's daily confusion counts current; each logged score counts once."""
 
@@ -82,4 +90,4 @@ def monitor_confusion(
         daily_confusion_table(batch.sparkSession, output).add(counts, batch_id)
 
     usable = scores.where(F.isnotnull(SCORE)).withColumn("score_date", utc_date(F.col("scored_at")))
-    return for_each_batch(without_copies(usable, "score_id"), store, output, every)
+    return for_each_batch(without_copies(usable, "score_id", remember), store, output, every)

@@ -55,3 +55,11 @@ def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]
         used.add(candidate.lower())
         result.append(candidate)
     return result
+
+
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """Return ``wanted``, lengthened until no taken name equals it in any case."""
+    folded = {name.lower() for name in taken}
+    while wanted.lower() in folded:
+        wanted += "_"
+    return wanted

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def folder_for_now(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent``; it alone is removed after the block."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 text as one file."""
     system, location = _locate(spark, path)

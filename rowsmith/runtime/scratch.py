@@ -1,19 +1,26 @@
 """Scratch space in the cluster's shared folder, where data outlives any executor."""
 
+import itertools
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsmith.runtime.files import make_temporary_folder
+from rowsmith.runtime.files import folder_for_now, make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Takes a DataFrame and a word for its purpose, writes it down and returns the written table.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all machines of the cluster can read and write.
 
-    Only a single-machine session may fall back to a temporary folder.
+    Only a single-machine session may fall back to the machine's temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -21,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowsmith-"))
-    return context.getCheckpointDir()
+    return f"file:{Path(tempfile.gettempdir()).resolve()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,6 +45,17 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and lets every later pass read only
     the columns that it needs.
     """
-    folder = scratch_folder(df.sparkSession, purpose)
+    return _write_down(df, scratch_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like :func:`materialize` whose tables are removed after the block."""
+    numbers = itertools.count()
+    with folder_for_now(spark, shared_folder(spark), "rowsmith") as folder:
+        yield lambda df, purpose: _write_down(df, f"{folder}/{next(numbers)}-{purpose}")
+
+
+def _write_down(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,13 +1,17 @@
 """The one door through which Python code reaches the executors."""
 
+import pickle
 from collections.abc import Callable, Iterator
+from importlib import import_module
+from typing import Generic, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import rowsmith
+Value = TypeVar("Value")
 
 
 def map_batches(
@@ -19,5 +23,34 @@ def map_batches(
 
     Executors therefore need NumPy and PyArrow, but not this package.
     """
-    cloudpickle.register_pickle_by_value(rowsmith)
+    _send_library_along()
     return df.mapInArrow(function, schema)
+
+
+def batch_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """Turn a function of Arrow arrays into one of columns, sent along in the same way."""
+    _send_library_along()
+    return F.arrow_udf(function, returns)
+
+
+class WorkerValue(Generic[Value]):
+    """An object that each Python worker makes once and keeps from task to task.
+
+    ``make`` is broadcast with all that it refers to, whose size the caller has to bound.
+    """
+
+    def __init__(self, spark: SparkSession, make: Callable[[], Value]):
+        _send_library_along()
+        self._shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(make)})
+
+    def get(self) -> Value:
+        """Return this worker's object."""
+        kept = self._shared.value
+        if "made" not in kept:
+            kept["made"] = pickle.loads(kept["recipe"])()
+        return kept["made"]
+
+
+def _send_library_along() -> None:
+    # The package is looked up by name: as a global of this module, it would itself be sent.
+    cloudpickle.register_pickle_by_value(import_module("rowsmith"))

@@ -10,9 +10,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.runtime.files import folder_for_now, make_temporary_folder
+from rowsmith.runtime.session import session_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A written table needs the shuffles that made it no more; Spark would keep them until a collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Takes a DataFrame and a word for its purpose, writes it down and returns the written table.
 Store = Callable[[DataFrame, str], DataFrame]
 
@@ -52,7 +56,10 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function like :func:`materialize` whose tables are removed after the block."""
     numbers = itertools.count()
-    with folder_for_now(spark, shared_folder(spark), "rowsmith") as folder:
+    with (
+        folder_for_now(spark, shared_folder(spark), "rowsmith") as folder,
+        session_defaults(spark, _RELEASE_SHUFFLES),
+    ):
         yield lambda df, purpose: _write_down(df, f"{folder}/{next(numbers)}-{purpose}")
 
 

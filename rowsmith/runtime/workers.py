@@ -3,15 +3,18 @@
 import pickle
 from collections.abc import Callable, Iterator
 from importlib import import_module
+from itertools import islice
 from typing import Generic, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Value = TypeVar("Value")
+_ROWS_PER_BATCH = 1000
 
 
 def map_batches(
@@ -27,6 +30,20 @@ def map_batches(
     return df.mapInArrow(function, schema)
 
 
+def map_to_rows(
+    df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Apply a function that turns each batch into any number of tuples."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in function(batch))
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch([list(values) for values in zip(*some, strict=True)], layout)
+
+    return map_batches(df, as_batches, schema)
+
+
 def batch_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into one of columns, sent along in the same way."""
     _send_library_along()

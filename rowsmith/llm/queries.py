@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.decontamination import Benchmark, find_leaks
 from rowsmith.llm.exact_dedup import find_exact_copies
+from rowsmith.llm.identifiers import BASE_KINDS
+from rowsmith.llm.line_dedup import remove_repeated_lines
 from rowsmith.llm.near_dedup import MinHashSettings, find_near_copies
 from rowsmith.llm.packing import bucket_sequences, cut_pieces
 from rowsmith.llm.quality import QualityModel, fit_quality_model, score_quality
+from rowsmith.llm.sanitizing import TERM_KIND, sanitize
+from rowsmith.llm.substring_dedup import cut_repeated_passages
 from rowsmith.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -70,6 +74,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sanitise every document, and list the identifiers and telling terms that were replaced."""
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    identifiers = F.filter("spans", lambda span: span["kind"] != TERM_KIND)
+    return sanitize(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind.name) for kind in BASE_KINDS),
+        F.sha2(_spelled(identifiers, "kind", "start", "end"), 256).alias("base_sha256"),
+        _spelled(F.col("spans"), "kind", "start", "end").alias("spans"),
+        count(TERM_KIND),
+        "text",
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all documents into unpadded sequences of at most 2,048 tokens."""
     return sequence_manifest(table(spark, data_dir, "documents"))
@@ -80,6 +102,29 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(table(spark, data_dir, "documents"), MinHashSettings(shingle_words=4))
 
 
+def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the passages of 50 words or more that an earlier one has too."""
+    return cut_repeated_passages(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.col("removed_words") > 0).alias("has_repeats"),
+        "removed_words",
+        _spelled(F.col("spans"), "start", "end").alias("spans"),
+        F.col("source_ids").alias("source_doc_ids"),
+        "text",
+    )
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the lines that share 0.8 of their words with an earlier line."""
+    return remove_repeated_lines(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_lines").cast("long"),
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        F.array_join(F.col("removed_lines").cast("array<string>"), ",").alias("removed_lines"),
+        "text",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document which test items it gives away, and how fully at most."""
     docs = table(spark, data_dir, "documents")
@@ -105,3 +150,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumns(
         {name: F.array_join(name, ",") for name in ("strict_terms", "soft_terms")}
     )
+
+
+def _spelled(spans: Column, *fields: str) -> Column:
+    """Join each span's fields by colons, and the spans by commas."""
+    each = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(each, ",")

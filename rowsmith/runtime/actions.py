@@ -8,6 +8,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,14 @@ def collect_at_most(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_few(df: DataFrame, max_rows: int) -> DataFrame:
+    """Compute ``df`` now for a broadcast join, or leave it as it is if it has over ``max_rows``."""
+    rows = df.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

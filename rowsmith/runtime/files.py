@@ -1,7 +1,7 @@
 """File operations on any file system that the session's Hadoop configuration can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -27,6 +27,33 @@ def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield entry.getPath().getName()
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """Add up the bytes of all files under a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+class OwnFolders:
+    """Remembers the folders that it made, and removes no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, set()
+
+    def claim(self, folder: str) -> str:
+        """Make a folder and return it. One that was there before does not become this object's."""
+        system, location = _locate(self._spark, folder)
+        if not system.exists(location) and system.mkdirs(location):
+            self._made.add(folder)
+        return folder
+
+    def remove(self, folders: Iterable[str]) -> None:
+        """Remove those of the folders that this object made."""
+        for folder in self._made.intersection(folders):
+            system, location = _locate(self._spark, folder)
+            system.delete(location, True)
+            self._made.remove(folder)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in ``parent``; it alone is removed when Spark exits."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"

@@ -1,5 +1,7 @@
 """Spark sessions and their settings. No result depends on these; any session will do."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +22,10 @@ DEFAULT_SETTINGS = WIDE_PLAN_SETTINGS | {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# How many blocks of session_defaults, in any thread, hold each setting of each session.
+_holders: Counter = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,11 +40,17 @@ def build_session(
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those that the session has set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    with _holders_lock:
+        held = [n for n in settings if (spark, n) in _holders or spark.conf.get(n, None) is None]
+        for name in held:
+            _holders[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)

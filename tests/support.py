@@ -62,6 +62,37 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """Add up the rows that file scans passed on when ``df`` was last collected."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def recorded_plans(monkeypatch, spark: SparkSession) -> Iterator[list[str]]:
+    """Record the physical plan of everything that a block writes or collects."""
+    plans, kind = [], type(spark.range(0))
+
+    def recording(action):
+        return lambda df: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or action(df)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(kind, "write", property(recording(kind.write.fget)))
+        for name in ("collect", "toArrow"):
+            patch.setattr(kind, name, recording(getattr(kind, name)))
+        yield plans
+
+
 def rows(df: DataFrame, *names: str) -> list[tuple]:
     """Collect some or all columns as tuples, in ascending order with nulls first."""
     selected = df.select(*names) if names else df

@@ -1,13 +1,17 @@
 """Scratch space and the ways of running actions."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.compute as pc
 import pytest
 from pyspark import StorageLevel
 
 from rowsmith.errors import TooManyValuesError
-from rowsmith.runtime.actions import cached, collect_at_most, run_together
-from rowsmith.runtime.scratch import materialize, shared_folder
+from rowsmith.runtime.actions import broadcast_if_few, cached, collect_at_most, run_together
+from rowsmith.runtime.scratch import materialize, shared_folder, temporary_tables
+from rowsmith.runtime.session import session_defaults
+from rowsmith.runtime.workers import WorkerValue, batch_function, map_to_rows
 from tests.support import rows
 
 
@@ -59,3 +63,37 @@ def test_collecting_never_cuts_a_result_short(spark):
     assert len(collect_at_most(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(TooManyValuesError, match="more than 3 numbers"):
         collect_at_most(spark.range(4), 3, "numbers")
+
+
+def test_temporary_tables_go_with_their_block_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), temporary_tables(spark) as store:
+        file = Path(store(spark.range(3), "numbers").inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+        raise ZeroDivisionError
+    assert not file.parents[1].exists() and file.parents[2].exists()
+
+
+def test_a_default_lasts_until_the_last_block_that_holds_it_ends(spark):
+    first, second = (session_defaults(spark, {"rowsmith.test": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("rowsmith.test") == "on"
+    assert spark.conf.get("rowsmith.test", None) is None
+
+
+def test_only_few_rows_are_fetched_for_a_broadcast(spark):
+    df = spark.range(4)
+    assert broadcast_if_few(df, 3) is df is not broadcast_if_few(df, 4)
+    assert rows(broadcast_if_few(df, 4)) == rows(df)
+
+
+def test_workers_get_their_functions_and_values(spark):
+    factor = WorkerValue(spark, lambda: 3)
+    tripled = batch_function(lambda values: pc.multiply(values, factor.get()), "long")
+    repeated = map_to_rows(
+        spark.range(3).select(tripled("id").alias("n")),
+        lambda batch: ((n, str(n)) for n in batch["n"].to_pylist() for _ in range(n // 3)),
+        "n long, spelled string",
+    )
+    assert rows(repeated) == [(3, "3"), (6, "6"), (6, "6")]

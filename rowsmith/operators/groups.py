@@ -51,21 +51,23 @@ def with_group_context(
     """
     modes = {name: f"_mode_{number}" for number, name in enumerate(fill_cols)}
     hot = HotKeys(df, keys, rule)
+    any_hot = hot.settle()
 
     group = Window.partitionBy(*columns_named(keys))
-    ordinary = hot.outside(df).select(
+    described = (hot.outside(df) if any_hot else df).select(
         "*",
         F.count("*").over(group).alias(GROUP_SIZE),
         *(F.mode(column(name), True).over(group).alias(mode) for name, mode in modes.items()),
     )
-
-    hot_rows = hot.within(df)
-    profiles = (
-        group_profiles(hot_rows, keys, fill_cols)
-        .select(*columns_named([*keys, GROUP_SIZE, *fill_cols]))
-        .withColumnsRenamed(modes)
-    )
-    oversized = join_null_safe(hot_rows, F.broadcast(profiles), keys, "left")
+    if any_hot:
+        hot_rows = hot.within(df)
+        profiles = (
+            group_profiles(hot_rows, keys, fill_cols)
+            .select(*columns_named([*keys, GROUP_SIZE, *fill_cols]))
+            .withColumnsRenamed(modes)
+        )
+        oversized = join_null_safe(hot_rows, F.broadcast(profiles), keys, "left")
+        described = described.unionByName(oversized)
 
     fills = {name: F.coalesce(column(name), F.col(mode)) for name, mode in modes.items()}
-    return ordinary.unionByName(oversized).withColumns(fills).drop(*modes.values())
+    return described.withColumns(fills).drop(*modes.values())

@@ -1,55 +1,89 @@
 """Running totals over sequences that are too long for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsmith.functions.names import columns_named
-from rowsmith.runtime.scratch import materialize
+from rowsmith.functions.names import column, columns_named
+from rowsmith.runtime.actions import broadcast_if_few
+from rowsmith.runtime.scratch import Store, materialize
+from rowsmith.runtime.workers import map_batches
+
+_MOST_BROADCAST_OFFSETS = 100_000
 
 
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Add up amounts along ``order`` within each group, which may be the whole table.
+    """Add up whole-numbered amounts along ``order`` within each group, which may be the table.
 
     For each name in ``amounts``, that column gets the sum up to and including the row, and
-    ``<name>_total`` the sum over the group. ``order`` must be free of ties within a group.
+    ``<name>_total`` the sum over the group. ``order`` must be free of ties within a group. Rows are
+    shuffled once, into ordered blocks of similar size.
+    """
+    key = [*columns_named(by), *order]
+    ordered = df.repartitionByRange(*key).sortWithinPartitions(*key)
+    blocks = ordered.withColumn("_block", F.spark_partition_id())
+    return totals_across_blocks(blocks, by, "_block", amounts).drop("_block")
+
 
-    Rows are cut into ordered blocks of similar size. A window runs inside each block, and only the
-    blocks' totals, one row each, are accumulated across a group. Spark chooses the cuts anew each
-    time a plan runs, so the blocks are written down before they are used twice.
+def totals_across_blocks(
+    df: DataFrame,
+    by: Sequence[str],
+    block: str,
+    amounts: Mapping[str, Column],
+    store: Store = materialize,
+) -> DataFrame:
+    """Give :func:`running_totals` of rows that already lie in order, without shuffling them.
+
+    A group goes on from block to block, and each of its blocks is an unbroken run of rows in one
+    task. Every task adds up its own rows and writes them down. Only the blocks' totals, one row
+    each, are then accumulated across a group and joined back.
     """
-    group = columns_named(by)
-    numbered = df.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id())
-    # One key for both the join and the window lets them share a shuffle, and matches null groups.
-    piece = F.struct(*group, "_block").alias("_piece")
-    blocks = materialize(numbered, "blocks")
+    group, steps = columns_named(by), {name: f"_step_{name}" for name in amounts}
+    stepped = df.withColumns(
+        {steps[name]: F.coalesce(amount.cast("long"), F.lit(0)) for name, amount in amounts.items()}
+    )
+    rows = store(_sums_per_task(stepped, steps), "blocks")
 
     in_group = Window.partitionBy(*group)
-    earlier_blocks = in_group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_group.orderBy(column(block))
+    # One struct as the key of the join matches null groups too.
+    piece = F.struct(*group, column(block)).alias("_piece")
     offsets = (
-        blocks.groupBy(*group, "_block")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        rows.groupBy(*group, column(block))
+        .agg(
+            *(F.sum(step).alias(step) for step in steps.values()),
+            *(F.max_by(name, "_place").alias(name) for name in steps),
+        )
         .select(
             piece,
-            *(F.sum(name).over(earlier_blocks).alias(f"_before_{name}") for name in amounts),
-            *(F.sum(name).over(in_group).alias(f"{name}_total") for name in amounts),
+            *((F.sum(s).over(so_far) - F.col(name)).alias(s) for name, s in steps.items()),
+            *(F.sum(s).over(in_group).alias(f"{name}_total") for name, s in steps.items()),
         )
     )
-    so_far = (
-        Window.partitionBy("_piece")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = {
-        name: F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
-    }
     return (
-        blocks.select("*", piece)
-        .join(offsets, "_piece")
-        .withColumns(totals)
-        .drop("_piece", "_block", *(f"_before_{name}" for name in amounts))
+        rows.drop(*steps.values())
+        .select("*", piece)
+        .join(broadcast_if_few(offsets, _MOST_BROADCAST_OFFSETS), "_piece")
+        .withColumns({name: F.col(name) + F.col(step) for name, step in steps.items()})
+        .drop("_piece", "_place", *steps.values())
     )
+
+
+def _sums_per_task(df: DataFrame, steps: Mapping[str, str]) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = dict.fromkeys(steps, 0)
+        for batch in filter(len, batches):
+            for name, step in steps.items():
+                sums = reached[name] + np.cumsum(batch[step].to_numpy())
+                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(sums))
+                reached[name] = sums[-1]
+            yield batch
+
+    prepared = df.withColumns({name: F.col(step) for name, step in steps.items()})
+    summed = map_batches(prepared, add_up, prepared.schema)
+    return summed.withColumn("_place", F.monotonically_increasing_id())

@@ -47,6 +47,12 @@ class HotKeys:
         self._keys = keys
         self._hot = F.broadcast(counts.where(is_hot).drop("_rows"))
 
+    def settle(self) -> bool:
+        """Find the hot keys now, rather than in every plan that uses them; tell if there are any."""
+        found = self._hot.toArrow()
+        self._hot = F.broadcast(self._hot.sparkSession.createDataFrame(found, self._hot.schema))
+        return found.num_rows > 0
+
     def within(self, df: DataFrame) -> DataFrame:
         """Keep the rows with a hot key, without a shuffle."""
         return join_null_safe(df, self._hot, self._keys, "left_semi")

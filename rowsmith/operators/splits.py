@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.logic import any_of, as_bit
-from rowsmith.functions.names import column
+from rowsmith.functions.names import column, columns_named
 from rowsmith.functions.numeric import row_sum
+from rowsmith.operators.running import running_totals
 from rowsmith.runtime.actions import collect_at_most
 
 FIT, VALIDATION = "fit", "validation"
@@ -41,13 +42,32 @@ class _Search(NamedTuple):
 
 def holdout(df: DataFrame, key: str, share: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split_name``: ``validation`` for ceil(share * n) random rows, ``fit`` for the rest."""
-    if not 0 < share < 1:
-        raise ValueError(f"the held-out share must lie between 0 and 1, not {share}")
-    exact_share, no_strata = Fraction(str(share)), F.lit(None).cast("int")
+    exact_share, no_strata = _exact(share), F.lit(None).cast("int")
     part = _part_number(df, key, no_strata, seed, lambda n: [math.ceil(n * exact_share)])
     return df.withColumn(SPLIT_NAME, F.when(part == 0, VALIDATION).otherwise(FIT))
 
 
+def holdout_with_repeats(df: DataFrame, key: str, share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Hold out exactly as many rows as :func:`holdout` promises although keys repeat.
+
+    This takes a shuffle. The rows of all keys but the one on the cut stay together.
+    """
+    exact_share = _exact(share)
+    # The last criterion only spreads identical rows over tasks; their order makes no difference.
+    order = [
+        F.xxhash64(F.lit(seed), column(key)),
+        column(key),
+        F.xxhash64(F.to_json(F.struct(*columns_named(df.columns)))),
+        F.col("_copy"),
+    ]
+    copies = df.withColumn("_copy", F.monotonically_increasing_id())
+    ranked = running_totals(copies, [], order, {"_rank": F.lit(1)})
+    part, whole = exact_share.as_integer_ratio()
+    is_held_out = (F.col("_rank") - 1) * whole < F.col("_rank_total") * part
+    split_name = F.when(is_held_out, VALIDATION).otherwise(FIT)
+    return ranked.select(*columns_named(df.columns), split_name.alias(SPLIT_NAME))
+
+
 def with_folds(
     df: DataFrame,
     key: str,
@@ -71,6 +91,12 @@ def with_folds(
     return df.withColumn(FOLD, _part_number(units, key, column(label), seed, ends))
 
 
+def _exact(share: float) -> Fraction:
+    if not 0 < share < 1:
+        raise ValueError(f"the held-out share must lie between 0 and 1, not {share}")
+    return Fraction(share).limit_denominator(10**6)
+
+
 def _part_number(
     df: DataFrame, key: str, stratum: Column, seed: int, ends: Callable[[int], list[int]]
 ) -> Column:

@@ -1,5 +1,6 @@
 """Column names: referring to awkward ones, and making plain ones from headers and values."""
 
+import hashlib
 import re
 import unicodedata
 from collections.abc import Iterable
@@ -7,6 +8,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The spellings that a slug stands for alone: a capitalised word, a number, a range or an open range.
+_PLAIN_CATEGORY = r"[A-Z][a-z]*|[0-9]+(-[0-9]+|\+)?"
+_DIGEST_SUFFIX = "__[0-9a-f]{8}"
+
 
 def quoted(name: str) -> str:
     """Quote a name so that dots, spaces and backticks in it are taken literally."""
@@ -38,11 +43,31 @@ def slug(text: str) -> str:
 
 def snake_case(header: str) -> str:
     """Spell a header in snake case: ``VRDeck`` gives ``vr_deck``. Plain names stay as they are."""
-    if re.fullmatch("[a-z0-9_]+", header):
+    if re.fullmatch(rf"[a-z0-9_]+|\w+{_DIGEST_SUFFIX}", header):
         return header
     return slug(re.sub("(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", " ", header))
 
 
+def category_suffix(category: object, always_digest: bool = False) -> str:
+    """Spell a category for a column name, by its exact value alone and unlike any other.
+
+    ``Tarvenn`` gives ``tarvenn`` and ``55+`` gives ``55_plus``. Any less plain text keeps its
+    letters and digits and gets a digest, so ``TARVENN`` gives ``tarvenn__`` and eight hex digits.
+    """
+    text = as_text(category)
+    if not always_digest and (isinstance(category, bool) or re.fullmatch(_PLAIN_CATEGORY, text)):
+        return slug(text)
+    readable = "_".join(re.findall(r"[^\W_]+", text.lower()))
+    return f"{readable}__{hashlib.sha256(text.encode()).hexdigest()[:8]}"
+
+
+def category_behind(suffix: str) -> str:
+    """Recover a one-word category from its :func:`category_suffix`; other suffixes stay as they are."""
+    word = re.sub(f"{_DIGEST_SUFFIX}$", "", suffix)
+    guesses = (word.capitalize(), word, word.upper())
+    return next((guess for guess in guesses if category_suffix(guess) == suffix), suffix)
+
+
 def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Number repeated names ``name__2``, ``name__3`` and so on. Like Spark, this ignores case."""
     used = {name.lower() for name in taken}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.indicators import indicator, indicator_digits
-from rowsmith.functions.names import as_text, column, columns_named, distinct_names, slug
+from rowsmith.functions.names import as_text, category_suffix, column, columns_named
 from rowsmith.operators.stage import Stage, param
 from rowsmith.runtime.actions import collect_at_most
 
@@ -43,17 +43,18 @@ class CategoryEncoderModel(Model, Stage):
         super().__init__(categories=categories or {}, reservedNames=list(reservedNames))
 
     def indicators(self) -> list[Indicator]:
-        """List the output columns in order. Values that look alike get distinct names."""
-        pairs = [
-            (feature, category)
+        """List the output columns in order. A name never depends on which other values occur."""
+        reserved = {name.lower() for name in self.getOrDefault(self.reservedNames)}
+
+        def name(feature: str, category: object) -> str:
+            clashes = f"{feature}_{category_suffix(category)}".lower() in reserved
+            return f"{feature}_{category_suffix(category, always_digest=clashes)}"
+
+        return [
+            Indicator(feature, category, name(feature, category))
             for feature, categories in self.getOrDefault(self.categories).items()
             for category in categories
         ]
-        names = distinct_names(
-            (f"{feature}_{slug(as_text(category))}" for feature, category in pairs),
-            taken=self.getOrDefault(self.reservedNames),
-        )
-        return [Indicator(*pair, name) for pair, name in zip(pairs, names, strict=True)]
 
     def digits(self, feature: str) -> Column:
         """Encode one feature compactly, as a text with one digit per indicator."""

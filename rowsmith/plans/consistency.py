@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.indicators import indicator
 from rowsmith.functions.logic import any_of, as_bit
-from rowsmith.functions.names import slug
+from rowsmith.functions.names import category_suffix
 from rowsmith.functions.numeric import is_close
 from rowsmith.operators.groups import GROUP_SIZE
 from rowsmith.operators.relational import align_on_key
@@ -45,7 +45,7 @@ def derived_features(table: DeliveredTable) -> DataFrame:
         "is_child": is_child(),
         "is_alone": F.col(GROUP_SIZE) == 1,
     }
-    band_columns = {f"age_group_{slug(name)}": name for name in AGE_GROUPS}
+    band_columns = {f"age_group_{category_suffix(name)}": name for name in AGE_GROUPS}
     wrong_bands = (
         ~F.col(column).eqNullSafe(indicator(band, name))
         for column, name in band_columns.items()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.indicators import decode_indicators
 from rowsmith.functions.logic import as_bit
+from rowsmith.functions.names import column
 from rowsmith.operators.encode import CategoryEncoder, indicators_by_prefix
 from rowsmith.operators.profile import long_categories
 from rowsmith.operators.running import running_totals
@@ -38,7 +39,7 @@ def prepare_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     the text ``indicator_bits``, which keeps the schema fixed.
     """
     prepared = prepare_features(*train_and_test(spark, data_dir), scratch_folder(spark, "features"))
-    bits = F.concat_ws("", *(indicator.column_name for indicator in prepared.layout.indicators))
+    bits = F.concat_ws("", *(column(each.column_name) for each in prepared.layout.indicators))
     both = stack_datasets(prepared.train, prepared.test)
     return both.select(DATASET, *PLAIN_TYPES, bits.alias("indicator_bits"))
 

@@ -4,7 +4,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowsmith.functions.names import column, distinct_names, slug, snake_case
+from rowsmith.functions.names import (
+    category_behind,
+    category_suffix,
+    column,
+    distinct_names,
+    slug,
+    snake_case,
+)
 
 
 @pytest.mark.parametrize(
@@ -35,6 +42,19 @@ def test_names_are_made_distinct_ignoring_case(names):
     assert "b" not in result
 
 
+@settings(max_examples=300)
+@given(st.sets(st.text("aA1-+_ é火", max_size=3), min_size=30))
+def test_different_categories_get_different_names_that_survive_a_csv_header(categories):
+    names = {f"x_{category_suffix(category)}".lower() for category in categories}
+    assert len(names) == len(categories)
+    assert set(map(snake_case, names)) == names
+
+
+@pytest.mark.parametrize("category", ["S", "s", "Tarvenn", "TARVENN", "unassigned", "火星", "", "7"])
+def test_a_one_word_category_can_be_read_from_its_name(category):
+    assert category_behind(category_suffix(category)) == category
+
+
 def test_dots_and_backticks_are_literal(table):
     df = table("x int", [(1,)]).toDF("a.b`c")
     assert df.select(column("a.b`c")).first()[0] == 1

@@ -54,9 +54,9 @@ def test_indicators_ascend_and_get_distinct_names(table):
     model = CategoryEncoder(["p"]).fit(train)
     assert [(i.title, i.column_name) for i in model.indicators()] == [
         ("p_6-12", "p_6_12"),
-        ("p_Ora", "p_ora__2"),
-        ("p_Ora ", "p_ora__3"),
-        ("p_ora", "p_ora__4"),
+        ("p_Ora", "p_ora__ae89c1f2"),
+        ("p_Ora ", "p_ora__2cc0d70a"),
+        ("p_ora", "p_ora__1ec63275"),
     ]
     test = table("p string, p_ora int", [("Ora ", 1), ("new", 2), (None, 3)])
     assert rows(model.transform(test)) == [(1, 0, 0, 1, 0), (2, 0, 0, 0, 0), (3, 0, 0, 0, 0)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
+_POINT_ZERO = r"\.0*+ *+\z"
 _BOOLEAN = r"\A *+(?i:true|false) *+\z"
 
 
@@ -40,6 +41,11 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def parse_whole(text: Column) -> Column:
+    """Read an integer that may end in ``.0``, as tools without nullable integers write it."""
+    return parse_integer(F.regexp_replace(text, _POINT_ZERO, ""))
+
+
 def parse_boolean(text: Column) -> Column:
     """Read ``true`` or ``false`` in any case, with optional outer spaces."""
     return F.when(text.rlike(_BOOLEAN), text.try_cast("boolean"))
@@ -48,4 +54,14 @@ def parse_boolean(text: Column) -> Column:
 def null_if_in(text: Column, spellings: Sequence[str]) -> Column:
     """Turn the given exact spellings into null."""
     # Unlike isin, this compiles to a loop, which keeps the code for wide tables small.
-    return F.when(~F.array_contains(F.lit(list(spellings)), text), text)
+    return F.when(~F.array_contains(F.lit(list(spellings)).cast("array<string>"), text), text)
+
+
+# How to read a value of each declared type.
+PARSERS = {
+    "string": lambda text: text,
+    "boolean": parse_boolean,
+    "int": lambda text: parse_whole(text).try_cast("int"),
+    "bigint": parse_whole,
+    "double": parse_decimal,
+}

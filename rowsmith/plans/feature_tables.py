@@ -1,14 +1,18 @@
 """What a feature table is: its columns, their roles, and what its indicators stand for."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowsmith.functions.names import category_behind, snake_case
 from rowsmith.operators.encode import MAX_CATEGORIES, Indicator, indicators_by_prefix
 from rowsmith.operators.groups import GROUP_SIZE
 from rowsmith.plans.passengers import AMOUNTS, BOOKING_FLAGS, GROUP_ID, ID, LABEL
-from rowsmith.runtime.actions import collect_at_most
+from rowsmith.runtime.actions import collect_at_most, run_together
+from rowsmith.runtime.scratch import materialize, temporary_tables
+from rowsmith.sources.csv_cells import MISSING_SPELLINGS, read_cells
+from rowsmith.sources.csv_types import count_unreadable, with_types
 from rowsmith.sources.tables import read_input
 
 # The columns that come before the indicators, in order. Test tables lack the label.
@@ -32,9 +36,44 @@ ENCODED = ("home_planet", "destination", "cabin_deck", "cabin_side", "age_group"
 EXPECTED_INDICATORS = 22
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class ReadingLosses:
+    """What could not be read from delivered files: cells by their column, and whole records."""
+
+    unreadable_cells: dict[str, int]
+    skipped_records: int
+
+
+def read_features(
+    spark: SparkSession, path: str, missing: Sequence[str] = MISSING_SPELLINGS
+) -> DataFrame:
     """Read a feature table from Parquet or headed CSV, keeping whatever layout it has."""
-    return read_input(spark, path, PLAIN_TYPES, other_type="int")
+    return read_input(spark, path, PLAIN_TYPES, "int", missing)
+
+
+def read_untrusted_features(
+    spark: SparkSession,
+    path: str,
+    missing: Sequence[str] = MISSING_SPELLINGS,
+    rename: Callable[[str], str] = snake_case,
+) -> tuple[DataFrame, ReadingLosses]:
+    """Read CSV feature files for checking, without stopping at what is wrong in them.
+
+    All numbers keep their fractions, so that a flag of 0.5 shows as out of range. A cell of the
+    wrong type becomes null, and a broken record is skipped; both are counted.
+    """
+    with temporary_tables(spark) as store:
+        read = read_cells(spark, path, missing, rename, store)
+        cells = store(read.cells, "cells")
+        numbers = model_inputs(cells.columns)
+        types = {name: "double" if name in numbers else PLAIN_TYPES[name] for name in cells.columns}
+        features, *losses = run_together(
+            spark,
+            lambda: materialize(with_types(cells, types, lenient=True), "delivered-features"),
+            lambda: count_unreadable(cells, types),
+            read.rejected.count,
+        )
+    return features, ReadingLosses(*losses)
 
 
 def model_inputs(names: Sequence[str]) -> list[str]:
@@ -70,10 +109,10 @@ class IndicatorLayout:
 
     @classmethod
     def from_names(cls, names: Sequence[str]) -> "IndicatorLayout":
-        """Take the layout from column names, where deck and side letters are in lower case."""
+        """Take the layout from column names, which spell out one-word categories such as decks."""
         return cls(
             [
-                Indicator(feature, rest.upper() if feature.startswith("cabin") else rest, name)
+                Indicator(feature, category_behind(rest), name)
                 for feature in ENCODED
                 for name, rest in indicators_by_prefix(names, feature).items()
             ]

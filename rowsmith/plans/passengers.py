@@ -1,6 +1,6 @@
 """What a passenger record is: its columns, and the values that follow from one record alone."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from rowsmith.functions.logic import holds
 from rowsmith.functions.numeric import bin_right_closed, row_sum
 from rowsmith.functions.text import first_piece, last_piece, parse_decimal, piece
 from rowsmith.operators.reshape import stack
+from rowsmith.sources.csv_cells import MISSING_SPELLINGS
 from rowsmith.sources.tables import read_input
 
 ID, LABEL, GROUP_ID = "passenger_id", "transported", "group_id"
@@ -46,9 +47,11 @@ def schema_of(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
-def read_passengers(spark: SparkSession, path: str) -> DataFrame:
+def read_passengers(
+    spark: SparkSession, path: str, missing: Sequence[str] = MISSING_SPELLINGS
+) -> DataFrame:
     """Read raw passengers, with or without labels, from Parquet or headed CSV."""
-    passengers = read_input(spark, path, LABELLED_TYPES, other_type="string")
+    passengers = read_input(spark, path, LABELLED_TYPES, "string", missing)
     if "full_name" not in passengers.columns:
         passengers = passengers.withColumnRenamed("name", "full_name")
     absent = [name for name in PASSENGER_TYPES if name not in passengers.columns]

@@ -1,25 +1,16 @@
 """Headed CSV files, with quotes doubled inside quoted fields and no backslash escapes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowsmith.functions.names import column, columns_named, distinct_names, snake_case
-from rowsmith.functions.text import null_if_in, parse_boolean, parse_decimal, parse_integer
-
-# How other tools spell a missing value.
-MISSING_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
-
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-PARSERS = {"boolean": parse_boolean, "bigint": parse_integer, "double": parse_decimal}
-
-# A file whose fields may hold line breaks is read by a single task, so none may be very large.
+# Spark's own reader gives a file with quoted line breaks to one task, so none may be very large.
 _ROWS_PER_FILE = 1_000_000
 # With a null spelling that no field has, Spark reads only unquoted empty fields as null.
-_UNUSED_NULL_SPELLING = "\0"
+UNUSED_NULL_SPELLING = "\0"
 
 
 def write_csv(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
@@ -47,7 +38,7 @@ def read_csv(
         mode="FAILFAST",
         multiLine=True,
         lineSep="\n",
-        nullValue=_UNUSED_NULL_SPELLING if keep_empty_text else "",
+        nullValue=UNUSED_NULL_SPELLING if keep_empty_text else "",
     )
 
 
@@ -55,65 +46,3 @@ def save_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a CSV folder in place of any earlier one, and return the table as written."""
     write_csv(df, path)
     return read_csv(df.sparkSession, path, df.schema, keep_empty_text=True)
-
-
-def scan_csv(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] | None = None,
-    other_type: str | None = None,
-) -> DataFrame:
-    """Read headed CSV from any tool, recognising the usual spellings of a missing value.
-
-    Headers become snake case, so ``RoomService`` and ``room_service`` name the same column. A
-    column takes its type from ``types``, else ``other_type``, else from an extra pass over all of
-    its values. A value that does not fit its type fails the read.
-    """
-    multiline = _records_span_lines(spark, path)
-    text = spark.read.options(**DIALECT).csv(
-        path, header=True, enforceSchema=False, mode="FAILFAST", multiLine=multiline
-    )
-    names = distinct_names(map(snake_case, text.columns))
-    text = text.toDF(*names).select(
-        *(null_if_in(column(name), MISSING_SPELLINGS).alias(name) for name in names)
-    )
-    kinds = {name: (types or {}).get(name, other_type) for name in names}
-    kinds |= infer_types(text, [name for name, kind in kinds.items() if kind is None])
-    return text.select(*(_convert(name, kind).alias(name) for name, kind in kinds.items()))
-
-
-def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """Choose, in one pass, the narrowest type that fits all values of each text column.
-
-    Digits with leading zeros are identifiers and stay text, as does a column without values.
-    """
-    if not names:
-        return {}
-
-    def fits(value: Column) -> Column:
-        unpadded = ~value.rlike(r"\A0[0-9]")
-        readable = (parse(value).isNotNull() & unpadded for parse in PARSERS.values())
-        return F.array(*(F.bool_and(F.when(value.isNotNull(), each)) for each in readable))
-
-    verdicts = text.agg(*map(fits, columns_named(names))).first()
-    return {
-        name: next((kind for kind, fit in zip(PARSERS, verdict, strict=True) if fit), "string")
-        for name, verdict in zip(names, verdicts, strict=True)
-    }
-
-
-def _records_span_lines(spark: SparkSession, path: str) -> bool:
-    """Look for a line that ends inside quotes. Only without one can many tasks share a file."""
-    open_quote = F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
-    return not spark.read.text(path).where(open_quote).isEmpty()
-
-
-def _convert(name: str, kind: str) -> Column:
-    text = column(name)
-    if kind == "string":
-        return text
-    # Tools without nullable integers write whole numbers as 1.0.
-    whole = F.regexp_replace(text, r"\.0*\z", "")
-    complaint = F.concat(F.lit(f"column {name} should be {kind} but holds: "), text)
-    failure = F.when(text.isNotNull(), F.raise_error(complaint))
-    return F.coalesce(text.try_cast(kind), whole.try_cast(kind), failure)

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.logic import any_of
 from rowsmith.functions.names import column
-from rowsmith.functions.text import null_if_in
-from rowsmith.sources.csv_files import DIALECT, MISSING_SPELLINGS, PARSERS
+from rowsmith.functions.text import PARSERS, null_if_in
+from rowsmith.sources.csv_files import DIALECT
 
 STATUS = "status"
 OK, MALFORMED, BAD_VALUE, MISSING_ID = "ok", "malformed", "bad_value", "missing_id"
 
+# How the senders of such lines spell a missing value.
+MISSING_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
+
 # A quote opens a field only at its start. Possessive matching keeps very long fields linear.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
@@ -34,7 +37,7 @@ def parse_lines(lines: DataFrame, text_col: str, types: Mapping[str, str], key:
     texts = {f"_{i}": null_if_in(fields[f"_{i}"], MISSING_SPELLINGS) for i in range(len(types))}
     values, unreadable = {}, []
     for text, (name, kind) in zip(map(F.col, texts), types.items(), strict=True):
-        values[name] = text if kind == "string" else PARSERS[kind](text)
+        values[name] = PARSERS[kind](text)
         unreadable.append(text.isNotNull() & column(name).isNull())
 
     status = (

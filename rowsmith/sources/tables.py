@@ -1,6 +1,6 @@
 """Parquet tables, and job inputs that may be either Parquet or CSV."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rowsmith.operators.missing import nan_to_null
 from rowsmith.runtime.actions import run_together
 from rowsmith.runtime.files import matching_names
-from rowsmith.runtime.scratch import materialize
-from rowsmith.sources.csv_files import scan_csv
+from rowsmith.runtime.scratch import materialize, temporary_tables
+from rowsmith.sources.csv_cells import MISSING_SPELLINGS
+from rowsmith.sources.csv_types import scan_csv
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -32,15 +33,25 @@ def save_each(
     return dict(zip(tables, run_together(spark, *writes), strict=True))
 
 
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Tell by the file names whether an input is CSV rather than Parquet."""
+    name = path.rstrip("/").rpartition("/")[2]
+    return ".csv" in name.lower() or any(matching_names(spark, f"{path}/*.csv*"))
+
+
 def read_input(
-    spark: SparkSession, path: str, types: Mapping[str, str], other_type: str | None = None
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    other_type: str | None = None,
+    missing: Sequence[str] = MISSING_SPELLINGS,
 ) -> DataFrame:
-    """Read a job's input: headed CSV if the file names say so, else Parquet.
+    """Read a job's input, which is headed CSV or Parquet.
 
     CSV is parsed once into a scratch table, as jobs make several narrow passes over their input.
-    The types apply to CSV only; see :func:`rowsmith.sources.csv_files.scan_csv`.
+    The types and spellings apply to CSV only; see :func:`rowsmith.sources.csv_types.scan_csv`.
     """
-    name = path.rstrip("/").rpartition("/")[2]
-    if ".csv" in name.lower() or any(matching_names(spark, f"{path}/*.csv*")):
-        return materialize(nan_to_null(scan_csv(spark, path, types, other_type)), "parsed-csv")
-    return read_table(spark, path)
+    if not is_csv(spark, path):
+        return read_table(spark, path)
+    with temporary_tables(spark) as store:
+        return materialize(scan_csv(spark, path, types, other_type, missing, store), "parsed-csv")

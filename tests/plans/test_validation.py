@@ -10,7 +10,7 @@ from rowsmith.plans import checks
 from rowsmith.plans.passengers import ID
 from rowsmith.plans.quarantine import quarantine_rows
 from rowsmith.plans.validation import validate
-from rowsmith.sources.csv_files import scan_csv
+from rowsmith.sources.csv_types import scan_csv
 from tests.support import rows
 
 

@@ -2,14 +2,19 @@
 
 import csv
 import io
+import random
 from pathlib import Path
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rowsmith.sources.csv_files import read_csv, save_csv, scan_csv, write_csv
+from rowsmith.errors import DataError
+from rowsmith.sources.csv_cells import read_cells
+from rowsmith.sources.csv_files import read_csv, save_csv, write_csv
 from rowsmith.sources.csv_lines import parse_lines
+from rowsmith.sources.csv_types import scan_csv, with_types
+from rowsmith.sources.packed_files import unpack_files
 from rowsmith.sources.tables import read_input
 from tests.support import rows, session_settings
 
@@ -63,15 +68,63 @@ def test_scanning_infers_types_and_recognises_missing_values(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("note", "shared"), [('a "b", c', True), ('a "b"\nc', False)])
-def test_tasks_share_one_file_unless_a_record_spans_lines(spark, tmp_path, note, shared):
-    path, records = tmp_path / "large.csv", [(i, note if i == 777 else "x") for i in range(1000)]
-    with path.open("w", newline="") as file:
-        csv.writer(file).writerows([("id", "note"), *records])
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+@pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+def test_many_tasks_share_one_file_whose_records_span_lines(spark, tmp_path, quoting):
+    rng, path = random.Random(3), tmp_path / "large.csv"
+    notes = ["".join(rng.choices('ab ,""\\\n\n\ré', k=rng.randint(1, 9))) for _ in range(2000)]
+    records = [(notes[n], n, "\n" * 5000 if n == 777 else notes[-n]) for n in range(1000)]
+    with path.open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, quoting=quoting).writerows([("first\nnote", "id", "last"), *records])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         scanned = scan_csv(spark, str(path))
-        assert rows(scanned) == records
-        assert (scanned.rdd.getNumPartitions() > 1) == shared
+    assert scanned.columns == ["first_note", "id", "last"]
+    assert rows(scanned) == sorted(records)
+    # Every task that read a part of the file has written one of its own.
+    assert len(scanned.inputFiles()) > 10
+
+
+def test_files_are_matched_by_header_and_broken_records_set_aside(spark, tmp_path):
+    # The damaged records are made up for this test.
+    (tmp_path / "a.csv").write_bytes(b'\nx,y\n1,O"Neil\n\n2\n3,4,\n"5"5,6\n \n')
+    (tmp_path / "b.csv").write_bytes(b'"z",x\r\n"<NA>",7\r\n\r\n8,"open\r\nto the end')
+    (tmp_path / "c.csv").write_bytes(b"w")
+    read = read_cells(spark, str(tmp_path))
+    assert read.cells.columns == ["x", "y", "z", "w"]
+    assert rows(read.cells, "x", "y") == [(" ", None), ("1", 'O"Neil'), ("2", None), ("7", None)]
+    assert [(file[-5:], *rest) for file, *rest, _ in rows(read.rejected)] == [
+        ("a.csv", 6, "too_many_fields"),
+        ("a.csv", 7, "broken_quoting"),
+        ("b.csv", 4, "broken_quoting"),
+    ]
+    with pytest.raises(DataError, match="broken_quoting in line 4 of .*b.csv"):
+        scan_csv(spark, str(tmp_path / "b.csv"))
+
+
+@pytest.mark.parametrize(
+    ("kind", "text"),
+    [("double", "12d"), ("double", "5f"), ("boolean", "yes"), ("int", "3000000000")],
+)
+def test_what_only_a_lenient_cast_would_read_is_refused(table, kind, text):
+    cells = table("v string", [(text,)])
+    assert rows(with_types(cells, {"v": kind}, lenient=True)) == [(None,)]
+    with pytest.raises(Exception, match=f"v should be {kind} but holds: {text}"):
+        with_types(cells, {"v": kind}).collect()
+
+
+def test_without_missing_spellings_own_files_come_back_exactly(spark, table, output):
+    df = table("a string, b string", [("NA", ""), ("None", None), (None, "x\r")])
+    write_csv(df, output)
+    assert rows(read_input(spark, output, {}, "string", missing=[])) == rows(df)
+
+
+def test_packed_files_are_written_unchanged_and_in_order(table, output):
+    contents = {-3: "a\r\n", 9: 'b,"\n🚀', 10: "c\n"}
+    packed = [(n, "a/b*", text) for n, text in contents.items()] + [(0, "", "x"), (1, "", "")]
+    folders = unpack_files(table("file_id long, folder string, content string", packed), output)
+    assert {
+        name: [file.read_bytes().decode() for file in sorted(Path(path).rglob("part-*"))]
+        for name, path in folders.items()
+    } == {"a/b*": list(contents.values()), "": ["x"]}
 
 
 def test_declared_integers_may_end_in_point_zero_but_hide_no_fraction(spark, tmp_path):

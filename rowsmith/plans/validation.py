@@ -16,7 +16,12 @@ from rowsmith.operators.profile import label_distribution
 from rowsmith.operators.rules import Rule, count_violations, with_verdict
 from rowsmith.plans import checks
 from rowsmith.plans.checks import DeliveredTable, Delivery
-from rowsmith.plans.feature_tables import EXPECTED_INDICATORS, expected_categories, inputs_by_role
+from rowsmith.plans.feature_tables import (
+    EXPECTED_INDICATORS,
+    ReadingLosses,
+    expected_categories,
+    inputs_by_role,
+)
 from rowsmith.plans.passengers import DATASET, LABEL, TRAIN
 from rowsmith.plans.preparation import prepare_features
 from rowsmith.runtime.actions import run_together, small_table
@@ -99,11 +104,13 @@ class ValidationReport:
         return "\n".join(lines) + "\n"
 
 
-def validate(tables: Delivery, output: str) -> ValidationReport:
+def validate(
+    tables: Delivery, output: str, losses: Mapping[str, ReadingLosses] | None = None
+) -> ValidationReport:
     """Run every check, whichever fail, and write a text report and a table of findings.
 
     Checks that look at single rows share one pass per dataset, and those that compare with the raw
-    rows share one join.
+    rows share one join. For datasets that came as CSV, the report also lists their ``losses``.
     """
     train = tables[TRAIN]
     spark = train.raw.sparkSession
@@ -120,6 +127,8 @@ def validate(tables: Delivery, output: str) -> ValidationReport:
         "Features": [f"{role} ({len(names)}): {', '.join(names)}" for role, names in roles.items()],
         "Training labels": [f"{as_text(r[LABEL])}: {r.n_rows:,} ({r.pct}%)" for r in labels],
     }
+    if losses:
+        overview["Unreadable"] = [line for each in losses.items() for line in _describe_losses(*each)]
     report = ValidationReport(datetime.now(UTC), overview, list(chain(*findings)))
     write_csv(small_table(spark, report.findings, _FINDING_SCHEMA), f"{output}/validation_findings")
     write_text(spark, f"{output}/validation_report.txt", report.text())
@@ -140,6 +149,14 @@ def prepare_and_validate(
     return validate(checks.delivery(train, test, *written, layout, expected_indicators), output)
 
 
+def _describe_losses(dataset: str, losses: ReadingLosses) -> list[str]:
+    cells = losses.unreadable_cells
+    return [
+        f"{dataset}: {sum(cells.values()):,} cells, {losses.skipped_records:,} whole records",
+        *(f"{dataset} {name}: {count:,}" for name, count in cells.items() if count),
+    ]
+
+
 def _inspect(dataset: str, table: DeliveredTable) -> tuple[str, list[Finding]]:
     """Return a description of one dataset's size, and its findings."""
     single_row_rules = {

@@ -10,6 +10,7 @@ from rowsmith.operators.groups import GROUP_SIZE
 from rowsmith.operators.reshape import union_all
 from rowsmith.plans.evaluation import open_predictions
 from rowsmith.plans.exports import publish_features, save_datasets, save_predictions_per_model
+from rowsmith.plans.loading import load_folders
 from rowsmith.plans.manifests import ingest
 from rowsmith.plans.passengers import (
     BOOKING_FLAGS,
@@ -29,6 +30,13 @@ from rowsmith.runtime.actions import run_together, small_table
 from rowsmith.runtime.scratch import scratch_folder
 from rowsmith.sources.csv_files import read_csv, write_csv
 from rowsmith.sources.csv_lines import OK, STATUS
+from rowsmith.sources.packed_files import unpack_files
+
+
+def load_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load folders of CSV files without a schema, store them typed, and describe each column."""
+    folders = unpack_files(table(spark, data_dir, "csv_files"), scratch_folder(spark, "files"))
+    return load_folders(spark, folders, scratch_folder(spark, "loaded"))
 
 
 def ingest_manifest_csv(spark: SparkSession, data_dir: str) -> DataFrame:

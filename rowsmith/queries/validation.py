@@ -1,17 +1,31 @@
 """Checking feature tables. Unless a query says otherwise, it checks the archived delivery."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.errors import DataError
 from rowsmith.operators.profile import long_categories
 from rowsmith.operators.relational import align_on_key, differing_keys
 from rowsmith.operators.reshape import separate_by_label, stack
 from rowsmith.plans import checks, consistency
-from rowsmith.plans.passengers import DATASET, ID, LABEL, TRAIN, raw_categories, stack_datasets
+from rowsmith.plans.feature_tables import read_untrusted_features
+from rowsmith.plans.passengers import (
+    DATASET,
+    ID,
+    LABEL,
+    TEST,
+    TRAIN,
+    raw_categories,
+    stack_datasets,
+)
 from rowsmith.plans.quarantine import quarantine_rows
 from rowsmith.plans.validation import prepare_and_validate, validate
 from rowsmith.queries._tables import ARCHIVED_FEATURES, table, tables, train_and_test
+from rowsmith.runtime.actions import run_together
 from rowsmith.runtime.scratch import scratch_folder
+from rowsmith.sources.packed_files import unpack_files
 
 
 def validate_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +33,20 @@ def validate_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(_delivery(spark, data_dir), scratch_folder(spark, "validation")).results(spark)
 
 
+def validate_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all eight checks on hand-edited CSV exports, counting cells of the wrong type."""
+    raw, files = tables(spark, data_dir, "archive_passengers", "csv_files")
+    wanted = [f"{dataset}_features" for dataset in (TRAIN, TEST)]
+    folders = unpack_files(files.where(F.col("folder").isin(wanted)), scratch_folder(spark, "files"))
+    if absent := [name for name in wanted if name not in folders]:
+        raise DataError(f"there are no files in {' and '.join(absent)}")
+    readings = (partial(read_untrusted_features, spark, folders[name], rename=str) for name in wanted)
+    features, losses = zip(*run_together(spark, *readings), strict=True)
+    delivered = checks.delivery(*separate_by_label(raw, LABEL), *features)
+    output = scratch_folder(spark, "validation")
+    return validate(delivered, output, dict(zip(delivered, losses, strict=True))).results(spark)
+
+
 def prepare_then_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature tables from train and test, and run all checks on the written files."""
     train, test = train_and_test(spark, data_dir)

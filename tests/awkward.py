@@ -87,6 +87,12 @@ def write_awkward_tables(folder: Path) -> None:
             ],
         ),
     }
+    exported = {
+        "test": tables["test_passengers"],
+        **{f"{name}_features": tables[f"archive_{name}_features"] for name in ("train", "test")},
+    }
+    file_types = {"file_id": "bigint", "folder": "string", "content": "string"}
+    tables["csv_files"] = (file_types, _csv_files(rng, exported))
     for name, (types, rows) in tables.items():
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in types.items()})
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
@@ -162,6 +168,27 @@ def _lines(rng: random.Random) -> list[dict]:
     return _with_copies(rng, lines)
 
 
+def _csv_files(rng: random.Random, tables: dict[str, tuple]) -> list[dict]:
+    """Export each table as files that differ in dialect and column order, with some bad cells."""
+    oddities = ["#N/A", "<NA>", "", " TRUE ", "yes", " 1.5e1 ", "12d", "0.5", "1.0", "1,250.0"]
+    contents = [("only a header", 'Name,name,"a.b"')]
+    for folder, (types, rows) in tables.items():
+        for part in range(3):
+            names = list(types)[:: -1 if part == 1 else 1]
+            records = [[row[name] for name in names] for row in rows[part::3]]
+            for record in rng.sample(records, 6):
+                record[rng.randrange(len(names))] = rng.choice(oddities)
+            records += [[], records[0][:5], [*records[1], ""], [None, *records[2][1:]]]
+            text = io.StringIO()
+            quoting = csv.QUOTE_ALL if part == 2 else csv.QUOTE_MINIMAL
+            csv.writer(text, quoting=quoting).writerows([names, *records])
+            contents.append((folder, text.getvalue()[: -2 if part == 2 else None]))
+    return [
+        {"file_id": number, "folder": folder, "content": content}
+        for number, (folder, content) in enumerate(contents, start=2)
+    ]
+
+
 def _scores(rng: random.Random, archive: list[dict]) -> list[dict]:
     models = {
         "linear_v1": (archive[:100], rng.random),

@@ -1,6 +1,9 @@
 """L2-regularised logistic regression, for one model or for a whole search at once.
 
 A model minimises ``|w|^2 / 2 + c * (summed log loss)``, with an unpenalised intercept.
+
+With ``interactions``, a model also weighs the columns that :class:`PairwiseProducts` adds for its
+inputs. Fitting multiplies them out itself, after equal rows have been counted.
 """
 
 import math
@@ -16,9 +19,10 @@ from rowsmith.functions.names import column, columns_named
 from rowsmith.models.newton import NO_FOLD, Problem, Solution, minimize
 from rowsmith.models.selection import FoldAccuracies, SearchResult, best_of
 from rowsmith.operators.metrics import SCORE, with_prediction
+from rowsmith.operators.scale import PairwiseProducts
 from rowsmith.operators.splits import FOLD
 from rowsmith.operators.stage import Stage, param
-from rowsmith.runtime.scratch import materialize
+from rowsmith.runtime.scratch import temporary_tables
 
 
 class LogisticModel(Model, Stage):
@@ -45,13 +49,15 @@ class LogisticClassifier(Estimator, Stage, HasInputCols, HasLabelCol):
     """Fits one model to null-free numeric columns, which should be on comparable scales."""
 
     c = param("c", "weight of the summed log loss against the penalty; smaller regularises more")
+    interactions = param("interactions", "also weigh the product of every two inputs")
 
-    def __init__(self, c=1.0, **params):
-        super().__init__(c=c, **params)
+    def __init__(self, c=1.0, interactions=False, **params):
+        super().__init__(c=c, interactions=interactions, **params)
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        c = self.getOrDefault(self.c)
-        return fit_path(dataset, self.getInputCols(), self.getLabelCol(), [c])[0].model
+        c, interactions = self.getOrDefault(self.c), self.getOrDefault(self.interactions)
+        (fit,) = fit_path(dataset, self.getInputCols(), self.getLabelCol(), [c], interactions)
+        return fit.model
 
 
 @dataclass(frozen=True)
@@ -71,10 +77,15 @@ class LogisticFit:
 
 
 def fit_path(
-    df: DataFrame, features: Sequence[str], label: str, cs: Sequence[float]
+    df: DataFrame,
+    inputs: Sequence[str],
+    label: str,
+    cs: Sequence[float],
+    interactions: bool = False,
 ) -> list[LogisticFit]:
     """Fit one model per value of ``c`` to all rows, in shared passes."""
-    solutions = _solve(df, features, label, F.lit(0), [Problem(c) for c in cs])
+    problems = [Problem(c) for c in cs]
+    features, solutions = _solve(df, inputs, label, F.lit(0), problems, interactions)
     return [
         LogisticFit(c, _model(features, s), s.n_rows, s.log_loss, math.hypot(*s.weights))
         for (c, _), s in solutions.items()
@@ -82,7 +93,12 @@ def fit_path(
 
 
 def search_c(
-    df: DataFrame, features: Sequence[str], label: str, cs: Sequence[float], folds: int = 5
+    df: DataFrame,
+    inputs: Sequence[str],
+    label: str,
+    cs: Sequence[float],
+    folds: int = 5,
+    interactions: bool = False,
 ) -> tuple[SearchResult, dict[float, LogisticModel]]:
     """Cross-validate each ``c`` over the rows' ``fold`` column; ties go to the smallest.
 
@@ -91,7 +107,7 @@ def search_c(
     """
     cs = sorted(set(cs))
     problems = [Problem(c, fold) for c in cs for fold in (NO_FOLD, *range(folds))]
-    solutions = _solve(df, features, label, F.col(FOLD), problems)
+    features, solutions = _solve(df, inputs, label, F.col(FOLD), problems, interactions)
     accuracies = {
         c: FoldAccuracies.of(solutions[Problem(c, fold)].held_out_accuracy for fold in range(folds))
         for c in cs
@@ -102,14 +118,26 @@ def search_c(
 
 
 def _solve(
-    df: DataFrame, features: Sequence[str], label: str, fold: Column, problems: Sequence[Problem]
-) -> dict[Problem, Solution]:
-    """Count equal rows first, so that the passes grow only with the number of distinct ones."""
+    df: DataFrame,
+    inputs: Sequence[str],
+    label: str,
+    fold: Column,
+    problems: Sequence[Problem],
+    interactions: bool,
+) -> tuple[list[str], dict[Problem, Solution]]:
+    """Return the weighed columns and the solutions.
+
+    Equal rows are counted first, so that the passes grow only with the number of distinct ones.
+    """
     if not all(0 < problem.c < math.inf for problem in problems):
         raise ValueError("c must be a positive number")
-    equal_rows = df.groupBy(*columns_named([*features, label]), fold.alias(FOLD))
-    distinct = materialize(equal_rows.agg(F.count("*").alias("_copies")), "logistic-inputs")
-    return minimize(distinct, problems)
+    products = PairwiseProducts(inputCols=list(inputs) if interactions else [])
+    features = [*inputs, *products.products()]
+    equal_rows = df.groupBy(*columns_named([*inputs, label]), fold.alias(FOLD))
+    with temporary_tables(df.sparkSession) as store:
+        distinct = store(equal_rows.agg(F.count("*").alias("_copies")), "logistic-inputs")
+        wanted = columns_named([*features, label, FOLD, "_copies"])
+        return features, minimize(products.transform(distinct).select(*wanted), problems)
 
 
 def _model(features: Sequence[str], solution: Solution) -> LogisticModel:

@@ -30,7 +30,7 @@ from rowsmith.plans.passengers import (
     with_parsed_fields,
 )
 from rowsmith.runtime.actions import run_together
-from rowsmith.runtime.scratch import materialize
+from rowsmith.runtime.scratch import Store, materialize, temporary_tables
 
 MEDIAN_FILLED = (*MEASURES, "cabin_num")
 MODE_FILLED = (*PLACES, "cabin_deck", "cabin_side", *BOOKING_FLAGS)
@@ -65,7 +65,8 @@ def fit_statistics(train: DataFrame) -> ImputerModel:
     def from_groups() -> ImputerModel:
         tallies = fill_from_context(train).groupBy(GROUP_SIZE, *PLACES).count()
         imputer = MedianModeImputer([GROUP_SIZE], PLACES, copiesCol="count")
-        return imputer.fit(materialize(tallies, "group-tallies"))
+        with temporary_tables(train.sparkSession) as store:
+            return imputer.fit(store(tallies, "group-tallies"))
 
     single, grouped = run_together(train.sparkSession, from_single_rows, from_groups)
     return single.combined_with(grouped)
@@ -76,13 +77,15 @@ def clean(passengers: DataFrame, statistics: ImputerModel) -> DataFrame:
     return _fill_from_training(fill_from_context(passengers), statistics)
 
 
-def clean_datasets(train: DataFrame, test: DataFrame) -> tuple[DataFrame, ImputerModel]:
+def clean_datasets(
+    train: DataFrame, test: DataFrame, store: Store = materialize
+) -> tuple[DataFrame, ImputerModel]:
     """Clean both datasets into one table, and return the statistics learned from train.
 
     The one shuffle of whole rows is written down, as several narrow passes over it follow.
     """
     stacked = fill_from_context(stack_datasets(train, test), within=[DATASET])
-    filled = materialize(stacked, "filled-passengers")
+    filled = store(stacked, "filled-passengers")
     imputer = MedianModeImputer([*MEDIAN_FILLED, GROUP_SIZE], MODE_FILLED)
     statistics = imputer.fit(filled.where(F.col(DATASET) == TRAIN))
     return _fill_from_training(filled, statistics), statistics

@@ -58,10 +58,10 @@ def fit_inputs(train: DataFrame) -> PipelineModel:
 
 
 def fit_logistic(
-    train: DataFrame, features: Sequence[str] = COMPACT_INPUTS, c: float = DEFAULT_C
+    train: DataFrame, interactions: bool = False, c: float = DEFAULT_C
 ) -> PipelineModel:
     """Fit a model that scores raw passengers; its last stage has the coefficients."""
-    classifier = LogisticClassifier(c, inputCols=features, labelCol=LABEL)
+    classifier = LogisticClassifier(c, interactions, inputCols=COMPACT_INPUTS, labelCol=LABEL)
     return Pipeline(stages=[*compact_stages(), *scaling_stages(), classifier]).fit(train)
 
 
@@ -72,7 +72,8 @@ def tune_c(train: DataFrame, cs: Sequence[float] = C_GRID, folds: int = 5) -> Se
         lambda: fit_inputs(train),
         lambda: with_folds(train, ID, LABEL, folds, SEED),
     )
-    result, _ = search_c(inputs.transform(folded), INTERACTION_INPUTS, LABEL, cs, folds)
+    rows = inputs.transform(folded)
+    result, _ = search_c(rows, COMPACT_INPUTS, LABEL, cs, folds, interactions=True)
     return replace(result, model=PipelineModel([*inputs.stages, result.model]))
 
 
@@ -83,7 +84,8 @@ def candidates_table(spark: SparkSession, result: SearchResult) -> DataFrame:
 
 def regularization_path(train: DataFrame, cs: Sequence[float] = C_GRID) -> DataFrame:
     """Show how ``c`` trades the interaction model's training loss against its weights' size."""
-    fits = fit_path(fit_inputs(train).transform(train), INTERACTION_INPUTS, LABEL, cs)
+    scaled = fit_inputs(train).transform(train)
+    fits = fit_path(scaled, COMPACT_INPUTS, LABEL, cs, interactions=True)
     rows = [(fit.c, fit.objective, fit.log_loss, fit.weight_norm) for fit in fits]
     schema = "c double, objective double, log_loss double, weight_norm double"
     return small_table(train.sparkSession, rows, schema)
@@ -107,12 +109,12 @@ def compare_models(train: DataFrame, cs: Sequence[float] = C_GRID, folds: int =
         lambda: Pipeline(stages=scaling_stages()).fit(rows.where(in_fit)),
         lambda: with_folds(rows.where(in_fit), ID, LABEL, folds, SEED),
     )
-    fit_rows = scaling.transform(folded)
+    fit_rows, tried = scaling.transform(folded), [*cs, DEFAULT_C]
     plain_classifier = LogisticClassifier(DEFAULT_C, inputCols=COMPACT_INPUTS, labelCol=LABEL)
     plain, (search, by_c) = run_together(
         spark,
         lambda: plain_classifier.fit(fit_rows),
-        lambda: search_c(fit_rows, INTERACTION_INPUTS, LABEL, [*cs, DEFAULT_C], folds),
+        lambda: search_c(fit_rows, COMPACT_INPUTS, LABEL, tried, folds, interactions=True),
     )
 
     models = [plain, by_c[DEFAULT_C], search.model]

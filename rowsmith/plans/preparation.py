@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.logic import as_bit
-from rowsmith.operators.encode import CategoryEncoder
+from rowsmith.operators.encode import MAX_CATEGORIES, CategoryEncoder
 from rowsmith.operators.groups import GROUP_SIZE
 from rowsmith.plans.cleaning import clean_datasets
 from rowsmith.plans.exploration import label_rates_by_side, spending_correlations
 from rowsmith.plans.exports import publish_features
 from rowsmith.plans.feature_tables import ENCODED, FLAGS, PLAIN_TYPES, IndicatorLayout
 from rowsmith.plans.passengers import DATASET, LABEL, TEST, TRAIN, with_spending_and_age
+from rowsmith.runtime.scratch import temporary_tables
 from rowsmith.sources.fitted import load_model, save_model
 
 
@@ -33,24 +34,32 @@ def derive_features(cleaned: DataFrame) -> DataFrame:
     return derived.withColumns({name: as_bit(F.col(name)) for name in FLAGS})
 
 
-def prepare_features(train: DataFrame, test: DataFrame, output: str) -> PreparedFeatures:
+def prepare_features(
+    train: DataFrame, test: DataFrame, output: str, max_categories: int = MAX_CATEGORIES
+) -> PreparedFeatures:
     """Clean, derive and encode both datasets, and write them to ``output`` as CSV.
 
     Medians and modes come from train alone. Categories come from both datasets, so that they get
     the same columns; both are saved as ``preparation``. Fails without writing anything if a null
-    would remain, which happens when train has no value at all for some column.
+    would remain, which happens when train has no value at all for some column, or if there
+    would be more than ``max_categories`` indicators.
     """
-    cleaned, statistics = clean_datasets(train, test)
-    derived = derive_features(cleaned).select(DATASET, *PLAIN_TYPES, *ENCODED)
-    encoder = CategoryEncoder(ENCODED).fit(derived)
-    encoded, in_train = encoder.transform(derived), F.col(DATASET) == TRAIN
-
-    reports = {
-        "spending_correlation": spending_correlations(derived.where(in_train)),
-        "side_rates": label_rates_by_side(derived.where(in_train)),
-    }
-    tables = encoded.where(in_train).drop(DATASET), encoded.where(~in_train).drop(DATASET, LABEL)
-    export = publish_features(*tables, output, **reports)
+    in_train = F.col(DATASET) == TRAIN
+    with temporary_tables(train.sparkSession) as store:
+        cleaned, statistics = clean_datasets(train, test, store)
+        derived = derive_features(cleaned).select(DATASET, *PLAIN_TYPES, *ENCODED)
+        encoder = CategoryEncoder(ENCODED, maxCategories=max_categories).fit(derived)
+        encoded = encoder.transform(derived)
+        reports = {
+            "spending_correlation": spending_correlations(derived.where(in_train)),
+            "side_rates": label_rates_by_side(derived.where(in_train)),
+        }
+        export = publish_features(
+            encoded.where(in_train).drop(DATASET),
+            encoded.where(~in_train).drop(DATASET, LABEL),
+            output,
+            **reports,
+        )
     export.raise_on_refusal()
     save_model(train.sparkSession, PipelineModel([statistics, encoder]), f"{output}/preparation")
     return PreparedFeatures(

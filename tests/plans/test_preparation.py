@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowsmith.errors import ExportRefusedError
+from rowsmith.models.forest import ForestSettings, fit_forest
 from rowsmith.operators.impute import ImputerModel
+from rowsmith.operators.reshape import union_all
 from rowsmith.plans.cleaning import audit_fills, clean, clean_datasets, fit_statistics
 from rowsmith.plans.exports import publish_features, save_datasets, save_predictions_per_model
-from rowsmith.plans.feature_tables import PLAIN_TYPES, read_features
+from rowsmith.plans.feature_tables import PLAIN_TYPES, IndicatorLayout, read_features
 from rowsmith.plans.passengers import ID, LABEL, PLACES
 from rowsmith.plans.preparation import derive_features, prepare_features, saved_layout
 from rowsmith.sources.fitted import load_model, save_model
@@ -46,7 +48,30 @@ def test_both_tables_share_a_layout_that_includes_test_only_categories(prepared)
     assert prepared.train.columns[:17] == list(PLAIN_TYPES)
     assert len(prepared.train.columns) == 17 + 16
     assert prepared.test.columns == prepared.train.drop(LABEL).columns
-    assert rows(prepared.test, "destination_krx_j204_7_18", "cabin_deck_t") == [(0, 0), (1, 1)]
+    (far_away,) = (name for name in prepared.test.columns if "destination_krx_j204_7_18" in name)
+    assert rows(prepared.test, far_away, "cabin_deck_t") == [(0, 0), (1, 1)]
+
+
+def test_stray_values_rename_no_column_and_change_no_score(spark, raw, prepared, output):
+    train, test = raw
+    strays = [
+        test.limit(1).withColumns({ID: F.lit(n), "home_planet": F.lit(n), "cabin": F.lit("b/1/s")})
+        for n in ("TARVENN", "Земля", "火星")
+    ]
+    wider = prepare_features(train, union_all([test, *strays]), output)
+    assert set(prepared.layout.indicators) < set(wider.layout.indicators)
+    assert any(name.startswith("home_planet_火星__") for name in wider.test.columns)
+
+    reread = read_features(spark, f"{output}/test_features")
+    by_name = IndicatorLayout.from_names(reread.columns)
+    assert reread.columns == wider.test.columns
+    for feature in ("cabin_deck", "cabin_side"):
+        assert by_name.categories(feature) == wider.layout.categories(feature)
+
+    planets = list(prepared.layout.categories("home_planet"))
+    model = fit_forest(prepared.train, planets, LABEL, ForestSettings(n_trees=9))
+    before, after = (rows(model.transform(df), ID, "score") for df in (prepared.test, reread))
+    assert before == after[:2]
 
 
 def test_a_later_run_can_read_the_files_and_their_meaning(spark, prepared, prepared_dir):

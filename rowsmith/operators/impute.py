@@ -28,6 +28,10 @@ class ImputerModel(Model, Stage):
         values = self.getOrDefault(self.medians) | self.getOrDefault(self.modes)
         return fill_constants(dataset, {name: values.get(name) for name in dataset.columns})
 
+    def filled_columns(self) -> list[str]:
+        """Name the columns that had a training value, and so have no gap left after filling."""
+        return [name for name, known in self.getOrDefault(self.knownRows).items() if known]
+
     def combined_with(self, other: "ImputerModel") -> "ImputerModel":
         """Return one model that fills the columns of both."""
         names = (each.name for each in self.params)

@@ -1,11 +1,7 @@
 """What the library's ``pyspark.ml`` stages have in common."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.param import Param, Params
-from pyspark.ml.pipeline import PipelineSharedReadWrite
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWriter, MLWritable, MLWriter
-
-from rowsmith.runtime.files import write_text
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 
 
 def param(name: str, doc: str) -> Param:
@@ -13,7 +9,7 @@ def param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
 
 
-class Stage(Params, DefaultParamsReadable, MLWritable):
+class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """A stage that takes its parameters as keywords and saves them with a pipeline.
 
     Fitted stages keep what they learned in parameters too, so they need no storage of their own.
@@ -22,24 +18,3 @@ class Stage(Params, DefaultParamsReadable, MLWritable):
     def __init__(self, **params):
         super().__init__()
         self._set(**params)
-
-    def write(self) -> MLWriter:
-        return StageWriter(self)
-
-
-class StageWriter(DefaultParamsWriter):
-    """Saves a stage, or a fitted pipeline of any stages, in Spark ML's usual layout.
-
-    PySpark's own writers run a Python task per core of the cluster for each line of metadata.
-    """
-
-    def saveImpl(self, path: str) -> None:
-        spark, params = self.sparkSession, None
-        if isinstance(self.instance, PipelineModel):
-            stages = self.instance.stages
-            params = {"stageUids": [stage.uid for stage in stages], "language": "Python"}
-            for number, stage in enumerate(stages):
-                folder = PipelineSharedReadWrite.getStagePath(stage.uid, number, len(stages), "")
-                stage.write().session(spark).save(f"{path}/stages/{folder}")
-        metadata = self._get_metadata_to_save(self.instance, spark, paramMap=params)
-        write_text(spark, f"{path}/metadata/part-00000", metadata)

@@ -1,6 +1,5 @@
 """Training, evaluating and tuning random forests on passengers."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.models.forest import ForestSettings, feature_importances, fit_forest
-from rowsmith.models.forest_search import forest_grid, search_forest
-from rowsmith.models.selection import SearchResult
 from rowsmith.operators.encode import CategoryEncoder, CategoryEncoderModel
 from rowsmith.operators.impute import MedianModeImputer
 from rowsmith.operators.metrics import (
@@ -21,7 +18,6 @@ from rowsmith.operators.metrics import (
     confusion_counts,
     with_accuracy,
 )
-from rowsmith.operators.missing import nulls_in_row
 from rowsmith.operators.reshape import union_all
 from rowsmith.operators.splits import FIT, FOLD, SPLIT_NAME, VALIDATION, holdout, with_folds
 from rowsmith.plans.exports import write_predictions
@@ -29,7 +25,6 @@ from rowsmith.plans.feature_tables import model_inputs
 from rowsmith.plans.passengers import DATASET, ID, LABEL, MEASURES, SEED, TEST, stack_datasets
 from rowsmith.plans.preparation import prepare_features
 from rowsmith.runtime.actions import cached, run_together, small_table
-from rowsmith.runtime.scratch import materialize
 from rowsmith.runtime.sizing import on_all_cores
 from rowsmith.sources.csv_files import save_csv
 from rowsmith.sources.fitted import save_model
@@ -39,11 +34,6 @@ from rowsmith.sources.tables import save_each, save_table
 BASELINE = ForestSettings(n_trees=100, max_depth=10)
 BASELINE_CATEGORIES = ("home_planet", "cryo_sleep", "destination", "vip")
 
-# Four candidates from the full grid, for a search that takes minutes rather than hours.
-QUICK_GRID = forest_grid(
-    n_trees=[300], max_depth=[10], min_split=[2], min_leaf=[1, 4], max_features=["sqrt", "log2"]
-)
-
 # How many features a ranking lists.
 TOP_FEATURES = 15
 
@@ -76,13 +66,11 @@ def baseline_input_titles(inputs: PipelineModel) -> dict[str, str]:
     return {name: name for name in MEASURES} | _indicator_titles(inputs)
 
 
-def fit_baseline(
-    train: DataFrame, settings: ForestSettings = BASELINE, fits_at_once: int = 1
-) -> PipelineModel:
+def fit_baseline(train: DataFrame, settings: ForestSettings = BASELINE) -> PipelineModel:
     """Learn the baseline's filling, categories and forest from exactly these raw passengers."""
     inputs = fit_baseline_inputs(train)
     features = list(baseline_input_titles(inputs))
-    forest = fit_forest(inputs.transform(train), features, LABEL, settings, SEED, fits_at_once)
+    forest = fit_forest(inputs.transform(train), features, LABEL, settings, SEED, key=ID)
     return PipelineModel([*inputs.stages, *forest.stages])
 
 
@@ -101,7 +89,7 @@ def train_baseline(
     """Fit the baseline to four fifths of train, evaluate it on the rest, and predict test."""
     split = holdout(train, ID, seed=SEED)
     model = fit_baseline(split.where(F.col(SPLIT_NAME) == FIT), settings)
-    return _score_and_report(model, split, test, output)
+    return score_and_report(model, split, test, output)
 
 
 def prepare_and_train(
@@ -112,8 +100,8 @@ def prepare_and_train(
     with cached(prepared.train) as features:
         split = holdout(features, ID, seed=SEED)
         fit_rows = split.where(F.col(SPLIT_NAME) == FIT)
-        model = fit_forest(fit_rows, model_inputs(features.columns), LABEL, settings, SEED)
-        return _score_and_report(model, split, prepared.test, output)
+        model = fit_forest(fit_rows, model_inputs(features.columns), LABEL, settings, SEED, key=ID)
+        return score_and_report(model, split, prepared.test, output)
 
 
 def out_of_fold_scores(
@@ -124,31 +112,13 @@ def out_of_fold_scores(
 
     def score(fold: int) -> DataFrame:
         held_out = F.col(FOLD) == fold
-        model = fit_baseline(folded.where(~held_out), settings, fits_at_once=folds)
+        model = fit_baseline(folded.where(~held_out), settings)
         return model.transform(folded.where(held_out)).select(ID, LABEL, FOLD, SCORE, PREDICTED)
 
     return union_all(run_together(train.sparkSession, *(partial(score, f) for f in range(folds))))
 
 
-def tune_forest(
-    features: DataFrame, grid: Sequence[ForestSettings] = QUICK_GRID, folds: int = 5
-) -> SearchResult:
-    """Search forest settings on a feature table's complete rows, and refit the best to all of them.
-
-    Rows that repeat a passenger stay in one fold, so that none is measured on its own copy.
-    """
-    inputs = model_inputs(features.columns)
-    complete = features.where(nulls_in_row([*inputs, LABEL]) == 0)
-    folded = with_folds(complete, ID, LABEL, folds, SEED, repeated_keys=True)
-    return search_forest(folded, inputs, LABEL, grid, folds, SEED)
-
-
-def _indicator_titles(model: PipelineModel) -> dict[str, str]:
-    encoders = (stage for stage in model.stages if isinstance(stage, CategoryEncoderModel))
-    return {i.column_name: i.title for encoder in encoders for i in encoder.indicators()}
-
-
-def _score_and_report(
+def score_and_report(
     model: PipelineModel, split: DataFrame, test: DataFrame, output: str
 ) -> ForestRun:
     """Score every passenger once; the predictions and all reports come from the stored scores."""
@@ -163,7 +133,8 @@ def _score_and_report(
     )
 
     in_test = F.col(DATASET) == TEST
-    counts = materialize(confusion_counts(scores.where(~in_test), [SPLIT_NAME], LABEL), "counts")
+    per_split = confusion_counts(scores.where(~in_test), [SPLIT_NAME], LABEL)
+    counts = small_table(spark, per_split.collect(), per_split.schema)
     validation = counts.where(F.col(SPLIT_NAME) == VALIDATION).drop(SPLIT_NAME)
     reports = {
         "accuracy": with_accuracy(counts).select(SPLIT_NAME, "n_rows", "correct", "accuracy"),
@@ -177,3 +148,8 @@ def _score_and_report(
         lambda: save_each(save_csv, reports, output),
     )
     return ForestRun(model, scores, written)
+
+
+def _indicator_titles(model: PipelineModel) -> dict[str, str]:
+    encoders = (stage for stage in model.stages if isinstance(stage, CategoryEncoderModel))
+    return {i.column_name: i.title for encoder in encoders for i in encoder.indicators()}

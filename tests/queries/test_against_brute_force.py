@@ -33,6 +33,10 @@ def _accuracy(x, y, weights):
     return ((logistic_scores(x, weights) > 0.5) == y).mean()
 
 
+def _majority_share(labels):
+    return labels.value_counts(normalize=True).max()
+
+
 def test_holdout_split(spark, data_dir, train):
     split = _result(training.holdout_split(spark, data_dir), "passenger_id")
     assert split.transported.sort_index().equals(train.transported.sort_index())
@@ -108,6 +112,12 @@ def test_compare_logistic_models(spark, data_dir, train):
         assert model.gain == pytest.approx(model.accuracy - found.accuracy["plain"])
 
 
+def test_logistic_models_clearly_beat_the_majority(spark):
+    found = _result(training.compare_logistic_models(spark, sample_dir("sf0.01")), "model_name")
+    labels = _read(sample_dir("sf0.01"), "train_passengers").transported
+    assert found.accuracy.min() >= _majority_share(labels) + 0.12
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -137,11 +147,38 @@ def test_score_with_saved_forest(spark, data_dir):
     assert list(found.score) == pytest.approx(list(found.score_before_saving), abs=1e-12)
 
 
-def test_forest_grid_search(spark):
-    found = training.forest_grid_search(spark, sample_dir("sf0.001")).toArrow().to_pandas()
-    assert (len(found), found.is_best.sum()) == (4, 1)
+def test_a_saved_forests_scores_are_calibrated_for_sleepers_and_others(spark):
+    data_dir = sample_dir("sf0.01")
+    scores = _result(training.score_with_saved_forest(spark, data_dir), "passenger_id").score
+    shares = _read(data_dir, "train_passengers").groupby("cryo_sleep").transported.mean()
+    means = scores.groupby(_read(data_dir, "test_passengers").cryo_sleep).mean()
+    assert dict(means) == pytest.approx(dict(shares), abs=0.05)
+
+
+def _searched(spark, query, *key):
+    found = _result(query(spark, sample_dir("sf0.01")), *key)
+    features = pd.read_parquet(f"{sample_dir('sf0.01')}/archive_train_features.parquet")
+    labels = features.drop(columns="group_id").dropna().transported
+    assert set(found.n_rows) == {len(labels)}
     assert found.mean_accuracy.between(found.min_accuracy, found.max_accuracy).all()
-    assert found.mean_accuracy[found.is_best].item() == found.mean_accuracy.max() > 0.65
+    assert found.mean_accuracy[found.is_best].item() == found.mean_accuracy.max()
+    assert found.mean_accuracy.min() >= _majority_share(labels) + 0.1
+    return found
+
+
+def test_forest_grid_search(spark):
+    assert len(_searched(spark, training.forest_grid_search, "min_leaf", "max_features")) == 4
+
+
+def test_forest_grid_search_nested(spark):
+    key = ("min_leaf", "n_trees", "max_depth", "min_split")
+    found = _searched(spark, training.forest_grid_search_nested, *key)
+    sizes = found.sort_index().loc[1, ["n_leaves", "fit_accuracy"]]
+    deep, shallow = (sizes.xs(depth, level="max_depth") for depth in (20, 10))
+    assert len(found) == 9
+    assert (sizes.n_leaves[350] > sizes.n_leaves[300]).all()
+    assert (deep > shallow).all(axis=None)
+    assert (deep.xs(10, level="min_split") < deep.xs(2, level="min_split")).all(axis=None)
 
 
 def test_approx_medians(spark, data_dir):

@@ -1,8 +1,9 @@
 """Upserts on plain Parquet, for clusters without a transactional table format."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,17 +11,32 @@ from rowsmith.functions.names import column, columns_named
 from rowsmith.operators.relational import latest_per_key
 from rowsmith.operators.reshape import union_all
 from rowsmith.runtime.actions import small_table
-from rowsmith.runtime.files import is_complete, mark_complete, matching_names
+from rowsmith.runtime.files import OwnFolders, is_complete, mark_complete, matching_names, size_of
 from rowsmith.sources.tables import save_table
 
+BUCKETS = 2**16
+_BUCKET = "_bucket"
+# Parquet skips whole pages by their buckets, so a lookup reads at least this many rows for each.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
+
+class _Run(NamedTuple):
+    """A folder with the outcome of the upserts numbered ``first`` to ``last``."""
+
+    first: int
+    last: int
+
 
 class KeyedTable:
     """A table with one row per non-null key, kept as numbered folders by a single writer.
 
-    An upsert writes only its own rows, as a new version that counts once it is complete. Readers
-    therefore never see half an upsert, and a stopped job has nothing to repair. After every
-    ``snapshot_every`` upserts the whole table is written anew, which bounds the number of folders
-    that a read has to combine. Nothing is deleted; see :meth:`superseded`.
+    An upsert writes only its own rows, as a folder that counts once it is complete. Readers
+    therefore never see half an upsert, and a stopped job has nothing to repair. At least
+    ``merge_width`` folders are merged once the newer ones together are as large as the oldest, so
+    there are few folders and small upserts never rewrite a large table. Merged folders are removed
+    two upserts later if this object wrote them; for others, see :meth:`superseded`.
+
+    With ``clustered_by``, rows are sorted by a hash of that column, for :meth:`around`.
     """
 
     def __init__(
@@ -29,24 +45,34 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        snapshot_every: int = 20,
+        clustered_by: str | None = None,
+        merge_width: int = 4,
     ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._clustered_by = clustered_by
+        self._merge_width = merge_width
+        self._own_folders, self._retiring = OwnFolders(spark), []
 
     def exists(self) -> bool:
         """Tell whether any upsert has completed."""
         return bool(self._live())
 
     def read(self) -> DataFrame:
-        """Return the current rows. The snapshot is filtered by the changes, not regrouped."""
-        live = [self._read_version(name) for name in self._live()]
-        if not live:
-            return small_table(self._spark, [], self._schema)
-        return self._overlay(live[0], live[1:])
+        """Return the current rows. The oldest folder is filtered by the others, not regrouped."""
+        return self._combined(self._live())
+
+    def around(self, probes: DataFrame) -> DataFrame:
+        """Return the current rows that share ``clustered_by`` with a probe, and a few others.
+
+        Only the probes' buckets, of which there are at most :data:`BUCKETS`, are read.
+        """
+        if not (live := self._live()):
+            return self._combined(live)
+        buckets = [str(row[0]) for row in probes.select(self._bucket()).distinct().collect()]
+        return self._combined(live, f"{_BUCKET} IN ({', '.join(buckets or ['NULL'])})")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace rows, of which there must be one per key, and return them as stored.
@@ -54,15 +80,17 @@ class KeyedTable:
         A stream passes its batch id as ``version``, so that a replayed batch changes nothing.
         """
         rows, live = rows.to(self._schema), self._live()
-        last = _number(live[-1]) if live else -1
+        last = live[-1].last if live else -1
         if version is None:
             version = last + 1
         elif version <= last:
             return rows
-        stored = self._write_version(rows, version, "changes" if live else "snapshot")
-        if len(live) >= self._snapshot_every:
-            self._write_version(self.read(), version, "snapshot")
-        return stored
+        retiring, self._retiring = self._retiring, self.superseded()
+        run = _Run(version, version)
+        self._write(rows, run)
+        self._merge_newest([*live, run])
+        self._own_folders.remove(retiring)
+        return self._combined([run])
 
     def add(self, counts: DataFrame, version: int | None = None) -> None:
         """Add counts to the stored ones; every column but the keys is a count."""
@@ -71,37 +99,59 @@ class KeyedTable:
         )
         if self.exists():
             counts = save_table(counts, f"{self._path}/adding")
-            counts = self.read().join(counts, self._keys, "left_semi").unionByName(counts)
+            stored = self.around(counts) if self._clustered_by else self.read()
+            counts = stored.join(counts, self._keys, "left_semi").unionByName(counts)
         self.upsert(counts.groupBy(*columns_named(self._keys)).agg(*sums), version)
 
     def superseded(self) -> list[str]:
         """List the folders that new reads no longer need, for a retention policy to remove."""
-        oldest_needed = min(self._live(), default="")
-        return [f"{self._path}/{name}" for name in self._newest_first() if name < oldest_needed]
-
-    def _newest_first(self) -> Iterator[str]:
-        return matching_names(self._spark, f"{self._path}/[0-9]*-{{snapshot,changes}}")
-
-    def _live(self) -> list[str]:
-        """Name the newest complete snapshot and the complete changes since, oldest first."""
-        live: list[str] = []
-        for name in self._newest_first():
-            if is_complete(self._spark, f"{self._path}/{name}"):
-                live.insert(0, name)
-                if name.endswith("snapshot"):
-                    break
+        live = self._live()
+        return [
+            self._folder(run)
+            for run in self._runs()
+            if run not in live and any(new.first <= run.first <= run.last <= new.last for new in live)
+        ]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(column(self._clustered_by)), F.lit(BUCKETS))
+
+    def _folder(self, run: _Run) -> str:
+        return f"{self._path}/{run.first:010d}-{run.last:010d}"
+
+    def _runs(self) -> list[_Run]:
+        names = matching_names(self._spark, f"{self._path}/[0-9]*-[0-9]*")
+        return [_Run(*map(int, name.split("-"))) for name in names]
+
+    def _live(self) -> list[_Run]:
+        """Cover all complete upserts with the fewest complete folders, oldest first."""
+        live: list[_Run] = []
+        for run in sorted(self._runs(), key=lambda run: (run.first, -run.last)):
+            if (not live or run.first > live[-1].last) and is_complete(self._spark, self._folder(run)):
+                live.append(run)
         return live
 
-    def _write_version(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
-        folder = f"{self._path}/{number:010d}-{kind}"
-        stored = save_table(rows, folder)
+    def _write(self, rows: DataFrame, run: _Run) -> None:
+        folder, options = self._own_folders.claim(self._folder(run)), {}
+        if self._clustered_by:
+            bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            rows, options = bucketed.sortWithinPartitions(_BUCKET), _SMALL_PAGES
+        rows.write.options(**options).parquet(folder, mode="overwrite")
         mark_complete(self._spark, folder)
-        return stored
-
-    def _read_version(self, name: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(f"{self._path}/{name}")
 
-    def _overlay(self, base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
+    def _merge_newest(self, live: Sequence[_Run]) -> None:
+        if len(live) < self._merge_width:
+            return
+        sizes = [size_of(self._spark, self._folder(run)) for run in live]
+        for oldest in range(len(live) - self._merge_width + 1):
+            if sizes[oldest] <= sum(sizes[oldest + 1 :]):
+                self._write(self._combined(live[oldest:]), _Run(live[oldest].first, live[-1].last))
+                return
+
+    def _combined(self, runs: Sequence[_Run], wanted: str = "true") -> DataFrame:
+        if not runs:
+            return small_table(self._spark, [], self._schema)
+        reader = self._spark.read.schema(StructType([*self._schema]).add(_BUCKET, "integer"))
+        base, *changes = (reader.parquet(self._folder(r)).where(wanted).drop(_BUCKET) for r in runs)
         if not changes:
             return base
         newest = changes[0]
@@ -109,7 +159,3 @@ class KeyedTable:
             in_turn = union_all(df.withColumn("_order", F.lit(i)) for i, df in enumerate(changes))
             newest = latest_per_key(in_turn, self._keys, ["_order"]).drop("_order")
         return newest.unionByName(base.join(newest, self._keys, "left_anti"))
-
-
-def _number(version_name: str) -> int:
-    return int(version_name.partition("-")[0])

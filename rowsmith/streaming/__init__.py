@@ -4,6 +4,5 @@ Each job takes a streaming DataFrame and an output folder, and returns the start
 folder also holds the checkpoint, so starting a job again on it resumes where it stopped, without
 losing or doubling rows. A late row counts however late it is.
 
-With ``every`` a job keeps polling instead of stopping when its feed is used up. With ``remember``
-it recognises copies only for that long, which bounds its state; choose this before the first start.
+With ``every`` a job keeps polling instead of stopping when its feed is used up.
 """

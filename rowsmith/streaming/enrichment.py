@@ -21,11 +21,7 @@ FILLED_TABLE, SCORED_TABLE = "filled_updates", "predictions"
 
 
 def fill_updates(
-    updates: DataFrame,
-    train: DataFrame,
-    output: str,
-    every: str | None = None,
-    remember: str | None = None,
+    updates: DataFrame, train: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each update to ``filled_updates``, with its gaps filled and its features derived.
 
@@ -37,20 +33,16 @@ def fill_updates(
         return imputer.fit(fill_sleeper_amounts(train))
 
     statistics = fit_once(train.sparkSession, ImputerModel, f"{output}/statistics", fit)
-    fresh = without_copies(updates, UPDATE_ID, remember)
+    fresh = without_copies(updates, UPDATE_ID)
     filled = statistics.transform(fill_sleeper_amounts(fresh))
     return append_to_table(with_spending_and_age(filled), output, FILLED_TABLE, every)
 
 
 def score_updates(
-    updates: DataFrame,
-    train: DataFrame,
-    output: str,
-    every: str | None = None,
-    remember: str | None = None,
+    updates: DataFrame, train: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the plain logistic model's score for each update to ``predictions``."""
     spark = train.sparkSession
     model = fit_once(spark, PipelineModel, f"{output}/model", lambda: fit_logistic(train))
     scored = model.transform(updates).select(UPDATE_ID, ID, SCORE, PREDICTED)
-    return append_to_table(without_copies(scored, UPDATE_ID, remember), output, SCORED_TABLE, every)
+    return append_to_table(without_copies(scored, UPDATE_ID), output, SCORED_TABLE, every)

@@ -45,11 +45,8 @@ def read_feed(
     return nan_to_null(spark.readStream.schema(schema).options(**limit).parquet(path))
 
 
-def without_copies(stream: DataFrame, key: str, remember: str | None = None) -> DataFrame:
-    """Pass on only the first row for each value of an integer ``key``.
-
-    Keys are kept for ever, or for the time ``remember``, such as ``"30 days"``, after they were
-    read. That bounds the state. It never loses a late row, but a copy that is later counts again.
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on only the first row for each value of an integer ``key``, however late a copy is.
 
     Spark's streaming deduplication shuffles every copy. Thinning them out inside each task first
     keeps a flood of copies of one row from landing on a single task.
@@ -60,15 +57,7 @@ def without_copies(stream: DataFrame, key: str, remember: str | None = None) ->
             _, first = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
             yield batch.take(first)
 
-    thinned = map_batches(stream, thin_out, stream.schema)
-    if remember is None:
-        return thinned.dropDuplicates([key])
-    return (
-        thinned.withColumn("_read_at", F.current_timestamp())
-        .withWatermark("_read_at", remember)
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_read_at")
-    )
+    return map_batches(stream, thin_out, stream.schema).dropDuplicates([key])
 
 
 def append_to_table(

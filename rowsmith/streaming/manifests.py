@@ -24,16 +24,15 @@ def file_tallies_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/file_tallies", f"file_name string, {counts}", ["file_name"])
 
 
-def ingest_manifests(
-    lines: DataFrame, output: str, every: str | None = None, remember: str | None = None
-) -> StreamingQuery:
+def ingest_manifests(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append good lines to ``passengers`` and bad ones to ``quarantine``, and tally each file.
 
     Both tables have a partition per batch, which a replayed batch simply writes again.
     """
+    spark = lines.sparkSession
+    stored_tallies = file_tallies_table(spark, output)
 
     def store(parsed: DataFrame, batch_id: int) -> None:
-        spark = parsed.sparkSession
         tallies = parsed.groupBy("file_name").agg(
             *(F.count_if(F.col(STATUS) == s).alias(name) for s, name in _TALLY_COLUMNS.items())
         )
@@ -41,8 +40,8 @@ def ingest_manifests(
             spark,
             lambda: save_table(accepted_lines(parsed), f"{output}/passengers/batch={batch_id}"),
             lambda: save_table(rejected_lines(parsed), f"{output}/quarantine/batch={batch_id}"),
-            lambda: file_tallies_table(spark, output).add(tallies, batch_id),
+            lambda: stored_tallies.add(tallies, batch_id),
         )
 
-    parsed = parse_manifest_lines(without_copies(lines, "line_id", remember))
+    parsed = parse_manifest_lines(without_copies(lines, "line_id"))
     return for_each_batch(parsed, store, output, every)

@@ -15,6 +15,7 @@ from rowsmith.plans.evaluation import MODEL_NAME, known_labels
 from rowsmith.plans.feature_tables import expected_categories
 from rowsmith.plans.passengers import AMOUNTS, ID, LABEL, OLDEST, PLACES, YOUNGEST, schema_of
 from rowsmith.plans.updates import UPDATE_ID
+from rowsmith.runtime.scratch import scratch_folder
 from rowsmith.sources.keyed import KeyedTable
 from rowsmith.streaming.feeds import for_each_batch, without_copies
 
@@ -53,13 +54,10 @@ def record_rules(expected: Collection[tuple[str, str]]) -> list[Rule]:
 
 
 def monitor_rules(
-    updates: DataFrame,
-    known_categories: DataFrame,
-    output: str,
-    every: str | None = None,
-    remember: str | None = None,
+    updates: DataFrame, known_categories: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the daily counts of rule violations current; each update counts once."""
+    daily_counts = daily_violations_table(updates.sparkSession, output)
     rules = record_rules(expected_categories(known_categories))
     verdicts = updates.select(
         UPDATE_ID,
@@ -70,24 +68,27 @@ def monitor_rules(
     def store(batch: DataFrame, batch_id: int) -> None:
         judged = [Rule(rule.name, F.col(rule.name)) for rule in rules]
         counts = count_violations(batch, judged, by=["change_date"])
-        daily_violations_table(batch.sparkSession, output).add(counts, batch_id)
+        daily_counts.add(counts, batch_id)
 
-    return for_each_batch(without_copies(verdicts, UPDATE_ID, remember), store, output, every)
+    return for_each_batch(without_copies(verdicts, UPDATE_ID), store, output, every)
 
 
 def monitor_confusion(
-    scores: DataFrame,
-    passengers: DataFrame,
-    output: str,
-    every: str | None = None,
-    remember: str | None = None,
+    scores: DataFrame, passengers: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each model's daily confusion counts current; each logged score counts once."""
+    """Keep each model's daily confusion counts current; each logged score counts once.
+
+    The labels are stored by passenger at each start, so that a batch reads only those near its own.
+    """
+    spark = scores.sparkSession
+    daily_counts = daily_confusion_table(spark, output)
+    schema = schema_of({ID: "string", LABEL: "boolean"})
+    labels = KeyedTable(spark, scratch_folder(spark, "labels"), schema, [ID], clustered_by=ID)
+    labels.upsert(known_labels(passengers))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        labelled = with_prediction(lookup_join(batch, known_labels(passengers), [ID]))
-        counts = confusion_counts(labelled, [MODEL_NAME, "score_date"], LABEL)
-        daily_confusion_table(batch.sparkSession, output).add(counts, batch_id)
+        labelled = with_prediction(lookup_join(batch, labels.around(batch), [ID]))
+        daily_counts.add(confusion_counts(labelled, [MODEL_NAME, "score_date"], LABEL), batch_id)
 
     usable = scores.where(F.isnotnull(SCORE)).withColumn("score_date", utc_date(F.col("scored_at")))
-    return for_each_batch(without_copies(usable, "score_id", remember), store, output, every)
+    return for_each_batch(without_copies(usable, "score_id"), store, output, every)

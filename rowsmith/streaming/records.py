@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.operators.groups import GROUP_SIZE, group_profiles
 from rowsmith.operators.relational import latest_per_key
-from rowsmith.operators.skew import lookup_join
+from rowsmith.operators.reshape import stack
 from rowsmith.plans.passengers import GROUP_ID, ID, PASSENGER_TYPES, PLACES, schema_of, travel_group
 from rowsmith.plans.updates import UPDATE_ID, VERSION, VERSION_TYPES, rejected_updates_table
 from rowsmith.runtime.actions import run_together
@@ -34,14 +34,14 @@ def track_records(updates: DataFrame, output: str, every: str | None = None) ->
     The winner so far lives in the query's state, so an older change that arrives late loses
     without the stored table being read, and a batch costs only as much as it is large.
     """
-    named = F.isnotnull(ID)
+    spark, named = updates.sparkSession, F.isnotnull(ID)
+    current, rejected = current_records_table(spark, output), rejected_updates_table(spark, output)
 
     def store(winners: DataFrame, batch_id: int) -> None:
-        spark = winners.sparkSession
         run_together(
             spark,
-            lambda: current_records_table(spark, output).upsert(winners.where(named), batch_id),
-            lambda: rejected_updates_table(spark, output).upsert(winners.where(~named), batch_id),
+            lambda: current.upsert(winners.where(named), batch_id),
+            lambda: rejected.upsert(winners.where(~named), batch_id),
         )
 
     # An update without a passenger competes only with its own copies.
@@ -55,20 +55,34 @@ def track_group_profiles(
 ) -> StreamingQuery:
     """Keep the profile of every travel group in the feed current.
 
-    A correction takes back the values that it replaces, which a running count cannot do. So the
-    members' current places are stored, and each batch profiles anew the groups that it touches.
+    Each group has a tally of its members by their route. A correction takes its passenger's stored
+    route off that tally and adds the new one, so a batch reads only its own passengers and the
+    tallies of their groups, however large those are.
     """
+    spark, route_type = updates.sparkSession, f"struct<{schema_of(_PLACE_TYPES)}>"
+    member_schema = schema_of({ID: "string", "route": route_type})
+    tally_schema = schema_of({GROUP_ID: "string", "route": route_type, "members": "bigint"})
+    members = KeyedTable(spark, f"{output}/members", member_schema, [ID], clustered_by=ID)
+    tallies = KeyedTable(
+        spark, f"{output}/route_tallies", tally_schema, [GROUP_ID, "route"], clustered_by=GROUP_ID
+    )
+    profiles = group_profiles_table(spark, output)
 
     def store(winners: DataFrame, batch_id: int) -> None:
-        spark = winners.sparkSession
-        schema = schema_of({ID: "string"} | _PLACE_TYPES)
-        members = KeyedTable(spark, f"{output}/members", schema, [ID])
+        replaced = members.around(winners).join(winners, ID, "left_semi")
+        moves = (
+            stack({"new": winners.select(ID, "route"), "old": replaced}, "age")
+            .groupBy(travel_group().alias(GROUP_ID), "route")
+            .agg(F.sum(F.when(F.col("age") == "new", 1).otherwise(-1)).alias("members"))
+        )
+        # The tallies come first, as a replay could not tell the replaced routes afterwards.
+        tallies.add(moves, batch_id)
         members.upsert(winners, batch_id)
-        touched = winners.select(travel_group().alias(GROUP_ID)).distinct()
-        everyone = members.read().withColumn(GROUP_ID, travel_group())
-        affected = lookup_join(everyone, touched, [GROUP_ID], "left_semi")
-        profiles = group_profiles(affected, [GROUP_ID], PLACES)
-        group_profiles_table(spark, output).upsert(profiles, batch_id)
-
-    places = updates.where(F.isnotnull(ID)).select(ID, *VERSION, *PLACES)
-    return for_each_batch(latest_per_key(places, [ID], VERSION), store, output, every)
+        touched = winners.select(travel_group().alias(GROUP_ID))
+        affected = tallies.around(touched).join(touched.distinct(), GROUP_ID).where("members > 0")
+        profiles.upsert(
+            group_profiles(affected.select("*", "route.*"), [GROUP_ID], PLACES, "members"), batch_id
+        )
+
+    routes = updates.where(F.isnotnull(ID)).select(ID, *VERSION, F.struct(*PLACES).alias("route"))
+    return for_each_batch(latest_per_key(routes, [ID], VERSION), store, output, every)

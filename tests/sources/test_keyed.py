@@ -1,19 +1,20 @@
-"""Keyed tables against a dictionary, through replays, stops and snapshots."""
+"""Keyed tables against a dictionary, through replays, stops and merges."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowsmith.sources.keyed import KeyedTable
-from tests.support import rows
+from tests.support import rows, rows_scanned
 
 SCHEMA = "v bigint, k string"
 
 
 @pytest.fixture
 def stored(spark, output):
-    return KeyedTable(spark, output, SCHEMA, ["k"], snapshot_every=3)
+    return KeyedTable(spark, output, SCHEMA, ["k"], merge_width=3)
 
 
 def test_a_new_table_is_empty(stored):
@@ -29,7 +30,6 @@ def test_upserts_behave_like_a_dictionary(table, stored):
         written = stored.upsert(table("k string, v bigint", changes.items()))
         assert dict(rows(written, "k", "v")) == changes
         assert rows(stored.read(), "k", "v") == sorted(expected.items())
-    assert len(stored.superseded()) == 8
     needed = stored.read().inputFiles()
     assert not any(old in file for old in stored.superseded() for file in needed)
 
@@ -50,7 +50,30 @@ def test_an_upsert_that_fails_leaves_no_trace(table, stored):
 
 def test_an_unfinished_version_is_ignored_and_then_replaced(table, stored, output):
     stored.upsert(table(SCHEMA, [(1, "a")]))
-    table(SCHEMA, [(99, "a"), (99, "z")]).write.parquet(f"{output}/0000000001-changes")
+    table(SCHEMA, [(99, "a"), (99, "z")]).write.parquet(f"{output}/0000000001-0000000001")
     assert rows(stored.read()) == [(1, "a")]
     stored.upsert(table(SCHEMA, [(2, "b")]))
     assert rows(stored.read()) == [(1, "a"), (2, "b")]
+
+
+def test_small_upserts_neither_pile_up_nor_rewrite_or_scan_a_large_table(spark, table, output):
+    large = KeyedTable(spark, output, SCHEMA, ["k"], clustered_by="k")
+    large.upsert(spark.range(300_000).selectExpr("id AS v", "string(id) AS k"))
+    original_files = set(large.read().inputFiles())
+    for number in range(42):
+        large.upsert(table(SCHEMA, [(-1, str(number))]))
+        assert len(list(Path(output).iterdir())) <= 16
+    assert original_files < set(large.read().inputFiles())
+
+    nearby = large.around(table("k string", [("7",), ("5000",), ("absent",)]))
+    assert {(-1, "7"), (5000, "5000")} <= set(rows(nearby)) - {(7, "7")}
+    assert 0 < rows_scanned(nearby) < 10_000
+    assert large.read().agg(F.count("*"), F.count_if(F.col("v") < 0)).first() == (300_000, 42)
+
+
+def test_folders_of_an_earlier_run_are_listed_but_never_removed(spark, table, stored, output):
+    KeyedTable(spark, output, SCHEMA, ["k"]).upsert(table(SCHEMA, [(0, "a")]))
+    for value in range(1, 7):
+        stored.upsert(table(SCHEMA, [(value, "a")]))
+    assert f"{output}/0000000000-0000000000" in stored.superseded()
+    assert not Path(output, "0000000001-0000000001").exists()

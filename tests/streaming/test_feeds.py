@@ -1,19 +1,13 @@
-"""How long a stream recognises copies."""
-
-import pytest
+"""A stream recognises copies for good."""
 
 from rowsmith.streaming.feeds import for_each_batch, read_feed, without_copies
 
 
-@pytest.mark.parametrize(
-    ("remember", "expected"),
-    [(None, [1, 2, 3, 4]), ("1 hour", [1, 2, 3, 4]), ("1 millisecond", [1, 1, 2, 3, 4])],
-)
-def test_only_a_forgotten_key_counts_again(spark, table, tmp_path, output, remember, expected):
+def test_a_copy_never_counts_again(spark, table, tmp_path, output):
     feed, seen = str(tmp_path / "feed"), []
     for ids in ([1, 1], [2], [3], [4, 1]):
         table("id bigint", zip(ids)).write.parquet(feed, mode="append")
-        fresh = without_copies(read_feed(spark, feed, "id bigint"), "id", remember)
+        fresh = without_copies(read_feed(spark, feed, "id bigint"), "id")
         query = for_each_batch(fresh, lambda batch, _: seen.extend(batch.collect()), output, None)
         query.awaitTermination()
-    assert sorted(seen) == list(zip(expected))
+    assert sorted(seen) == [(1,), (2,), (3,), (4,)]

@@ -8,9 +8,13 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import SparkRuntimeException
+
 from rowsmith.cli.commands import COMMANDS, OPTION_HELP
+from rowsmith.cli.inputs import Inputs
 from rowsmith.errors import DataError
 from rowsmith.runtime.session import build_session
+from rowsmith.sources.csv_cells import MISSING_SPELLINGS
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -18,12 +22,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     command, master = options.pop("command"), options.pop("master")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spellings = options.pop("missing")
+    inputs = Inputs(build_session(master, settings), spellings.split(",") if spellings else [])
     try:
-        command(build_session(master, settings), **options)
+        command(inputs, **options)
     except DataError as problem:
-        print(f"error: {problem}", file=sys.stderr)
-        return 1
-    return 0
+        complaint = str(problem)
+    except SparkRuntimeException as problem:
+        if problem.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        complaint = problem.getMessageParameters()["errorMessage"]
+    else:
+        return 0
+    print(f"error: {complaint}", file=sys.stderr)
+    return 1
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -35,6 +47,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
+    parser.add_argument(
+        "--missing",
+        default=",".join(MISSING_SPELLINGS),
+        metavar="SPELLINGS",
+        help="comma-separated texts that mean a missing value in CSV input; give none for files "
+        "that rowsmith wrote (default: '%(default)s')",
+    )
     choices = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for command in COMMANDS:
         description = inspect.getdoc(command)

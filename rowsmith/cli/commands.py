@@ -4,9 +4,12 @@ import json
 from collections.abc import Callable, Mapping
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from rowsmith.cli.inputs import Inputs
+from rowsmith.models.forest import ForestSettings
 from rowsmith.models.forest_search import FULL_GRID, candidates_table, forest_grid
+from rowsmith.operators.encode import MAX_CATEGORIES
 from rowsmith.operators.impute import ImputerModel
 from rowsmith.operators.profile import table_size
 from rowsmith.operators.reshape import separate_by_label
@@ -17,21 +20,22 @@ from rowsmith.plans import (
     exploration,
     exports,
     forests,
+    loading,
     logistic,
     manifests,
     preparation,
+    tuning,
     validation,
 )
-from rowsmith.plans.feature_tables import EXPECTED_INDICATORS, read_features
-from rowsmith.plans.passengers import ID, LABEL, read_passengers
+from rowsmith.plans.feature_tables import EXPECTED_INDICATORS
+from rowsmith.plans.passengers import ID, LABEL, TEST, TRAIN
 from rowsmith.plans.quarantine import quarantine_rows
 from rowsmith.plans.updates import UPDATE_SCHEMA, merge_updates, refresh_cleaned
 from rowsmith.queries.catalog import find_query
 from rowsmith.sources.csv_files import save_csv
 from rowsmith.sources.fitted import load_model, save_model
-from rowsmith.sources.tables import read_input, read_table, save_table
+from rowsmith.sources.tables import save_table
 from rowsmith.streaming import enrichment, monitors, records
-from rowsmith.streaming.feeds import read_feed
 from rowsmith.streaming.manifests import LINE_SCHEMA, ingest_manifests
 
 OPTION_HELP = {
@@ -49,9 +53,11 @@ OPTION_HELP = {
     "score_log": "Parquet table or feed of logged scores",
     "statistics": "folder of stored medians and modes",
     "model": "folder of a saved model",
-    "grid": 'quick, full, or JSON such as {"n_trees": [300, 500], "max_depth": [10, null]}',
+    "grid": 'quick, nested, fine, full, or one or a list of JSON grids such as {"min_leaf": [1, 4]}',
+    "thresholds": "how many thresholds of each feature a split tries (default: %(default)s)",
+    "max_categories": "fail beyond this many indicator columns (default: %(default)s)",
+    "folders": "comma-separated folders of headed CSV files; each becomes a table of its name",
     "every": 'keep polling at this interval, such as "1 minute", instead of stopping when done',
-    "remember": 'recognise copies only for this long, such as "30 days", to bound the state',
     "name": "name of a ready-made query",
     "data_dir": "folder that holds the tables as <table>.parquet",
     "output": "folder to write to",
@@ -60,6 +66,12 @@ OPTION_HELP = {
 COMMANDS: list[Callable[..., None]] = []
 
 _SHOWN_ROWS = 40
+_GRIDS = {
+    "quick": tuning.QUICK_GRID,
+    "nested": tuning.NESTED_GRID,
+    "fine": tuning.FINE_GRID,
+    "full": FULL_GRID,
+}
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
@@ -69,29 +81,42 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def explore(spark: SparkSession, train: str, output: str) -> None:
+def load_csv(read: Inputs, folders: str, output: str) -> None:
+    """Store folders of CSV files as tables with inferred types, and describe their columns."""
+    paths = folders.split(",")
+    named = {path.rstrip("/").rpartition("/")[2]: path for path in paths}
+    if len(named) < len(paths):
+        raise ValueError("the folders must differ in their names")
+    described = loading.load_folders(read.spark, named, output, read.missing)
+    _show({"columns": save_csv(described, f"{output}/columns")})
+
+
+@command
+def explore(read: Inputs, train: str, output: str) -> None:
     """Write four summaries of the training passengers, ready to plot."""
-    passengers = read_passengers(spark, train)
+    passengers = read.passengers(train)
     overview = {"size": table_size(passengers, ID), "first rows": exploration.preview(passengers)}
     _show(overview | exploration.explore(passengers, output))
 
 
 @command
-def split(spark: SparkSession, passengers: str, output: str) -> None:
+def split(read: Inputs, passengers: str, output: str) -> None:
     """Separate passengers into a labelled and an unlabelled table, without their free text."""
-    exports.save_datasets(read_passengers(spark, passengers), output)
+    exports.save_datasets(read.passengers(passengers), output)
 
 
 @command
-def prepare(spark: SparkSession, train: str, test: str, output: str) -> None:
+def prepare(
+    read: Inputs, train: str, test: str, output: str, max_categories: int = MAX_CATEGORIES
+) -> None:
     """Turn raw passengers into filled, encoded feature tables with one layout."""
-    prepared = preparation.prepare_features(*_read_both(spark, train, test), output)
+    prepared = preparation.prepare_features(*read.both(train, test), output, max_categories)
     _show(prepared.reports)
 
 
 @command
 def validate(
-    spark: SparkSession,
+    read: Inputs,
     train: str,
     train_features: str,
     test_features: str,
@@ -103,20 +128,22 @@ def validate(
     """Check feature tables against their raw passengers; fail if any check does.
 
     Without --test, the unlabelled rows of --train are the test passengers. Without --prepared-in,
-    the names of the indicator columns say what they stand for.
+    the names of the indicator columns say what they stand for. A CSV cell of the wrong type counts
+    as a gap, and is listed in the report.
     """
     if test:
-        raw = _read_both(spark, train, test)
+        raw = read.both(train, test)
     else:
-        raw = separate_by_label(read_passengers(spark, train), LABEL)
-    features = read_features(spark, train_features), read_features(spark, test_features)
-    layout = preparation.saved_layout(spark, prepared_in) if prepared_in else None
-    _conclude(validation.validate(checks.delivery(*raw, *features, layout, indicators), output))
+        raw = separate_by_label(read.passengers(train), LABEL)
+    features, losses = read.untrusted_features({TRAIN: train_features, TEST: test_features})
+    layout = preparation.saved_layout(read.spark, prepared_in) if prepared_in else None
+    delivered = checks.delivery(*raw, features[TRAIN], features[TEST], layout, indicators)
+    _conclude(validation.validate(delivered, output, losses))
 
 
 @command
 def prepare_and_validate(
-    spark: SparkSession,
+    read: Inputs,
     train: str,
     test: str,
     known_categories: str,
@@ -124,231 +151,220 @@ def prepare_and_validate(
     indicators: int = EXPECTED_INDICATORS,
 ) -> None:
     """Write the feature tables, then check the written files; fail if any check does."""
-    raw, known = _read_both(spark, train, test), _read_categories(spark, known_categories)
+    raw, known = read.both(train, test), read.categories(known_categories)
     _conclude(validation.prepare_and_validate(*raw, known, output, indicators))
 
 
 @command
-def quarantine(spark: SparkSession, train_features: str, test_features: str, output: str) -> None:
+def quarantine(read: Inputs, train_features: str, test_features: str, output: str) -> None:
     """Separate the feature rows that break a rule from those that are fit for training."""
-    features = read_features(spark, train_features), read_features(spark, test_features)
+    features = read.features(train_features), read.features(test_features)
     print(f"{quarantine_rows(*features, output).count():,} rows quarantined")
 
 
 @command
-def publish(spark: SparkSession, train_features: str, test_features: str, output: str) -> None:
+def publish(read: Inputs, train_features: str, test_features: str, output: str) -> None:
     """Write feature tables as CSV, unless they hold nulls or their columns differ."""
-    features = read_features(spark, train_features), read_features(spark, test_features)
+    features = read.features(train_features), read.features(test_features)
     exports.publish_features(*features, output).raise_on_refusal()
 
 
 @command
-def fit_statistics(spark: SparkSession, train: str, output: str) -> None:
+def fit_statistics(read: Inputs, train: str, output: str) -> None:
     """Store the training medians and modes, for cleaning other passengers later."""
-    statistics = cleaning.fit_statistics(read_passengers(spark, train))
-    save_model(spark, statistics, f"{output}/statistics")
-    _show({"statistics": statistics.statistics(spark)})
+    statistics = cleaning.fit_statistics(read.passengers(train))
+    save_model(read.spark, statistics, f"{output}/statistics")
+    _show({"statistics": statistics.statistics(read.spark)})
 
 
 @command
-def clean(spark: SparkSession, passengers: str, statistics: str, output: str) -> None:
+def clean(read: Inputs, passengers: str, statistics: str, output: str) -> None:
     """Fill all gaps of raw passengers, using stored training statistics."""
-    model = load_model(spark, ImputerModel, statistics)
-    save_table(cleaning.clean(read_passengers(spark, passengers), model), f"{output}/cleaned")
+    model = load_model(read.spark, ImputerModel, statistics)
+    save_table(cleaning.clean(read.passengers(passengers), model), f"{output}/cleaned")
 
 
 @command
-def baseline(spark: SparkSession, train: str, test: str, output: str) -> None:
+def baseline(read: Inputs, train: str, test: str, output: str) -> None:
     """Train and evaluate the baseline random forest, and predict every test passenger."""
-    _show(forests.train_baseline(*_read_both(spark, train, test), output).reports)
+    _show(forests.train_baseline(*read.both(train, test), output).reports)
 
 
 @command
-def prepare_and_train(spark: SparkSession, train: str, test: str, output: str) -> None:
+def prepare_and_train(read: Inputs, train: str, test: str, output: str) -> None:
     """Write the feature tables, train a forest on them, and predict every test passenger."""
-    _show(forests.prepare_and_train(*_read_both(spark, train, test), output).reports)
+    _show(forests.prepare_and_train(*read.both(train, test), output).reports)
 
 
 @command
-def predict(spark: SparkSession, model: str, passengers: str, output: str) -> None:
+def predict(read: Inputs, model: str, passengers: str, output: str) -> None:
     """Predict raw passengers with a model that baseline or tune-logistic saved."""
-    scored = load_model(spark, PipelineModel, model).transform(read_passengers(spark, passengers))
+    scored = load_model(read.spark, PipelineModel, model).transform(read.passengers(passengers))
     exports.write_predictions(scored, f"{output}/predictions")
 
 
 @command
-def predict_features(spark: SparkSession, model: str, test_features: str, output: str) -> None:
-    """Predict a feature table's rows with a model that prepare-and-train or tune-forest saved."""
-    scored = load_model(spark, PipelineModel, model).transform(read_features(spark, test_features))
+def predict_features(read: Inputs, model: str, test_features: str, output: str) -> None:
+    """Predict a feature table's rows with a saved forest.
+
+    One from tune-and-predict fills gaps; those from prepare-and-train and tune-forest refuse them.
+    """
+    scored = load_model(read.spark, PipelineModel, model).transform(read.features(test_features))
     exports.write_predictions(scored, f"{output}/predictions")
 
 
 @command
-def tune_forest(spark: SparkSession, features: str, output: str, grid: str = "quick") -> None:
+def tune_forest(read: Inputs, features: str, output: str, grid: str = "quick") -> None:
     """Search forest settings by five-fold accuracy, and save the refitted winner."""
-    named = {"quick": forests.QUICK_GRID, "full": FULL_GRID}
-    candidates = named.get(grid) or forest_grid(**json.loads(grid))
-    result = forests.tune_forest(read_features(spark, features), candidates)
-    save_model(spark, result.model, f"{output}/model")
-    written = save_csv(candidates_table(spark, result), f"{output}/candidates")
+    result = tuning.tune_forest(read.features(features), _candidates(grid), measure_fit=True)
+    save_model(read.spark, result.model, f"{output}/model")
+    written = save_csv(candidates_table(read.spark, result), f"{output}/candidates")
     _show({"candidates": written.orderBy("mean_accuracy", ascending=False)})
 
 
 @command
-def compare_logistic(spark: SparkSession, train: str, output: str) -> None:
+def tune_and_predict(
+    read: Inputs,
+    train_features: str,
+    test_features: str,
+    output: str,
+    grid: str = "fine",
+    thresholds: int = 255,
+) -> None:
+    """Tune a forest, evaluate the winner on held-out rows, and predict every test row."""
+    features = read.features(train_features), read.features(test_features)
+    candidates = tuning.with_thresholds(_candidates(grid), thresholds)
+    reports = tuning.tune_and_predict(*features, output, candidates).reports
+    _show({name: table for name, table in reports.items() if not name.endswith("curve")})
+
+
+@command
+def compare_logistic(read: Inputs, train: str, output: str) -> None:
     """Compare the plain, interaction and tuned logistic models on one holdout."""
-    comparison = logistic.compare_models(read_passengers(spark, train))
+    comparison = logistic.compare_models(read.passengers(train))
     _show({"comparison": save_csv(comparison, f"{output}/comparison")})
 
 
 @command
-def tune_logistic(spark: SparkSession, train: str, output: str) -> None:
+def tune_logistic(read: Inputs, train: str, output: str) -> None:
     """Search the interaction model's regularisation, and save the refitted winner."""
-    result = logistic.tune_c(read_passengers(spark, train))
-    save_model(spark, result.model, f"{output}/model")
-    candidates = logistic.candidates_table(spark, result)
+    result = logistic.tune_c(read.passengers(train))
+    save_model(read.spark, result.model, f"{output}/model")
+    candidates = logistic.candidates_table(read.spark, result)
     _show({"candidates": save_csv(candidates, f"{output}/candidates")})
 
 
 @command
-def evaluate(spark: SparkSession, score_log: str, passengers: str, output: str) -> None:
+def evaluate(read: Inputs, score_log: str, passengers: str, output: str) -> None:
     """Write the measures and curves of every model in a score log, and rank the models."""
     reports = evaluation.evaluate(
-        read_table(spark, score_log), read_passengers(spark, passengers), output
+        read.table(score_log), read.passengers(passengers), output
     )
     _show({"leaderboard": reports["leaderboard"].orderBy("split_name", "place")})
 
 
 @command
-def export_predictions(spark: SparkSession, score_log: str, passengers: str, output: str) -> None:
+def export_predictions(read: Inputs, score_log: str, passengers: str, output: str) -> None:
     """Write each logged model's latest predictions for the unlabelled passengers."""
-    log, known = read_table(spark, score_log), read_passengers(spark, passengers)
+    log, known = read.table(score_log), read.passengers(passengers)
     scored = evaluation.open_predictions(log, known)
     exports.save_predictions_per_model(scored, f"{output}/predictions")
 
 
 @command
-def ingest(spark: SparkSession, lines: str, output: str) -> None:
+def ingest(read: Inputs, lines: str, output: str) -> None:
     """Parse raw manifest lines into typed passengers, setting bad lines aside."""
-    accepted, rejected = manifests.ingest(read_table(spark, lines), output).values()
+    accepted, rejected = manifests.ingest(read.table(lines), output).values()
     print(f"{accepted.count():,} lines accepted, {rejected.count():,} quarantined")
 
 
 @command
-def merge(spark: SparkSession, passengers: str, updates: str, output: str) -> None:
+def merge(read: Inputs, passengers: str, updates: str, output: str) -> None:
     """Upsert corrections and new bookings into the stored passengers."""
-    merged = merge_updates(read_passengers(spark, passengers), read_table(spark, updates), output)
+    merged = merge_updates(read.passengers(passengers), read.table(updates), output)
     _show({"passengers": merged.groupBy("merge_action").count()})
 
 
 @command
-def refresh(spark: SparkSession, train: str, passengers: str, updates: str, output: str) -> None:
+def refresh(read: Inputs, train: str, passengers: str, updates: str, output: str) -> None:
     """Merge updates, and clean again only the travel groups that they touch."""
-    raw = _read_both(spark, train, passengers)
-    refreshed = refresh_cleaned(*raw, read_table(spark, updates), output)
+    raw = read.both(train, passengers)
+    refreshed = refresh_cleaned(*raw, read.table(updates), output)
     print(f"{refreshed.count():,} records refreshed")
 
 
 @command
-def stream_manifests(
-    spark: SparkSession,
-    lines: str,
-    output: str,
-    every: str | None = None,
-    remember: str | None = None,
-) -> None:
+def stream_manifests(read: Inputs, lines: str, output: str, every: str | None = None) -> None:
     """Parse manifest lines as they arrive, with a tally per file."""
-    feed = read_feed(spark, lines, LINE_SCHEMA)
-    ingest_manifests(feed, output, every, remember).awaitTermination()
+    feed = read.feed(lines, LINE_SCHEMA)
+    ingest_manifests(feed, output, every).awaitTermination()
 
 
 @command
-def stream_records(
-    spark: SparkSession, updates: str, output: str, every: str | None = None
-) -> None:
+def stream_records(read: Inputs, updates: str, output: str, every: str | None = None) -> None:
     """Keep each passenger's current record from the update feed."""
-    feed = read_feed(spark, updates, UPDATE_SCHEMA)
+    feed = read.feed(updates, UPDATE_SCHEMA)
     records.track_records(feed, output, every).awaitTermination()
 
 
 @command
-def stream_groups(spark: SparkSession, updates: str, output: str, every: str | None = None) -> None:
+def stream_groups(read: Inputs, updates: str, output: str, every: str | None = None) -> None:
     """Keep each travel group's size and usual places current."""
-    feed = read_feed(spark, updates, UPDATE_SCHEMA)
+    feed = read.feed(updates, UPDATE_SCHEMA)
     records.track_group_profiles(feed, output, every).awaitTermination()
 
 
 @command
 def stream_fills(
-    spark: SparkSession,
-    updates: str,
-    train: str,
-    output: str,
-    every: str | None = None,
-    remember: str | None = None,
+    read: Inputs, updates: str, train: str, output: str, every: str | None = None
 ) -> None:
     """Fill arriving records with frozen training statistics."""
-    feed, labelled = read_feed(spark, updates, UPDATE_SCHEMA), read_passengers(spark, train)
-    enrichment.fill_updates(feed, labelled, output, every, remember).awaitTermination()
+    feed, labelled = read.feed(updates, UPDATE_SCHEMA), read.passengers(train)
+    enrichment.fill_updates(feed, labelled, output, every).awaitTermination()
 
 
 @command
 def stream_scores(
-    spark: SparkSession,
-    updates: str,
-    train: str,
-    output: str,
-    every: str | None = None,
-    remember: str | None = None,
+    read: Inputs, updates: str, train: str, output: str, every: str | None = None
 ) -> None:
     """Score arriving records with a logistic model trained beforehand."""
-    feed, labelled = read_feed(spark, updates, UPDATE_SCHEMA), read_passengers(spark, train)
-    enrichment.score_updates(feed, labelled, output, every, remember).awaitTermination()
+    feed, labelled = read.feed(updates, UPDATE_SCHEMA), read.passengers(train)
+    enrichment.score_updates(feed, labelled, output, every).awaitTermination()
 
 
 @command
 def stream_violations(
-    spark: SparkSession,
-    updates: str,
-    known_categories: str,
-    output: str,
-    every: str | None = None,
-    remember: str | None = None,
+    read: Inputs, updates: str, known_categories: str, output: str, every: str | None = None
 ) -> None:
     """Count data-quality violations in arriving records, per day."""
-    feed = read_feed(spark, updates, UPDATE_SCHEMA)
-    known = _read_categories(spark, known_categories)
-    monitors.monitor_rules(feed, known, output, every, remember).awaitTermination()
+    feed = read.feed(updates, UPDATE_SCHEMA)
+    known = read.categories(known_categories)
+    monitors.monitor_rules(feed, known, output, every).awaitTermination()
 
 
 @command
 def stream_confusion(
-    spark: SparkSession,
-    score_log: str,
-    passengers: str,
-    output: str,
-    every: str | None = None,
-    remember: str | None = None,
+    read: Inputs, score_log: str, passengers: str, output: str, every: str | None = None
 ) -> None:
     """Track each model's confusion counts per day as its scores are logged."""
-    feed = read_feed(spark, score_log, monitors.SCORE_SCHEMA)
-    labelled = read_passengers(spark, passengers)
-    monitors.monitor_confusion(feed, labelled, output, every, remember).awaitTermination()
+    feed = read.feed(score_log, monitors.SCORE_SCHEMA)
+    labelled = read.passengers(passengers)
+    monitors.monitor_confusion(feed, labelled, output, every).awaitTermination()
 
 
 @command
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
+def query(read: Inputs, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query; with --output, also write its whole result as Parquet."""
-    result = find_query(name)(spark, data_dir)
+    result = find_query(name)(read.spark, data_dir)
     _show({name: save_table(result, f"{output}/{name}") if output else result})
 
 
-def _read_both(spark: SparkSession, first: str, second: str) -> tuple[DataFrame, DataFrame]:
-    return read_passengers(spark, first), read_passengers(spark, second)
-
-
-def _read_categories(spark: SparkSession, path: str) -> DataFrame:
-    return read_input(spark, path, {}, other_type="string")
+def _candidates(grid: str) -> list[ForestSettings]:
+    if grid in _GRIDS:
+        return _GRIDS[grid]
+    spelled = json.loads(grid)
+    grids = spelled if isinstance(spelled, list) else [spelled]
+    return [candidate for choices in grids for candidate in forest_grid(**choices)]
 
 
 def _show(tables: Mapping[str, DataFrame]) -> None:

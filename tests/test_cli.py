@@ -1,5 +1,6 @@
 """Every command runs from paths to files, and failing data ends it with a failure status."""
 
+import re
 from pathlib import Path
 
 import pandas as pd
@@ -100,6 +101,31 @@ def test_failed_checks_end_with_a_failure_status_and_a_report(run, output):
     assert "pass  row_identity" in Path(output, "validation_report.txt").read_text()
 
 
+def test_cells_of_the_wrong_type_are_reported_by_validation_and_refused_elsewhere(
+    run, output, tmp_path, capsys
+):
+    archive = f"{sample_dir('sf0.001')}/archive_passengers.parquet"
+    features = pd.read_parquet(f"{sample_dir('sf0.001')}/archive_test_features.parquet")
+    # The two damaged cells are made up for this test.
+    features = features.assign(vip="0", spa="0.0")
+    features.loc[0, "vip"], features.loc[1, "spa"] = "0.5", "12d"
+    features.to_csv(edited := tmp_path / "edited.csv", index=False)
+
+    assert run("validate", "train-features", train=archive, test_features=edited) == 1
+    report = Path(output, "validation_report.txt").read_text()
+    assert len(re.findall("^  (?:pass|FAIL)  ", report, re.MULTILINE)) == 8
+    assert "test vip: 1 (of" in report.partition("FAIL  ranges")[2]
+    assert report.endswith("test: 1 cells, 0 whole records\n  test spa: 1\n")
+    assert run("publish", "train-features", test_features=edited) == 1
+    assert "error: column vip should be int but holds: 0.5" in capsys.readouterr().err
+
+
+def test_csv_folders_become_typed_tables(run, tidy_csv, output):
+    assert run("load-csv", folders=tidy_csv["train"]) == 0
+    loaded = pd.read_parquet(f"{output}/table-train.csv/rows")
+    assert (len(loaded), loaded.age.dtype) == (len(pd.read_csv(tidy_csv["train"])), float)
+
+
 def test_a_refused_export_gives_its_reason(run, output, capsys):
     assert run("publish", "train-features", "test-features") == 1
     assert "null cells" in capsys.readouterr().err
@@ -131,6 +157,13 @@ def test_a_tuned_forest_predicts_feature_rows(run, output):
     assert set(_predictions(output).transported) == {True, False}
 
 
+def test_tuning_over_two_grids_ends_in_predictions(run, output):
+    grids = '[{"n_trees": [3], "max_depth": [2]}, {"n_trees": [4], "max_depth": [2]}]'
+    assert run("tune-and-predict", "train-features", "test-features", grid=grids, thresholds=9) == 0
+    assert len(pd.read_csv(next(Path(output, "candidates").glob("*.csv")))) == 2
+    assert list(_predictions(output).columns) == ["passenger_id", "transported"]
+
+
 def test_a_query_can_be_run_by_name(run, output):
     assert run("query", name="class_distribution", data_dir=sample_dir("sf0.001")) == 0
     assert pd.read_parquet(f"{output}/class_distribution").n_rows.sum() == 1500

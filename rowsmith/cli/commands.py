@@ -53,7 +53,7 @@ OPTION_HELP = {
     "score_log": "Parquet table or feed of logged scores",
     "statistics": "folder of stored medians and modes",
     "model": "folder of a saved model",
-    "grid": 'quick, nested, fine, full, or one or a list of JSON grids such as {"min_leaf": [1, 4]}',
+    "grid": 'quick, nested, fine, full, JSON such as {"min_leaf": [1, 4]}, or a JSON list of such',
     "thresholds": "how many thresholds of each feature a split tries (default: %(default)s)",
     "max_categories": "fail beyond this many indicator columns (default: %(default)s)",
     "folders": "comma-separated folders of headed CSV files; each becomes a table of its name",

@@ -45,11 +45,12 @@ class Inputs:
     def untrusted_features(
         self, paths: Mapping[str, str]
     ) -> tuple[dict[str, DataFrame], dict[str, ReadingLosses]]:
-        """Read named feature tables for checking, with what was unreadable in those that are CSV."""
+        """Read named feature tables for checking, with what was unreadable in any CSV."""
         features, losses = {}, {}
         for name, path in paths.items():
             if is_csv(self.spark, path):
-                features[name], losses[name] = read_untrusted_features(self.spark, path, self.missing)
+                read = read_untrusted_features(self.spark, path, self.missing)
+                features[name], losses[name] = read
             else:
                 features[name] = self.table(path)
         return features, losses

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The spellings that a slug stands for alone: a capitalised word, a number, a range or an open range.
+# The spellings that a slug stands for alone: a capitalised word, a number or a range.
 _PLAIN_CATEGORY = r"[A-Z][a-z]*|[0-9]+(-[0-9]+|\+)?"
 _DIGEST_SUFFIX = "__[0-9a-f]{8}"
 
@@ -62,7 +62,7 @@ def category_suffix(category: object, always_digest: bool = False) -> str:
 
 
 def category_behind(suffix: str) -> str:
-    """Recover a one-word category from its :func:`category_suffix`; other suffixes stay as they are."""
+    """Recover a one-word category from its :func:`category_suffix`; any other suffix stays."""
     word = re.sub(f"{_DIGEST_SUFFIX}$", "", suffix)
     guesses = (word.capitalize(), word, word.upper())
     return next((guess for guess in guesses if category_suffix(guess) == suffix), suffix)

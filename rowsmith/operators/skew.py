@@ -48,7 +48,7 @@ class HotKeys:
         self._hot = F.broadcast(counts.where(is_hot).drop("_rows"))
 
     def settle(self) -> bool:
-        """Find the hot keys now, rather than in every plan that uses them; tell if there are any."""
+        """Find the hot keys now, and not in every plan that uses them; tell if there are any."""
         found = self._hot.toArrow()
         self._hot = F.broadcast(self._hot.sparkSession.createDataFrame(found, self._hot.schema))
         return found.num_rows > 0

@@ -17,7 +17,8 @@ from rowsmith.sources.csv_types import infer_types, with_types
 from rowsmith.sources.tables import save_each, save_table
 
 _COLUMNS = "folder string, column_name string, column_type string"
-_MEASURES = {"n_rows": "bigint", "null_count": "bigint", "distinct_values": "bigint", "total": "double"}
+_COUNTS = ("n_rows", "null_count", "distinct_values")
+_MEASURES = dict.fromkeys(_COUNTS, "bigint") | {"total": "double"}
 
 
 def load_folders(
@@ -74,4 +75,5 @@ def _describe(typed: DataFrame, folder: str, headers: Mapping[str, str]) -> Data
     )
     listed = [(n, folder, headers[name], kind) for n, (name, kind) in enumerate(typed.dtypes)]
     columns = small_table(typed.sparkSession, listed, f"place int, {_COLUMNS}")
-    return columns.join(F.broadcast(measured), "place", "left").drop("place").fillna(0, [*_MEASURES])
+    described = columns.join(F.broadcast(measured), "place", "left")
+    return described.drop("place").fillna(0, list(_MEASURES))

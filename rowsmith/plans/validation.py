@@ -128,7 +128,7 @@ def validate(
         "Training labels": [f"{as_text(r[LABEL])}: {r.n_rows:,} ({r.pct}%)" for r in labels],
     }
     if losses:
-        overview["Unreadable"] = [line for each in losses.items() for line in _describe_losses(*each)]
+        overview["Unreadable"] = list(chain(*map(_describe_losses, losses, losses.values())))
     report = ValidationReport(datetime.now(UTC), overview, list(chain(*findings)))
     write_csv(small_table(spark, report.findings, _FINDING_SCHEMA), f"{output}/validation_findings")
     write_text(spark, f"{output}/validation_report.txt", report.text())

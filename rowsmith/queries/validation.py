@@ -37,10 +37,11 @@ def validate_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all eight checks on hand-edited CSV exports, counting cells of the wrong type."""
     raw, files = tables(spark, data_dir, "archive_passengers", "csv_files")
     wanted = [f"{dataset}_features" for dataset in (TRAIN, TEST)]
-    folders = unpack_files(files.where(F.col("folder").isin(wanted)), scratch_folder(spark, "files"))
+    exports = files.where(F.col("folder").isin(wanted))
+    folders = unpack_files(exports, scratch_folder(spark, "files"))
     if absent := [name for name in wanted if name not in folders]:
         raise DataError(f"there are no files in {' and '.join(absent)}")
-    readings = (partial(read_untrusted_features, spark, folders[name], rename=str) for name in wanted)
+    readings = (partial(read_untrusted_features, spark, folders[n], rename=str) for n in wanted)
     features, losses = zip(*run_together(spark, *readings), strict=True)
     delivered = checks.delivery(*separate_by_label(raw, LABEL), *features)
     output = scratch_folder(spark, "validation")

@@ -1,8 +1,8 @@
 """Reading any tool's headed CSV files as text cells, with many tasks sharing each large file.
 
 A line break ends a record unless it lies inside quotes, which only the lines before it can tell. So
-the files are read as lines, the lines with an odd number of quotes are counted across the splits, and
-only the lines of records that span several are brought together. Spark's parser does the rest.
+the files are read as lines, the lines with an odd number of quotes are counted across the splits,
+and only the lines of records that span several are brought together. Spark's parser does the rest.
 """
 
 import csv
@@ -70,11 +70,12 @@ def read_cells(
     options = DIALECT | {"lineSep": "\n", "nullValue": UNUSED_NULL_SPELLING}
     parsed = F.from_csv("record", ", ".join(f"_{n} string" for n in range(widest)), options)
     columns = dict(zip(distinct_names(names), names, strict=True))
+    in_place = (F.get("fields", F.col("places")[number]) for number in range(len(names)))
     cells = (
         judged.where(F.isnull("reason"))
         .select("places", parsed.alias("fields"))
         .select("places", F.array("fields.*").alias("fields"))
-        .select(*(null_if_in(F.get("fields", F.col("places")[n]), missing) for n in range(len(names))))
+        .select(*(null_if_in(field, missing) for field in in_place))
         .toDF(*columns)
     )
     rejected = judged.where(F.isnotnull("reason")).select("file", "line_no", "reason", "record")

@@ -50,7 +50,8 @@ def infer_types(
     def misfits(text: Column) -> Column:
         """Set one bit for each type that a value rules out."""
         is_padded = F.lit(False) if arithmetic else text.rlike(r"\A0[0-9]")
-        bits = ((p(text).isNull() | is_padded).cast("int") * 2**n for n, p in enumerate(parsers.values()))
+        unfit = (parse(text).isNull() | is_padded for parse in parsers.values())
+        bits = (each.cast("int") * 2**number for number, each in enumerate(unfit))
         return F.when(text.isNotNull(), sum(bits)).otherwise(1 if arithmetic else None)
 
     def first_fitting(ruled_out: int | None) -> str:

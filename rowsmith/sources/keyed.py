@@ -106,11 +106,8 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """List the folders that new reads no longer need, for a retention policy to remove."""
         live = self._live()
-        return [
-            self._folder(run)
-            for run in self._runs()
-            if run not in live and any(new.first <= run.first <= run.last <= new.last for new in live)
-        ]
+        last = live[-1].last if live else -1
+        return [self._folder(run) for run in self._runs() if run.last <= last and run not in live]
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(column(self._clustered_by)), F.lit(BUCKETS))
@@ -126,7 +123,8 @@ class KeyedTable:
         """Cover all complete upserts with the fewest complete folders, oldest first."""
         live: list[_Run] = []
         for run in sorted(self._runs(), key=lambda run: (run.first, -run.last)):
-            if (not live or run.first > live[-1].last) and is_complete(self._spark, self._folder(run)):
+            is_uncovered = not live or run.first > live[-1].last
+            if is_uncovered and is_complete(self._spark, self._folder(run)):
                 live.append(run)
         return live
 

@@ -9,7 +9,7 @@ MAX_FOLDERS_AND_ENDINGS = 10_000
 
 
 def unpack_files(files: DataFrame, target: str) -> dict[str, str]:
-    """Write each ``content`` unchanged as a file, and map each ``folder`` to its path in ``target``.
+    """Write each ``content`` unchanged as a file under ``target``; map each ``folder`` to its path.
 
     The paths of a folder's files sort like their ``file_id``. An empty content gives no file.
 

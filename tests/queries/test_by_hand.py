@@ -125,7 +125,8 @@ def test_check_known_values(run):
 
 
 def test_check_derived_features(run):
-    assert rows(run("check_derived_features").where("dataset = 'train'"), "feature", "violations") == [
+    of_train = run("check_derived_features").where("dataset = 'train'")
+    assert rows(of_train, "feature", "violations") == [
         ("age_group", 1),
         ("has_spent", 2),
         ("is_alone", 0),

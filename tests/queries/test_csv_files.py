@@ -26,7 +26,8 @@ TYPES = {
 def _folders(data_dir):
     """Read each folder's files into lists of texts by column."""
     headers, records = defaultdict(dict), defaultdict(list)
-    for file in pd.read_parquet(f"{data_dir}/csv_files.parquet").sort_values("file_id").itertuples():
+    files = pd.read_parquet(f"{data_dir}/csv_files.parquet").sort_values("file_id")
+    for file in files.itertuples():
         header, *rest = filter(None, csv.reader(io.StringIO(file.content, newline="")))
         headers[file.folder] |= dict.fromkeys(header)
         records[file.folder] += [dict(zip(header, r)) for r in rest if len(r) <= len(header)]

@@ -84,7 +84,11 @@ def recorded_plans(monkeypatch, spark: SparkSession) -> Iterator[list[str]]:
     plans, kind = [], type(spark.range(0))
 
     def recording(action):
-        return lambda df: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or action(df)
+        def act(df: DataFrame):
+            plans.append(df._jdf.queryExecution().sparkPlan().toString())
+            return action(df)
+
+        return act
 
     with monkeypatch.context() as patch:
         patch.setattr(kind, "write", property(recording(kind.write.fget)))

@@ -1,4 +1,4 @@
-"""Aligning two texts along a chain of matches, to find how far a passage reaches and how it differs."""
+"""Aligning two texts along a chain of matches, to find a passage's ends and its edits."""
 
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -9,7 +9,7 @@ from rowsmith.llm.chaining import Match
 
 
 class Passage(NamedTuple):
-    """Words ``x`` to ``x_end`` of a text are ``y`` to ``y_end`` of its source, but for ``edits``."""
+    """Words ``x`` to ``x_end`` of a text are ``y`` to ``y_end`` of its source, with ``edits``."""
 
     x: int
     x_end: int

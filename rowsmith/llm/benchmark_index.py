@@ -1,8 +1,8 @@
 """A BM25 index of test questions, built in shards of a checked size.
 
 Terms are pairs of neighbouring words, folded to lower-case letters and digits: a copied question
-keeps nearly all of them, while a text that is merely on the same subject shares few. A long question
-is indexed as several entries, so that each fits into one passage of a training text.
+keeps nearly all of them, while a text that is merely on the same subject shares few. A long
+question is indexed as several entries, so that each fits into one passage of a training text.
 """
 
 import math

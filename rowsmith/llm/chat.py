@@ -1,9 +1,9 @@
 """Turning logged conversations with tool use into canonical training transcripts.
 
-Logs hold results in the order in which tools happened to finish, calls in any order, and JSON in any
-spelling. Here calls and results are hash-joined by their id, calls are sorted so that each follows
-those whose results it uses, every result moves behind its call, and arguments are checked against the
-tools' schemas. Nothing is dropped: what is wrong with a message is listed beside it.
+Logs hold results in the order in which tools happened to finish, calls in any order, and JSON in
+any spelling. Here calls and results are hash-joined by their id, calls are sorted so that each
+follows those whose results it uses, every result moves behind its call, and arguments are checked
+against the tools' schemas. Nothing is dropped: what is wrong with a message is listed beside it.
 
 All steps work on single messages or on call ids, so one conversation may be as long as the table.
 Everything runs in the JVM.

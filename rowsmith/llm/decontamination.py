@@ -16,7 +16,6 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowsmith.functions.names import column
 from rowsmith.llm.benchmark_index import ENTRY_TERMS, FULL_SCORE, TERM_WORDS, Shard, index_shards

@@ -156,10 +156,10 @@ def _merged(parts: Column) -> Column:
             group = F.slice(entries, start + 1, F.coalesce(end, F.size(entries)) - start)
             return entries[start].withField("copies", total(group["copies"]))
 
-        return let(
-            F.filter(F.transform(entries, lambda _, place: place), opens_group),
-            lambda starts: F.transform(starts, lambda start, n: summary(start, F.get(starts, n + 1))),
-        )
+        def summaries(starts: Column) -> Column:
+            return F.transform(starts, lambda start, n: summary(start, F.get(starts, n + 1)))
+
+        return let(F.filter(F.transform(entries, lambda _, place: place), opens_group), summaries)
 
     # The JVM sorts structs by a natural merge sort, which finds the runs and merges them.
     return let(F.sort_array(F.flatten(parts)), collapse)

@@ -129,4 +129,5 @@ def _of_members(value: Column, schema: Mapping, path: str) -> Iterator[Column]:
         prefix = F.lit(f"additionalProperties:{path}.")
         yield F.transform(F.map_keys(others), lambda name: F.concat(prefix, name))
     elif rule is not True:
-        yield F.flatten(F.transform(F.map_values(others), lambda x: violations(x, rule, f"{path}.*")))
+        values = F.map_values(others)
+        yield F.flatten(F.transform(values, lambda x: violations(x, rule, f"{path}.*")))

@@ -1,4 +1,4 @@
-"""One-permutation MinHash (Li, Owen and Zhang, 2012) with optimal densification (Shrivastava, 2017).
+"""One-permutation MinHash with optimal densification (Shrivastava, 2017).
 
 Each shingle is hashed once. The range of the hash is cut into bins, and a set's signature is its
 least hash in every bin. An empty bin borrows from the first filled one on a random path of its own,

@@ -1,8 +1,8 @@
 """Information-theoretic sanitisation of personal data (Sánchez and Batet, 2016).
 
 Removing an e-mail address helps little if the words around it occur nowhere else than beside that
-address. So the direct identifiers that patterns find are taken as protected entities, and the corpus
-itself says how much each term gives away about them:
+address. So the direct identifiers that patterns find are taken as protected entities, and the
+corpus itself says how much each term gives away about them:
 
     information of an entity   IC(e)     = log(documents / documents with e)
     disclosure by a term       PMI(e; t) = IC(e) + log(documents with t near e / documents with t)
@@ -127,7 +127,8 @@ def _context(found: Column, width: int) -> Column:
     """Join the text on both sides of a match, without the words that the width cuts in two."""
 
     def leading(side: Column) -> Column:
-        whole_words = F.regexp_extract(F.substring(side, 1, width + 1), rf"(?s)\A.*[^{_TERM_SIGNS}]", 0)
+        head = F.substring(side, 1, width + 1)
+        whole_words = F.regexp_extract(head, rf"(?s)\A.*[^{_TERM_SIGNS}]", 0)
         return F.when(F.length(side) <= width, side).otherwise(whole_words)
 
     before = F.reverse(leading(F.reverse(F.right(found["before"], F.lit(width + 1)))))
@@ -139,8 +140,9 @@ def _mentions(texts: DataFrame, settings: DisclosureSettings) -> DataFrame:
 
     def of_kind(rank: int, kind: IdentifierKind) -> Column:
         searched = F.when(F.col("text").contains(kind.clue), F.col("text")).otherwise("")
+        matches = occurrences(searched, kind.pattern)
         return F.transform(
-            F.filter(occurrences(searched, kind.pattern), lambda found: kind.accepts(found["match"])),
+            F.filter(matches, lambda found: kind.accepts(found["match"])),
             lambda found: F.struct(
                 F.lit(rank).alias("rank"),
                 _span(kind.name, found, F.lit(f"[{kind.name.upper()}]")).alias("span"),

@@ -1,12 +1,12 @@
 """Removing passages that an earlier document has too, word for word or nearly.
 
-1. Seeds are short runs of words, thinned out to minimizers. Each is joined with its first occurrence
-   in the corpus alone, so a passage in n documents costs n - 1 comparisons.
+1. Seeds are short runs of words, thinned out to minimizers. Each is joined with its first
+   occurrence in the corpus alone, so a passage in n documents costs n - 1 comparisons.
 2. The seeds that a document shares with one source are chained in order, with a cost for gaps.
-3. The words around each chain are fetched and aligned, which gives the passage's ends and its edits.
-4. A passage pieced together from several earlier texts has its seeds spread over them, and may form
-   no chain with another copy of itself. So the steps are repeated for what is left of such stretches,
-   with every run of the least passage length as a seed.
+3. The words around each chain are fetched and aligned, which gives the passage's ends and edits.
+4. A passage pieced together from several earlier texts has its seeds spread over them, and may
+   form no chain with another copy of itself. So the steps are repeated for what is left of such
+   stretches, with every run of the least passage length as a seed.
 
 Afterwards no run of that length is left untouched in two documents. Seeds meet their first
 occurrences, and chains their sources, in joins of stored tables, which adaptive execution splits.
@@ -147,7 +147,7 @@ def _sparse_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _shared_seeds(seeds: DataFrame, store: Store) -> DataFrame:
-    """Keep the seeds that several documents have, each with its ``source_id`` and ``source_place``."""
+    """Keep the seeds that several documents have, with ``source_id`` and ``source_place``."""
     with temporary_tables(seeds.sparkSession) as for_now:
         seeds = for_now(seeds, "seeds")
         shared = (
@@ -257,7 +257,8 @@ def _dense_seeds(
             for start, end in covered.reshape(-1, 2):
                 is_covered[start:end] = True
             has_hole = holds_any(~holds_any(is_shared, window), seeds_per_run - window + 1)
-            is_open = holds_any(is_later, seeds_per_run) & ~has_hole & ~holds_any(is_covered, length)
+            is_settled = has_hole | holds_any(is_covered, length)
+            is_open = holds_any(is_later, seeds_per_run) & ~is_settled
             if is_open.any():
                 seeds = window_hashes(mix(words.astype(np.uint64)), length)
                 yield doc_id, np.flatnonzero(is_open), seeds[is_open].view(np.int64)

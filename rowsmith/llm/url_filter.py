@@ -57,7 +57,7 @@ DEFAULT_VOCABULARY = Vocabulary(
     strict=("casino", "casinos", "cialis", "hentai", "porn", "porno", "viagra", "warez", "xxx"),
     soft={
         **dict.fromkeys(("bets", "betting", "escorts", "jackpot", "keygen", "pills", "spam"), 1.5),
-        **dict.fromkeys(("adult", "bet", "nude", "payday", "poker", "replica", "sex", "slots"), 1.0),
+        **dict.fromkeys(("adult", "bet", "nude", "payday", "poker", "replica", "sex", "slots"), 1),
         **dict.fromkeys(("bonus", "buy", "cash", "cheap", "farm", "free", "loans", "win"), 0.5),
     },
 )

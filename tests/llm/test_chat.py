@@ -13,7 +13,8 @@ from rowsmith.llm.tool_calls import in_dependency_order, parse_calls
 from tests.llm.texts import with_clashing_columns
 from tests.support import rows
 
-MESSAGES = "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string"
+PLAIN_MESSAGES = "conv_id long, turn long, role string, text string"
+MESSAGES = f"{PLAIN_MESSAGES}, tool_calls string, tool_call_id string"
 TOOLS = {
     "any": {},
     "add": {"type": "object", "properties": {"a": {"type": "integer"}}, "required": ["a"]},
@@ -52,7 +53,7 @@ LOG = [
     _says(1, 3, "assistant", "It is 5."),
     _answers(1, 4, 'fir"st', "2"),
     _answers(2, 0, "early"),
-    _asks(2, 1, _call("early"), _call("lost", x={"$ref": "late"}, y={"$ref": "never"}), _call(None)),
+    _asks(2, 1, _call("early"), _call("lost", x={"$ref": "late"}, y={"$ref": "none"}), _call(None)),
     _asks(2, 2, _call("late", "add", a="one"), _call("early", "nothing")),
     _answers(2, 3, "late"),
     _answers(2, 4, "late"),
@@ -92,8 +93,10 @@ def test_calls_and_results_come_in_dependency_order_as_canonical_json(written):
 
 
 def test_every_fault_is_listed_beside_its_message(linked):
-    assert [row[1:] for row in rows(linked.where("conv_id = 2"), "position", "turn", "problems")] == [
-        (1, ["lost:forward_reference", "lost:missing_result", "lost:unknown_reference", "missing_id"]),
+    found = rows(linked.where("conv_id = 2"), "position", "turn", "problems")
+    of_lost = ["lost:forward_reference", "lost:missing_result", "lost:unknown_reference"]
+    assert [row[1:] for row in found] == [
+        (1, [*of_lost, "missing_id"]),
         (0, ["result_before_call"]),
         (2, ["early:duplicate_id", "early:unknown_tool", "late:type:$.a"]),
         (3, []),
@@ -113,23 +116,28 @@ def test_tied_turns_all_stay_and_a_null_turn_comes_last(written):
 
 def test_a_long_conversation_goes_on_in_parts(written):
     assert sorted(written) == [(1, 0), (2, 0), (3, 0), (4, 0), (4, 1), (4, 2)]
-    said = [m["content"] for part in range(3) for m in json.loads(written[4, part].json)["messages"]]
+    parts = (json.loads(written[4, part].json)["messages"] for part in range(3))
+    said = [message["content"] for messages in parts for message in messages]
     assert said == [str(turn) for turn in range(250)]
 
 
 def test_an_empty_log_needs_neither_tool_columns_nor_tools(table):
-    plain = table("conv_id long, turn long, role string, text string", [])
+    plain = table(PLAIN_MESSAGES, [])
     assert rows(transcripts(link_tool_calls(plain, {}))) == []
 
 
 def test_random_graphs_of_calls_are_sorted_or_found_cyclic(table):
     rng = random.Random(4)
-    graphs = [{n: rng.sample("abcdefgh", rng.choice([0, 0, 1, 2])) for n in "abcdef"} for _ in range(80)]
+    graphs = [
+        {name: rng.sample("abcdefgh", rng.choice([0, 0, 1, 2])) for name in "abcdef"}
+        for _ in range(80)
+    ]
     spelled = (
         json.dumps([_call(n, x=[{"$ref": need} for need in needs]) for n, needs in graph.items()])
         for graph in graphs
     )
-    ordered = table("c string", zip(spelled)).select(in_dependency_order(parse_calls(F.col("c"), TOOLS)))
+    sorting = in_dependency_order(parse_calls(F.col("calls"), TOOLS))
+    ordered = table("calls string", zip(spelled)).select(sorting)
     for graph, (calls,) in zip(graphs, ordered.collect(), strict=True):
         order = [call.call_id for call in calls]
         assert sorted(order) == list(graph)

@@ -92,7 +92,7 @@ def test_components_agree_across_many_tasks(spark, table):
     edges = [*zip(path, path[1:]), *((999, node) for node in spokes), (7000, 7000), (801, 800)]
     with temporary_tables(spark) as store:
         found = connected_components(table("a long, b long", edges), store, edges_per_task=50)
-        assert rows(found) == sorted((n, root) for n, root in components(edges).items() if n != root)
+        assert rows(found) == sorted(pair for pair in components(edges).items() if len({*pair}) > 1)
 
 
 def test_rows_are_numbered_across_ranges(spark):

@@ -40,8 +40,9 @@ def test_a_deep_tree_of_narrow_slices_can_keep_the_largest_id(table):
 def test_equal_digests_are_merged_only_if_their_witnesses_agree(table):
     # No SHA-256 collision is known, so this one is made up.
     digest = bytes(range(32))
-    entries = [(digest, 5, 1, 30, 0), (digest, 5, 1, 20, 3), (digest, 5, 2, 10, 2), (digest, 6, 1, 0, 1)]
-    merged = merge_tree(table("digest binary, size int, checksum long, rank long, node int", entries), 2, 8)
+    entries = [(5, 1, 30, 0), (5, 1, 20, 3), (5, 2, 10, 2), (6, 1, 0, 1)]
+    schema = "digest binary, size int, checksum long, rank long, node int"
+    merged = merge_tree(table(schema, [(digest, *entry) for entry in entries]), 2, 8)
     assert rows(merged, "rank", "copies") == [(0, 1), (10, 1), (20, 2)]
     assert not re.search("Python|Arrow", physical_plan(merged))
 

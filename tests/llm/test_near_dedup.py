@@ -28,7 +28,8 @@ def _texts():
         texts += [" ".join(words), " ".join(words[:kept])]
     long = prose.text(60_000)
     texts += [long, prose.edited(long, 50), long[:200_000] + " " + prose.text(30_000)]
-    texts += [None, None, "", " \n", "One two", "one\tTWO ", "two one", "É", "é", "a a a a a a", "a a a a"]
+    texts += [None, None, "", " \n", "One two", "one\tTWO ", "two one"]
+    texts += ["É", "é", "a a a a a a", "a a a a"]
     prose.random.shuffle(texts)
     return dict(enumerate(texts, -5))
 
@@ -37,7 +38,8 @@ def test_groups_are_those_of_all_pairs(odd_corpus):
     texts = _texts()
     groups = brute_force.near_copy_groups(texts, 4)
     assert rows(find_near_copies(odd_corpus(texts), MinHashSettings(shingle_words=4))) == [
-        (n, len(brute_force.shingles(text, 4)), groups[n], groups[n] == n) for n, text in texts.items()
+        (n, len(brute_force.shingles(text, 4)), groups[n], groups[n] == n)
+        for n, text in texts.items()
     ]
 
 
@@ -49,17 +51,21 @@ def test_a_crowded_bucket_loses_no_link_and_compares_few_pairs(spark, table, mon
 
     families = [boilerplate + own(40) for _ in range(12)]
     sets = [boilerplate + own(30) for _ in range(400)]
-    sets += [base + own(n % 14) for size, base in enumerate(families) for n in range(2 + size * size // 2)]
+    for number, base in enumerate(families):
+        sets += [base + own(member % 14) for member in range(2 + number * number // 2)]
     schema = "doc_id long, buckets array<long>, collisions long, size long, shingles array<long>"
     candidates = table(schema, [(n, [7], 1, len(each), each) for n, each in enumerate(sets)])
 
     compared, confirm = [], near_dedup._confirmed
-    monkeypatch.setattr(near_dedup, "_confirmed", lambda *a: compared.append(a[0].count()) or confirm(*a))
+    monkeypatch.setattr(
+        near_dedup, "_confirmed", lambda *a: compared.append(a[0].count()) or confirm(*a)
+    )
     with temporary_tables(spark) as store:
         found = rows(near_dedup.link_bucket_members(store(candidates, "candidates"), 0.8, store))
     sets = [set(each) for each in sets]
     pairs = list(combinations(range(len(sets)), 2))
-    roots = brute_force.components([(a, b) for a, b in pairs if brute_force.similar(sets[a], sets[b])])
+    links = [(a, b) for a, b in pairs if brute_force.similar(sets[a], sets[b])]
+    roots = brute_force.components(links)
     assert found == sorted((node, root) for node, root in roots.items() if node != root)
     assert sum(compared) < len(pairs) / 10
 

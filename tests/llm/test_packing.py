@@ -15,6 +15,7 @@ from tests.llm.texts import Prose
 from tests.support import rows
 
 AWKWARD = (*"aZ9'.,é\u0301Σİ🚀 \t\n\v\f\r\xa0\x85\x1c\u2028", "'ll", "the", "<|endoftext|>")
+AWKWARD_TEXT = st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join)
 TEXTS = {n: Prose(n).text(n * n) for n in range(1, 25)} | {30: None, 31: "", 32: "word " * 70_000}
 
 
@@ -35,7 +36,7 @@ def sequences(odd_corpus, path):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.none() | st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), max_size=5))
+@given(st.lists(st.none() | AWKWARD_TEXT, max_size=5))
 def test_remembering_words_changes_no_id(encoders, texts):
     encoder, tokenizer = encoders
     found = [row.tolist() for row in encoder.encode(pa.array(texts, pa.string()))]

@@ -51,7 +51,8 @@ def test_unusable_labels_and_the_layout_change_nothing(docs, table, model):
 def test_every_row_gets_a_score_and_a_long_text_is_read_to_its_end(table, model):
     long = _good(20_000)
     texts = [(1, None), (1, None), (2, ""), (None, " \n"), (3, long), (4, f"{long} {TEXTS[0]}")]
-    blank, *empty, whole, spoiled = (s for _, s, _ in rows(score_quality(table(DOCUMENTS, texts), model)))
+    scored = rows(score_quality(table(DOCUMENTS, texts), model))
+    blank, *empty, whole, spoiled = (score for _, score, _ in scored)
     assert empty == [blank] * 3 and 0 < blank < 1
     assert spoiled < whole and whole > 0.5
 
@@ -95,7 +96,8 @@ def test_no_small_step_improves_on_the_solver():
     x = rng.normal(size=(60, 4))
     signs = np.sign(x[:, 0] - x[:, 1] + rng.normal(size=60) + 0.5)
     settings = TrainingSettings(cost=0.7, tolerance=1e-9, max_epochs=20_000)
-    weights, bias = quality.dual_coordinate_descent([(np.arange(4), r) for r in x], signs, 4, settings)
+    examples = [(np.arange(4), values) for values in x]
+    weights, bias = quality.dual_coordinate_descent(examples, signs, 4, settings)
 
     def objective(point):
         losses = np.maximum(0, 1 - signs * (x @ point[:-1] + point[-1]))

@@ -14,7 +14,8 @@ from tests.llm.texts import by_id
 from tests.support import rows
 
 PIECES = (
-    *("a@b.cd", "x.y+z@m-1.example.org", "@", "10.0.0.255", "1.2.3.256", "0001.2.3.4", "+49 30 1234567"),
+    *("a@b.cd", "x.y+z@m-1.example.org", "@"),
+    *("10.0.0.255", "1.2.3.256", "0001.2.3.4", "+49 30 1234567"),
     *("4111111111111111", "4111 1111-1111 1111", "4111111111111112", "+1 (555) 010-0199", "+12"),
     *"..-- \n+19é🚀_a",
 )
@@ -81,7 +82,8 @@ def test_other_documents_are_left_alone(story):
 @pytest.mark.parametrize(("max_disclosure", "hidden"), [(0.87, True), (0.89, False)])
 def test_a_term_is_hidden_also_where_the_entity_is_not_named(odd_corpus, max_disclosure, hidden):
     # The address holds log2(64 / 2) = 5 bits, of which the term tells 5 + log2(2 / 3), or 88%.
-    texts = {1: "a@b.cd quaxton", 2: "quaxton a@b.cd", 3: "Quaxton"} | dict.fromkeys(range(4, 65), "a b cd")
+    texts = {1: "a@b.cd quaxton", 2: "quaxton a@b.cd", 3: "Quaxton"}
+    texts |= dict.fromkeys(range(4, 65), "a b cd")
     found = by_id(sanitize(odd_corpus(texts), DisclosureSettings(max_disclosure=max_disclosure)))
     assert found[3].text == ("[REDACTED]" if hidden else "Quaxton")
 

@@ -86,7 +86,8 @@ def test_in_a_patchwork_every_passage_is_real_and_no_long_repeat_is_left(table):
         for _ in range(5):
             source = words[prose.random.randrange(doc_id + 1)]
             start = prose.random.randrange(len(source))
-            words[doc_id] += source[start : start + prose.random.randrange(30)] + prose.words(doc_id % 3)
+            copied = source[start : start + prose.random.randrange(30)]
+            words[doc_id] += copied + prose.words(doc_id % 3)
     docs = table(DOCUMENTS, [(n, " ".join(each)) for n, each in words.items()])
     found = find_repeated_passages(docs, PassageSettings(min_words=20, seed_words=4, seed_window=5))
 
@@ -110,7 +111,8 @@ def test_no_documents_have_no_passages(no_documents):
 @pytest.mark.parametrize("seed", range(30))
 def test_the_first_chain_is_the_best_of_all(seed):
     rng, cost = random.Random(seed), 0.125
-    matches = sorted({Match(rng.randrange(90), rng.randrange(90), rng.randint(1, 9)) for _ in range(40)})
+    drawn = (Match(rng.randrange(90), rng.randrange(90), rng.randint(1, 9)) for _ in range(40))
+    matches = sorted(set(drawn))
 
     def step(one, other):
         gaps = (other.x - one.x_end, other.y - one.y_end)
@@ -120,17 +122,19 @@ def test_the_first_chain_is_the_best_of_all(seed):
     for match in matches:
         best[match] = match.length + max([0, *(best[one] + step(one, match) for one in best)])
     first, *others = collinear_chains(matches, cost)
-    assert sum(m.length for m in first) + sum(step(*p) for p in pairwise(first)) == max(best.values())
+    score = sum(match.length for match in first) + sum(step(*pair) for pair in pairwise(first))
+    assert score == max(best.values())
     assert sorted(match for chain in (first, *others) for match in chain) == matches
 
 
 def test_anchors_fuse_on_a_diagonal_and_thin_out_in_a_stutter():
-    assert fuse_anchors([0, 5, 30, 33], [10, 15, 40, 90], 4, 6) == [(0, 10, 9), (30, 40, 4), (33, 90, 4)]
+    fused = fuse_anchors([0, 5, 30, 33], [10, 15, 40, 90], 4, 6)
+    assert fused == [(0, 10, 9), (30, 40, 4), (33, 90, 4)]
     assert fuse_anchors(range(10), [0] * 10, 4, 6) == [(0, 0, 4), (4, 0, 4), (8, 0, 4), (9, 0, 4)]
 
 
 @settings(max_examples=300)
-@given(st.lists(st.integers(0, 2), max_size=9), st.lists(st.integers(0, 2), max_size=9), st.integers(0, 5))
+@given(*[st.lists(st.integers(0, 2), max_size=9)] * 2, st.integers(0, 5))
 def test_edit_distances_are_exact_up_to_their_limit(one, other, limit):
     found = edit_distance(np.array(one), np.array(other), limit)
     assert min(found, limit + 1) == min(levenshtein(one, other), limit + 1)

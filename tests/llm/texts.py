@@ -36,7 +36,7 @@ class Prose:
 
 
 def with_odd_rows(texts: dict[int, str | None]) -> list[tuple]:
-    """List rows that mean just these documents: also a copied row, a rival and one without an id."""
+    """List rows that mean just these documents, with a copy, a rival and one without an id."""
     first = next(doc_id for doc_id, text in texts.items() if text)
     return [*texts.items(), (first, texts[first]), (first, None), (None, texts[first])]
 

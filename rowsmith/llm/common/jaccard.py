@@ -36,3 +36,8 @@ class JaccardThreshold:
     @staticmethod
     def _quotient(dividend: Column, divisor: int) -> Column:
         return F.call_function("div", dividend, F.lit(divisor)).cast("int")
+
+
+def differing_at_least(parity: Column, other: Column, words: int) -> Column:
+    """Bound the elements that only one of two sets has, by bitmaps in which each flips a bit."""
+    return sum(F.bit_count(parity[word].bitwiseXOR(other[word])) for word in range(words))

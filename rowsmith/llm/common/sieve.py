@@ -10,6 +10,11 @@ from rowsmith.runtime.sizing import fits_broadcast
 SIEVE_WORDS = 2**20
 
 
+def bit_for(hashed: Column) -> Column:
+    """Give the 64-bit word whose one set bit the low six bits of a hash choose."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+
+
 class Sieve:
     """A bitmap of fixed size with one bit set for each key of a table.
 
@@ -32,11 +37,7 @@ class Sieve:
 
     def _place(self) -> tuple[Column, Column]:
         hashed = F.xxhash64(column(self._key).cast(self._key_type))
-        shift = hashed.bitwiseAND(63).cast("int")
-        return (
-            F.shiftright(hashed, 6).bitwiseAND(SIEVE_WORDS - 1),
-            F.call_function("shiftleft", F.lit(1).cast("long"), shift),
-        )
+        return F.shiftright(hashed, 6).bitwiseAND(SIEVE_WORDS - 1), bit_for(hashed)
 
     def _sift(self, rows: DataFrame, how: str) -> DataFrame:
         number, bits = (unused_name(name, rows.columns) for name in ("sieve_word", "sieve_bits"))
@@ -45,6 +46,15 @@ class Sieve:
         return rows.join(F.broadcast(self._words.toDF(number, bits)), is_set, how)
 
 
+def roughly_matching(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Keep the rows that have a partner in a stored table, and at most an eighth of the others.
+
+    No row is shuffled while the sieve alone is that fine.
+    """
+    passed = Sieve(lookup, key).passed(rows)
+    return passed if lookup.count() <= 8 * SIEVE_WORDS else passed.join(lookup, [key], "left_semi")
+
+
 def sieved_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join with a stored table of any size, shuffling only the rows that may find a partner.
 

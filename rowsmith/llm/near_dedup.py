@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.common.components import connected_components
 from rowsmith.llm.common.corpus import Corpus
-from rowsmith.llm.common.jaccard import JaccardThreshold
-from rowsmith.llm.common.sieve import sieved_join
+from rowsmith.llm.common.jaccard import JaccardThreshold, differing_at_least
+from rowsmith.llm.common.sieve import bit_for, sieved_join
 from rowsmith.llm.common.words import small_batches
 from rowsmith.llm.minhash import OnePermutationHasher, shingle_sets
 from rowsmith.runtime.scratch import Store, materialize, temporary_tables
@@ -31,6 +31,8 @@ from rowsmith.runtime.workers import map_batches
 
 # Each round of an open bucket has about this many times the hubs of the round before.
 _HUB_GROWTH = 32
+# The 64-bit words of the bitmap in which each shingle of a set flips one bit.
+_PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -84,22 +86,31 @@ def link_bucket_members(candidates: DataFrame, threshold: float, store: Store) -
     ``shingles``.
     """
     alike = JaccardThreshold(threshold)
-    members = candidates.select("doc_id", "size", "collisions", F.explode("buckets").alias("bucket"))
+    bucket = F.explode("buckets").alias("bucket")
+    members = candidates.select("doc_id", "collisions", bucket)
     most_central = F.max_by("doc_id", F.struct("collisions", F.bitwise_not("doc_id")))
     hubs = store(members.groupBy("bucket").agg(most_central.alias("hub_id")), "hubs")
     spokes = store(members.join(hubs, "bucket").where("doc_id != hub_id"), "spokes")
     components = connected_components(store(_confirmed(spokes, candidates, alike), "links"), store)
 
-    waiting, hubs_per_bucket = spokes, 1
-    while not (members := _in_open_buckets(waiting, components, store)).isEmpty():
+    members = _in_components(spokes, components)
+    open_buckets = store(_spanning(members, "bucket"), "open-buckets")
+    if open_buckets.isEmpty():
+        return components
+    undecided = store(
+        members.join(open_buckets, "bucket")
+        .groupBy("doc_id")
+        .agg(F.min("component").alias("component"), F.collect_list("bucket").alias("buckets"))
+        .join(candidates.select("doc_id", "size", "shingles"), "doc_id"),
+        "undecided",
+    )
+    members, hubs_per_bucket = _hopeful(undecided, alike, store), _HUB_GROWTH
+    while not (buckets := store(_still_open(members), "open-buckets")).isEmpty():
+        members = store(_with_hubs(members, buckets, hubs_per_bucket, alike), "members")
+        links = store(_confirmed(_stars(members, alike), undecided, alike), "links")
+        components = connected_components(components.union(links), store)
+        members = _in_components(members.where(~F.col("is_hub")).drop("is_hub"), components)
         hubs_per_bucket *= _HUB_GROWTH
-        members = _with_hubs(_hopeful(members, candidates, alike, store), hubs_per_bucket, alike, store)
-        if members.isEmpty():
-            break
-        links = store(_confirmed(_stars(members, alike), candidates, alike), "links")
-        if not links.isEmpty():
-            components = connected_components(components.union(links), store)
-        waiting = members.where(~F.col("is_hub"))
     return components
 
 
@@ -197,46 +208,34 @@ def _spanning(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(mixed.alias("mixed")).where("mixed").select(key)
 
 
-def _in_open_buckets(waiting: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    members = waiting.join(components.toDF("doc_id", "root"), "doc_id", "left").select(
-        "bucket", "doc_id", "size", F.coalesce("root", "doc_id").alias("component")
-    )
-    open_buckets = store(_spanning(members, "bucket"), "open-buckets")
-    if open_buckets.isEmpty():
-        return members.limit(0)
-    return store(members.join(open_buckets, "bucket"), "open-members")
+def _in_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    joined = members.join(components.toDF("doc_id", "root"), "doc_id", "left")
+    return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _hopeful(
-    members: DataFrame, candidates: DataFrame, alike: JaccardThreshold, store: Store
-) -> DataFrame:
-    """Bound each member's overlap with any other component by ``shared``; drop hopeless ones.
+def _hopeful(undecided: DataFrame, alike: JaccardThreshold, store: Store) -> DataFrame:
+    """List the bucket members that have enough shingles in common with other components.
 
-    This is what spares documents that only have boilerplate in common from being compared.
+    ``shared`` is the number of those and ``parity`` their bitmap. This is what spares documents
+    that only have boilerplate in common from being compared.
     """
-    shingles = (
-        members.select("doc_id", "component")
-        .distinct()
-        .join(candidates, "doc_id")
-        .select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    )
-    shared = (
+    shingles = undecided.select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    word, bit = F.pmod(F.shiftright("shingle", 6), F.lit(_PARITY_WORDS)), bit_for(F.col("shingle"))
+    flips = (F.when(word == number, bit).otherwise(0) for number in range(_PARITY_WORDS))
+    parity = F.array(*map(F.bit_xor, flips))
+    hopeful = (
         shingles.join(store(_spanning(shingles, "shingle"), "crossing-shingles"), "shingle")
         .groupBy("doc_id")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.count("*").alias("shared"), parity.alias("parity"))
+        .join(undecided.drop("shingles"), "doc_id")
+        .where(F.col("shared") >= alike.least_overlap(F.col("size")))
     )
-    enough = F.col("shared") >= alike.least_overlap(F.col("size"))
-    return store(members.join(shared, "doc_id").where(enough), "hopeful-members")
-
+    return store(hopeful, "hopeful").withColumn("bucket", F.explode("buckets")).drop("buckets")
 
-def _with_hubs(
-    members: DataFrame, hubs_per_bucket: int, alike: JaccardThreshold, store: Store
-) -> DataFrame:
-    """Draw hubs from outside each bucket's largest component, which needs no more links within.
 
-    A member that could not even be like the bucket's smallest set leaves the bucket.
-    """
-    buckets = (
+def _still_open(members: DataFrame) -> DataFrame:
+    """Describe the buckets that have ``outsiders`` beside their ``largest`` component."""
+    return (
         members.groupBy("bucket", "component")
         .agg(F.count("*").alias("members"), F.min("size").alias("size"))
         .groupBy("bucket")
@@ -247,25 +246,38 @@ def _with_hubs(
         )
         .where(F.col("outsiders") > 0)
     )
+
+
+def _with_hubs(
+    members: DataFrame, buckets: DataFrame, hubs_per_bucket: int, alike: JaccardThreshold
+) -> DataFrame:
+    """Draw hubs from each bucket's outsiders, as its largest component needs no links within.
+
+    A member that could not even be like the bucket's smallest set leaves the bucket.
+    """
     # A document draws the same lot in all its buckets, so that their stars mostly coincide.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
     drawn = lot * F.col("outsiders") < float(hubs_per_bucket)
-    return store(
-        members.join(store(buckets, "bucket-sizes"), "bucket")
+    is_hub = drawn & (F.col("component") != F.col("largest"))
+    return (
+        members.join(buckets, "bucket")
         .where(alike.reached(F.col("shared"), F.col("size"), F.col("least_size")))
-        .select(*members.columns, (drawn & (F.col("component") != F.col("largest"))).alias("is_hub")),
-        "members",
+        .select(*members.columns, is_hub.alias("is_hub"))
     )
 
 
 def _stars(members: DataFrame, alike: JaccardThreshold) -> DataFrame:
+    """Pair each hub with those members of other components that could be like it."""
     hubs = members.where("is_hub").select(
-        "bucket", F.struct("doc_id", "size", "component", "shared").alias("hub")
+        "bucket", F.struct("doc_id", "size", "component", "shared", "parity").alias("hub")
     )
+    differing = differing_at_least(F.col("parity"), F.col("hub.parity"), _PARITY_WORDS)
+    balanced = F.shiftright(F.col("shared") + F.col("hub.shared") - differing, 1)
+    most_common = F.least("shared", "hub.shared", balanced)
     return (
         members.join(hubs, "bucket")
         .where(F.col("component") != F.col("hub.component"))
         .where(~F.col("is_hub") | (F.col("doc_id") > F.col("hub.doc_id")))
-        .where(alike.reached(F.least("shared", "hub.shared"), F.col("size"), F.col("hub.size")))
+        .where(alike.reached(most_common, F.col("size"), F.col("hub.size")))
         .select("doc_id", F.col("hub.doc_id").alias("hub_id"))
     )

@@ -31,6 +31,10 @@ class Words:
         codes = Ragged(encoded.indices.to_numpy(), bounds_of(pieces.value_lengths().to_numpy()))
         return cls(encoded.dictionary, codes)._without_empty()
 
+    def lowered(self) -> Self:
+        """Put all words in lower case."""
+        return type(self)(pc.utf8_lower(self.vocabulary), self.codes)
+
     def folded(self, keep_symbols: bool = False) -> Self:
         """Reduce words to their lower-case letters and digits.
 
@@ -41,11 +45,14 @@ class Words:
             bare = pc.if_else(pc.equal(bare, ""), self.vocabulary, bare)
         return type(self)(bare, self.codes)._without_empty()
 
-    def hashes(self) -> Ragged:
-        """Give each word a 64-bit hash of its spelling, which is the same in every batch."""
+    def spelling_hashes(self) -> np.ndarray:
+        """Give each entry of the vocabulary a 64-bit hash, which is the same in every batch."""
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return self.codes.holding(hashed[self.codes.values])
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+    def hashes(self) -> Ragged:
+        """Give each word the hash of its spelling."""
+        return self.codes.holding(self.spelling_hashes()[self.codes.values])
 
     def _without_empty(self) -> Self:
         spelled = pc.binary_length(self.vocabulary).to_numpy() > 0
@@ -68,3 +75,4 @@ def small_batches(
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()

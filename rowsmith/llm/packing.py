@@ -23,7 +23,7 @@ from rowsmith.runtime.workers import WorkerValue, map_batches
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 # Every batch is compared with all remembered words, so batches are larger here than elsewhere.
-_BATCH_BYTES = 6 * 2**20
+_BATCH_BYTES = 4 * 2**20
 
 
 def cut_pieces(
@@ -52,8 +52,9 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
-            ends = Ragged(np.full(len(batch), end_id), np.arange(len(batch) + 1))
-            tokens = encoder.get().encode(batch["text"]).followed_by(ends)
+            ids = encoder.get().encode(batch["text"])
+            ended = np.insert(ids.values, ids.bounds[1:], end_id)
+            tokens = Ragged(ended, bounds_of(ids.lengths() + 1))
             yield _decompose(batch["doc_id"], tokens, max_length)
 
     return map_batches(Corpus(docs, id_col, text_col).texts, cut, _PIECES)
@@ -98,15 +99,12 @@ def _decompose(doc_ids: pa.Array, tokens: Ragged, max_length: int) -> pa.RecordB
     lengths = np.repeat(np.tile(sizes, len(tokens)), counts.ravel())
     owners = np.repeat(np.arange(len(tokens)), counts.sum(axis=1))
     bounds = bounds_of(lengths)
-    buffers = [(4 * bounds).astype(np.int32), tokens.values.astype("<u4")]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "start": bounds[:-1] - tokens.bounds[owners],
             "length": lengths,
             "doc_tokens": totals[owners],
-            "token_ids": pa.Array.from_buffers(
-                pa.binary(), len(lengths), [None, *map(pa.py_buffer, buffers)]
-            ),
+            "token_ids": Ragged(tokens.values.astype("<u4"), bounds).to_binary(),
         }
     )

@@ -151,7 +151,7 @@ def ngram_indicators(texts: pa.Array) -> Ragged:
     shapes = words.vocabulary
     for pattern, sign in _SHAPE_RULES:
         shapes = pc.replace_substring_regex(shapes, pattern, sign)
-    spelled = Words(pc.utf8_lower(words.vocabulary), words.codes).hashes()
+    spelled = words.lowered().hashes()
     shaped = Words(shapes, words.codes).hashes()
     shaped = shaped.holding(shaped.values + _echoes(spelled))
     families = ((spelled, _WORD_NGRAMS), (shaped, _SHAPE_NGRAMS))
@@ -207,7 +207,8 @@ def _echoes(words: Ragged) -> np.ndarray:
     """Give how many words ago each word was last said, if that is very few, or else 0."""
     echoes, positions = np.zeros(len(words.values), np.uint64), words.positions()
     for distance in range(_ECHO_REACH, 0, -1):
-        echoes[(words.values == np.roll(words.values, distance)) & (positions >= distance)] = distance
+        repeats = words.values == np.roll(words.values, distance)
+        echoes[repeats & (positions >= distance)] = distance
     return echoes
 
 

@@ -1,5 +1,6 @@
 """Encoding batches of texts with a ``tokenizers`` vocabulary."""
 
+import os
 from itertools import chain
 
 import numpy as np
@@ -24,6 +25,8 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str, max_remembered: int = 1_500_000):
+        # A task has one core, on which the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -1,8 +1,9 @@
 """Handing data over: feature tables behind a quality gate, datasets, and prediction files."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from rowsmith.operators.metrics import PREDICTED
 from rowsmith.operators.profile import table_size
 from rowsmith.operators.reshape import separate_by_label
 from rowsmith.plans.passengers import DATASET, FREE_TEXT, ID, LABEL, TEST, TRAIN, stack_datasets
+from rowsmith.runtime.actions import run_together
 from rowsmith.sources.csv_files import read_csv, save_csv, write_csv
 from rowsmith.sources.tables import save_each, save_table
 
@@ -48,12 +50,16 @@ def columns_line_up(train: DataFrame, test: DataFrame) -> bool:
 
 
 def publish_features(
-    train: DataFrame, test: DataFrame, output: str, **reports: DataFrame
+    train: DataFrame,
+    test: DataFrame,
+    output: str,
+    alongside: Callable[[], None] = lambda: None,
+    **reports: DataFrame,
 ) -> Export:
     """Write ``train_features``, ``test_features`` and any reports as CSV, if both tables are sound.
 
     They must hold no nulls and their columns must line up. This is checked before anything is
-    written, so a refusal leaves earlier output as it was.
+    written, so a refusal leaves earlier output as it was. ``alongside`` runs during the writing.
     """
     measured = stack_datasets(table_size(train), table_size(test))
     sizes = {row[DATASET]: row for row in measured.collect()}
@@ -65,7 +71,9 @@ def publish_features(
         _log.warning("nothing published to %s: %s", output, "; ".join(reasons))
         return Export(sizes, aligned, reasons, published={})
     tables = {f"{TRAIN}_features": train, f"{TEST}_features": test, **reports}
-    return Export(sizes, aligned, reasons, published=save_each(save_csv, tables, output))
+    writing = partial(save_each, save_csv, tables, output)
+    published, _ = run_together(train.sparkSession, writing, alongside)
+    return Export(sizes, aligned, reasons, published)
 
 
 def save_datasets(

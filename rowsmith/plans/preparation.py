@@ -44,12 +44,12 @@ def prepare_features(
     would remain, which happens when train has no value at all for some column, or if there
     would be more than ``max_categories`` indicators.
     """
-    in_train = F.col(DATASET) == TRAIN
-    with temporary_tables(train.sparkSession) as store:
+    spark, in_train = train.sparkSession, F.col(DATASET) == TRAIN
+    with temporary_tables(spark) as store:
         cleaned, statistics = clean_datasets(train, test, store)
         derived = derive_features(cleaned).select(DATASET, *PLAIN_TYPES, *ENCODED)
         encoder = CategoryEncoder(ENCODED, maxCategories=max_categories).fit(derived)
-        encoded = encoder.transform(derived)
+        encoded, fitted = encoder.transform(derived), PipelineModel([statistics, encoder])
         reports = {
             "spending_correlation": spending_correlations(derived.where(in_train)),
             "side_rates": label_rates_by_side(derived.where(in_train)),
@@ -58,10 +58,10 @@ def prepare_features(
             encoded.where(in_train).drop(DATASET),
             encoded.where(~in_train).drop(DATASET, LABEL),
             output,
+            lambda: save_model(spark, fitted, f"{output}/preparation"),
             **reports,
         )
     export.raise_on_refusal()
-    save_model(train.sparkSession, PipelineModel([statistics, encoder]), f"{output}/preparation")
     return PreparedFeatures(
         train=export.features(TRAIN),
         test=export.features(TEST),

@@ -8,6 +8,7 @@ from rowsmith.operators.groups import with_group_context
 from rowsmith.operators.running import running_totals
 from rowsmith.operators.splits import with_folds
 from rowsmith.runtime.actions import cached
+from tests.support import lose_executor
 
 
 @pytest.fixture
@@ -17,14 +18,6 @@ def shuffled(spark):
     return spark.range(6000).selectExpr(*columns).repartition(5)
 
 
-def _lose_executor(spark):
-    """Forget all shuffle output and cached blocks, as Spark does when their executor dies."""
-    env = spark._jvm.org.apache.spark.SparkEnv.get()
-    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
-    for rdd_id in list(spark._jsc.getPersistentRDDs()):
-        env.blockManager().master().removeRdd(rdd_id, True)
-
-
 @pytest.mark.parametrize(
     "operator",
     [
@@ -37,12 +30,12 @@ def _lose_executor(spark):
 def test_a_result_can_be_read_again(spark, shuffled, operator):
     result = operator(shuffled)
     before = sorted(result.collect())
-    _lose_executor(spark)
+    lose_executor(spark)
     assert sorted(result.collect()) == before
 
 
 def test_training_rows_return_in_the_order_that_the_bootstrap_relies_on(spark, shuffled):
     with cached(training_rows(shuffled, ["team"], "label", partitions=4)) as arranged:
         before = arranged.collect()
-        _lose_executor(spark)
+        lose_executor(spark)
         assert arranged.collect() == before

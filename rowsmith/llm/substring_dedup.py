@@ -25,7 +25,7 @@ from rowsmith.llm.alignment import Aligner
 from rowsmith.llm.chaining import Match, collinear_chains, fuse_anchors
 from rowsmith.llm.common.corpus import Corpus
 from rowsmith.llm.common.ragged import Ragged, mix, window_hashes
-from rowsmith.llm.common.sieve import sieved_join
+from rowsmith.llm.common.sieve import roughly_matching, sieved_join
 from rowsmith.llm.common.words import Words, small_batches
 from rowsmith.llm.seeds import holds_any, minimizers
 from rowsmith.runtime.scratch import Store, materialize, temporary_tables
@@ -117,7 +117,7 @@ def _passages(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         hits = _shared_seeds(_sparse_seeds(texts, settings), store)
         # A chain needs two hits in the document and in its source.
         involved = store(hits.groupBy("doc_id").count().where(F.col("count") > 1), "involved")
-        wordings = store(_wordings(sieved_join(texts, involved, "doc_id", "left_semi")), "wordings")
+        wordings = store(_wordings(roughly_matching(texts, involved, "doc_id")), "wordings")
         found = store(_aligned(hits, settings.seed_words, wordings, settings), "passages")
 
         further_hits = _shared_seeds(_dense_seeds(wordings, hits, found, settings), store)

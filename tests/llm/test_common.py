@@ -86,6 +86,13 @@ def test_a_sieve_stops_nearly_all_rows_without_a_partner(spark):
     assert 1000 <= passed < 1020
 
 
+@pytest.mark.parametrize("keys", [30, 300])
+def test_a_rough_match_loses_no_row_and_keeps_few_others(spark, keys, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 4)
+    kept = rows(sieve.roughly_matching(spark.range(4000), spark.range(keys), "id"))
+    assert kept[:keys] == list(zip(range(keys))) and len(kept) <= keys + 500
+
+
 def test_components_agree_across_many_tasks(spark, table):
     shuffled = random.Random(1).sample(range(-50, 150), 200)
     path, spokes = shuffled[:40], shuffled[40:140]

@@ -22,6 +22,7 @@ from rowsmith.llm.common.arrays import let, running
 from rowsmith.llm.common.corpus import Corpus
 from rowsmith.llm.common.sieve import sieved_join
 from rowsmith.llm.identifiers import BASE_KINDS, IdentifierKind, occurrences
+from rowsmith.operators.skew import lookup_join
 from rowsmith.runtime.scratch import Store, materialize, temporary_tables
 
 TERM_KIND = "term"
@@ -179,7 +180,7 @@ def _telling_terms(
     entities = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     entities = store(entities.where(F.col("with_entity") >= settings.min_documents), "entities")
     pairs = store(
-        contexts.join(entities, "entity")
+        lookup_join(contexts, entities, ["entity"])
         .withColumn("term", F.explode("near"))
         .groupBy("entity", "with_entity", "term")
         .agg(F.sum("copies").alias("together"))
@@ -194,7 +195,7 @@ def _telling_terms(
     information = F.log2(F.lit(texts.count()) / F.col("with_entity"))
     disclosure = information + F.log2(F.col("together") / F.col("count"))
     telling = store(
-        pairs.join(frequencies, "term")
+        lookup_join(pairs, frequencies, ["term"])
         .where((information > 0) & (disclosure >= settings.max_disclosure * information))
         .select("term")
         .distinct(),

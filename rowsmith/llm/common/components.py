@@ -21,7 +21,7 @@ def connected_components(
 
     The result has the columns ``node`` and ``root``, and no row for a root itself.
 
-    Edges are dealt evenly to tasks, also those of one busy node, and each task contracts its share
+    Edges are dealt evenly to tasks, also those of one busy node, and each task collapses its share
     into stars. A node that then has several roots links them to each other, and every node skips
     to its root's root, which halves long paths. This repeats until the stars agree.
     """
@@ -29,7 +29,7 @@ def connected_components(
     while True:
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
         shares = edges.repartition(tasks)
-        stars = store(map_batches(shares, _contract, "node long, root long"), "stars")
+        stars = store(map_batches(shares, _collapse, "node long, root long"), "stars")
         if tasks == 1:
             return stars
         least = store(
@@ -56,7 +56,7 @@ def connected_components(
         )
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's edges by one from each node to the least node that they connect it with."""
     parts = [np.stack([ends.to_numpy() for ends in batch.columns]) for batch in batches]
     if not parts:

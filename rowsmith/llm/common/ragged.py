@@ -7,7 +7,6 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -61,17 +60,6 @@ class Ragged:
         """View an Arrow array of lists of numbers, none of them null."""
         return cls(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
 
-    @classmethod
-    def from_binary(cls, blobs: pa.Array, kind: np.dtype) -> Self:
-        """View the rows that :meth:`to_binary` packed."""
-        blobs = blobs.cast(pa.large_binary())
-        _, offsets, data = blobs.buffers()
-        bounds = bounds_of(pc.binary_length(blobs).to_numpy()) // np.dtype(kind).itemsize
-        if bounds[-1] == 0:
-            return cls(np.empty(0, kind), bounds)
-        start = np.frombuffer(offsets, np.int64, blobs.offset + 1)[-1]
-        return cls(np.frombuffer(data, kind, bounds[-1], start), bounds)
-
     def to_binary(self) -> pa.Array:
         """Give each row's bytes as one value, which Spark moves much faster than an array."""
         offsets = pa.array(self.bounds * self.values.itemsize, pa.int32()).buffers()[1]

@@ -5,6 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowsmith.llm.common.arrays import total
+
 
 class JaccardThreshold:
     """What follows from ``intersection size / union size >= threshold``."""
@@ -16,14 +18,13 @@ class JaccardThreshold:
 
     def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Tell whether sets of these sizes with this many common elements are similar."""
-        overlap = overlap.cast("long")
-        return overlap * self._whole >= (size - overlap + other_size) * self._part
+        sizes = size.cast("long") + other_size
+        return overlap.cast("long") * (self._whole + self._part) >= sizes * self._part
 
     def similar(self, elements: Column, others: Column) -> Column:
         """Tell whether two arrays without repeats are similar."""
-        overlap = F.size(F.array_intersect(elements, others)).cast("long")
-        sizes = F.size(elements).cast("long") + F.size(others)
-        return overlap * (self._whole + self._part) >= sizes * self._part
+        overlap = F.size(F.array_intersect(elements, others))
+        return self.reached(overlap, F.size(elements), F.size(others))
 
     def least_overlap(self, size: Column) -> Column:
         """Give the fewest elements that a set of this size shares with any similar set."""
@@ -38,6 +39,7 @@ class JaccardThreshold:
         return F.call_function("div", dividend, F.lit(divisor)).cast("int")
 
 
-def differing_at_least(parity: Column, other: Column, words: int) -> Column:
+def differing_at_least(parity: Column, other: Column) -> Column:
     """Bound the elements that only one of two sets has, by bitmaps in which each flips a bit."""
-    return sum(F.bit_count(parity[word].bitwiseXOR(other[word])) for word in range(words))
+    # Spelled out word by word, this makes a join's method too long for the JVM to compile.
+    return total(F.zip_with(parity, other, lambda own, theirs: F.bit_count(own.bitwiseXOR(theirs))))

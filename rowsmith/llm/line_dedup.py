@@ -1,18 +1,15 @@
-"""Removing lines that resemble an earlier line, by an exact set-similarity join (Xiao and others, 2008).
+"""Removing lines that resemble an earlier one, by an exact similarity join (Xiao and others, 2008).
 
-A line is the set of its tokens, written in one order for the whole corpus: the rarest first. Two
-similar lines differ in few tokens, so they must have something in common near their beginnings:
-
-* **Prefix filter.** Only the beginning of each line is indexed. In a large corpus even rare words
-  fill thousands of lines, so the keys are pairs of neighbours in that order. One differing token
-  spoils one pair, which bounds how late the first common pair can come.
+* **Prefix filter.** Tokens are ordered by their rarity in the whole corpus, and only the beginning
+  of each line is indexed; see :mod:`rowsmith.llm.line_prefixes`.
 * **Length and positional filter.** Lines that meet under a key are candidates only if their sizes,
   and the numbers of tokens before and after the key, leave room for enough common tokens.
-* **Verification** compares the tokens themselves.
+* **Verification** compares their whole sets of tokens.
 
-A line goes as soon as one earlier line matches. So it is first tried against the earliest line of each
-of its keys, and only if those all fail against the others. Copies of a line never enter the join. No
-match is missed, and everything runs in the JVM.
+Copies of a line never enter the join. A line goes as soon as one earlier line matches, so under a
+crowded key it is tried against the earliest line alone. Only if nothing has matched it by then is
+it tried against the others, and of those only the ones that a bitmap of their tokens does not rule
+out. No match is missed, and everything runs in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,17 +17,15 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.common.arrays import let
 from rowsmith.llm.common.corpus import Corpus
-from rowsmith.llm.common.jaccard import JaccardThreshold
-from rowsmith.llm.common.sieve import sieved_join
+from rowsmith.llm.common.jaccard import JaccardThreshold, differing_at_least
+from rowsmith.llm.common.sieve import bit_for, roughly_matching, sieved_join
+from rowsmith.llm.line_prefixes import commonness, could_match, met_before, prefixes, token_hashes
 from rowsmith.runtime.scratch import Store, materialize, temporary_tables
 
-# Tokens are counted in a table of fixed size, by the low bits of their hash. Any order of tokens
-# gives the same result, so tokens that share a slot cost time at worst.
-_SLOTS = 2**22
-_PAGE = 32
-# A token's rank is its commonness above this many bits of its hash.
-_HASH_BITS = 56
-_LINE = ["doc_id", "line_no"]
+# A key with more lines than this is crowded.
+_FEW_LINES = 8
+# The 64-bit words of the bitmap in which each token of a line flips one bit.
+_PARITY_WORDS = 8
 
 
 def find_repeated_lines(
@@ -65,7 +60,7 @@ def remove_repeated_lines(
         .agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines")),
         "removed-lines",
     )
-    removed = F.coalesce("removed_lines", F.array())
+    split, removed = F.split("text", "\n"), F.coalesce("removed_lines", F.array())
 
     def remainder(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -73,8 +68,8 @@ def remove_repeated_lines(
 
     return sieved_join(texts, removals, "doc_id", "left").select(
         "doc_id",
-        let(F.split("text", "\n"), remainder).alias("text"),
-        F.size(F.split("text", "\n")).alias("n_lines"),
+        F.when(F.size(removed) > 0, let(split, remainder)).otherwise(F.col("text")).alias("text"),
+        F.size(split).alias("n_lines"),
         removed.alias("removed_lines"),
     )
 
@@ -83,157 +78,104 @@ def _repeated(texts: DataFrame, threshold: float) -> DataFrame:
     if threshold <= 0.5:
         raise ValueError("below a similarity of one half, lines need not share a pair of tokens")
     alike = JaccardThreshold(threshold)
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"[^ \t\r]"))
+    lines = (
+        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        .where(F.trim("text", F.lit(" \t\r")) != "")
+        .select(F.struct("doc_id", "line_no").alias("line"), "text")
+    )
     with temporary_tables(texts.sparkSession) as store:
         copies = _copies(lines, store)
-        postings = _shared_prefixes(lines, copies, alike, store)
-
-        openers = postings.where(_line_of("this") != _line_of("first"))
-        tried = openers.where(_fits(F.col("this"), F.col("first"), alike)).select("this", "first")
-        matched = _verified(tried, lines, alike, store)
-
-        still_open = openers.withColumn("later", _line_of("this")).join(matched, "later", "left_anti")
-        others = openers.select("key", F.col("this").alias("other"))
-        tried = (
-            still_open.join(others, "key")
-            .where(_line_of("other") < _line_of("this"))
-            .where(_fits(F.col("this"), F.col("other"), alike))
-            .select("this", "other")
-        )
-        pairs = copies.union(matched).union(_verified(tried, lines, alike, store))
-        named = pairs.select("later.*", "earlier.*").toDF(*_LINE, "match_doc_id", "match_line_no")
+        postings = _shared_postings(lines, copies, alike, store)
+        is_crowded = F.col("lines") > _FEW_LINES
+        few, crowded = postings.where(~is_crowded), postings.where(is_crowded)
+
+        earliest = crowded.groupBy("key").agg(F.min(F.struct("line", "posting")).alias("first"))
+        earliest = store(earliest.select("key", "first.*"), "earliest")
+        tried = _meetings(few, few, alike).where(~met_before(F.col("posting"), F.col("other")))
+        pairs = _pairs(tried.union(_meetings(crowded, earliest, alike)), store)
+
+        wanted = pairs.select("line").union(pairs.select("earlier")).union(crowded.select("line"))
+        fetched = roughly_matching(lines, store(wanted.distinct(), "wanted"), "line")
+        tokens = store(fetched.select("line", token_hashes(F.col("text")).alias("tokens")), "sets")
+        matched = _verified(pairs, tokens, alike, store)
+        pairs = _further_pairs(crowded, matched, tokens, alike, store)
+        further = _verified(pairs, tokens, alike, store)
+
+        found = copies.union(matched).union(further).select("line.*", "earlier.*")
+        named = found.toDF("doc_id", "line_no", "match_doc_id", "match_line_no")
         return materialize(named, "repeated-lines")
 
 
-def _words(line: Column) -> Column:
-    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.split(F.lower(spaced), " ")
-
-
-def _tokens(line: Column) -> Column:
-    return F.array_remove(F.array_distinct(_words(line)), "")
-
-
-def _line_of(posting: str) -> Column:
-    return F.struct(*(F.col(posting)[name].alias(name) for name in _LINE))
-
-
 def _copies(lines: DataFrame, store: Store) -> DataFrame:
-    """Pair each ``later`` line with the ``earlier`` one that first had its very text."""
-    digests = store(
-        lines.select(F.struct(*_LINE).alias("later"), F.unhex(F.md5("line")).alias("digest")),
-        "line-digests",
-    )
+    """Pair each ``line`` with the ``earlier`` one that first had its very text."""
+    digests = store(lines.select("line", F.unhex(F.md5("text")).alias("digest")), "line-digests")
     repeated = (
         digests.groupBy("digest")
-        .agg(F.min("later").alias("earlier"), F.count("*").alias("copies"))
+        .agg(F.min("line").alias("earlier"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     pairs = sieved_join(digests, store(repeated, "copied-lines"), "digest")
-    return store(pairs.where("later != earlier").select("later", "earlier"), "copies")
+    return store(pairs.where("line != earlier").select("line", "earlier"), "copies")
 
 
-def _slot(hashed: Column) -> Column:
-    return hashed.bitwiseAND(_SLOTS - 1).cast("int")
+def _shared_postings(
+    lines: DataFrame, copies: DataFrame, alike: JaccardThreshold, store: Store
+) -> DataFrame:
+    """Keep the postings whose key has several ``lines``, unless they are two of unlike sizes."""
+    with temporary_tables(lines.sparkSession) as for_now:
+        originals = sieved_join(lines, copies, "line", "left_anti")
+        postings = for_now(prefixes(originals, commonness(lines, for_now), alike), "prefixes")
+        count, least, most = F.count("*"), F.min("posting.size"), F.max("posting.size")
+        is_shared = (count > 2) | ((count == 2) & alike.reached(least, least, most))
+        keys = postings.groupBy("key").agg(F.when(is_shared, count).alias("lines")).dropna()
+        return store(sieved_join(postings, for_now(keys, "shared-keys"), "key"), "postings")
 
 
-def _commonness(lines: DataFrame, store: Store) -> Column:
-    """Count all tokens, and give one array with a byte per slot: 0 for once, more for more often."""
-    on_page = (F.col("slot") % _PAGE == place for place in range(_PAGE))
-    pages = (
-        lines.select(F.explode(_words(F.col("line"))).alias("token"))
-        .groupBy(_slot(F.xxhash64("token")).alias("slot"))
-        .agg(F.least(F.ceil(3 * F.log2(F.count("*"))), F.lit(127)).cast("byte").alias("level"))
-        .groupBy(F.floor(F.col("slot") / _PAGE).alias("id"))
-        .agg(F.array(*(F.max(F.when(here, F.col("level"))) for here in on_page)).alias("page"))
-    )
-    page = F.coalesce("page", F.array_repeat(F.lit(None).cast("byte"), _PAGE)).alias("page")
-    table = (
-        lines.sparkSession.range(_SLOTS // _PAGE)
-        .join(pages, "id", "left")
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("id", page)))["page"]).alias("levels"))
+def _meetings(postings: DataFrame, others: DataFrame, alike: JaccardThreshold) -> DataFrame:
+    """Join postings with those of ``earlier`` lines that pass the length and positional filter."""
+    named = ("key", "line", "posting")
+    return (
+        postings.select(*named)
+        .join(others.select(*named).toDF("key", "earlier", "other"), "key")
+        .where(F.col("earlier") < F.col("line"))
+        .where(could_match(F.col("posting"), F.col("other"), alike))
     )
-    return store(table, "commonness").scalar()
-
 
-def _ranked(lines: DataFrame, commonness: Column) -> DataFrame:
-    """Give each line's tokens as ``ranks``, in ascending order and so the rarest first."""
 
-    def rank(hashed: Column, levels: Column) -> Column:
-        level = F.shiftleft(levels[_slot(hashed)].cast("long"), _HASH_BITS)
-        return level.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
+def _pairs(meetings: DataFrame, store: Store) -> DataFrame:
+    return store(meetings.select("line", "earlier").distinct(), "pairs")
 
-    hashes = F.transform(_tokens(F.col("line")), lambda token: F.xxhash64(token))
-    ranks = let(F.col("levels"), lambda levels: F.transform(hashes, lambda x: rank(x, levels)))
-    # A lambda cannot name a subquery. The optimiser folds this column away, so no row holds it.
-    return lines.withColumn("levels", commonness).select(*_LINE, F.sort_array(ranks).alias("ranks"))
 
+def _further_pairs(
+    crowded: DataFrame, matched: DataFrame, tokens: DataFrame, alike: JaccardThreshold, store: Store
+) -> DataFrame:
+    """Pair the unmatched lines of crowded keys with all that their bitmaps leave possible."""
 
-def _prefixes(ranked: DataFrame, alike: JaccardThreshold) -> DataFrame:
-    """Give each line's ``key``s, with its ``size`` and the tokens ``before`` and ``onward``.
+    def flipped(word: int) -> Column:
+        own = F.filter("tokens", lambda x: F.pmod(F.shiftright(x, 6), F.lit(_PARITY_WORDS)) == word)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(bit_for(x)))
 
-    Suppose that this line has a tokens which a similar line lacks, and that one has b. Up to their
-    first common pair of neighbours, every common token is followed by a differing one. So at most
-    a + b common tokens and a others come before the pair. Tokens that the corpus has only once are
-    among the a, but stand first and part no pair; they are skipped, and shorten the prefix.
-    """
-    ranks, size, unique = F.col("ranks"), F.col("size"), F.col("unique")
-    overlap = alike.least_overlap(size)
-    own, foreign = size - overlap - unique, alike.largest_union(overlap) - size
-    prefix = F.slice(ranks, unique + 1, F.when(own >= 0, 2 * own + foreign + 1).otherwise(0))
-    seen_once = F.filter(ranks, lambda rank: rank < 2 << _HASH_BITS)
-    place = unique + F.col("before")
-    return (
-        ranked.withColumns({"size": F.size(ranks), "unique": F.size(seen_once)})
-        .select("*", F.posexplode(prefix).alias("before", "rank"))
-        .select(
-            # The last token's pair is that token alone.
-            F.xxhash64("rank", F.get(ranks, place + 1)).alias("key"),
-            *_LINE,
-            "size",
-            "before",
-            (size - place).alias("onward"),
-        )
+    bitmaps = roughly_matching(tokens, crowded, "line").select(
+        "line", F.array(*map(flipped, range(_PARITY_WORDS))).alias("parity")
     )
+    with_parity = F.col("posting").withField("parity", F.col("parity")).alias("posting")
+    described = store(crowded.join(bitmaps, "line").select("key", "line", with_parity), "crowded")
 
+    one, other = F.col("posting"), F.col("other")
+    differing = differing_at_least(one["parity"], other["parity"])
+    most_common = F.shiftright(one["size"] + other["size"] - differing, 1)
+    meetings = _meetings(described.join(matched, "line", "left_anti"), described, alike)
+    possible = ~met_before(one, other) & alike.reached(most_common, one["size"], other["size"])
+    return _pairs(meetings.where(possible), store)
 
-def _shared_prefixes(
-    lines: DataFrame, copies: DataFrame, alike: JaccardThreshold, store: Store
+
+def _verified(
+    pairs: DataFrame, tokens: DataFrame, alike: JaccardThreshold, store: Store
 ) -> DataFrame:
-    """Give ``this`` posting and the ``first`` one for every ``key`` that several lines have."""
-    with temporary_tables(lines.sparkSession) as for_now:
-        named = lines.withColumn("later", F.struct(*_LINE))
-        originals = sieved_join(named, copies, "later", "left_anti")
-        ranked = _ranked(originals, _commonness(lines, for_now))
-        postings = for_now(_prefixes(ranked, alike), "prefixes")
-        keys = for_now(postings.groupBy("key").count().where(F.col("count") > 1), "shared-keys")
-        posting = F.struct(*_LINE, "size", "before", "onward").alias("this")
-        shared = for_now(sieved_join(postings, keys, "key").select("key", posting), "shared")
-        firsts = for_now(shared.groupBy("key").agg(F.min("this").alias("first")), "firsts")
-        return store(shared.join(firsts, "key"), "postings")
-
-
-def _fits(one: Column, other: Column, alike: JaccardThreshold) -> Column:
-    """Tell whether two lines could be similar if this key is the first that they share."""
-    # Before that key, each common token stands in both lines and brings a differing one.
-    common_before = F.least(one["before"], other["before"], F.floor((one["before"] + other["before"]) / 3))
-    most_common = common_before + F.least(one["onward"], other["onward"])
-    lengths_fit = alike.reached(F.least(one["size"], other["size"]), one["size"], other["size"])
-    return lengths_fit & alike.reached(most_common, one["size"], other["size"])
-
-
-def _verified(tried: DataFrame, lines: DataFrame, alike: JaccardThreshold, store: Store) -> DataFrame:
-    """Of pairs of postings, give each ``later`` line the first ``earlier`` one that is similar."""
-    later, earlier = (_line_of(name) for name in tried.columns)
-    with temporary_tables(lines.sparkSession) as for_now:
-        pairs = for_now(tried.select(later, earlier).toDF("later", "earlier").distinct(), "pairs")
-        wanted = for_now(pairs.select(F.explode(F.array("later", "earlier"))).distinct(), "wanted")
-        named = lines.select(F.struct(*_LINE).alias("col"), "line")
-        fetched = for_now(sieved_join(named, wanted, "col", "left_semi"), "lines")
-        similar = (
-            pairs.join(fetched.toDF("later", "line"), "later")
-            .join(fetched.toDF("earlier", "earlier_line"), "earlier")
-            .where(alike.similar(_tokens(F.col("line")), _tokens(F.col("earlier_line"))))
-        )
-        return store(similar.groupBy("later").agg(F.min("earlier").alias("earlier")), "matches")
+    """Give each ``line`` of the pairs the first ``earlier`` one that is similar."""
+    similar = (
+        pairs.join(tokens, "line")
+        .join(tokens.toDF("earlier", "earlier_tokens"), "earlier")
+        .where(alike.similar(F.col("tokens"), F.col("earlier_tokens")))
+    )
+    return store(similar.groupBy("line").agg(F.min("earlier").alias("earlier")), "matches")

@@ -271,7 +271,7 @@ def _stars(members: DataFrame, alike: JaccardThreshold) -> DataFrame:
     hubs = members.where("is_hub").select(
         "bucket", F.struct("doc_id", "size", "component", "shared", "parity").alias("hub")
     )
-    differing = differing_at_least(F.col("parity"), F.col("hub.parity"), _PARITY_WORDS)
+    differing = differing_at_least(F.col("parity"), F.col("hub.parity"))
     balanced = F.shiftright(F.col("shared") + F.col("hub.shared") - differing, 1)
     most_common = F.least("shared", "hub.shared", balanced)
     return (

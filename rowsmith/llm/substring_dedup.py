@@ -5,33 +5,41 @@
 2. The seeds that a document shares with one source are chained in order, with a cost for gaps.
 3. The words around each chain are fetched and aligned, which gives the passage's ends and edits.
 4. A passage pieced together from several earlier texts has its seeds spread over them, and may
-   form no chain with another copy of itself. So the steps are repeated for what is left of such
-   stretches, with every run of the least passage length as a seed.
+   form no chain with another copy of itself. So each seed that no passage covers yet is taken to
+   all its earlier holders, until one of them gives a passage around it or none is left.
+5. Steps 1 to 3 are repeated for what remains, with every run of the least passage length as a seed.
 
 Afterwards no run of that length is left untouched in two documents. Seeds meet their first
 occurrences, and chains their sources, in joins of stored tables, which adaptive execution splits.
+In step 4 the holders of one seed meet in one task.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rowsmith.llm.alignment import Aligner
 from rowsmith.llm.chaining import Match, collinear_chains, fuse_anchors
 from rowsmith.llm.common.corpus import Corpus
-from rowsmith.llm.common.ragged import Ragged, mix, window_hashes
+from rowsmith.llm.common.ragged import Ragged, changes, mix, window_hashes
 from rowsmith.llm.common.sieve import roughly_matching, sieved_join
 from rowsmith.llm.common.words import Words, small_batches
+from rowsmith.llm.holders import Holder, HolderSearch
 from rowsmith.llm.seeds import holds_any, minimizers
 from rowsmith.runtime.scratch import Store, materialize, temporary_tables
 from rowsmith.runtime.workers import map_batches, map_to_rows
 
 _PAIR = "doc_id long, source_id long"
+_PASSAGES = f"{_PAIR}, start int, end int, source_start int, source_end int, edits int"
 _SEEDS = "doc_id long, place int, seed long"
 _WORD = re.compile(r"\S+", re.ASCII)
 
@@ -62,6 +70,11 @@ class PassageSettings:
         """Give the span from which a chain is aligned; a shorter one is a stock phrase."""
         return 2 * self.seed_words
 
+    @property
+    def context_words(self) -> int:
+        """Give how far from a seed its holders are compared; a longer passage is two passages."""
+        return 2 * self.min_words
+
 
 def find_repeated_passages(
     docs: DataFrame,
@@ -73,8 +86,9 @@ def find_repeated_passages(
     """List the passages of each document that one with a smaller id, its source, has too.
 
     Returns ``doc_id``, ``source_id``, ``start``, ``end``, ``source_start``, ``source_end`` (in
-    words, ends exclusive) and ``edits``. Passages may overlap. Words are split at ASCII white
-    space and compared without case and punctuation. Repeats within one document do not count.
+    words, ends exclusive) and ``edits``. Passages may overlap, and a long one may come in pieces.
+    Words are split at ASCII white space and compared without case and punctuation. Repeats within
+    one document do not count.
 
     Texts of any length are searched whole; null, empty and short ones have no passages, nor has an
     empty table. :class:`Corpus` says what becomes of null and repeated ids and of other columns.
@@ -120,6 +134,10 @@ def _passages(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         wordings = store(_wordings(roughly_matching(texts, involved, "doc_id")), "wordings")
         found = store(_aligned(hits, settings.seed_words, wordings, settings), "passages")
 
+        holders = store(_holders(hits, found, settings), "holders")
+        pieced = _from_further_holders(holders, wordings, settings, store)
+        found = found.union(store(pieced, "pieced-passages"))
+
         further_hits = _shared_seeds(_dense_seeds(wordings, hits, found, settings), store)
         further = _aligned(further_hits, settings.min_words, wordings, settings)
         return materialize(found.union(further).distinct(), "repeated-passages")
@@ -159,7 +177,7 @@ def _shared_seeds(seeds: DataFrame, store: Store) -> DataFrame:
         hits = for_now(sieved_join(seeds, for_now(shared, "shared"), "seed"), "hits")
         in_source = hits.where("doc_id = source_id")
         firsts = in_source.groupBy("seed").agg(F.min("place").alias("source_place"))
-        return store(hits.join(for_now(firsts, "firsts"), "seed").drop("seed"), "hits")
+        return store(hits.join(for_now(firsts, "firsts"), "seed"), "hits")
 
 
 def _wordings(texts: DataFrame) -> DataFrame:
@@ -231,8 +249,108 @@ def _aligned(
         .join(wordings.toDF("source_id", "source_words"), "source_id")
         .withColumn("source_words", cut_to("source_words", "source_excerpt"))
     )
-    schema = f"{_PAIR}, start int, end int, source_start int, source_end int, edits int"
-    return map_to_rows(excerpts, align, schema)
+    return map_to_rows(excerpts, align, _PASSAGES)
+
+
+def _with_covered(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the flat starts and ends of each document's passages as ``covered``."""
+    passages = found.groupBy("doc_id").agg(
+        F.flatten(F.collect_list(F.array("start", "end"))).alias("covered")
+    )
+    joined = docs.join(passages, "doc_id", "left")
+    return joined.withColumn("covered", F.coalesce("covered", F.array()))
+
+
+def _holders(hits: DataFrame, found: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Keep the hits that could be part of a chain; a later one outside all passages ``is_open``."""
+    nearest, reach = settings.min_chain_words - settings.seed_words, settings.context_words
+
+    def choose(batch: pa.RecordBatch) -> Iterator[tuple]:
+        lists = (Ragged.from_arrow(batch[name]) for name in ("place", "seed", "later", "covered"))
+        for doc_id, places, seeds, later, covered in zip(
+            batch["doc_id"].to_pylist(), *lists, strict=True
+        ):
+            edges = np.searchsorted(places, np.add.outer(steps, places))
+            kept = (edges[0] < edges[1]) | (edges[2] < edges[3])
+            if kept.any():
+                is_open = later > 0
+                inner = covered.reshape(-1, 2) - [0, settings.seed_words - 1]
+                for first, after in np.searchsorted(places, inner):
+                    is_open[first:after] = False
+                kept &= _outlining(places, seeds, is_open, settings)
+                yield doc_id, places[kept], seeds[kept], is_open[kept]
+
+    steps = np.array([-reach, 1 - nearest, nearest, reach + 1])
+    later = (F.col("doc_id") != F.col("source_id")).cast("int").alias("later")
+    per_document = (
+        hits.groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "seed", later))).alias("hits"))
+        .where(F.size("hits") > 1)
+        .select("doc_id", "hits.place", "hits.seed", "hits.later")
+    )
+    schema = "doc_id long, place array<int>, seed array<long>, is_open array<boolean>"
+    chosen = map_to_rows(_with_covered(per_document, found), choose, schema)
+    return chosen.select("doc_id", F.inline(F.arrays_zip("place", "seed", "is_open")))
+
+
+def _outlining(
+    places: np.ndarray, seeds: np.ndarray, is_open: np.ndarray, settings: PassageSettings
+) -> np.ndarray:
+    """Mark all hits but the needless ones inside a stutter, where a seed overlaps itself.
+
+    A passage that leaves a stutter holds its first or last seed. Only a stutter with room for a
+    whole passage needs more, and if it is open, it keeps one in every seed's length.
+    """
+    order = np.argsort(seeds, kind="stable")
+    places, is_open = places[order], is_open[order]
+    begins = changes(seeds[order]) | (np.diff(places, prepend=0) > settings.seed_words)
+    spans = places[np.roll(begins, -1)] - places[begins] + settings.seed_words
+    is_long = (spans >= settings.min_words)[np.cumsum(begins) - 1]
+    inner = is_long & is_open & changes(places // settings.seed_words)
+    begins |= changes(is_open)
+    marks = np.empty(len(order), bool)
+    marks[order] = begins | np.roll(begins, -1) | inner
+    return marks
+
+
+def _from_further_holders(
+    holders: DataFrame, wordings: DataFrame, settings: PassageSettings, store: Store
+) -> DataFrame:
+    """Look for a passage around each open seed in all earlier documents that hold the seed."""
+    reach = settings.context_words
+    search = HolderSearch(
+        settings.min_words,
+        settings.max_edit_share,
+        settings.max_gap_edits,
+        settings.seed_words,
+        settings.gap_cost,
+        reach,
+    )
+    layout = to_arrow_schema(StructType.fromDDL(_PASSAGES))
+
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        plain = (batch[name].to_pylist() for name in ("seed", *Holder._fields[:-1]))
+        return zip(*plain, Ragged.from_arrow(batch["words"]), strict=True)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in rows_of(batch))
+        for _, of_seed in groupby(rows, itemgetter(0)):
+            if found := list(search.passages(Holder(*row[1:]) for row in of_seed)):
+                yield pa.record_batch([list(values) for values in zip(*found, strict=True)], layout)
+
+    wanted = holders.where("is_open").groupBy("seed").agg(F.max("doc_id").alias("last_id"))
+    length = F.col("place") - F.col("start") + settings.seed_words + reach
+    contexts = (
+        sieved_join(holders, store(wanted, "open-seeds"), "seed")
+        .where("is_open OR doc_id < last_id")
+        .join(wordings, "doc_id")
+        .withColumn("start", F.greatest(F.col("place") - reach, F.lit(0)))
+        .withColumn("words", F.slice("words", F.col("start") + 1, length))
+        .select("seed", *Holder._fields)
+        .repartition("seed")
+        .sortWithinPartitions("seed", "doc_id", "place")
+    )
+    return map_batches(contexts, settle, _PASSAGES).distinct()
 
 
 def _dense_seeds(
@@ -268,15 +386,8 @@ def _dense_seeds(
         F.collect_list("place").alias("shared"),
         F.collect_list(F.when(is_later, F.col("place"))).alias("later"),
     )
-    passages = found.groupBy("doc_id").agg(
-        F.flatten(F.collect_list(F.array("start", "end"))).alias("covered")
-    )
-    suspects = (
-        per_document.where((F.size("later") > 0) & (F.size("shared") >= seeds_per_run // window))
-        .join(wordings, "doc_id")
-        .join(passages, "doc_id", "left")
-        .withColumn("covered", F.coalesce("covered", F.array()))
-    )
+    may_repeat = (F.size("later") > 0) & (F.size("shared") >= seeds_per_run // window)
+    suspects = _with_covered(per_document.where(may_repeat).join(wordings, "doc_id"), found)
     runs = map_to_rows(suspects, choose, "doc_id long, place array<int>, seed array<long>")
     return runs.select("doc_id", F.inline(F.arrays_zip("place", "seed")))
 

@@ -102,6 +102,35 @@ def test_in_a_patchwork_every_passage_is_real_and_no_long_repeat_is_left(table):
     assert len(runs) == len(set(runs))
 
 
+def test_an_edited_copy_is_found_although_earlier_documents_hold_its_pieces(table):
+    prose = Prose(11)
+    edited = [*prose.words(30), *MOSAIC[:30], "changed", *MOSAIC[31:], *prose.words(30)]
+    texts = {n: TEXTS[n] for n in (5, 6, 7)} | {8: " ".join(edited)}
+    found = find_repeated_passages(table(DOCUMENTS, texts.items()))
+    assert rows(found) == [(8, 7, 30, 90, 30, 90, 1)]
+
+
+def test_no_number_of_excerpts_undoes_a_match(table):
+    prose, pairs, excerpts = Prose(12), [], []
+    for number in range(40):
+        passage = prose.words(60 + 8 * number)
+        copy = prose.edited(" ".join(passage), 1 + number // 2)
+        pairs += [f"{prose.text(30)} {text} {prose.text(30)}" for text in (" ".join(passage), copy)]
+        for start in [*range(0, len(passage), 20)] * (1 + number % 4 * 8):
+            excerpts.append(" ".join(prose.words(9) + passage[start : start + 40] + prose.words(9)))
+    numbered = list(enumerate(excerpts + pairs))
+    alone, together = (
+        {
+            (doc_id, place)
+            for doc_id, _, start, end, *_ in rows(find_repeated_passages(table(DOCUMENTS, docs)))
+            for place in range(start, end)
+        }
+        for docs in (numbered[len(excerpts) :], numbered)
+    )
+    assert len({doc_id for doc_id, _ in alone}) == 40
+    assert together == alone
+
+
 def test_no_documents_have_no_passages(no_documents):
     assert rows(cut_repeated_passages(no_documents)) == []
     with pytest.raises(ValueError, match="could miss"):

@@ -356,7 +356,7 @@ def _from_further_holders(
 def _dense_seeds(
     wordings: DataFrame, hits: DataFrame, found: DataFrame, settings: PassageSettings
 ) -> DataFrame:
-    """Hash every run of ``min_words`` that might repeat although no passage touches it.
+    """Hash every run of ``min_words`` that might repeat although no passage holds all of it.
 
     Such a run has a shared seed in each of its windows. If all of those occur here for the first
     time, later copies have found it through them, and it is left out.
@@ -371,12 +371,11 @@ def _dense_seeds(
         ):
             is_shared, is_later = np.zeros((2, len(words) - settings.seed_words + 1), bool)
             is_shared[shared] = is_later[later] = True
-            is_covered = np.zeros(len(words), bool)
-            for start, end in covered.reshape(-1, 2):
-                is_covered[start:end] = True
             has_hole = holds_any(~holds_any(is_shared, window), seeds_per_run - window + 1)
-            is_settled = has_hole | holds_any(is_covered, length)
-            is_open = holds_any(is_later, seeds_per_run) & ~is_settled
+            is_covered = np.zeros_like(has_hole)
+            for start, end in covered.reshape(-1, 2):
+                is_covered[start : end - length + 1] = True
+            is_open = holds_any(is_later, seeds_per_run) & ~has_hole & ~is_covered
             if is_open.any():
                 seeds = window_hashes(mix(words.astype(np.uint64)), length)
                 yield doc_id, np.flatnonzero(is_open), seeds[is_open].view(np.int64)

@@ -131,6 +131,15 @@ def test_no_number_of_excerpts_undoes_a_match(table):
     assert together == alone
 
 
+def test_a_run_that_a_passage_covers_in_part_is_still_a_source(table):
+    lead = Prose(13).words(20)
+    pieced = [lead + MOSAIC[:40], MOSAIC[20:], lead + MOSAIC, MOSAIC]
+    prolonged = [LEFT, [*LEFT, "more"], [*LEFT, "more"]]
+    docs = table(DOCUMENTS, enumerate(map(" ".join, pieced + prolonged)))
+    removed = dict(rows(cut_repeated_passages(docs), "doc_id", "removed_words"))
+    assert removed == {0: 0, 1: 0, 2: 60, 3: 60, 4: 0, 5: 80, 6: 81}
+
+
 def test_no_documents_have_no_passages(no_documents):
     assert rows(cut_repeated_passages(no_documents)) == []
     with pytest.raises(ValueError, match="could miss"):

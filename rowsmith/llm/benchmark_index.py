@@ -61,17 +61,26 @@ class ItemWords(NamedTuple):
         starts, ends = ((numbers + n) * terms.lengths()[items] // counts[items] for n in (0, 1))
         return terms.slices(terms.bounds[items] + starts, ends - starts), items
 
+    def runs(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash all runs of the indexed items, answers included; give them sorted, with their items."""
+        runs = self.questions.followed_by(self.answers).ngrams(width).sorted_sets()
+        runs = runs.where((self.questions.lengths() >= MIN_QUESTION_WORDS)[runs.owners()])
+        order = np.argsort(runs.values)
+        return runs.values[order], runs.owners()[order].astype(np.int32)
+
 
 class Shard(NamedTuple):
-    """Some items, with the index of their entries."""
+    """Some items, with the index of their entries and the hashes of their long runs."""
 
     item_ids: pa.Array
     items: ItemWords
     item_of_entry: np.ndarray
+    runs: np.ndarray
+    item_of_run: np.ndarray
     index: BlockMaxIndex
 
 
-def index_shards(items: DataFrame, shard_bytes: int) -> Iterator[Shard]:
+def index_shards(items: DataFrame, shard_bytes: int, verbatim_words: int) -> Iterator[Shard]:
     """Index ``item_id``, ``question`` and perhaps ``answer``, about ``shard_bytes`` at a time.
 
     Term frequencies and lengths are counted over all items, so no score depends on the shards.
@@ -92,7 +101,7 @@ def index_shards(items: DataFrame, shard_bytes: int) -> Iterator[Shard]:
             counts = frequencies.join(postings.where(own), "term", "left_semi").toArrow()
             if counts.num_rows:
                 (rows,) = items.where(own).toArrow().combine_chunks().to_batches()
-                yield _build_shard(rows, counts, entries, terms / entries)
+                yield _build_shard(rows, counts, entries, terms / entries, verbatim_words)
 
 
 def _postings(entries: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,7 +127,11 @@ def _posting_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _build_shard(
-    rows: pa.RecordBatch, frequencies: pa.Table, all_entries: int, mean_length: float
+    rows: pa.RecordBatch,
+    frequencies: pa.Table,
+    all_entries: int,
+    mean_length: float,
+    verbatim_words: int,
 ) -> Shard:
     items = ItemWords.of(rows)
     entries, item_of_entry = items.entries()
@@ -133,4 +146,4 @@ def _build_shard(
 
     impacts = np.rint(FULL_SCORE * weights / np.bincount(owners, weights)[owners])
     index = BlockMaxIndex.build(terms, owners.astype(np.int32), impacts.astype(np.int32))
-    return Shard(rows["item_id"], items, item_of_entry, index)
+    return Shard(rows["item_id"], items, item_of_entry, *items.runs(verbatim_words), index)

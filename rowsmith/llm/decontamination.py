@@ -3,6 +3,7 @@
 Every document is cut into passages that overlap by half, and each passage is a query against a BM25
 index of the test questions. Block-max WAND retrieves all items above a threshold, not the best few.
 Each one is then verified by how much of its question and of its answer stands near those passages.
+Long verbatim runs are looked up by their hashes, since a small part of a long item scores little.
 
 The index comes to the documents, so no text is shuffled. The documents are read once per shard of
 the index; usual benchmarks are one shard.
@@ -55,7 +56,8 @@ class LeakSettings:
     A passage retrieves the items for which it earns ``min_score`` of the BM25 score that a full
     copy would. Overlap is the share of a question's or answer's words that lie in runs of
     ``run_words`` found there. An item has leaked if its question's overlap reaches ``min_overlap``,
-    or half of that while its answer's reaches all of it.
+    or half of that while its answer's reaches all of it. It has also leaked, whatever its score
+    and overlaps, if the document has ``verbatim_words`` in a row of its question and answer.
 
     ``shard_bytes`` is about the most text of items whose index is held and broadcast as one piece.
     """
@@ -64,6 +66,7 @@ class LeakSettings:
     min_overlap: float = 0.6
     run_words: int = 4
     shard_bytes: int = 8 * 2**20
+    verbatim_words: int = 25
 
     def leaked(self, question_overlap: float, answer_overlap: float) -> bool:
         """Judge the two overlaps of a retrieved item."""
@@ -129,7 +132,8 @@ def _leaks(texts: DataFrame, benchmark: Benchmark, settings: LeakSettings) -> Da
 
         return map_batches(texts, search, schema)
 
-    searches = [search_in(shard) for shard in index_shards(items, settings.shard_bytes)]
+    shards = index_shards(items, settings.shard_bytes, settings.verbatim_words)
+    searches = [search_in(shard) for shard in shards]
     return reduce(DataFrame.union, searches or [small_table(texts.sparkSession, [], schema)])
 
 
@@ -157,17 +161,49 @@ def _retrieved(words: Ragged, shard: Shard, min_score: float) -> dict[tuple[int,
     return found
 
 
+def _quoted(words: Ragged, shard: Shard, width: int) -> dict[tuple[int, int], set]:
+    """Map each (text, item) that share a run of ``width`` words to those passages' first words."""
+    found = {}
+    if len(shard.runs) == 0:
+        return found
+    runs = words.ngrams(width)
+    firsts = np.searchsorted(shard.runs, runs.values)
+    known = np.flatnonzero(shard.runs.take(firsts, mode="clip") == runs.values)
+    afters = np.searchsorted(shard.runs, runs.values[known], side="right")
+    texts = np.searchsorted(runs.bounds, known, side="right") - 1
+    starts = (known - runs.bounds[texts]) // ENTRY_TERMS * ENTRY_TERMS
+    columns = (texts, starts, firsts[known], afters)
+    for text, start, first, after in zip(*(values.tolist() for values in columns), strict=True):
+        for item in shard.item_of_run[first:after].tolist():
+            found.setdefault((text, item), set()).add(start)
+    return found
+
+
+def _passage_score(words: np.ndarray, start: int, shard: Shard, item: int) -> float:
+    """Give the score of one passage for one item, however low."""
+    passage = words[start : start + 2 * ENTRY_TERMS + TERM_WORDS - 1]
+    found = _retrieved(Ragged(passage, bounds_of([len(passage)])), shard, 0)
+    return max((score for _, score in found.get((0, item), [])), default=0.0)
+
+
 def _verified(batch: pa.RecordBatch, shard: Shard, settings: LeakSettings) -> pa.RecordBatch:
     words = Words.of(batch["text"]).folded().hashes()
+    retrieved = _retrieved(words, shard, settings.min_score)
+    quoted = _quoted(words, shard, settings.verbatim_words)
+    for text, item in quoted.keys() - retrieved.keys():
+        retrieved[text, item] = [
+            (start, _passage_score(words[text], start, shard, item)) for start in quoted[text, item]
+        ]
     pairs, measures = [], []
-    for (text, item), passages in _retrieved(words, shard, settings.min_score).items():
+    for (text, item), passages in retrieved.items():
         question, answer = shard.items.questions[item], shard.items.answers[item]
         starts, scores = zip(*passages, strict=True)
+        starts = [*starts, *quoted.get((text, item), [])]
         reach = len(question) + len(answer) + ENTRY_TERMS
         nearby = words[text][max(min(starts) - reach, 0) : max(starts) + 2 * ENTRY_TERMS + reach]
         asked = overlap(question, nearby, settings.run_words)
         answered = overlap(answer, nearby, settings.run_words) if asked else 0.0
-        if settings.leaked(asked, answered):
+        if (text, item) in quoted or settings.leaked(asked, answered):
             pairs.append((text, item))
             measures.append((round(max(scores), 4), asked, answered))
     texts, items = np.array(pairs, np.int64).reshape(-1, 2).T

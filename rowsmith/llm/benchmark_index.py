@@ -6,19 +6,22 @@ question is indexed as several entries, so that each fits into one passage of a
 """
 
 import math
+import re
 from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.llm.block_max_wand import BlockMaxIndex
 from rowsmith.llm.common.ragged import Ragged, changes, ranges
 from rowsmith.llm.common.words import Words
-from rowsmith.runtime.scratch import temporary_tables
-from rowsmith.runtime.workers import map_batches
+from rowsmith.runtime.scratch import scratch_folder, temporary_tables
+from rowsmith.runtime.workers import map_batches, map_cogroups
 
 TERM_WORDS = 2
 ENTRY_TERMS = 64
@@ -62,7 +65,7 @@ class ItemWords(NamedTuple):
         return terms.slices(terms.bounds[items] + starts, ends - starts), items
 
     def runs(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash all runs of the indexed items, answers included; give them sorted, with their items."""
+        """Hash all runs of the indexed items, answers included; give them sorted, and whose."""
         runs = self.questions.followed_by(self.answers).ngrams(width).sorted_sets()
         runs = runs.where((self.questions.lengths() >= MIN_QUESTION_WORDS)[runs.owners()])
         order = np.argsort(runs.values)
@@ -79,10 +82,38 @@ class Shard(NamedTuple):
     item_of_run: np.ndarray
     index: BlockMaxIndex
 
+    def packed(self) -> bytes:
+        """Give all arrays as one Arrow row of lists."""
+        words = (array for part in self.items for array in (part.values, part.bounds))
+        numbers = (*words, self.item_of_entry, self.runs, self.item_of_run, *self.index)
+        arrays = [self.item_ids, *(pa.array(np.atleast_1d(each)) for each in numbers)]
+        lists = [pa.ListArray.from_arrays([0, len(each)], each) for each in arrays]
+        row = pa.record_batch({str(n): each for n, each in enumerate(lists)})
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, row.schema) as writer:
+            writer.write_batch(row)
+        return sink.getvalue().to_pybytes()
 
-def index_shards(items: DataFrame, shard_bytes: int, verbatim_words: int) -> Iterator[Shard]:
+    @classmethod
+    def load(cls, file: str) -> Self:
+        """Read one of the files that :func:`index_shards` names."""
+        # Arrow knows Hadoop's S3 schemes by their plain name.
+        system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
+        with system.open_input_file(path) as source:
+            (packed,) = pq.ParquetFile(source).read(use_threads=False)["packed"]
+        row = pa.ipc.open_stream(packed.as_py()).read_next_batch()
+        item_ids, *arrays = (lists.flatten() for lists in row.columns)
+        numbers = [array.to_numpy() for array in arrays]
+        items = ItemWords(Ragged(*numbers[:2]), Ragged(*numbers[2:4]))
+        item_of_entry, runs, item_of_run, *lists, width, count = numbers[4:]
+        index = BlockMaxIndex(*lists, width.item(), count.item())
+        return cls(item_ids, items, item_of_entry, runs, item_of_run, index)
+
+
+def index_shards(items: DataFrame, shard_bytes: int, verbatim_words: int) -> list[str]:
     """Index ``item_id``, ``question`` and perhaps ``answer``, about ``shard_bytes`` at a time.
 
+    Each shard is built in a task and written to the shared folder; only the files' names return.
     Term frequencies and lengths are counted over all items, so no score depends on the shards.
     Each entry's BM25 scores are scaled to a share of :data:`FULL_SCORE`, which lets one threshold
     serve short and long questions.
@@ -95,13 +126,24 @@ def index_shards(items: DataFrame, shard_bytes: int, verbatim_words: int) -> Ite
         schema = "shard long, term long, repeats long, opens_entry boolean"
         postings = store(map_batches(items, _posting_rows, schema), "postings")
         entries, terms = postings.agg(F.count_if("opens_entry"), F.sum("repeats")).first()
-        frequencies = postings.groupBy("term").count()
-        for shard in range(shards):
-            own = F.col("shard") == shard
-            counts = frequencies.join(postings.where(own), "term", "left_semi").toArrow()
+        if not entries:
+            return []
+
+        def build(rows: pa.Table, counts: pa.Table) -> pa.Table:
+            packed = []
             if counts.num_rows:
-                (rows,) = items.where(own).toArrow().combine_chunks().to_batches()
-                yield _build_shard(rows, counts, entries, terms / entries, verbatim_words)
+                (batch,) = rows.combine_chunks().to_batches()
+                shard = _build_shard(batch, counts, entries, terms / entries, verbatim_words)
+                packed.append(shard.packed())
+            return pa.table({"packed": pa.array(packed, pa.binary())})
+
+        frequencies = postings.groupBy("term").count()
+        per_shard = postings.select("shard", "term").distinct().join(frequencies, "term")
+        built = map_cogroups(items, per_shard, "shard", build, "packed binary")
+        folder = scratch_folder(items.sparkSession, "index-shards")
+        built.write.option("maxRecordsPerFile", 1).parquet(folder)
+        written = items.sparkSession.read.schema(built.schema).parquet(folder)
+        return [file for (file,) in written.select(F.input_file_name()).collect()]
 
 
 def _postings(entries: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ Each one is then verified by how much of its question and of its answer stands n
 Long verbatim runs are looked up by their hashes, since a small part of a long item scores little.
 
 The index comes to the documents, so no text is shuffled. The documents are read once per shard of
-the index; usual benchmarks are one shard.
+the index, and a task loads just that shard from the shared folder; usual benchmarks are one shard.
 """
 
 import math
@@ -24,7 +24,7 @@ from rowsmith.llm.common.corpus import Corpus
 from rowsmith.llm.common.ragged import Ragged, bounds_of, window_hashes
 from rowsmith.llm.common.words import Words, small_batches
 from rowsmith.runtime.actions import small_table
-from rowsmith.runtime.workers import WorkerValue, map_batches
+from rowsmith.runtime.workers import map_batches
 
 _MEASURES = ("score", "question_overlap", "answer_overlap")
 
@@ -59,7 +59,7 @@ class LeakSettings:
     or half of that while its answer's reaches all of it. It has also leaked, whatever its score
     and overlaps, if the document has ``verbatim_words`` in a row of its question and answer.
 
-    ``shard_bytes`` is about the most text of items whose index is held and broadcast as one piece.
+    ``shard_bytes`` is about the most text of items whose index is built and loaded as one piece.
     """
 
     min_score: float = 0.2
@@ -123,17 +123,16 @@ def _leaks(texts: DataFrame, benchmark: Benchmark, settings: LeakSettings) -> Da
     measures = ", ".join(f"{name} double" for name in _MEASURES)
     schema = f"doc_id long, item_id {items.dtypes[0][1]}, {measures}"
 
-    def search_in(shard: Shard) -> DataFrame:
-        shared = WorkerValue(texts.sparkSession, lambda: shard)
-
+    def search_in(file: str) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard = Shard.load(file)
             for batch in small_batches(batches):
-                yield _verified(batch, shared.get(), settings)
+                yield _verified(batch, shard, settings)
 
         return map_batches(texts, search, schema)
 
-    shards = index_shards(items, settings.shard_bytes, settings.verbatim_words)
-    searches = [search_in(shard) for shard in shards]
+    files = index_shards(items, settings.shard_bytes, settings.verbatim_words)
+    searches = [search_in(file) for file in files]
     return reduce(DataFrame.union, searches or [small_table(texts.sparkSession, [], schema)])
 
 

@@ -44,6 +44,18 @@ def map_to_rows(
     return map_batches(df, as_batches, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to both tables' rows of each key, whose size the caller has to bound."""
+    _send_library_along()
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(function, schema)
+
+
 def batch_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into one of columns, sent along in the same way."""
     _send_library_along()

@@ -6,6 +6,7 @@ ends outside it. Texts that share nothing but a frequent line therefore never me
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -14,7 +15,7 @@ from rowsmith.llm.alignment import Aligner, Passage
 from rowsmith.llm.chaining import collinear_chains, fuse_anchors
 from rowsmith.llm.common.ragged import bounds_of, changes, mix, ranges, window_hashes
 
-_PAIRS_AT_ONCE = 128
+_FIRST_PAIRS, _PAIRS_AT_ONCE = 16, 128
 _WORD_SLOTS = 512
 
 
@@ -25,25 +26,27 @@ class Holder(NamedTuple):
     place: int
     start: int
     is_open: bool
+    is_source: bool
     words: np.ndarray
 
 
 class _Lists(NamedTuple):
-    """The earlier rows that have the value of a cell are ``earlier`` many from ``firsts``."""
+    """The earlier sources that have the value of a cell are ``earlier`` many from ``firsts``."""
 
     rows: np.ndarray
     firsts: np.ndarray
     earlier: np.ndarray
 
     @classmethod
-    def of(cls, cells: np.ndarray) -> Self:
+    def of(cls, cells: np.ndarray, n_sources: int) -> Self:
         order = np.argsort(cells, axis=None, kind="stable")
         rows, opens = (order // cells.shape[1]).astype(np.int32), changes(cells.ravel()[order])
         is_new = opens | changes(rows)
         ranks = np.cumsum(is_new, dtype=np.int32) - 1
         heads = np.maximum.accumulate(ranks * opens)
         firsts, earlier = np.empty((2, *cells.shape), np.int32)
-        firsts.ravel()[order], earlier.ravel()[order] = heads, ranks - heads
+        tails = np.maximum.accumulate((ranks + 1) * (rows < n_sources)).clip(heads, ranks)
+        firsts.ravel()[order], earlier.ravel()[order] = heads, tails - heads
         return cls(rows[is_new], firsts, earlier)
 
     def met_by(self, row: int, passed_over: int) -> Iterator[np.ndarray]:
@@ -76,14 +79,17 @@ class HolderSearch(NamedTuple):
     reach: int
 
     def passages(self, holders: Iterable[Holder]) -> Iterator[tuple]:
-        """Give both ids and a passage for each open holder that has one; ids must not decrease."""
+        """Give both ids and a passage for each open holder that has one.
+
+        Ids must not decrease, and the sources must come first.
+        """
         holders = list(_without_copied_sources(holders))
-        if holders[0].doc_id == holders[-1].doc_id:
+        if holders[0].doc_id == holders[-1].doc_id or not any(each.is_open for each in holders):
             return
         words = self._lined_up(holders)
         ends, slots = _runs(words, self._end_words), self._slots(words)
         ids = np.array([holder.doc_id for holder in holders])
-        lists = _Lists.of(ends)
+        lists = _Lists.of(ends, sum(holder.is_source for holder in holders))
         has_slot = np.zeros((len(holders), 2 * _WORD_SLOTS), bool)
         for row, holder in enumerate(holders):
             has_slot[row, slots[row, self._columns(holder)]] = True
@@ -96,13 +102,15 @@ class HolderSearch(NamedTuple):
                 met = met[ids[met] < ids[own]]
                 if len(met):
                     met = met[self._has_words(slots[own], columns, has_slot, met)]
-                for at in range(0, len(met), _PAIRS_AT_ONCE):
-                    some = met[at : at + _PAIRS_AT_ONCE]
+                starts = [0, *range(_FIRST_PAIRS, len(met), _PAIRS_AT_ONCE)] if len(met) else []
+                for start, end in pairwise([*starts, len(met)]):
+                    some = met[start:end]
                     rows = np.append(own, some)
                     yield from some[self._has_pairs(words[rows], ends[rows])].tolist()
 
         apart = self.min_words - self._end_words
         is_known = lists.rows[lists.firsts] < np.searchsorted(ids, ids)[:, None]
+        is_known &= lists.earlier > 0
         has_begun = np.logical_or.accumulate(is_known, axis=1)
         has_ends = (has_begun[:, :-apart] & is_known[:, apart:]).any(axis=1)
         cut_until = {}
@@ -176,9 +184,11 @@ class HolderSearch(NamedTuple):
         dx, dy, width = own.start, source.start, self.seed_words
         seed, shift = own.place - dx, source.place - dy - (own.place - dx)
         seeds = (window_hashes(mix(each.words.astype(np.uint64)), width) for each in (own, source))
-        xs, ys = np.equal.outer(*seeds).nonzero()
-        nearest = np.lexsort((np.abs(ys - xs - shift), xs))[changes(xs)]
-        matches = fuse_anchors(xs[nearest].tolist(), ys[nearest].tolist(), width, 1)
+        is_equal = np.equal.outer(*seeds)
+        xs, ys = (np.flatnonzero(is_equal.any(axis)).astype(np.int32) for axis in (1, 0))
+        off_diagonal = np.abs(ys - (xs + shift)[:, None])
+        nearest = np.where(is_equal[xs][:, ys], off_diagonal, 2**31 - 1).argmin(axis=1)
+        matches = fuse_anchors(xs.tolist(), ys[nearest].tolist(), width, 1)
         aligner = Aligner(self.max_edit_share, self.max_gap_edits)
         # Whole matches may overlap where words were dropped or added; their first words do not.
         heads = [match._replace(length=max(match.length - width + 1, 1)) for match in matches]

@@ -11,9 +11,10 @@
 
 Afterwards no run of that length is left untouched in two documents. Seeds meet their first
 occurrences, and chains their sources, in joins of stored tables, which adaptive execution splits.
-In step 4 the holders of one seed meet in one task.
+In step 4 the holders of a frequent seed are searched in blocks of bounded size, the earliest first.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,6 +36,8 @@ from rowsmith.llm.common.sieve import roughly_matching, sieved_join
 from rowsmith.llm.common.words import Words, small_batches
 from rowsmith.llm.holders import Holder, HolderSearch
 from rowsmith.llm.seeds import holds_any, minimizers
+from rowsmith.operators.reshape import union_all
+from rowsmith.operators.running import running_totals
 from rowsmith.runtime.scratch import Store, materialize, temporary_tables
 from rowsmith.runtime.workers import map_batches, map_to_rows
 
@@ -43,6 +46,11 @@ _PASSAGES = f"{_PAIR}, start int, end int, source_start int, source_end int, edi
 _SEEDS = "doc_id long, place int, seed long"
 _WORD = re.compile(r"\S+", re.ASCII)
 
+# How many holders of a seed serve as sources in one search, and about how many seek there. Most
+# passages are aligned against the first block, so its searches are kept smaller.
+_FIRST_BLOCK, _LATER_BLOCK = 2048, 8192
+_SEARCH = ("seed", "block", "lot")
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -316,41 +324,105 @@ def _outlining(
 def _from_further_holders(
     holders: DataFrame, wordings: DataFrame, settings: PassageSettings, store: Store
 ) -> DataFrame:
-    """Look for a passage around each open seed in all earlier documents that hold the seed."""
+    """Look for a passage around each open seed in all earlier documents that hold the seed.
+
+    A seed's holders serve as sources in waves of ever more blocks. Only the open holders that one
+    wave leaves without a passage go on to the next, until no earlier holder is left.
+    """
+    contexts = store(_contexts(holders, wordings, settings, store), "contexts")
+    found, size, blocks, n_rows = [], _FIRST_BLOCK, 1, contexts.count()
+    while n_rows or not found:
+        # Aligning costs far more than its bytes suggest, so the tasks follow from the rows.
+        tasks = max(math.ceil(n_rows * math.sqrt(blocks) / size), 1)
+        searches = _searches(contexts, size, blocks, store).repartition(tasks, *_SEARCH)
+        found.append(store(_searched(searches, settings), "found"))
+        contexts = store(_left_over(contexts, found[-1], size * blocks, settings), "contexts")
+        size, blocks, n_rows = _LATER_BLOCK, 4 * blocks, contexts.count()
+    return union_all(found).drop("seed").distinct()
+
+
+def _contexts(
+    holders: DataFrame, wordings: DataFrame, settings: PassageSettings, store: Store
+) -> DataFrame:
+    """Give the holders of open seeds their ``words``, and their ``rank`` in the seed, from 1."""
     reach = settings.context_words
+    wanted = holders.where("is_open").groupBy("seed").agg(F.max("doc_id").alias("last_id"))
+    needed = sieved_join(holders, store(wanted, "open-seeds"), "seed")
+    needed, order = needed.where("is_open OR doc_id < last_id"), [F.col("doc_id"), F.col("place")]
+    length = F.col("place") - F.col("start") + settings.seed_words + reach
+    return (
+        running_totals(needed, ["seed"], order, {"rank": F.lit(1)}, store)
+        .join(wordings, "doc_id")
+        .withColumn("start", F.greatest(F.col("place") - reach, F.lit(0)))
+        .withColumn("words", F.slice("words", F.col("start") + 1, length))
+        .select("seed", "rank", "doc_id", "place", "start", "is_open", "words")
+    )
+
+
+def _searches(contexts: DataFrame, size: int, blocks: int, store: Store) -> DataFrame:
+    """Deal a seed's open holders into lots, and bring each ``lot`` to each leading ``block``."""
+    lots = contexts.where("is_open").groupBy("seed").agg(F.ceil(F.count("*") / size).alias("lots"))
+    holders, is_open = contexts.join(store(lots, "lots"), "seed"), F.col("is_open")
+    own_block, own_lot = F.floor((F.col("rank") - 1) / size), F.pmod(F.xxhash64("doc_id"), "lots")
+    sources = (
+        holders.where(own_block < blocks)
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+        .withColumns({"block": own_block, "is_source": F.lit(True)})
+        .withColumn("is_open", is_open & (F.col("lot") == own_lot))
+    )
+    visitors = (
+        holders.where(is_open & (own_block > 0))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.least(own_block, F.lit(blocks)) - 1)))
+        .withColumns({"lot": own_lot, "is_source": F.lit(False)})
+    )
+    return sources.unionByName(visitors).select(*_SEARCH, *Holder._fields)
+
+
+def _searched(searches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Give the passages of each search, whose rows lie in one partition, with their ``seed``."""
     search = HolderSearch(
         settings.min_words,
         settings.max_edit_share,
         settings.max_gap_edits,
         settings.seed_words,
         settings.gap_cost,
-        reach,
+        settings.context_words,
     )
-    layout = to_arrow_schema(StructType.fromDDL(_PASSAGES))
+    schema = f"seed long, {_PASSAGES}"
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        plain = (batch[name].to_pylist() for name in ("seed", *Holder._fields[:-1]))
-        return zip(*plain, Ragged.from_arrow(batch["words"]), strict=True)
+        keys = zip(*(batch[name].to_pylist() for name in _SEARCH), strict=True)
+        plain = (batch[name].to_pylist() for name in Holder._fields[:-1])
+        return zip(keys, *plain, Ragged.from_arrow(batch["words"]), strict=True)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in rows_of(batch))
-        for _, of_seed in groupby(rows, itemgetter(0)):
-            if found := list(search.passages(Holder(*row[1:]) for row in of_seed)):
+        for (seed, *_), of_search in groupby(rows, itemgetter(0)):
+            passages = search.passages(Holder(*row[1:]) for row in of_search)
+            if found := [(seed, *passage) for passage in passages]:
                 yield pa.record_batch([list(values) for values in zip(*found, strict=True)], layout)
 
-    wanted = holders.where("is_open").groupBy("seed").agg(F.max("doc_id").alias("last_id"))
-    length = F.col("place") - F.col("start") + settings.seed_words + reach
-    contexts = (
-        sieved_join(holders, store(wanted, "open-seeds"), "seed")
-        .where("is_open OR doc_id < last_id")
-        .join(wordings, "doc_id")
-        .withColumn("start", F.greatest(F.col("place") - reach, F.lit(0)))
-        .withColumn("words", F.slice("words", F.col("start") + 1, length))
-        .select("seed", *Holder._fields)
-        .repartition("seed")
-        .sortWithinPartitions("seed", "doc_id", "place")
+    return map_batches(searches.sortWithinPartitions(*_SEARCH, "doc_id", "place"), settle, schema)
+
+
+def _left_over(
+    contexts: DataFrame, found: DataFrame, served: int, settings: PassageSettings
+) -> DataFrame:
+    """Drop each seed's first holders, which have ``served``, and close those inside a passage."""
+    place = F.col("place")
+
+    def holds_seed(span: Column) -> Column:
+        return (span["start"] <= place) & (place + settings.seed_words <= span["end"])
+
+    spans = F.collect_list(F.struct("start", "end")).alias("spans")
+    is_covered = F.coalesce(F.exists("spans", holds_seed), F.lit(False))
+    return (
+        contexts.where(F.col("rank") > served)
+        .join(found.groupBy("seed", "doc_id").agg(spans), ["seed", "doc_id"], "left")
+        .withColumns({"rank": F.col("rank") - served, "is_open": F.col("is_open") & ~is_covered})
+        .drop("spans")
     )
-    return map_batches(contexts, settle, _PASSAGES).distinct()
 
 
 def _dense_seeds(

@@ -16,7 +16,11 @@ _MOST_BROADCAST_OFFSETS = 100_000
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    amounts: Mapping[str, Column],
+    store: Store = materialize,
 ) -> DataFrame:
     """Add up whole-numbered amounts along ``order`` within each group, which may be the table.
 
@@ -27,7 +31,7 @@ def running_totals(
     key = [*columns_named(by), *order]
     ordered = df.repartitionByRange(*key).sortWithinPartitions(*key)
     blocks = ordered.withColumn("_block", F.spark_partition_id())
-    return totals_across_blocks(blocks, by, "_block", amounts).drop("_block")
+    return totals_across_blocks(blocks, by, "_block", amounts, store).drop("_block")
 
 
 def totals_across_blocks(

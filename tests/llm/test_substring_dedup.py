@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rowsmith.llm import substring_dedup
 from rowsmith.llm.alignment import edit_distance
 from rowsmith.llm.chaining import Match, collinear_chains, fuse_anchors
 from rowsmith.llm.common.ragged import Ragged
@@ -131,6 +132,25 @@ def test_no_number_of_excerpts_undoes_a_match(table):
     assert together == alone
 
 
+def test_a_frequent_seed_is_searched_in_small_blocks_and_no_source_is_missed(table, monkeypatch):
+    prose, sizes, search = Prose(14), [], substring_dedup._searched
+    passage = prose.words(60)
+    pieces = {n: passage[20:] if n % 2 else passage[:40] for n in range(160)}
+    pieces |= {120: passage, 159: [*passage[:30], "changed", *passage[31:]]}
+    texts = [(n, " ".join(prose.words(30) + each + prose.words(30))) for n, each in pieces.items()]
+
+    def measured(searches, *others):
+        sizes.extend(row["count"] for row in searches.groupBy(*keys).count().collect())
+        return search(searches, *others)
+
+    keys = substring_dedup._SEARCH
+    monkeypatch.setattr(substring_dedup, "_FIRST_BLOCK", 4)
+    monkeypatch.setattr(substring_dedup, "_LATER_BLOCK", 8)
+    monkeypatch.setattr(substring_dedup, "_searched", measured)
+    assert rows(find_repeated_passages(table(DOCUMENTS, texts))) == [(159, 120, 30, 90, 30, 90, 1)]
+    assert max(sizes) <= 32
+
+
 def test_a_run_that_a_passage_covers_in_part_is_still_a_source(table):
     lead = Prose(13).words(20)
     pieced = [lead + MOSAIC[:40], MOSAIC[20:], lead + MOSAIC, MOSAIC]

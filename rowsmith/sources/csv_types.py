@@ -45,19 +45,25 @@ def infer_types(
     """
     if not names:
         return {}
-    parsers = {"bigint": parse_integer, "double": parse_decimal, "boolean": parse_boolean}
+    kinds = ("bigint", "double", "boolean")
 
     def misfits(text: Column) -> Column:
         """Set one bit for each type that a value rules out."""
         is_padded = F.lit(False) if arithmetic else text.rlike(r"\A0[0-9]")
-        unfit = (parse(text).isNull() | is_padded for parse in parsers.values())
-        bits = (each.cast("int") * 2**number for number, each in enumerate(unfit))
-        return F.when(text.isNotNull(), sum(bits)).otherwise(1 if arithmetic else None)
+        # Every integer is a decimal and no number a boolean, so the first fit settles all bits.
+        return (
+            F.when(text.isNull(), 0b001 if arithmetic else None)
+            .when(is_padded, 0b111)
+            .when(parse_integer(text).isNotNull(), 0b100)
+            .when(parse_decimal(text).isNotNull(), 0b101)
+            .when(parse_boolean(text).isNotNull(), 0b011)
+            .otherwise(0b111)
+        )
 
     def first_fitting(ruled_out: int | None) -> str:
         if ruled_out is None:
             return "bigint" if arithmetic else "string"
-        return next((kind for n, kind in enumerate(parsers) if not ruled_out & 2**n), "string")
+        return next((kind for n, kind in enumerate(kinds) if not ruled_out & 2**n), "string")
 
     verdicts = cells.agg(*(F.bit_or(misfits(text)) for text in columns_named(names))).first()
     return dict(zip(names, map(first_fitting, verdicts), strict=True))

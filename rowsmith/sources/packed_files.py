@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.runtime.actions import collect_at_most
+from rowsmith.runtime.files import folder_for_now
+from rowsmith.runtime.scratch import shared_folder
 
 MAX_FOLDERS_AND_ENDINGS = 10_000
 
+# Rows are whole files. Small row groups let many tasks share them, and keep their batches small.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(4 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+}
+
 
 def unpack_files(files: DataFrame, target: str) -> dict[str, str]:
     """Write each ``content`` unchanged as a file under ``target``; map each ``folder`` to its path.
@@ -14,17 +23,29 @@ def unpack_files(files: DataFrame, target: str) -> dict[str, str]:
     The paths of a folder's files sort like their ``file_id``. An empty content gives no file.
 
     Spark ends whatever it writes with a separator. So each text is written without its last sign
-    and with that sign as the separator, in one job for each sign in which files end.
+    and with that sign as the separator, in one job for each sign in which files end. The table is
+    read once and set down by that sign, so that each job reads its own files only.
     """
-    filled = files.where(F.col("content") != "").withColumn("ending", F.right("content", F.lit(1)))
-    pairs = filled.select("folder", "ending").distinct()
-    kinds = collect_at_most(pairs, MAX_FOLDERS_AND_ENDINGS, "pairs of a folder and a last sign")
-    folders = sorted({kind.folder for kind in kinds})
+    spark = files.sparkSession
     unsigned_id = F.col("file_id").bitwiseXOR(F.lit(-(2**63)))
-    for ending in sorted({kind.ending for kind in kinds}):
-        filled.where(F.col("ending") == ending).select(
-            F.array_position(F.lit(folders), F.col("folder")).alias("folder"),
-            F.lpad(F.hex(unsigned_id), 16, "0").alias("file"),
-            F.left("content", F.length("content") - 1),
-        ).write.partitionBy("folder", "file").mode("append").text(target, lineSep=ending)
+    filled = files.where(F.col("content") != "").select(
+        "folder",
+        F.lpad(F.hex(unsigned_id), 16, "0").alias("file"),
+        F.left("content", F.length("content") - 1).alias("body"),
+        F.right("content", F.lit(1)).alias("ending"),
+    )
+    with folder_for_now(spark, shared_folder(spark), "rowsmith") as scratch:
+        coded = filled.withColumn("code", F.hex("ending"))
+        coded.write.partitionBy("code").options(**_SMALL_ROW_GROUPS).parquet(f"{scratch}/files")
+
+        def stored(path: str) -> DataFrame:
+            return spark.read.schema(filled.schema).parquet(path, recursiveFileLookup=True)
+
+        pairs = stored(f"{scratch}/files").select("folder", "ending").distinct()
+        kinds = collect_at_most(pairs, MAX_FOLDERS_AND_ENDINGS, "pairs of a folder and a last sign")
+        folders = sorted({kind.folder for kind in kinds})
+        for ending in sorted({kind.ending for kind in kinds}):
+            stored(f"{scratch}/files/code={ending.encode().hex().upper()}").select(
+                F.array_position(F.lit(folders), F.col("folder")).alias("folder"), "file", "body"
+            ).write.partitionBy("folder", "file").mode("append").text(target, lineSep=ending)
     return {name: f"{target}/folder={number}" for number, name in enumerate(folders, start=1)}

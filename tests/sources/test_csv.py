@@ -127,6 +127,24 @@ def test_packed_files_are_written_unchanged_and_in_order(table, output):
     } == {"a/b*": list(contents.values()), "": ["x"]}
 
 
+def test_packed_files_are_read_once_however_many_signs_they_end_in(spark, table, output):
+    contents = [f"name\nx{ending}" for ending in ("\n", "e", "E", "0", "/", " ", "é", "🚀")]
+    packed = [(n, "all", text) for n, text in enumerate(contents)]
+    files = table("file_id long, folder string, content string", packed)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    folders = unpack_files(files.mapInArrow(counted, files.schema), output)
+    written = sorted(Path(folders["all"]).rglob("part-*"))
+    assert [file.read_bytes().decode() for file in written] == contents
+    assert read.value == len(contents)
+    assert unpack_files(files.limit(0), f"{output}-none") == {}
+
+
 def test_declared_integers_may_end_in_point_zero_but_hide_no_fraction(spark, tmp_path):
     (tmp_path / "whole.csv").write_text("flag\n1.0\n0\n")
     (tmp_path / "broken.csv").write_text("flag\n0.5\n")

@@ -24,7 +24,8 @@ from rowsmith.plans.exports import write_predictions
 from rowsmith.plans.feature_tables import model_inputs
 from rowsmith.plans.passengers import DATASET, ID, LABEL, MEASURES, SEED, TEST, stack_datasets
 from rowsmith.plans.preparation import prepare_features
-from rowsmith.runtime.actions import cached, run_together, small_table
+from rowsmith.runtime.actions import run_together, small_table
+from rowsmith.runtime.scratch import temporary_tables
 from rowsmith.runtime.sizing import on_all_cores
 from rowsmith.sources.csv_files import save_csv
 from rowsmith.sources.fitted import save_model
@@ -97,7 +98,9 @@ def prepare_and_train(
 ) -> ForestRun:
     """Write the full feature tables, then train, evaluate and predict from the written files."""
     prepared = prepare_features(train, test, output)
-    with cached(prepared.train) as features:
+    with temporary_tables(train.sparkSession) as store:
+        # The files are parsed once, into a table that takes none of the executors' memory.
+        features = store(prepared.train, "features")
         split = holdout(features, ID, seed=SEED)
         fit_rows = split.where(F.col(SPLIT_NAME) == FIT)
         model = fit_forest(fit_rows, model_inputs(features.columns), LABEL, settings, SEED, key=ID)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from rowsmith.models import binned_forest, forest
-from rowsmith.models.binned_forest import BinnedRows, hashed_rows
-from rowsmith.models.forest import ForestSettings, feature_importances, fit_forest
+from rowsmith.models.binned_forest import BinnedRows, hashed_rows, value_columns
+from rowsmith.models.forest import ForestSettings, feature_importances, fit_forest, grow_forest
 from rowsmith.models.forest_search import search_forest
-from rowsmith.models.trees import Branches, Histogram, Level
+from rowsmith.models.growth import Growth, Rules
+from rowsmith.models.trees import Branches, Histogram, Level, Shard
 from rowsmith.runtime.scratch import materialize
 from tests.support import rows
 
@@ -97,3 +98,59 @@ def test_a_large_search_bins_each_fold_once_for_all_candidates(train, monkeypatc
     for shallow, deep in zip(result.trials[stump], result.trials[SMALL], strict=True):
         assert shallow.n_leaves == 2 < deep.n_leaves and shallow.fit_accuracy < deep.fit_accuracy
     assert result.model.transform(train).where("predicted = label").count() > 0.87 * 2000
+
+
+def _random_rows(n_rows):
+    random = np.random.default_rng(0)
+    bins = random.integers([8, 2, 2, 3, 8, 1, 2], size=(n_rows, 7)).astype(np.uint8)
+    labels = random.random(n_rows) < (bins[:, :5].sum(axis=1) + 1) / 20
+    return bins, labels, random.integers(2**64, size=n_rows, dtype=np.uint64)
+
+
+def test_on_one_shard_deeper_trees_take_no_more_jobs(spark, train):
+    hashed = hashed_rows(train, FEATURES, "label", key="id")
+    binned = BinnedRows.of(hashed, 2000, 3, 32, materialize)
+    tracker = spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup())
+    model = grow_forest(binned, FEATURES, replace(SMALL, max_depth=12), 42, 1)
+    assert max(tracker.getJobIdsForGroup()) - before <= 2
+    assert model.stages[1].getOrDefault("depth") == 12
+
+
+def test_trees_grown_together_each_get_the_best_splits_under_their_own_rules():
+    bins, labels, hashes = _random_rows(1500)
+    rules = [Rules(4, 7, 1), Rules(12, 7, 9), Rules(12, 7, 1)]
+    growth = Growth((1,), rules, 7, 8)
+    drawn = np.repeat(np.arange(1500), growth.frontier.levels[0].weights(hashes))
+    growth.finish_on(Shard(bins, labels, hashes, 8))
+
+    def left_over(own, goes_left, leaf_rows):
+        sides = labels[own[goes_left]], labels[own[~goes_left]]
+        return sum(len(s) * s.var() if len(s) >= leaf_rows else math.inf for s in sides)
+
+    for (depth, _, leaf_rows), (branches, counts) in zip(rules, growth.trees, strict=True):
+        pending = [(0, 0, drawn)]
+        for node, level, own in pending:
+            feature, cut, left = (each[node] for each in branches)
+            assert counts[:, node].tolist() == np.bincount(labels[own], minlength=2).tolist()
+            sides = (bins[own, f] <= c for f in range(7) for c in range(7))
+            least = min(left_over(own, side, leaf_rows) for side in sides)
+            if left == node:
+                assert level == depth or least >= len(own) * labels[own].var() - 1e-9
+            else:
+                side = bins[own, feature] <= cut
+                assert level < depth and left_over(own, side, leaf_rows) == pytest.approx(least)
+                pending += (left, level + 1, own[side]), (left + 1, level + 1, own[~side])
+
+
+def test_stored_trees_are_measured_like_a_fitted_forest(train, monkeypatch):
+    monkeypatch.setattr(forest, "GROVE_TREES", 4)
+    settings = ForestSettings(n_trees=7, max_depth=11, min_leaf=2)
+    result = search_forest(train, FEATURES, "label", [settings], folds=2, measure_fit=True)
+    hashed = materialize(hashed_rows(train, FEATURES, "label", keep=["fold"]), "rows")
+    binned = BinnedRows.of(hashed.where("fold = 0"), 1000, 3, 32, materialize)
+    alone = grow_forest(binned, value_columns(3), settings, 42, 2)
+    correct = alone.transform(hashed).where("predicted = (_target = 1)")
+    hits = dict(rows(correct.groupBy("fold").count()))
+    leaves = (sum(grove.totalNumNodes for grove in alone.stages[1:-1]) + 7) // 2
+    assert result.trials[settings][1] == (hits[1] / 1000, hits[0] / 1000, leaves)

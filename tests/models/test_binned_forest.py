@@ -154,3 +154,13 @@ def test_stored_trees_are_measured_like_a_fitted_forest(train, monkeypatch):
     hits = dict(rows(correct.groupBy("fold").count()))
     leaves = (sum(grove.totalNumNodes for grove in alone.stages[1:-1]) + 7) // 2
     assert result.trials[settings][1] == (hits[1] / 1000, hits[0] / 1000, leaves)
+
+
+def test_related_candidates_share_their_passes_over_many_shards(train, monkeypatch):
+    grid = [ForestSettings(5, 2, min_leaf=size) for size in (1, 150)]
+    on_one_shard = search_forest(train, FEATURES, "label", grid, folds=2)
+    passes, search = [], BinnedRows._best_splits
+    monkeypatch.setattr(BinnedRows, "_best_splits", lambda *a: passes.append(1) or search(*a))
+    monkeypatch.setattr(binned_forest, "_SHARD_ROWS", 700)
+    assert search_forest(train, FEATURES, "label", grid, folds=2).trials == on_one_shard.trials
+    assert len(passes) == 2 * 3

@@ -34,6 +34,7 @@ from rowsmith.operators.reshape import union_all
 from rowsmith.operators.stage import Stage, param
 from rowsmith.runtime.actions import small_table
 from rowsmith.runtime.scratch import Store
+from rowsmith.runtime.session import session_defaults
 from rowsmith.runtime.workers import WorkerValue, batch_function, map_batches
 
 _HASH = "_hash"
@@ -41,6 +42,8 @@ _HASH = "_hash"
 _SHARD_ROWS, _LOT_ROWS = 400_000, 10_000
 _LEAST_SAMPLE_ROWS, _MOST_SAMPLE_ROWS = 10_000, 100_000
 _MOST_TASKS_PER_SHARD = 4
+# Spark would pack ever more shards into a task as the table grows, and leave cores idle at the end.
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "128m"}
 _BUNDLE_SEEDS = 25
 # The trees of some seeds, with an element for each of the rules under which they were grown.
 _BUNDLES = "trees array<binary>, leaves array<long>, depths array<long>"
@@ -243,9 +246,10 @@ class BinnedRows:
         schema = "tree long, packed binary"
         n_adders = min(max(self.n_shards // 2, shares), len(frontiers))
         counted = map_batches(self._for_shares(shares), count, schema)
-        ordered = counted.repartition(n_adders, "tree").sortWithinPartitions("tree")
+        dealt = counted.repartitionById(n_adders, F.col("tree").cast("int"))
         try:
-            return map_batches(ordered, choose, schema).collect()
+            with session_defaults(spark, _ONE_FILE_PER_TASK):
+                return map_batches(dealt.sortWithinPartitions("tree"), choose, schema).collect()
         finally:
             shared.release()
 

@@ -164,3 +164,15 @@ def test_related_candidates_share_their_passes_over_many_shards(train, monkeypat
     monkeypatch.setattr(binned_forest, "_SHARD_ROWS", 700)
     assert search_forest(train, FEATURES, "label", grid, folds=2).trials == on_one_shard.trials
     assert len(passes) == 2 * 3
+
+
+def test_a_task_counts_one_shard_however_many_there_are(spark, train, monkeypatch):
+    monkeypatch.setattr(binned_forest, "_SHARD_ROWS", 80)
+    hashed = hashed_rows(train, FEATURES, "label", key="id").repartition(25)
+    binned = BinnedRows.of(hashed, 2000, 3, 32, materialize)
+    tracker = spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup())
+    grow_forest(binned, FEATURES, ForestSettings(n_trees=1, max_depth=1), 42, 1)
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup() if job > before]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert max(tasks) >= len(binned.shards.inputFiles()) > 10

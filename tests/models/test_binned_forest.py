@@ -12,9 +12,9 @@ from rowsmith.models.binned_forest import BinnedRows, hashed_rows, value_columns
 from rowsmith.models.forest import ForestSettings, feature_importances, fit_forest, grow_forest
 from rowsmith.models.forest_search import search_forest
 from rowsmith.models.growth import Growth, Rules
-from rowsmith.models.trees import Branches, Histogram, Level, Shard
+from rowsmith.models.trees import Branches, Histogram, Level, Shard, Voters
 from rowsmith.runtime.scratch import materialize
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 FEATURES = ["x", "y", "noise"]
 SMALL = ForestSettings(n_trees=7, max_depth=3, max_features="all")
@@ -176,3 +176,26 @@ def test_a_task_counts_one_shard_however_many_there_are(spark, train, monkeypatc
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup() if job > before]
     tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
     assert max(tasks) >= len(binned.shards.inputFiles()) > 10
+
+
+def test_scoring_converts_no_row_to_a_vector(train):
+    scored = fit_forest(train, FEATURES, "label", SMALL, key="id").transform(train)
+    assert "UDF(" not in physical_plan(scored.select("score"))
+
+
+@pytest.mark.parametrize("depth", [1, 10, 14])
+def test_votes_by_bitmaps_are_those_of_walking_each_tree(depth):
+    bins, labels, hashes = _random_rows(1001)
+    growth = Growth((2,), [Rules(depth, 4, 1), Rules(depth, 3, 30), Rules(depth, 4, 900)], 7, 8)
+    growth.finish_on(Shard(bins, labels, hashes, 8))
+    thresholds = np.tile([*np.arange(7) + 0.5, math.inf], (7, 1))
+    trees = [tree.fused().finished(thresholds) for tree in growth.trees]
+
+    def walk(row, branches, counts):
+        node = 0
+        while branches.left[node] != node:
+            node = branches.left[node] + (row[branches.feature[node]] > branches.cut[node])
+        return counts[1, node] / counts[:, node].sum()
+
+    found = Voters(trees, depth).in_favour(list(bins.T.astype(float)))
+    assert found.tolist() == pytest.approx([sum(walk(row, *t) for t in trees) for row in bins])

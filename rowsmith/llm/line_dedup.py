@@ -12,13 +12,13 @@ it tried against the others, and of those only the ones that a bitmap of their t
 out. No match is missed, and everything runs in the JVM.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.llm.common.arrays import let
 from rowsmith.llm.common.corpus import Corpus
 from rowsmith.llm.common.jaccard import JaccardThreshold, differing_at_least
-from rowsmith.llm.common.sieve import bit_for, roughly_matching, sieved_join
+from rowsmith.llm.common.sieve import Sieve, bit_for, roughly_matching, sieved_join
 from rowsmith.llm.line_prefixes import commonness, could_match, met_before, prefixes, token_hashes
 from rowsmith.runtime.scratch import Store, materialize, temporary_tables
 
@@ -80,19 +80,20 @@ def _repeated(texts: DataFrame, threshold: float) -> DataFrame:
     alike = JaccardThreshold(threshold)
     lines = (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .where(F.trim("text", F.lit(" \t\r")) != "")
+        .where(F.ltrim("text", F.lit(" \t\r")) != "")
         .select(F.struct("doc_id", "line_no").alias("line"), "text")
     )
     with temporary_tables(texts.sparkSession) as store:
         copies = _copies(lines, store)
-        postings = _shared_postings(lines, copies, alike, store)
-        is_crowded = F.col("lines") > _FEW_LINES
-        few, crowded = postings.where(~is_crowded), postings.where(is_crowded)
+        originals = sieved_join(lines, copies.select("line"), "line", "left_anti")
+        postings = prefixes(originals, commonness(originals, store), alike)
+        met = store(_met_under_keys(postings, alike), "meetings")
+        is_crowded = F.col("earlier").isNull()
+        tried, crowded = met.where(~is_crowded), met.where(is_crowded).drop("earlier")
 
         earliest = crowded.groupBy("key").agg(F.min(F.struct("line", "posting")).alias("first"))
         earliest = store(earliest.select("key", "first.*"), "earliest")
-        tried = _meetings(few, few, alike).where(~met_before(F.col("posting"), F.col("other")))
-        pairs = _pairs(tried.union(_meetings(crowded, earliest, alike)), store)
+        pairs = _pairs(tried.union(_meetings(crowded, earliest, alike).drop("other")), store)
 
         wanted = pairs.select("line").union(pairs.select("earlier")).union(crowded.select("line"))
         fetched = roughly_matching(lines, store(wanted.distinct(), "wanted"), "line")
@@ -118,17 +119,30 @@ def _copies(lines: DataFrame, store: Store) -> DataFrame:
     return store(pairs.where("line != earlier").select("line", "earlier"), "copies")
 
 
-def _shared_postings(
-    lines: DataFrame, copies: DataFrame, alike: JaccardThreshold, store: Store
-) -> DataFrame:
-    """Keep the postings whose key has several ``lines``, unless they are two of unlike sizes."""
-    with temporary_tables(lines.sparkSession) as for_now:
-        originals = sieved_join(lines, copies, "line", "left_anti")
-        postings = for_now(prefixes(originals, commonness(lines, for_now), alike), "prefixes")
-        count, least, most = F.count("*"), F.min("posting.size"), F.max("posting.size")
-        is_shared = (count > 2) | ((count == 2) & alike.reached(least, least, most))
-        keys = postings.groupBy("key").agg(F.when(is_shared, count).alias("lines")).dropna()
-        return store(sieved_join(postings, for_now(keys, "shared-keys"), "key"), "postings")
+def _met_under_keys(postings: DataFrame, alike: JaccardThreshold) -> DataFrame:
+    """Give postings with each ``earlier`` candidate, or once with null if their key is crowded.
+
+    Most lines that share a key do so by chance, and ever more as the corpus grows. They are told
+    apart in the task that counts the key, so no posting is shuffled twice. A key that may be too
+    frequent for one task is scattered over all, and counts as crowded.
+    """
+    of_key, frequent, one = Window.partitionBy("key"), F.col("frequent"), F.col("posting")
+    # Doing this twice restores the key.
+    scattered = F.col("key").bitwiseXOR(F.when(frequent, F.xxhash64("line")).otherwise(0))
+    nested = {name: F.struct(*postings.schema[name].dataType.names) for name in ("line", "posting")}
+    is_crowded = frequent | (F.col("lines") > _FEW_LINES)
+    member = F.struct(F.col("line").alias("earlier"), one.alias("other"))
+    other, is_later = F.col("other"), F.col("earlier") < F.col("line")
+    return (
+        postings.select(scattered.alias("key"), "frequent", "line.*", "posting.*")
+        .withColumn("lines", F.count("*").over(of_key))
+        .where(frequent | (F.col("lines") > 1))
+        .select("key", "frequent", "lines", *(own.alias(name) for name, own in nested.items()))
+        .withColumn("few", F.collect_list(F.when(~is_crowded, member)).over(of_key))
+        .select("*", F.inline_outer("few"))
+        .where(is_crowded | (is_later & ~met_before(one, other) & could_match(one, other, alike)))
+        .select(scattered.alias("key"), "line", "posting", "earlier")
+    )
 
 
 def _meetings(postings: DataFrame, others: DataFrame, alike: JaccardThreshold) -> DataFrame:
@@ -173,9 +187,10 @@ def _verified(
     pairs: DataFrame, tokens: DataFrame, alike: JaccardThreshold, store: Store
 ) -> DataFrame:
     """Give each ``line`` of the pairs the first ``earlier`` one that is similar."""
+    others = tokens.toDF("earlier", "earlier_tokens")
     similar = (
-        pairs.join(tokens, "line")
-        .join(tokens.toDF("earlier", "earlier_tokens"), "earlier")
+        pairs.join(Sieve(pairs, "line").passed(tokens), "line")
+        .join(Sieve(pairs, "earlier").passed(others), "earlier")
         .where(alike.similar(F.col("tokens"), F.col("earlier_tokens")))
     )
     return store(similar.groupBy("line").agg(F.min("earlier").alias("earlier")), "matches")

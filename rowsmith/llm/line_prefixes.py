@@ -22,12 +22,15 @@ _SLOTS = 2**22
 _PAGE = 32
 # A token's rank is its commonness above this many bits of its hash.
 _HASH_BITS = 56
+# No token has this rank, which parts those that the corpus has once from the others.
+_ABOVE_UNIQUE = 1 << _HASH_BITS
+# A token of a lower rank occurs at most 2**18 times, and so does each key that begins with it.
+_FREQUENT = (3 * 18 + 1) << _HASH_BITS
 
 
 def token_hashes(text: Column) -> Column:
     """Give the 64-bit hashes of a line's distinct tokens."""
-    hashes = F.transform(F.array_remove(_words(text), ""), lambda word: F.xxhash64(word))
-    return F.array_distinct(hashes)
+    return F.array_distinct(_word_hashes(text))
 
 
 def commonness(lines: DataFrame, store: Store) -> Column:
@@ -53,24 +56,25 @@ def prefixes(lines: DataFrame, levels: Column, alike: JaccardThreshold) -> DataF
     """Give each ``line`` one row per ``key``, with the ``posting`` that :func:`could_match` needs.
 
     That has the line's ``size``, the numbers of tokens ``before`` the key and from it ``onward``,
-    and a hash of the ``previous`` token.
+    and a hash of the ``previous`` token. Only a key marked ``frequent`` can have very many lines.
     """
     ranks, size, unique = F.col("ranks"), F.col("size"), F.col("unique")
     overlap = alike.least_overlap(size)
     own, foreign = size - overlap - unique, alike.largest_union(overlap) - size
-    prefix = F.slice(ranks, unique + 1, F.when(own >= 0, 2 * own + foreign + 1).otherwise(0))
-    seen_once = F.filter(ranks, lambda rank: rank < 1 << _HASH_BITS)
+    prefix = F.slice(ranks, unique + 2, F.when(own >= 0, 2 * own + foreign + 1).otherwise(0))
     place = unique + F.col("before")
-    previous = F.when(F.col("before") > 0, F.hash(F.get(ranks, place - 1))).alias("previous")
+    previous = F.when(F.col("before") > 0, F.hash(F.get(ranks, place))).alias("previous")
+    n_unique = (F.array_position(ranks, _ABOVE_UNIQUE) - 1).cast("int")
     return (
         _ranked(lines, levels)
-        .withColumns({"size": F.size(ranks), "unique": F.size(seen_once)})
+        .withColumns({"size": F.size(ranks) - 1, "unique": n_unique})
         .select("*", F.posexplode(prefix).alias("before", "rank"))
         .select(
             # The last token's pair is that token alone.
-            F.xxhash64("rank", F.get(ranks, place + 1)).alias("key"),
+            F.xxhash64("rank", F.get(ranks, place + 2)).alias("key"),
             "line",
             F.struct("size", "before", (size - place).alias("onward"), previous).alias("posting"),
+            (F.col("rank") >= _FREQUENT).alias("frequent"),
         )
     )
 
@@ -91,7 +95,14 @@ def met_before(one: Column, other: Column) -> Column:
 
 def _words(text: Column) -> Column:
     spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.split(F.lower(spaced), " ")
+    # Looking for a character is much cheaper than replacing none.
+    has_others = text.contains("\t") | text.contains("\r")
+    return F.split(F.lower(F.when(has_others, spaced).otherwise(text)), " ")
+
+
+def _word_hashes(text: Column) -> Column:
+    hashes = F.transform(_words(text), lambda word: F.xxhash64(word))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
 def _slot(hashed: Column) -> Column:
@@ -99,13 +110,16 @@ def _slot(hashed: Column) -> Column:
 
 
 def _ranked(lines: DataFrame, levels: Column) -> DataFrame:
-    """Give each line's tokens as ``ranks``, in ascending order and so the rarest first."""
+    """Give each line's tokens as ascending ``ranks``, with a divider after the unique ones."""
 
     def rank(hashed: Column, table: Column) -> Column:
         level = F.shiftleft(table[_slot(hashed)].cast("long"), _HASH_BITS)
-        return level.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
+        own = level.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
+        # Spark sorts an array several times faster if it cannot hold a null.
+        return F.coalesce(own, F.lit(_ABOVE_UNIQUE))
 
-    hashes = token_hashes(F.col("text"))
+    hashes = _word_hashes(F.col("text"))
     ranks = let(F.col("levels"), lambda table: F.transform(hashes, lambda x: rank(x, table)))
+    ranks = F.sort_array(F.concat(F.array_distinct(ranks), F.array(F.lit(_ABOVE_UNIQUE))))
     # A lambda cannot name a subquery. The optimiser folds this column away, so no row holds it.
-    return lines.withColumn("levels", levels).select("line", F.sort_array(ranks).alias("ranks"))
+    return lines.withColumn("levels", levels).select("line", ranks.alias("ranks"))

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from rowsmith.llm import line_prefixes
 from rowsmith.llm.line_dedup import find_repeated_lines, remove_repeated_lines
+from rowsmith.runtime import scratch
 from tests.llm.brute_force import similar
 from tests.llm.texts import DOCUMENTS, Prose
 from tests.support import rows
@@ -36,6 +38,28 @@ def test_exactly_the_lines_with_an_earlier_match_are_found(table, threshold):
     assert all(m < n and similar(sets[n], sets[m], threshold) for n, m in found)
 
 
+def test_lines_that_only_share_keys_leave_nothing_to_store(table, monkeypatch):
+    # Each line stands once more with twice its words, so both have the same rarest ones.
+    filler = " ".join(f"common{n}" for n in range(30))
+    lines = [" ".join(f"rare{line}x{n}" for n in range(30)) for line in range(20)]
+    docs = table(DOCUMENTS, [(n, f"{line}\n{line} {filler}") for n, line in enumerate(lines)])
+    sizes, write = [], scratch._write_down
+
+    def counted(*step):
+        written = write(*step)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(scratch, "_write_down", counted)
+    assert rows(find_repeated_lines(docs)) == []
+    assert max(sizes) == 40
+
+
+def test_scattering_frequent_keys_loses_no_match(table, monkeypatch):
+    monkeypatch.setattr(line_prefixes, "_FREQUENT", 12 << line_prefixes._HASH_BITS)
+    test_exactly_the_lines_with_an_earlier_match_are_found(table, 0.8)
+
+
 def test_odd_texts_keep_their_first_and_their_blank_lines(odd_corpus):
     prose = Prose(1)
     long = prose.text(50_000)

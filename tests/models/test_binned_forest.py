@@ -100,6 +100,48 @@ def test_a_large_search_bins_each_fold_once_for_all_candidates(train, monkeypatc
     assert result.model.transform(train).where("predicted = label").count() > 0.87 * 2000
 
 
+def test_one_pass_finds_the_lowest_values_for_all_folds(train, monkeypatch):
+    passes, binned, mapped, bin_rows = [], [], binned_forest.map_batches, BinnedRows.of
+
+    def recorded(*arguments):
+        result = bin_rows(*arguments)
+        binned.append((result.thresholds, arguments[0].select("_value_0").toArrow()[0]))
+        return result
+
+    monkeypatch.setattr(BinnedRows, "of", recorded)
+    monkeypatch.setattr(binned_forest, "map_batches", lambda *a: passes.append(a[1]) or mapped(*a))
+    differing = train.selectExpr("id % 6 AS x", "fold", "label")
+    search_forest(differing, ["x"], "label", [ForestSettings(1, 1)], folds=2)
+    assert [each.__name__ for each in passes].count("lowest") == 1 and len(binned) == 3
+    for (thresholds,), values in binned:
+        own = np.unique(values)
+        assert thresholds[thresholds < math.inf].tolist() == ((own[1:] + own[:-1]) / 2).tolist()
+
+
+@pytest.mark.parametrize("per_split", [1, 6, 23])
+def test_indicators_are_counted_together_with_the_counts_of_each_alone(per_split):
+    random = np.random.default_rng(per_split)
+    indicators = [np.eye(size)[random.integers(size, size=20_000)] for size in (8, 7, 6)]
+    bins = np.hstack([*indicators, random.integers(32, size=(20_000, 2))]).astype(np.uint8)
+    labels = random.random(20_000) < 0.2 + bins[:, -1] / 64
+    shard = Shard(bins, labels, random.integers(2**64, size=20_000, dtype=np.uint64), 32)
+    assert len(shard._groups) == 4
+
+    growth = Growth((3,), [Rules(7, per_split, 1)], 23, 32)
+    while not growth.is_done:
+        (level,), tried = growth.frontier.levels, growth.frontier.tried_features(23)
+        starts, weights = 23 * np.arange(20_000), level.weights(shard.hashes)
+        nodes = level.branches.widened().descend(shard.cells, starts, 0 * starts, level.depth)
+        expected = np.zeros((*tried.shape, 32, 2), int)
+        for (slot, turn), feature in np.ndenumerate(tried):
+            own = nodes == level.open_nodes[slot]
+            np.add.at(expected[slot, turn], (bins[own, feature], 1 * labels[own]), weights[own])
+        found, expected = shard.count(shard.locate([level]), tried), expected.reshape(-1, 2)
+        assert found.cells.tolist() == np.flatnonzero(expected.any(axis=1)).tolist()
+        assert found.counts.T.tolist() == expected[found.cells].tolist()
+        growth.split(*growth.frontier.choose(found, tried, 32))
+
+
 def _random_rows(n_rows):
     random = np.random.default_rng(0)
     bins = random.integers([8, 2, 2, 3, 8, 1, 2], size=(n_rows, 7)).astype(np.uint8)

@@ -7,6 +7,8 @@ import numpy as np
 
 from rowsmith.llm.chaining import Match
 
+_ROWS_AT_ONCE = 12
+
 
 class Passage(NamedTuple):
     """Words ``x`` to ``x_end`` of a text are ``y`` to ``y_end`` of its source, with ``edits``."""
@@ -65,17 +67,31 @@ class Aligner:
         """Give the best-scoring prefixes: their lengths in text and source, and their edits."""
         same = _common_prefix(text, source)
         best, best_score = (same, same, 0), 0.0
-        if same < len(source):
-            for taken, row in enumerate(_distance_rows(text[same:], source[same:]), 1):
-                source_taken = int(row.argmin())
-                edits = int(row[source_taken])
+        text, source = text[same:], source[same:]
+        text, taken = text[: self._promising(text, source)], 0
+        for rows in _distance_rows(text, source):
+            for source_taken, edits in zip(rows.argmin(1).tolist(), rows.min(1).tolist()):
+                taken += 1
                 score = self._allowance * taken - edits
                 if score > best_score:
                     best, best_score = (same + taken, same + source_taken, edits), score
                 elif score < best_score - self._max_gap_edits / 2:
-                    break
+                    return best
         return best
 
+    def _promising(self, text: np.ndarray, source: np.ndarray) -> int:
+        """Bound the words that an extension takes; each one that the source lacks is an edit."""
+        known, lacking, most = set(source.tolist()), 0, 0
+        for taken, word in enumerate(text.tolist(), 1):
+            lacking += word not in known
+            score = self._allowance * taken - lacking
+            if score > 0:
+                most = taken
+            elif score < -self._max_gap_edits / 2:
+                break
+        # The first words differ, so that there is one edit in any case.
+        return most if self._allowance * most > 1 else 0
+
 
 def edit_distance(text: np.ndarray, source: np.ndarray, limit: int) -> int:
     """Give the Levenshtein distance, or some number above ``limit`` if it is above that."""
@@ -85,21 +101,26 @@ def edit_distance(text: np.ndarray, source: np.ndarray, limit: int) -> int:
     if abs(len(text) - len(source)) > limit:
         return limit + 1
     distance = len(source)
-    for row in _distance_rows(text, source):
-        if row.min() > limit:
+    for rows in _distance_rows(text, source):
+        if rows[-1].min() > limit:
             return limit + 1
-        distance = int(row[-1])
+        distance = int(rows[-1, -1])
     return distance
 
 
 def _distance_rows(text: np.ndarray, source: np.ndarray) -> Iterator[np.ndarray]:
-    """For each longer prefix of the text, give its distance to every prefix of the source."""
-    places = row = np.arange(len(source) + 1)
-    for word in text:
-        stepped = row + 1
-        np.minimum(stepped[1:], row[:-1] + (source != word), out=stepped[1:])
-        row = np.minimum.accumulate(stepped - places) + places
-        yield row
+    """Give, in blocks, a row per longer prefix of the text: its distances to the source's."""
+    # The table holds by how much a distance is below the sum of both lengths.
+    last = 0
+    for start in range(0, len(text), _ROWS_AT_ONCE):
+        savings = (text[start : start + _ROWS_AT_ONCE, None] == source) + 1
+        table = np.zeros((len(savings) + 1, len(source) + 1), savings.dtype)
+        table[0] = last
+        for own, diagonal, above, row in zip(savings, table[:, :-1], table[:, 1:], table[1:, 1:]):
+            own += diagonal
+            np.maximum.accumulate(np.maximum(own, above, out=own), out=row)
+        last, lengths = table[-1], np.arange(start + 1, start + len(table))
+        yield lengths[:, None] + np.arange(len(source) + 1) - table[1:]
 
 
 def _common_prefix(text: np.ndarray, source: np.ndarray) -> int:

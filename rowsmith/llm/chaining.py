@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from operator import sub
 from typing import NamedTuple
 
 
@@ -29,9 +30,10 @@ class PrefixMaxima:
 
     def offer(self, place: int, value: tuple) -> None:
         """Raise the value at a place, counted from 0, to at least ``value``."""
-        node = place + 1
-        while node < len(self._tree):
-            self._tree[node] = max(self._tree[node], value)
+        tree, node = self._tree, place + 1
+        # Each further node covers this one, so it has no smaller value.
+        while node < len(tree) and value > tree[node]:
+            tree[node] = value
             node += node & -node
 
     def best(self, count: int) -> tuple:
@@ -49,11 +51,10 @@ def fuse_anchors(xs: Sequence[int], ys: Sequence[int], width: int, reach: int) -
     Neighbours on one diagonal that start within ``reach`` fuse. A match that its two neighbours
     cover between them is dropped, which thins out the many of a text that repeats itself.
     """
-    breaks = [
-        n
-        for n in range(len(xs))
-        if n == 0 or xs[n] - xs[n - 1] > reach or xs[n] - xs[n - 1] != ys[n] - ys[n - 1]
-    ]
+    if not xs:
+        return []
+    steps = enumerate(zip(map(sub, xs[1:], xs), map(sub, ys[1:], ys), strict=True), 1)
+    breaks = [0, *(n for n, (step, source_step) in steps if step != source_step or step > reach)]
     matches = []
     for first, after in zip(breaks, [*breaks[1:], len(xs)], strict=True):
         if not matches or after == len(xs) or xs[after] > matches[-1].x_end:
@@ -68,6 +69,9 @@ def collinear_chains(matches: Sequence[Match], gap_cost: float) -> Iterator[list
     A sweep along the text enters each match that has ended into a Fenwick tree by its end in the
     source. As the cost is linear, the best predecessor is then a prefix maximum.
     """
+    if len(matches) == 1:
+        yield list(matches)
+        return
     numbers = range(len(matches))
     source_ends = sorted({match.y_end for match in matches})
     ended = PrefixMaxima(len(source_ends), (float("-inf"), -1))

@@ -22,12 +22,24 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash every run of ``width`` neighbours; there is none in a shorter array."""
-    count = max(len(hashes) - width + 1, 0)
-    combined = np.full(count, width, np.uint64)
-    for offset in range(width):
-        combined *= _GOLDEN_GAMMA
-        combined += hashes[offset : offset + count]
-    return mix(combined)
+    if len(hashes) < width:
+        return np.zeros(0, np.uint64)
+
+    def shifted(value: int, places: int) -> np.uint64:
+        return np.uint64(value * pow(int(_GOLDEN_GAMMA), places, 2**64) % 2**64)
+
+    # A run's hash is a polynomial, so it follows from those of its halves.
+    combined, length = hashes, 1
+    for digit in f"{width:b}"[1:]:
+        longer = combined[:-length] * shifted(1, length)
+        longer += combined[length:]
+        combined, length = longer, 2 * length
+        if digit == "1":
+            combined = combined[:-1]
+            combined *= _GOLDEN_GAMMA
+            combined += hashes[length:]
+            length += 1
+    return mix(combined + shifted(length, length))
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -60,6 +72,13 @@ class Ragged:
         """View an Arrow array of lists of numbers, none of them null."""
         return cls(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
 
+    @classmethod
+    def from_binary(cls, rows: pa.Array, kind: type) -> Self:
+        """Read the output of :meth:`to_binary`, whose numbers are of the given type."""
+        pieces = rows.to_numpy(zero_copy_only=False)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // np.dtype(kind).itemsize
+        return cls(np.frombuffer(b"".join(pieces), kind), bounds_of(lengths))
+
     def to_binary(self) -> pa.Array:
         """Give each row's bytes as one value, which Spark moves much faster than an array."""
         offsets = pa.array(self.bounds * self.values.itemsize, pa.int32()).buffers()[1]

@@ -6,13 +6,14 @@ ends outside it. Texts that share nothing but a frequent line therefore never me
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 
 from rowsmith.llm.alignment import Aligner, Passage
-from rowsmith.llm.chaining import collinear_chains, fuse_anchors
+from rowsmith.llm.chaining import Match, collinear_chains, fuse_anchors
 from rowsmith.llm.common.ragged import bounds_of, changes, mix, ranges, window_hashes
 
 _FIRST_PAIRS, _PAIRS_AT_ONCE = 16, 128
@@ -39,8 +40,11 @@ class _Lists(NamedTuple):
 
     @classmethod
     def of(cls, cells: np.ndarray, n_sources: int) -> Self:
-        order = np.argsort(cells, axis=None, kind="stable")
-        rows, opens = (order // cells.shape[1]).astype(np.int32), changes(cells.ravel()[order])
+        # Two unstable sorts are much faster than a stable one.
+        order = np.argsort(cells, axis=None)
+        opens = changes(cells.ravel()[order])
+        order = np.sort(np.cumsum(opens) << 32 | order) & (2**32 - 1)
+        rows = (order // cells.shape[1]).astype(np.int32)
         is_new = opens | changes(rows)
         ranks = np.cumsum(is_new, dtype=np.int32) - 1
         heads = np.maximum.accumulate(ranks * opens)
@@ -113,13 +117,14 @@ class HolderSearch(NamedTuple):
         is_known &= lists.earlier > 0
         has_begun = np.logical_or.accumulate(is_known, axis=1)
         has_ends = (has_begun[:, :-apart] & is_known[:, apart:]).any(axis=1)
-        cut_until = {}
-        for own in np.flatnonzero(has_ends & [holder.is_open for holder in holders]).tolist():
+        seekers = np.flatnonzero(has_ends & [holder.is_open for holder in holders]).tolist()
+        seeds, cut_until = cache(lambda: _runs(words, self.seed_words)), {}
+        for own in seekers:
             holder = holders[own]
             if holder.place + self.seed_words <= cut_until.get(holder.doc_id, 0):
                 continue
             for other in sources(own):
-                if passage := self._passage(holder, holders[other]):
+                if passage := self._passage(holder, holders[other], seeds()[own], seeds()[other]):
                     cut_until[holder.doc_id] = passage.x_end
                     yield holder.doc_id, holders[other].doc_id, *passage
                     break
@@ -180,23 +185,22 @@ class HolderSearch(NamedTuple):
         least = np.minimum.accumulate(opening, axis=1)
         return (closing[:, length - 1 :] >= least[:, : 1 - length]).any(axis=1)
 
-    def _passage(self, own: Holder, source: Holder) -> Passage | None:
+    def _passage(
+        self, own: Holder, source: Holder, seeds: np.ndarray, source_seeds: np.ndarray
+    ) -> Passage | None:
         dx, dy, width = own.start, source.start, self.seed_words
         seed, shift = own.place - dx, source.place - dy - (own.place - dx)
-        seeds = (window_hashes(mix(each.words.astype(np.uint64)), width) for each in (own, source))
-        is_equal = np.equal.outer(*seeds)
-        xs, ys = (np.flatnonzero(is_equal.any(axis)).astype(np.int32) for axis in (1, 0))
-        off_diagonal = np.abs(ys - (xs + shift)[:, None])
-        nearest = np.where(is_equal[xs][:, ys], off_diagonal, 2**31 - 1).argmin(axis=1)
-        matches = fuse_anchors(xs.tolist(), ys[nearest].tolist(), width, 1)
+        seeds = seeds[self._columns(own)][: len(own.words) - width + 1]
+        source_seeds = source_seeds[self._columns(source)][: len(source.words) - width + 1]
+        matches = fuse_anchors(*_anchors(seeds, source_seeds, shift), width, 1)
         aligner = Aligner(self.max_edit_share, self.max_gap_edits)
         # Whole matches may overlap where words were dropped or added; their first words do not.
-        heads = [match._replace(length=max(match.length - width + 1, 1)) for match in matches]
+        heads = [Match(x, y, max(length - width + 1, 1)) for x, y, length in matches]
         for chain in collinear_chains(heads, self.gap_cost / width):
             if chain[0].x >= seed + width or chain[-1].x_end + width <= seed:
                 continue
             whole = [
-                link._replace(length=min(link.length + width - 1, x - link.x, y - link.y))
+                Match(link.x, link.y, min(link.length + width - 1, x - link.x, y - link.y))
                 for link, (x, y, _) in zip(chain, [*chain[1:], (2**31, 2**31, 0)], strict=True)
             ]
             for x, x_end, y, y_end, edits in aligner.passages(own.words, source.words, whole):
@@ -214,6 +218,22 @@ def _without_copied_sources(holders: Iterable[Holder]) -> Iterator[Holder]:
             yield holder
 
 
+def _anchors(seeds: np.ndarray, source_seeds: np.ndarray, shift: int) -> tuple[list, list]:
+    """Pair each shared seed's place with its place in the source nearest to ``shift`` further on.
+
+    Places take the lowest bits of the hashes, so that one binary search finds seed and place.
+    """
+    span, last = 2 << len(source_seeds).bit_length(), len(source_seeds) - 1
+    offered = np.sort(source_seeds.view(np.int64) & -span | np.arange(last + 1))
+    expected = np.minimum(np.maximum(np.arange(shift, shift + len(seeds)), 0), last)
+    sought = seeds.view(np.int64) & -span | expected
+    after = offered.searchsorted(sought)
+    lower, upper = offered.take(after - 1, mode="clip"), offered.take(after, mode="clip")
+    nearest = np.where(np.abs(sought - lower) <= np.abs(upper - sought), lower, upper)
+    (places,) = ((nearest ^ sought) & -span == 0).nonzero()
+    return places.tolist(), (nearest[places] % span).tolist()
+
+
 def _runs(rows: np.ndarray, width: int) -> np.ndarray:
     """Hash the run that starts in each cell; one that would leave its row equals no other."""
     runs = np.resize(window_hashes(rows.ravel(), width), rows.shape)

@@ -15,7 +15,6 @@ In step 4 the holders of a frequent seed are searched in blocks of bounded size,
 """
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -44,7 +43,6 @@ from rowsmith.runtime.workers import map_batches, map_to_rows
 _PAIR = "doc_id long, source_id long"
 _PASSAGES = f"{_PAIR}, start int, end int, source_start int, source_end int, edits int"
 _SEEDS = "doc_id long, place int, seed long"
-_WORD = re.compile(r"\S+", re.ASCII)
 
 # How many holders of a seed serve as sources in one search, and about how many seek there. Most
 # passages are aligned against the first block, so its searches are kept smaller.
@@ -147,7 +145,8 @@ def _passages(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         found = found.union(store(pieced, "pieced-passages"))
 
         further_hits = _shared_seeds(_dense_seeds(wordings, hits, found, settings), store)
-        further = _aligned(further_hits, settings.min_words, wordings, settings)
+        remaining = roughly_matching(wordings, further_hits, "doc_id")
+        further = _aligned(further_hits, settings.min_words, remaining, settings)
         return materialize(found.union(further).distinct(), "repeated-passages")
 
 
@@ -189,15 +188,23 @@ def _shared_seeds(seeds: DataFrame, store: Store) -> DataFrame:
 
 
 def _wordings(texts: DataFrame) -> DataFrame:
-    """Spell each text as 32-bit word hashes, from which the JVM can cut excerpts."""
+    """Spell each text as the bytes of 32-bit word hashes, from which the JVM can cut excerpts."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = _word_hashes(batch["text"])
             short = words.holding(words.values.astype(np.uint32))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "words": short.to_arrow()})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "words": short.to_binary()})
 
-    return map_batches(texts, spell, "doc_id long, words array<int>")
+    return map_batches(texts, spell, "doc_id long, words binary")
+
+
+def _excerpt(words: str, start: Column, length: Column) -> Column:
+    return F.substring(words, 4 * start + 1, 4 * length)
+
+
+def _words_in(wordings: pa.Array) -> Ragged:
+    return Ragged.from_binary(wordings, np.int32)
 
 
 def _chains(hits: DataFrame, seed_words: int, settings: PassageSettings) -> DataFrame:
@@ -238,7 +245,8 @@ def _aligned(
 
     def align(batch: pa.RecordBatch) -> Iterator[tuple]:
         described = ("doc_id", "source_id", "excerpt", "source_excerpt")
-        arrays = (Ragged.from_arrow(batch[name]) for name in ("matches", "words", "source_words"))
+        wording = (_words_in(batch[name]) for name in ("words", "source_words"))
+        arrays = Ragged.from_arrow(batch["matches"]), *wording
         rows = zip(*(batch[name].to_pylist() for name in described), *arrays, strict=True)
         for doc_id, source_id, (dx, _), (dy, _), numbers, text, source in rows:
             chain = [Match(x - dx, y - dy, n) for x, y, n in numbers.reshape(-1, 3).tolist()]
@@ -248,7 +256,7 @@ def _aligned(
 
     def cut_to(words: str, excerpt: str) -> Column:
         start, end = F.col(excerpt)[0], F.col(excerpt)[1]
-        return F.slice(words, start + 1, end - start)
+        return _excerpt(words, start, end - start)
 
     excerpts = (
         _chains(hits, seed_words, settings)
@@ -354,7 +362,7 @@ def _contexts(
         running_totals(needed, ["seed"], order, {"rank": F.lit(1)}, store)
         .join(wordings, "doc_id")
         .withColumn("start", F.greatest(F.col("place") - reach, F.lit(0)))
-        .withColumn("words", F.slice("words", F.col("start") + 1, length))
+        .withColumn("words", _excerpt("words", F.col("start"), length))
         .select("seed", "rank", "doc_id", "place", "start", "is_open", "words")
     )
 
@@ -394,7 +402,7 @@ def _searched(searches: DataFrame, settings: PassageSettings) -> DataFrame:
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         keys = zip(*(batch[name].to_pylist() for name in _SEARCH), strict=True)
         plain = (batch[name].to_pylist() for name in Holder._fields[:-1])
-        return zip(keys, *plain, Ragged.from_arrow(batch["words"]), strict=True)
+        return zip(keys, *plain, _words_in(batch["words"]), strict=True)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in rows_of(batch))
@@ -437,9 +445,9 @@ def _dense_seeds(
     seeds_per_run = length - settings.seed_words + 1
 
     def choose(batch: pa.RecordBatch) -> Iterator[tuple]:
-        lists = (Ragged.from_arrow(batch[name]) for name in ("words", "shared", "later", "covered"))
+        lists = (Ragged.from_arrow(batch[name]) for name in ("shared", "later", "covered"))
         for doc_id, words, shared, later, covered in zip(
-            batch["doc_id"].to_pylist(), *lists, strict=True
+            batch["doc_id"].to_pylist(), _words_in(batch["words"]), *lists, strict=True
         ):
             is_shared, is_later = np.zeros((2, len(words) - settings.seed_words + 1), bool)
             is_shared[shared] = is_later[later] = True
@@ -470,14 +478,20 @@ def _cut(batch: pa.RecordBatch) -> Iterator[tuple]:
             if cuts is None:
                 yield doc_id, text, 0, [], []
                 continue
-            words = [word.span() for word in _WORD.finditer(text)]
-            stretches = _merged(cuts)
-            spans = [(words[start][0], words[end - 1][1]) for start, end in stretches]
+            words, stretches = _word_spans(text), _merged(cuts)
+            spans = [(words.item(start, 0), words.item(end - 1, 1)) for start, end in stretches]
             edges = [0, *(edge for span in spans for edge in span), len(text)]
             rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
             yield doc_id, rest, sum(end - start for start, end in stretches), spans, source_ids
 
 
+def _word_spans(text: str) -> np.ndarray:
+    """Give the start and end, in code points, of each word between ASCII white space."""
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    is_space = (points == ord(" ")) | ((points >= ord("\t")) & (points <= ord("\r")))
+    return np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2)
+
+
 def _merged(ordered: list[list[int]]) -> list[list[int]]:
     """Fuse ranges that touch or overlap."""
     merged = []

@@ -4,28 +4,49 @@
   of each line is indexed; see :mod:`rowsmith.llm.line_prefixes`.
 * **Length and positional filter.** Lines that meet under a key are candidates only if their sizes,
   and the numbers of tokens before and after the key, leave room for enough common tokens.
+* **Bitmap filter.** One word per line rules out nearly all that meet by chance, where they meet.
 * **Verification** compares their whole sets of tokens.
 
 Copies of a line never enter the join. A line goes as soon as one earlier line matches, so under a
 crowded key it is tried against the earliest line alone. Only if nothing has matched it by then is
 it tried against the others, and of those only the ones that a bitmap of their tokens does not rule
 out. No match is missed, and everything runs in the JVM.
+
+Tokens are counted and ordered from one split of each line. The keys take more room than the texts,
+so they are shuffled in shares, one after the other.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.llm.common.arrays import let
 from rowsmith.llm.common.corpus import Corpus
-from rowsmith.llm.common.jaccard import JaccardThreshold, differing_at_least
+from rowsmith.llm.common.jaccard import JaccardThreshold
 from rowsmith.llm.common.sieve import Sieve, bit_for, roughly_matching, sieved_join
-from rowsmith.llm.line_prefixes import commonness, could_match, met_before, prefixes, token_hashes
+from rowsmith.llm.line_prefixes import (
+    commonness,
+    could_match,
+    is_frequent,
+    met_before,
+    posting,
+    postings,
+    prefixes,
+    token_codes,
+    token_hashes,
+)
 from rowsmith.runtime.scratch import Store, materialize, temporary_tables
 
 # A key with more lines than this is crowded.
 _FEW_LINES = 8
 # The 64-bit words of the bitmap in which each token of a line flips one bit.
 _PARITY_WORDS = 8
+# Only one of this many shares of the keys is on disk at a time.
+_KEY_SHARES = 4
 
 
 def find_repeated_lines(
@@ -74,83 +95,141 @@ def remove_repeated_lines(
     )
 
 
+class _LineIds:
+    """Names a line by one value that sorts by ``doc_id``, then by ``line_no``.
+
+    That is a number, which Spark groups and joins much faster, unless the ids leave no room.
+    """
+
+    def __init__(self, lines: DataFrame):
+        extremes = lines.agg(F.min("doc_id"), F.max("doc_id"), F.max("line_no")).first()
+        least, greatest, last_line = (value or 0 for value in extremes)
+        self._bits = last_line.bit_length()
+        self._fits = max(-least, greatest).bit_length() + self._bits < 64
+
+    def line(self) -> Column:
+        """Name a row's line."""
+        number = F.shiftleft("doc_id", self._bits) + F.col("line_no")
+        return (number if self._fits else F.struct("doc_id", "line_no")).alias("line")
+
+    def parts(self, name: str) -> tuple[Column, Column]:
+        """Give the document id and line number that a column names."""
+        line = F.col(name)
+        if not self._fits:
+            return line["doc_id"], line["line_no"]
+        return F.shiftright(line, self._bits), line.bitwiseAND(2**self._bits - 1).cast("int")
+
+
 def _repeated(texts: DataFrame, threshold: float) -> DataFrame:
     if threshold <= 0.5:
         raise ValueError("below a similarity of one half, lines need not share a pair of tokens")
     alike = JaccardThreshold(threshold)
-    lines = (
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .where(F.ltrim("text", F.lit(" \t\r")) != "")
-        .select(F.struct("doc_id", "line_no").alias("line"), "text")
-    )
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    lines = lines.where(F.ltrim("text", F.lit(" \t\r")) != "")
+    digest = F.unhex(F.md5("text")).alias("digest")
     with temporary_tables(texts.sparkSession) as store:
-        copies = _copies(lines, store)
-        originals = sieved_join(lines, copies.select("line"), "line", "left_anti")
-        postings = prefixes(originals, commonness(originals, store), alike)
-        met = store(_met_under_keys(postings, alike), "meetings")
-        is_crowded = F.col("earlier").isNull()
-        tried, crowded = met.where(~is_crowded), met.where(is_crowded).drop("earlier")
-
-        earliest = crowded.groupBy("key").agg(F.min(F.struct("line", "posting")).alias("first"))
-        earliest = store(earliest.select("key", "first.*"), "earliest")
-        pairs = _pairs(tried.union(_meetings(crowded, earliest, alike).drop("other")), store)
-
-        wanted = pairs.select("line").union(pairs.select("earlier")).union(crowded.select("line"))
-        fetched = roughly_matching(lines, store(wanted.distinct(), "wanted"), "line")
-        tokens = store(fetched.select("line", token_hashes(F.col("text")).alias("tokens")), "sets")
-        matched = _verified(pairs, tokens, alike, store)
-        pairs = _further_pairs(crowded, matched, tokens, alike, store)
-        further = _verified(pairs, tokens, alike, store)
-
-        found = copies.union(matched).union(further).select("line.*", "earlier.*")
-        named = found.toDF("doc_id", "line_no", "match_doc_id", "match_line_no")
-        return materialize(named, "repeated-lines")
-
-
-def _copies(lines: DataFrame, store: Store) -> DataFrame:
+        with temporary_tables(texts.sparkSession) as briefly:
+            digests = briefly(lines.select("doc_id", "line_no", digest), "line-digests")
+            ids = _LineIds(digests)
+            copies = store(_copies(digests.select(ids.line(), "digest"), briefly), "copies")
+        lines = lines.select(ids.line(), "text")
+        with _on_disk(_candidates(lines, copies, alike, store)) as met:
+            found = copies.union(_matches(met, lines, alike, store))
+        found = found.select(*ids.parts("line"), *ids.parts("earlier"))
+        found = found.toDF("doc_id", "line_no", "match_doc_id", "match_line_no")
+        return materialize(found, "repeated-lines")
+
+
+@contextmanager
+def _on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks, which is cheaper than Parquet; lost parts are remade."""
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist(blocking=True)
+
+
+def _copies(digests: DataFrame, store: Store) -> DataFrame:
     """Pair each ``line`` with the ``earlier`` one that first had its very text."""
-    digests = store(lines.select("line", F.unhex(F.md5("text")).alias("digest")), "line-digests")
     repeated = (
         digests.groupBy("digest")
         .agg(F.min("line").alias("earlier"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     pairs = sieved_join(digests, store(repeated, "copied-lines"), "digest")
-    return store(pairs.where("line != earlier").select("line", "earlier"), "copies")
+    return pairs.where("line != earlier").select("line", "earlier")
 
 
-def _met_under_keys(postings: DataFrame, alike: JaccardThreshold) -> DataFrame:
+def _candidates(
+    lines: DataFrame, copies: DataFrame, alike: JaccardThreshold, store: Store
+) -> DataFrame:
+    """Index the prefixes of all lines but the copies; give the rows of :func:`_met_under_keys`."""
+    sieve, codes = Sieve(copies, "line"), token_codes(F.col("text")).alias("codes")
+    with temporary_tables(lines.sparkSession) as briefly:
+        # These are stored, since a cache would keep the shuffled texts of all copies on disk.
+        passed = sieve.passed(lines).join(copies, "line", "left_anti")
+        passed = briefly(passed.select("line", codes), "codes")
+        with _on_disk(sieve.stopped(lines).select("line", codes)) as stopped:
+            sets = stopped.union(passed)
+            prefixed = briefly(prefixes(sets, commonness(sets, briefly), alike), "prefixes")
+        shares = (postings(prefixed, share, _KEY_SHARES) for share in range(_KEY_SHARES))
+        met = [store(_met_under_keys(share, alike), "meetings") for share in shares]
+    return reduce(DataFrame.union, met)
+
+
+def _matches(met: DataFrame, lines: DataFrame, alike: JaccardThreshold, store: Store) -> DataFrame:
+    """Pair each ``line`` that resembles ``earlier`` ones under its keys with one of them."""
+    is_crowded = F.col("earlier").isNull()
+    tried = met.where(~is_crowded).select("line", "earlier")
+    crowded = met.where(is_crowded).drop("earlier")
+
+    of_first = (F.min_by(name, "line").alias(name) for name in crowded.columns if name != "key")
+    earliest = store(crowded.groupBy("key").agg(*of_first), "earliest")
+    pairs = _pairs(tried.union(_meetings(crowded, earliest, alike).select(tried.columns)), store)
+
+    wanted = pairs.select("line").union(pairs.select("earlier")).union(crowded.select("line"))
+    fetched = roughly_matching(lines, store(wanted.distinct(), "wanted"), "line")
+    with _on_disk(fetched.select("line", token_hashes(F.col("text")).alias("tokens"))) as tokens:
+        matched = _verified(pairs, tokens, alike, store)
+        pairs = _further_pairs(crowded, matched, tokens, alike, store)
+        return matched.union(_verified(pairs, tokens, alike, store))
+
+
+def _met_under_keys(posted: DataFrame, alike: JaccardThreshold) -> DataFrame:
     """Give postings with each ``earlier`` candidate, or once with null if their key is crowded.
 
     Most lines that share a key do so by chance, and ever more as the corpus grows. They are told
     apart in the task that counts the key, so no posting is shuffled twice. A key that may be too
     frequent for one task is scattered over all, and counts as crowded.
     """
-    of_key, frequent, one = Window.partitionBy("key"), F.col("frequent"), F.col("posting")
+    of_key, frequent = Window.partitionBy("key"), is_frequent(F.col("key"))
     # Doing this twice restores the key.
-    scattered = F.col("key").bitwiseXOR(F.when(frequent, F.xxhash64("line")).otherwise(0))
-    nested = {name: F.struct(*postings.schema[name].dataType.names) for name in ("line", "posting")}
+    salt = F.when(frequent, F.shiftleft(F.xxhash64("line"), 1)).otherwise(0)
+    scattered = F.col("key").bitwiseXOR(salt)
     is_crowded = frequent | (F.col("lines") > _FEW_LINES)
+    one, other, is_later = F.col("posting"), F.col("other"), F.col("earlier") < F.col("line")
     member = F.struct(F.col("line").alias("earlier"), one.alias("other"))
-    other, is_later = F.col("other"), F.col("earlier") < F.col("line")
     return (
-        postings.select(scattered.alias("key"), "frequent", "line.*", "posting.*")
+        posted.withColumn("key", scattered)
         .withColumn("lines", F.count("*").over(of_key))
         .where(frequent | (F.col("lines") > 1))
-        .select("key", "frequent", "lines", *(own.alias(name) for name, own in nested.items()))
-        .withColumn("few", F.collect_list(F.when(~is_crowded, member)).over(of_key))
+        .withColumn("posting", posting())
+        .withColumn("member", F.when(~is_crowded, member))
+        .withColumn("few", F.collect_list("member").over(of_key))
         .select("*", F.inline_outer("few"))
         .where(is_crowded | (is_later & ~met_before(one, other) & could_match(one, other, alike)))
-        .select(scattered.alias("key"), "line", "posting", "earlier")
+        .withColumn("key", scattered)
+        .select(*posted.columns, "earlier")
     )
 
 
-def _meetings(postings: DataFrame, others: DataFrame, alike: JaccardThreshold) -> DataFrame:
-    """Join postings with those of ``earlier`` lines that pass the length and positional filter."""
-    named = ("key", "line", "posting")
+def _meetings(posted: DataFrame, others: DataFrame, alike: JaccardThreshold) -> DataFrame:
+    """Join postings with those of ``earlier`` lines that pass the filters."""
+    others = others.withColumn("other", posting()).withColumnRenamed("line", "earlier")
     return (
-        postings.select(*named)
-        .join(others.select(*named).toDF("key", "earlier", "other"), "key")
+        posted.withColumn("posting", posting())
+        .join(others, "key")
         .where(F.col("earlier") < F.col("line"))
         .where(could_match(F.col("posting"), F.col("other"), alike))
     )
@@ -164,21 +243,24 @@ def _further_pairs(
     crowded: DataFrame, matched: DataFrame, tokens: DataFrame, alike: JaccardThreshold, store: Store
 ) -> DataFrame:
     """Pair the unmatched lines of crowded keys with all that their bitmaps leave possible."""
-
-    def flipped(word: int) -> Column:
-        own = F.filter("tokens", lambda x: F.pmod(F.shiftright(x, 6), F.lit(_PARITY_WORDS)) == word)
-        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(bit_for(x)))
-
-    bitmaps = roughly_matching(tokens, crowded, "line").select(
-        "line", F.array(*map(flipped, range(_PARITY_WORDS))).alias("parity")
+    words = {f"parity{number}": f"other_parity{number}" for number in range(_PARITY_WORDS)}
+    word, bit = F.pmod(F.shiftright("token", 6), F.lit(_PARITY_WORDS)), bit_for(F.col("token"))
+    flipped = (F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(len(words)))
+    bitmaps = (
+        roughly_matching(tokens, crowded, "line")
+        .select("line", F.explode("tokens").alias("token"))
+        .groupBy("line")
+        .agg(*flipped)
+        .toDF("line", *words)
+        .join(matched.toDF("line", "match"), "line", "left")
     )
-    with_parity = F.col("posting").withField("parity", F.col("parity")).alias("posting")
-    described = store(crowded.join(bitmaps, "line").select("key", "line", with_parity), "crowded")
+    described = store(crowded.join(bitmaps, "line"), "crowded")
 
     one, other = F.col("posting"), F.col("other")
-    differing = differing_at_least(one["parity"], other["parity"])
+    differing = sum(F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in words.items())
     most_common = F.shiftright(one["size"] + other["size"] - differing, 1)
-    meetings = _meetings(described.join(matched, "line", "left_anti"), described, alike)
+    unmatched = described.where(F.col("match").isNull())
+    meetings = _meetings(unmatched, described.withColumnsRenamed(words), alike)
     possible = ~met_before(one, other) & alike.reached(most_common, one["size"], other["size"])
     return _pairs(meetings.where(possible), store)
 

@@ -7,85 +7,144 @@ Suppose that a line has a tokens which a similar line lacks, and that one has b.
 common pair, every common token is followed by a differing one. So at most a + b common tokens and a
 others come before that pair, which bounds the prefix. Tokens that the corpus has only once are
 among the a, but stand first and part no pair; they are skipped, and shorten the prefix.
+
+The filters see each distinct token as a code of 32 bits. Tokens that share a code still count
+apart, so they can only add candidates.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.llm.common.arrays import let
 from rowsmith.llm.common.jaccard import JaccardThreshold
 from rowsmith.runtime.scratch import Store
 
-# Tokens are counted in a table of fixed size, by the low bits of their hash. Any order of tokens
+# Tokens are counted in a table of fixed size, by the low bits of their code. Any order of tokens
 # gives the same result, so tokens that share a slot cost time at worst.
 _SLOTS = 2**22
 _PAGE = 32
-# A token's rank is its commonness above this many bits of its hash.
-_HASH_BITS = 56
+# A token's rank is its commonness above this many bits, plus its signed code.
+_HASH_BITS = 33
 # No token has this rank, which parts those that the corpus has once from the others.
-_ABOVE_UNIQUE = 1 << _HASH_BITS
-# A token of a lower rank occurs at most 2**18 times, and so does each key that begins with it.
+_ABOVE_UNIQUE = 1 << (_HASH_BITS - 1)
+# A token of a lower rank occurs under 2**19 times, and so does each key that begins with it.
 _FREQUENT = (3 * 18 + 1) << _HASH_BITS
+_LOW_HALF = 2**32 - 1
 
 
 def token_hashes(text: Column) -> Column:
     """Give the 64-bit hashes of a line's distinct tokens."""
-    return F.array_distinct(_word_hashes(text))
+    hashes = F.transform(_words(text), lambda word: F.xxhash64(word))
+    return F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit(""))))
+
 
+def token_codes(text: Column) -> Column:
+    """Give one code for each of a line's distinct tokens."""
+    return F.transform(token_hashes(text), lambda hashed: F.shiftright(hashed, 32).cast("int"))
 
-def commonness(lines: DataFrame, store: Store) -> Column:
-    """Count all tokens, and give one array with a byte per slot: 0 for once, more for oftener."""
-    on_page = (F.col("slot") % _PAGE == place for place in range(_PAGE))
+
+def commonness(sets: DataFrame, store: Store) -> Column:
+    """Count all ``codes``, and give an array with a byte per slot: 0 for once, more for oftener."""
+    slot, names = F.col("slot"), [f"word{number}" for number in range(_PAGE // 8)]
+    level = F.least(F.ceil(3 * F.log2(F.count("*"))), F.lit(127))
+    in_word = F.call_function("shiftleft", F.col("level"), slot % 8 * 8)
+    word = F.shiftright(slot % _PAGE, 3)
     pages = (
-        lines.select(F.explode(_words(F.col("text"))).alias("token"))
-        .groupBy(_slot(F.xxhash64("token")).alias("slot"))
-        .agg(F.least(F.ceil(3 * F.log2(F.count("*"))), F.lit(127)).cast("byte").alias("level"))
-        .groupBy(F.floor(F.col("slot") / _PAGE).alias("id"))
-        .agg(F.array(*(F.max(F.when(here, F.col("level"))) for here in on_page)).alias("page"))
+        sets.select(F.explode("codes").alias("code"))
+        .groupBy(_slot(F.col("code")).alias("slot"))
+        .agg(level.alias("level"))
+        .groupBy(F.floor(slot / _PAGE).alias("id"))
+        .agg(*(F.bit_or(F.when(word == n, in_word)).alias(name) for n, name in enumerate(names)))
     )
-    page = F.coalesce("page", F.array_repeat(F.lit(None).cast("byte"), _PAGE)).alias("page")
+    levels = (F.shiftright(name, 8 * place).bitwiseAND(127) for name in names for place in range(8))
+    page = F.array(*(own.cast("byte") for own in levels)).alias("page")
     table = (
-        lines.sparkSession.range(_SLOTS // _PAGE)
+        sets.sparkSession.range(_SLOTS // _PAGE)
         .join(pages, "id", "left")
+        .fillna(0)
         .agg(F.flatten(F.sort_array(F.collect_list(F.struct("id", page)))["page"]).alias("levels"))
     )
     return store(table, "commonness").scalar()
 
 
-def prefixes(lines: DataFrame, levels: Column, alike: JaccardThreshold) -> DataFrame:
-    """Give each ``line`` one row per ``key``, with the ``posting`` that :func:`could_match` needs.
+def prefixes(sets: DataFrame, levels: Column, alike: JaccardThreshold) -> DataFrame:
+    """Reduce each ``line`` to its ``size``, ``parity``, number of ``unique`` tokens and ``prefix``.
 
-    That has the line's ``size``, the numbers of tokens ``before`` the key and from it ``onward``,
-    and a hash of the ``previous`` token. Only a key marked ``frequent`` can have very many lines.
+    The prefix has a hash of each token in its ``n_keys`` keys. Only those after the first
+    ``n_rare`` are frequent.
     """
     ranks, size, unique = F.col("ranks"), F.col("size"), F.col("unique")
     overlap = alike.least_overlap(size)
     own, foreign = size - overlap - unique, alike.largest_union(overlap) - size
-    prefix = F.slice(ranks, unique + 2, F.when(own >= 0, 2 * own + foreign + 1).otherwise(0))
-    place = unique + F.col("before")
-    previous = F.when(F.col("before") > 0, F.hash(F.get(ranks, place))).alias("previous")
     n_unique = (F.array_position(ranks, _ABOVE_UNIQUE) - 1).cast("int")
+    n_rare = F.when(F.array_max("prefix") < _FREQUENT, F.size("prefix")).otherwise(
+        F.size(F.filter("prefix", lambda rank: rank < _FREQUENT))
+    )
     return (
-        _ranked(lines, levels)
+        _ranked(sets, levels)
         .withColumns({"size": F.size(ranks) - 1, "unique": n_unique})
-        .select("*", F.posexplode(prefix).alias("before", "rank"))
+        .withColumn("n_keys", F.when(own >= 0, 2 * own + foreign + 1).otherwise(0))
+        .withColumn("prefix", F.slice(ranks, unique + 2, F.col("n_keys") + 1))
+        .withColumns({"n_rare": n_rare, "prefix": F.transform("prefix", lambda rank: F.hash(rank))})
+        .drop("ranks")
+    )
+
+
+def postings(prefixed: DataFrame, share: int, shares: int) -> DataFrame:
+    """Give each ``line`` one row per ``key``, for one of some equal shares of all keys.
+
+    To keep rows short, ``sizes`` and ``place`` hold two numbers each; :func:`posting` reads them.
+    """
+    prefix, before, first = F.col("prefix"), F.col("before"), F.col("first")
+    # The last token's pair is that token alone.
+    pair = F.xxhash64(first, F.get(prefix, before + 1))
+    frequent = (before >= F.col("n_rare")).cast("long")
+    return (
+        prefixed.select("*", F.posexplode(prefix).alias("before", "first"))
+        .where((F.pmod(first, F.lit(shares)) == share) & (before < F.col("n_keys")))
         .select(
-            # The last token's pair is that token alone.
-            F.xxhash64("rank", F.get(ranks, place + 2)).alias("key"),
+            F.shiftleft(pair, 1).bitwiseOR(frequent).alias("key"),
             "line",
-            F.struct("size", "before", (size - place).alias("onward"), previous).alias("posting"),
-            (F.col("rank") >= _FREQUENT).alias("frequent"),
+            "parity",
+            _halves(F.col("size"), F.col("unique")).alias("sizes"),
+            _halves(before, F.coalesce(F.get(prefix, before - 1), F.lit(0))).alias("place"),
         )
     )
 
 
+def posting() -> Column:
+    """Read from a row of :func:`postings` what :func:`could_match` and :func:`met_before` need.
+
+    That is the line's ``size``, the numbers of tokens ``before`` the key and from it ``onward``,
+    a hash of the ``previous`` token, and the ``parity``: a word in which each token flips one bit.
+    """
+    size, before = (F.shiftright(name, 32).cast("int") for name in ("sizes", "place"))
+    unique, previous = (F.col(name).bitwiseAND(_LOW_HALF) for name in ("sizes", "place"))
+    return F.struct(
+        size.alias("size"),
+        before.alias("before"),
+        (size - unique - before).alias("onward"),
+        F.when(before > 0, previous).alias("previous"),
+        "parity",
+    )
+
+
+def is_frequent(key: Column) -> Column:
+    """Tell by its lowest bit whether a key can have very many lines."""
+    return key.bitwiseAND(1) == 1
+
+
 def could_match(one: Column, other: Column, alike: JaccardThreshold) -> Column:
     """Tell whether two postings' lines could be similar if their key is the first they share."""
     before, sizes = ([one[name], other[name]] for name in ("before", "size"))
     # Before that key, each common token stands in both lines and brings a differing one.
     common_before = F.least(*before, F.floor(sum(before) / 3))
     most_common = common_before + F.least(one["onward"], other["onward"])
-    return alike.reached(F.least(*sizes), *sizes) & alike.reached(most_common, *sizes)
+    differing = F.bit_count(one["parity"].bitwiseXOR(other["parity"]))
+    return (
+        alike.reached(F.shiftright(sum(sizes) - differing, 1), *sizes)
+        & alike.reached(F.least(*sizes), *sizes)
+        & alike.reached(most_common, *sizes)
+    )
 
 
 def met_before(one: Column, other: Column) -> Column:
@@ -100,26 +159,27 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(F.when(has_others, spaced).otherwise(text)), " ")
 
 
-def _word_hashes(text: Column) -> Column:
-    hashes = F.transform(_words(text), lambda word: F.xxhash64(word))
-    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+def _halves(high: Column, low: Column) -> Column:
+    return F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long").bitwiseAND(_LOW_HALF))
 
 
-def _slot(hashed: Column) -> Column:
-    return hashed.bitwiseAND(_SLOTS - 1).cast("int")
+def _slot(code: Column) -> Column:
+    return code.bitwiseAND(_SLOTS - 1)
 
 
-def _ranked(lines: DataFrame, levels: Column) -> DataFrame:
+def _ranked(sets: DataFrame, levels: Column) -> DataFrame:
     """Give each line's tokens as ascending ``ranks``, with a divider after the unique ones."""
 
-    def rank(hashed: Column, table: Column) -> Column:
-        level = F.shiftleft(table[_slot(hashed)].cast("long"), _HASH_BITS)
-        own = level.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
+    def rank(code: Column) -> Column:
+        level = F.shiftleft(F.col("levels")[_slot(code)].cast("long"), _HASH_BITS)
         # Spark sorts an array several times faster if it cannot hold a null.
-        return F.coalesce(own, F.lit(_ABOVE_UNIQUE))
+        return F.coalesce(level + code, F.lit(_ABOVE_UNIQUE))
+
+    def flip(bits: Column, code: Column) -> Column:
+        # A shift heeds only the low six bits of its distance.
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code))
 
-    hashes = _word_hashes(F.col("text"))
-    ranks = let(F.col("levels"), lambda table: F.transform(hashes, lambda x: rank(x, table)))
-    ranks = F.sort_array(F.concat(F.array_distinct(ranks), F.array(F.lit(_ABOVE_UNIQUE))))
+    ranks = F.sort_array(F.concat(F.transform("codes", rank), F.array(F.lit(_ABOVE_UNIQUE))))
+    parity = F.aggregate("codes", F.lit(0).cast("long"), flip).alias("parity")
     # A lambda cannot name a subquery. The optimiser folds this column away, so no row holds it.
-    return lines.withColumn("levels", levels).select("line", ranks.alias("ranks"))
+    return sets.withColumn("levels", levels).select("line", parity, ranks.alias("ranks"))

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowsmith.llm import line_prefixes
 from rowsmith.llm.line_dedup import find_repeated_lines, remove_repeated_lines
@@ -55,6 +56,43 @@ def test_lines_that_only_share_keys_leave_nothing_to_store(table, monkeypatch):
     assert max(sizes) == 40
 
 
+def test_lines_that_differ_only_behind_their_prefixes_are_no_candidates(table, monkeypatch):
+    # Two lines each have the same six rare words, and then other common ones.
+    fillers = [" ".join(f"common{side}x{n}" for n in range(8)) for side in range(2)]
+    lines = [" ".join(f"rare{line}x{n}" for n in range(6)) for line in range(20)]
+    texts = ["\n".join(f"{line} {filler}" for filler in fillers) for line in lines]
+    candidates, write = [], scratch._write_down
+
+    def counted(*step):
+        written = write(*step)
+        if "earlier" in written.columns:
+            candidates.append(written.where("earlier IS NOT NULL").count())
+        return written
+
+    monkeypatch.setattr(scratch, "_write_down", counted)
+    assert rows(find_repeated_lines(table(DOCUMENTS, list(enumerate(texts))))) == []
+    assert set(candidates) == {0}
+
+
+@pytest.mark.parametrize("ids", [(-(2**61) + 1, -1, 2**61 - 1), (-(2**63), 0, 2**63 - 1)])
+def test_lines_keep_their_order_under_extreme_ids(table, ids):
+    first, second, third = ids
+    texts = [(third, "e d c b a\nx"), (second, "y\nz\nx"), (first, "p\nq\nr\na b c d")]
+    assert rows(find_repeated_lines(table(DOCUMENTS, texts))) == [
+        (third, 0, first, 3),
+        (third, 1, second, 2),
+    ]
+
+
+def test_tokens_that_share_a_code_stay_apart(spark, table):
+    words = spark.range(300_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    by_code = words.groupBy(line_prefixes.token_codes(F.col("word")).alias("codes"))
+    twins = by_code.agg(F.min("word").alias("one"), F.max("word").alias("other"))
+    _, one, other = twins.where("one != other").first()
+    texts = [one, other, f"{one} {other} a b", f"{one} {other} a b c"]
+    assert rows(find_repeated_lines(table(DOCUMENTS, list(enumerate(texts))))) == [(3, 0, 2, 0)]
+
+
 def test_scattering_frequent_keys_loses_no_match(table, monkeypatch):
     monkeypatch.setattr(line_prefixes, "_FREQUENT", 12 << line_prefixes._HASH_BITS)
     test_exactly_the_lines_with_an_earlier_match_are_found(table, 0.8)
